@@ -1,0 +1,25 @@
+"""Small helpers for shaping DataFrames."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(nulls).limit(0)
+
+
+def drop_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have all of ``columns``. Unlike ``dropna``, this filter reaches the scan."""
+    return rows.where(reduce(operator.and_, [F.col(name).isNotNull() for name in columns]))
