@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that restates what jobs return, for checking them in a second engine.
 
-Each package keeps ``sql/<job>.sql`` beside its code. A statement reads the raw tables by name, and
-may read any other statement by its name, such as the typed tables in ``model/sql``.
+Each package keeps ``sql/<job>.sql`` beside its code. A statement reads the raw tables by name. It
+may also read any other statement by name, such as the typed tables in ``model/sql``, and call the
+snippets in ``model/sql/macros``, in which ``$1`` stands for the argument.
 """
 
 import re
@@ -10,15 +11,25 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "model" / "sql"
+# An argument in brackets, which may itself hold two levels of brackets.
+_ARGUMENT = r"\(((?:[^()]|\((?:[^()]|\([^()]*\))*\))*)\)"
 
 
 def statements(*more_folders: Path) -> dict[str, str]:
     """A self-contained statement for each job that has one, by the job's name."""
-    files = [file for folder in (_PACKAGE, *more_folders) for file in folder.glob("*/sql/*.sql")]
-    texts = {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
-    return {
-        file.stem: _with_inputs(file.stem, texts) for file in sorted(files) if file.parent != _SHARED
-    }
+    macros = {file.stem: _read(file) for file in _SHARED.glob("macros/*.sql")}
+    macro_call = re.compile(rf"\b({'|'.join(macros)}){_ARGUMENT}")
+
+    def expand(call: re.Match) -> str:
+        return f"({macros[call[1]].replace('$1', call[2])})"
+
+    files = sorted(file for root in (_PACKAGE, *more_folders) for file in root.glob("*/sql/*.sql"))
+    texts = {file.stem: macro_call.sub(expand, _read(file)) for file in files}
+    return {file.stem: _with_inputs(file.stem, texts) for file in files if file.parent != _SHARED}
+
+
+def _read(file: Path) -> str:
+    return file.read_text(encoding="utf-8").strip()
 
 
 def _with_inputs(name: str, texts: dict[str, str]) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.functions.measures import trip_seconds
-from mobility_mart.operators.frames import drop_nulls
+from mobility_mart.operators.frames import drop_nulls, stack
 from mobility_mart.schemas import ROUTE
 
 # 2**13 HyperLogLog registers: at most 8 KB per sketch, with a standard error near 1.2 percent.
@@ -86,11 +86,15 @@ def frequent_routes(trips: DataFrame, one_in: int = 1_000) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     route = F.from_json("item", "array<string>")
-    return (
+    summary = [sketch.alias("sketch"), F.count("*").alias("n_trips")]
+    groups = (
         drop_nulls(trips, *ROUTE)
         .withColumn("sketch_group", F.spark_partition_id() % _ROUTE_SKETCH_GROUPS)
         .groupBy("sketch_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("n_trips"))
+    )
+    # Merging fails when there is nothing to merge, so an empty sketch always takes part.
+    return (
+        stack([groups.agg(*summary), trips.limit(0).agg(*summary)])
         .agg(merged.alias("sketch"), F.sum("n_trips").alias("total_trips"))
         .select(F.inline(leaders), "total_trips")
         .where(F.col("count") * one_in >= F.col("total_trips"))

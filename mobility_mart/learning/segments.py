@@ -52,7 +52,7 @@ def segment_riders(trips: DataFrame, payments: DataFrame, as_of: date, k: int =
         F.log1p(F.greatest("spend", F.lit(0))),
     ]
     points = habits.withColumn("features", _standardized(habits, features))
-    return k_means(points, k, F.lit(1)).select(*habits.columns, F.col("cluster").alias("segment"))
+    return k_means(points, k).select(*habits.columns, F.col("cluster").alias("segment"))
 
 
 def _standardized(rows: DataFrame, features: list[Column]) -> Column:

@@ -1,61 +1,97 @@
-"""Weighted k-means that leaves no cluster empty and reports true distances to cluster means."""
+"""k-means that respects weights, leaves no cluster empty and runs until the clusters settle."""
+
+import json
+import math
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from mobility_mart.functions.numbers import total
+
 Centre = list[float]
 
-_SETTLED_SHIFT = 1e-4
-_MOST_ITERATIONS = 100
+# Clusters have settled when less than this share of the weight is nearer to another's mean.
+_UNSETTLED_SHARE = 0.005
+_MOST_ITERATIONS = 200
 
 
-def k_means(points: DataFrame, k: int, weight: Column, seed: int = 0) -> DataFrame:
+def k_means(points: DataFrame, k: int, weight: Column | None = None) -> DataFrame:
     """Add ``cluster`` and ``distance`` from its mean to a stored table with ``features`` arrays.
 
-    MLlib does the fitting. It can end with fewer than ``k`` clusters in use, so any missing one is
-    restarted at the point served worst, for as long as there are different points to give it.
+    MLlib fits unweighted points. Its seeding ignores weights and would spend clusters on light
+    outliers, so weighted points start as one cluster. Either way, the widest cluster is split for
+    as long as fewer than ``k`` are in use and any holds different points.
     """
-    if points.isEmpty():
+    first = points.select("features").first()
+    if first is None:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    vectors = points.select(array_to_vector("features").alias("features"), weight.alias("weight"))
-    fitter = KMeans(k=k, weightCol="weight", seed=seed, tol=_SETTLED_SHIFT, maxIter=_MOST_ITERATIONS)
-    proposed = [centre.tolist() for centre in fitter.fit(vectors).clusterCenters()]
+    centres = _fit_unweighted(points, k) if weight is None else [first.features]
+    weight = F.lit(1) if weight is None else weight
 
+    clusters = _describe(points, weight, centres, centres)
     for _ in range(_MOST_ITERATIONS):
-        centres = proposed
-        means = _cluster_means(points, centres, weight)
-        proposed = list(means.values())
-        if len(proposed) < k:
-            proposed += _worst_served(points, proposed)
-        if len(proposed) == len(centres) and np.allclose(proposed, centres, 0, _SETTLED_SHIFT):
+        means = [cluster.mean for cluster in clusters]
+        moved = _split_widest(clusters) if len(means) < k else means
+        regrouped = _describe(points, weight, moved, centres)
+        unsettled = sum(c.gained for c in regrouped) / sum(c.weight for c in regrouped)
+        if len(centres) == len(means) == len(moved) and unsettled < _UNSETTLED_SHARE:
             break
+        centres, clusters = moved, regrouped
 
-    own_mean = F.lit([means.get(cluster, centre) for cluster, centre in enumerate(centres)])
-    return points.withColumn("cluster", _nearest(centres)["cluster"]).withColumn(
-        "distance", F.sqrt(_squared_distance(own_mean[F.col("cluster")]))
+    mean_of = F.create_map(*[F.lit(part) for c in clusters for part in (c.cluster, c.mean)])
+    return points.withColumn("cluster", _nearest(centres)).withColumn(
+        "distance", F.sqrt(_squared_distance(mean_of[F.col("cluster")]))
     )
 
 
-def _cluster_means(points: DataFrame, centres: list[Centre], weight: Column) -> dict[int, Centre]:
-    axes = range(len(centres[0]))
-    mean = F.array([F.sum(F.col("features")[axis] * weight) / F.sum(weight) for axis in axes])
-    return dict(sorted(points.groupBy(_nearest(centres)["cluster"]).agg(mean).collect()))
+def _fit_unweighted(points: DataFrame, k: int) -> list[Centre]:
+    vectors = points.select(array_to_vector("features").alias("features"))
+    return [centre.tolist() for centre in KMeans(k=k, seed=0).fit(vectors).clusterCenters()]
+
+
+def _describe(
+    points: DataFrame, weight: Column, centres: list[Centre], earlier: list[Centre]
+) -> list[Row]:
+    """The clusters that ``centres`` attract, each with the weight ``gained`` since ``earlier``."""
+    moments = Summarizer.metrics("mean", "variance").summary(
+        array_to_vector("features"), weight.cast("double")
+    )
+    is_new = F.col("cluster") != _nearest(earlier)
+    described = (
+        points.withColumn("cluster", _nearest(centres))
+        .groupBy("cluster")
+        .agg(
+            F.sum(weight).alias("weight"),
+            total(F.when(is_new, weight)).alias("gained"),
+            *[vector_to_array(moments[name]).alias(name) for name in ("mean", "variance")],
+        )
+    )
+    return sorted(described.collect())
 
 
-def _worst_served(points: DataFrame, centres: list[Centre]) -> list[Centre]:
-    away = points.select("features", _nearest(centres)["squared"].alias("squared"))
-    worst = away.where(F.col("squared") > 1e-24).orderBy(F.desc("squared"), "features").take(1)
-    return [point.features for point in worst]
+def _split_widest(clusters: list[Row]) -> list[Centre]:
+    """The means, with that of the widest cluster doubled along the axis where it varies most."""
+    widest = max(clusters, key=lambda cluster: cluster.weight * max(cluster.variance))
+    axis = widest.variance.index(max(widest.variance))
+    nudge = math.sqrt(widest.variance[axis]) / 100
+    if nudge < 1e-12:
+        return [cluster.mean for cluster in clusters]
+    halves = [list(widest.mean), list(widest.mean)]
+    halves[0][axis] -= nudge
+    halves[1][axis] += nudge
+    return [cluster.mean for cluster in clusters if cluster is not widest] + halves
 
 
 def _nearest(centres: list[Centre]) -> Column:
     def option(centre: Column, cluster: Column) -> Column:
-        return F.struct(_squared_distance(centre).alias("squared"), cluster.alias("cluster"))
+        return F.struct(_squared_distance(centre), cluster.alias("cluster"))
 
-    return F.array_min(F.transform(F.lit(centres), option))
+    # One folded constant, where a literal per number would be rebuilt in every iteration.
+    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.array_min(F.transform(constant, option))["cluster"]
 
 
 def _squared_distance(centre: Column) -> Column:
