@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.functions.measures import trip_seconds
-from mobility_mart.operators.frames import drop_nulls, stack
+from mobility_mart.operators.frames import drop_nulls, no_rows, stack
 from mobility_mart.schemas import ROUTE
 
 # 2**13 HyperLogLog registers: at most 8 KB per sketch, with a standard error near 1.2 percent.
@@ -94,7 +94,7 @@ def frequent_routes(trips: DataFrame, one_in: int = 1_000) -> DataFrame:
     )
     # Merging fails when there is nothing to merge, so an empty sketch always takes part.
     return (
-        stack([groups.agg(*summary), trips.limit(0).agg(*summary)])
+        stack([groups.agg(*summary), no_rows(trips.sparkSession, trips.schema).agg(*summary)])
         .agg(merged.alias("sketch"), F.sum("n_trips").alias("total_trips"))
         .select(F.inline(leaders), "total_trips")
         .where(F.col("count") * one_in >= F.col("total_trips"))

@@ -4,12 +4,14 @@ Both jobs add up starts and ends rather than listing the hours or days of each t
 seems to last for years costs as little as any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility_mart.functions.dates import SECONDS_PER_HOUR
+from mobility_mart.operators.frames import stack
 from mobility_mart.operators.intervals import expand_range, net_openings
 from mobility_mart.operators.sliced_window import scan_in_slices
+from mobility_mart.sources.scratch import materialize
 
 _HOURS_PER_SLICE = 24 * 30
 
@@ -17,37 +19,42 @@ _HOURS_PER_SLICE = 24 * 30
 def daily_peaks(trips: DataFrame) -> DataFrame:
     """Each day's greatest number of trips under way at once, and when it was first reached."""
     proper = trips.where(F.col("ended_at") > F.col("started_at"))
-    levels = scan_in_slices(
-        net_openings(proper, [], "started_at", "ended_at"),
-        [],
-        ["instant"],
-        _hour_number(F.unix_seconds("instant")),
-        running_total={"under_way": F.col("net")},
-        following={"until": F.col("instant")},
+    hours = (
+        net_openings(proper, [], "started_at", "ended_at")
+        .withColumn("hour", _hour_number(F.unix_seconds("instant")))
+        .withColumn("rise", F.sum("net").over(Window.partitionBy("hour").orderBy("instant")))
+        .groupBy("hour")
+        .agg(
+            F.sum("net").alias("net"),
+            F.min("instant").alias("first_change"),
+            F.max("rise").alias("rise"),
+            _first_at_highest("rise").alias("instant"),
+        )
+    )
+    hours = _carry_over(hours, F.col("net"), next_change=F.col("first_change"))
+    still_out = F.col("still_out")
+    highs = hours.withColumn("under_way", still_out - F.col("net") + F.col("rise"))
+
+    # Bikes that are still out after an hour are out at every midnight before the next change.
+    last_unchanged = F.col("next_change") - F.expr("INTERVAL 1 MICROSECOND")
+    today, last_day = (F.unix_date(F.to_date(at)) for at in ("instant", last_unchanged))
+    midnight = F.date_from_unix_date("day").cast("timestamp")
+    midnights = expand_range(hours.where(still_out > 0), today + 1, last_day, "day").select(
+        midnight.alias("instant"), still_out.alias("under_way")
     )
-    # A level that lasts past midnight is also a level of each day that it reaches into.
-    last_day = F.to_date(F.col("until") - F.expr("INTERVAL 1 MICROSECOND"))
-    since = F.greatest("instant", F.col("ride_date").cast("timestamp"))
     return (
-        levels.where(F.col("under_way") > 0)
-        .withColumn("ride_date", F.explode(F.sequence(F.to_date("instant"), last_day)))
-        .groupBy("ride_date", "under_way")
-        .agg(F.min(since).alias("since"))
-        .groupBy("ride_date")
-        .agg(F.max("under_way").alias("peak_trips"), F.max_by("since", "under_way").alias("peak_at"))
+        stack([highs.where(F.col("under_way") > 0), midnights])
+        .groupBy(F.to_date("instant").alias("ride_date"))
+        .agg(
+            F.max("under_way").alias("peak_trips"), _first_at_highest("under_way").alias("peak_at")
+        )
     )
 
 
 def ride_time_by_clock_hour(trips: DataFrame) -> DataFrame:
     """The trips that overlap each clock hour, and the seconds ridden inside it."""
-    marked = scan_in_slices(
-        _first_and_last_hours(trips),
-        [],
-        ["hour"],
-        F.floor(F.col("hour") / _HOURS_PER_SLICE),
-        running_total={"still_out": F.col("starts") - F.col("ends")},
-        following={"next_marked": F.col("hour")},
-    )
+    net = F.col("starts") - F.col("ends")
+    marked = _carry_over(_first_and_last_hours(trips), net, next_marked=F.col("hour"))
     hour, still_out = F.col("hour"), F.col("still_out")
     last_covered = F.when(still_out > 0, F.col("next_marked") - 1).otherwise(hour)
     is_marked = F.col("covered") == hour
@@ -61,7 +68,7 @@ def ride_time_by_clock_hour(trips: DataFrame) -> DataFrame:
 
 
 def _first_and_last_hours(trips: DataFrame) -> DataFrame:
-    """Per hour: the trips that it ``starts`` and ``ends``, and its seconds they leave ``unused``."""
+    """Per hour: the trips that it ``starts`` and ``ends``, and the seconds left ``unused``."""
     start, end = F.unix_seconds("started_at"), F.unix_seconds("ended_at")
     marks = [
         F.struct(
@@ -83,5 +90,21 @@ def _first_and_last_hours(trips: DataFrame) -> DataFrame:
     )
 
 
+def _carry_over(hours: DataFrame, net: Column, **following: Column) -> DataFrame:
+    """Add to one row per ``hour`` the bikes ``still_out`` after it, and values of the next row."""
+    return scan_in_slices(
+        materialize(hours, "hours"),
+        [],
+        ["hour"],
+        F.floor(F.col("hour") / _HOURS_PER_SLICE),
+        running_total={"still_out": net},
+        following=following,
+    )
+
+
+def _first_at_highest(level: str) -> Column:
+    return F.min_by("instant", F.struct(-F.col(level), "instant"))
+
+
 def _hour_number(seconds: Column) -> Column:
     return F.floor(seconds / SECONDS_PER_HOUR)

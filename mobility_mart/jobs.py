@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,8 @@ AREAS = (
 )
 
 
-def jobs_in(area: str) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of an area's ``jobs`` module."""
-    module = import_module(f"mobility_mart.{area}.jobs")
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines itself, but for private ones."""
     return {
         name: job
         for name, job in vars(module).items()
@@ -30,6 +30,11 @@ def jobs_in(area: str) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def jobs_in(area: str) -> dict[str, Callable]:
+    """The functions of an area's ``jobs`` module."""
+    return public_functions(import_module(f"mobility_mart.{area}.jobs"))
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs of every area."""
+    """The batch jobs of every area."""
     return {name: job for area in AREAS for name, job in jobs_in(area).items()}

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mobility_mart.sources.scratch import Workspace
@@ -21,14 +21,16 @@ def one_hot(value: Column, categories: Iterable) -> list[Column]:
     return [indicator(value == category) for category in categories]
 
 
-def fit_mean(rows: DataFrame, features: Sequence[Column], label: Column, penalty: float) -> Column:
-    """Ridge regression, solved in one pass: the expected label given never-null features."""
-    examples = rows.select(_vector(features), label.alias("label"))
+def fit_mean(
+    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column, penalty: float
+) -> Column:
+    """Ridge regression: the expected label given never-null features."""
     with Workspace(rows.sparkSession, "examples") as workspace:
-        stored, labels = workspace.measure(examples, low=F.min("label"), high=F.max("label"))
+        examples, labels = _store_examples(workspace, rows, features, label, weight)
         if labels.low == labels.high:
             return F.lit(labels.low or 0.0)
-        return _linear_score(LinearRegression(regParam=penalty).fit(stored), features)
+        model = LinearRegression(regParam=penalty, weightCol="weight").fit(examples)
+    return _linear_score(model, features)
 
 
 def fit_probability(
@@ -38,19 +40,23 @@ def fit_probability(
 
     Without examples of both labels there is nothing to tell apart, and every row gets one half.
     """
-    examples = rows.select(
-        _vector(features), label.cast("double").alias("label"), weight.alias("weight")
-    )
     with Workspace(rows.sparkSession, "examples") as workspace:
-        stored, labels = workspace.measure(examples, low=F.min("label"), high=F.max("label"))
+        examples, labels = _store_examples(workspace, rows, features, label, weight)
         if labels.low == labels.high:
             return F.lit(0.5)
-        model = LogisticRegression(regParam=penalty, weightCol="weight").fit(stored)
+        model = LogisticRegression(regParam=penalty, weightCol="weight").fit(examples)
     return 1 / (1 + F.exp(-_linear_score(model, features)))
 
 
-def _vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(features).cast("array<double>")).alias("features")
+def _store_examples(
+    workspace: Workspace, rows: DataFrame, features: Sequence[Column], label: Column, weight: Column
+) -> tuple[DataFrame, Row]:
+    examples = rows.select(
+        array_to_vector(F.array(features).cast("array<double>")).alias("features"),
+        label.cast("double").alias("label"),
+        weight.alias("weight"),
+    )
+    return workspace.measure(examples, low=F.min("label"), high=F.max("label"))
 
 
 def _linear_score(model, features: Sequence[Column]) -> Column:

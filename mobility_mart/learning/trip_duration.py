@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.functions.dates import is_weekend
-from mobility_mart.functions.measures import BIKE_TYPES, trip_seconds
+from mobility_mart.functions.measures import BIKE_TYPES, bike_type, trip_seconds
 from mobility_mart.learning.linear import fit_mean, indicator, one_hot
 from mobility_mart.model.dimensions import with_route_details
 from mobility_mart.operators.frames import drop_nulls
@@ -17,6 +17,7 @@ from mobility_mart.sources.scratch import materialize
 # A route's own history weighs as much as the general model once it has this many trips.
 _ROUTE_PRIOR_TRIPS = 10
 _PENALTY = 1e-3
+_HOURS_PER_DAY_PART = 3
 # Predictions stay between one second and about a year, however odd a row's features are.
 _LOG_SECONDS_RANGE = (0.0, 17.0)
 
@@ -26,20 +27,32 @@ def predict_durations(trips: DataFrame, stations: DataFrame, cutoff: date) -> Da
 
     A regression explains log seconds by distance, bike and time of the week. Each route then adds
     its own past error, shrunk toward zero, which covers detours and misplaced stations.
+    Both learn from one row per route and set of traits, so the trips are read only once for it.
     """
-    timed = trips.withColumn("actual_seconds", trip_seconds()).where(F.col("actual_seconds") > 0)
-    rows = with_route_details(timed, stations)
+    traits = {
+        "bike_type": bike_type(),
+        "on_weekend": is_weekend("started_at"),
+        "day_part": F.floor(F.hour("started_at") / _HOURS_PER_DAY_PART),
+    }
+    timed = trips.withColumns({"actual_seconds": trip_seconds(), **traits})
+    timed = timed.where(F.col("actual_seconds") > 0)
     is_past = F.col("started_at") < F.lit(cutoff)
-    log_seconds = F.log("actual_seconds")
+    cells = (
+        timed.where(is_past)
+        .groupBy(*ROUTE, *traits)
+        .agg(F.count("*").alias("n_trips"), F.avg(F.log("actual_seconds")).alias("log_seconds"))
+    )
+    cells = with_route_details(materialize(cells, "duration-cells"), stations)
+    n_trips, log_seconds = F.col("n_trips"), F.col("log_seconds")
 
-    expected = fit_mean(rows.where(is_past), _features(), log_seconds, _PENALTY)
-    offset = F.sum(log_seconds - expected) / (F.count("*") + _ROUTE_PRIOR_TRIPS)
-    offsets = drop_nulls(rows.where(is_past), *ROUTE).groupBy(ROUTE).agg(offset.alias("offset"))
+    expected = fit_mean(cells, _features(), log_seconds, n_trips, _PENALTY)
+    offset = F.sum(n_trips * (log_seconds - expected)) / (F.sum(n_trips) + _ROUTE_PRIOR_TRIPS)
+    offsets = materialize(cells.groupBy(ROUTE).agg(offset.alias("offset")), "route-offsets")
 
     low, high = map(F.lit, _LOG_SECONDS_RANGE)
     predicted = F.exp(F.greatest(low, F.least(high, expected + F.zeroifnull("offset"))))
-    scored = lookup_join(rows.where(~is_past), materialize(offsets, "offsets"), ROUTE, "left")
-    return scored.select(
+    upcoming = with_route_details(timed.where(~is_past), stations)
+    return lookup_join(upcoming, offsets, ROUTE, "left").select(
         "trip_id", "started_at", "actual_seconds", predicted.alias("predicted_seconds")
     )
 
@@ -53,7 +66,7 @@ def _features() -> list[Column]:
         *log_km_beyond,
         indicator(is_round_trip),
         indicator(km.isNull() & ~is_round_trip.eqNullSafe(True)),
-        indicator(is_weekend("started_at")),
-        *one_hot(F.floor(F.hour("started_at") / 3), range(8)),
-        *one_hot(F.col("rideable_type"), BIKE_TYPES),
+        indicator(F.col("on_weekend")),
+        *one_hot(F.col("day_part"), range(24 // _HOURS_PER_DAY_PART)),
+        *one_hot(F.col("bike_type"), BIKE_TYPES),
     ]

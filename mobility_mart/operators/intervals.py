@@ -56,14 +56,18 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     return expanded.drop("_first", "_last", "_piece")
 
 
-def net_openings(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per key and ``instant``, the ``net`` of ranges that start there less those that end there.
+def openings(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Each range twice: with a ``step`` of 1 at the ``instant`` it starts, and of -1 at its end.
 
-    Its running total is the number of ranges that are open, each without its end.
+    The running total of steps is the number of ranges that are open, each without its end.
     """
     edges = [
         F.struct(F.col(column).alias("instant"), F.lit(step).alias("step"))
         for column, step in ((start, 1), (end, -1))
     ]
-    steps = intervals.select(*keys, F.inline(F.array(edges)))
-    return steps.groupBy(*keys, "instant").agg(F.sum("step").alias("net"))
+    return intervals.select("*", F.inline(F.array(edges)))
+
+
+def net_openings(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The ``net`` of the steps of :func:`openings` per key and ``instant``."""
+    return openings(intervals, start, end).groupBy(*keys, "instant").agg(F.sum("step").alias("net"))

@@ -20,11 +20,13 @@ def exact_percentiles(
     Rows with a null key or value are left out. The rest collapse into a count per value. A coarser
     count per band of values then shows which bands hold a percentile, and only those are sorted.
     """
+    # The join below implies this last filter. Stating it lets both uses share one scan and shuffle.
     counts = (
         drop_nulls(rows, *keys, value)
         .groupBy(*keys, value)
         .agg(F.count("*").alias("_n"))
         .withColumn("_band", F.floor(F.col(value) / _BAND_WIDTH))
+        .where(F.col("_band").isNotNull())
     )
 
     def reaches(rows_so_far: str, percent: int) -> Column:

@@ -6,7 +6,6 @@ splits no join that reads straight from an aggregate, and no window.
 
 import math
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_RATE = 0.001
 # Any key beyond the most frequent thousand holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
+# Fewer sampled rows than this say nothing about a key.
+_LEAST_EVIDENCE = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,12 +43,18 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     sampled = dict(counts.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS + 1))
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_task = max(1.0, sampled.pop(None, 0) / (2 * partitions))
+    per_task = max(_LEAST_EVIDENCE, sampled.pop(None, 0) / (2 * partitions))
     hot = {key: math.ceil(n / per_task) for key, n in sampled.items() if n > per_task}
     if not hot:
         return F.lit(1)
-    tasks = F.create_map(*[F.lit(number).cast("long") for number in chain(*hot.items())])
-    return F.when(fingerprint.isin(*hot), tasks[fingerprint].cast("int")).otherwise(1)
+    tasks = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
+    # A map is searched entry by entry, so ordinary keys are turned away by a hash set first.
+    return F.when(fingerprint.isin(*hot), tasks[fingerprint]).otherwise(1)
+
+
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """An expression over ``keys``: whether that key has too many of ``rows`` for one task."""
+    return tasks_per_key(rows, keys) > 1
 
 
 def lookup_join(

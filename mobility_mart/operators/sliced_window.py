@@ -9,20 +9,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.skew import tasks_per_key
+from mobility_mart.operators.skew import is_hot_key
 
 _SLICE = "_slice"
 _SLICE_SECONDS = 900
 _BEFORE_ALL_TIME = -(1 << 62)
 
 
-def hot_key_slices(rows: DataFrame, keys: Sequence[str], instant: str) -> Column:
-    """Slices of a quarter of an hour for the keys that are hot in ``rows``; others stay whole.
+def time_slices(instant: str) -> Column:
+    """Slices of a quarter of an hour. A null instant comes first, as in an ascending order."""
+    return F.coalesce(F.floor(F.unix_seconds(instant) / _SLICE_SECONDS), F.lit(_BEFORE_ALL_TIME))
 
-    A null instant comes first, as it does in an ascending order.
-    """
-    quarter = F.coalesce(F.floor(F.unix_seconds(instant) / _SLICE_SECONDS), F.lit(_BEFORE_ALL_TIME))
-    return F.when(tasks_per_key(rows, keys) > 1, quarter)
+
+def hot_key_slices(rows: DataFrame, keys: Sequence[str], instant: str) -> Column:
+    """Time slices for the keys that are hot in ``rows``; other keys stay whole."""
+    return F.when(is_hot_key(rows, keys), time_slices(instant))
 
 
 def scan_in_slices(

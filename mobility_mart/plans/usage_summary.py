@@ -8,7 +8,7 @@ from mobility_mart.functions.dates import month_label, year_and_month
 from mobility_mart.functions.measures import trip_minutes
 from mobility_mart.functions.numbers import total
 from mobility_mart.operators.changes import apply_changes, as_unchanged, live_rows
-from mobility_mart.operators.frames import drop_nulls, stack
+from mobility_mart.operators.frames import drop_nulls, no_rows, stack
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import CHANGE_HEADER, RIDER_MONTH, TEXT, struct_of
 from mobility_mart.sources.partitioned import PartitionedTable
@@ -37,7 +37,7 @@ class UsageSummary:
         """Start afresh from typed trips."""
         self._trips.create(_contributions(trips))
         stored = self._trips.read()
-        as_unchanged(stored).limit(0).write.parquet(self._log, mode="overwrite")
+        no_rows(self._spark, as_unchanged(stored).schema).write.parquet(self._log, mode="overwrite")
         self._summary.create(_summarize(stored))
 
     def read(self) -> DataFrame:

@@ -43,6 +43,10 @@ class Warehouse:
         """Read a table from its folder."""
         return tables.read_table(self.spark, self.path(layer, table), self.table_format)
 
+    def gold_by_name(self) -> dict[str, DataFrame]:
+        """The gold tables under their catalog names without the database, read from their folders."""
+        return {f"dim_{table}": self.read(GOLD, table) for table in GOLD_TABLES}
+
     def overwrite(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows read back."""
         return tables.overwrite_table(rows, self.path(layer, table), self.table_format)

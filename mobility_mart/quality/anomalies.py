@@ -1,12 +1,12 @@
 """Activity that should not have happened: outside an account's life, twice, or at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility_mart.operators.frames import drop_nulls, stack
-from mobility_mart.operators.intervals import merge_intervals, net_openings
-from mobility_mart.operators.skew import lookup_join
-from mobility_mart.operators.sliced_window import hot_key_slices, scan_in_slices
+from mobility_mart.operators.intervals import merge_intervals, net_openings, openings
+from mobility_mart.operators.skew import is_hot_key, lookup_join
+from mobility_mart.operators.sliced_window import scan_in_slices, time_slices
 from mobility_mart.schemas import MONEY_TOTAL
 from mobility_mart.sources.scratch import materialize
 
@@ -71,16 +71,34 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
     The number comes from a running total of starts and ends, so no rides are paired up.
     """
     proper = drop_nulls(trips, "rider_id").where(F.col("ended_at") > F.col("started_at"))
-    distinct = proper.select("trip_id", "rider_id", "started_at", "ended_at").distinct()
-    rides = materialize(distinct, "rides")
-    under_way = scan_in_slices(
+    rows = proper.select("trip_id", "rider_id", "started_at", "ended_at")
+    is_hot = is_hot_key(trips, ["rider_id"])
+    return _overlaps_per_rider(rows.where(~is_hot)).union(_overlaps_in_slices(rows.where(is_hot)))
+
+
+def _overlaps_per_rider(rows: DataFrame) -> DataFrame:
+    """For ordinary accounts, one shuffle serves both the removal of repeats and the sweep."""
+    under_way = F.sum("step").over(Window.partitionBy("rider_id").orderBy("instant"))
+    return (
+        openings(rows.repartition("rider_id").distinct(), "started_at", "ended_at")
+        .withColumn("n_open", under_way - 1)
+        .where((F.col("step") > 0) & (F.col("n_open") > 0))
+        .select(*rows.columns, "n_open")
+    )
+
+
+def _overlaps_in_slices(rows: DataFrame) -> DataFrame:
+    """For shared accounts, the sweep runs over slices of time with one row per instant."""
+    rides = materialize(rows.distinct(), "shared-rides")
+    levels = scan_in_slices(
         net_openings(rides, ["rider_id"], "started_at", "ended_at"),
         ["rider_id"],
         ["instant"],
-        hot_key_slices(rides, ["rider_id"], "instant"),
-        running_total={"n_rides": F.col("net")},
+        time_slices("instant"),
+        running_total={"under_way": F.col("net")},
     )
-    crowded = under_way.where(F.col("n_rides") > 1).select(
-        "rider_id", F.col("instant").alias("started_at"), (F.col("n_rides") - 1).alias("n_open")
+    crowded = levels.where(F.col("under_way") > 1).select(
+        "rider_id", F.col("instant").alias("started_at"), (F.col("under_way") - 1).alias("n_open")
     )
-    return lookup_join(rides, crowded, ["rider_id", "started_at"]).select(*rides.columns, "n_open")
+    joined = lookup_join(rides, crowded, ["rider_id", "started_at"], sized_like=rides)
+    return joined.select(*rows.columns, "n_open")

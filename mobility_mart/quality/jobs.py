@@ -1,11 +1,14 @@
 """Audits as jobs over a folder of raw tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mobility_mart.model.dataset import Dataset
 from mobility_mart.operators.frames import stack
 from mobility_mart.quality import anomalies, keys, profile, reconcile, validation
 from mobility_mart.schemas import EXTRACTS, TRIPS
+from mobility_mart.session import run_together
 from mobility_mart.sources.scratch import scratch_folder
 
 
@@ -38,7 +41,8 @@ def distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that are not unique in their extract, as plain repeats or as conflicts."""
     data = Dataset(spark, data_dir)
-    return stack(keys.repeated_ids(data.raw(extract), extract) for extract in EXTRACTS)
+    searches = [partial(keys.repeated_ids, data.raw(extract), extract) for extract in EXTRACTS]
+    return stack(run_together(spark, searches))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.operators.frames import drop_nulls, stack
+from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import ROUTE, Extract
+from mobility_mart.sources.scratch import materialize
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -13,12 +15,16 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def repeated_ids(raw: DataFrame, extract: Extract) -> DataFrame:
-    """Ids on several rows. One version means plain repeats; more mean that the rows conflict."""
+    """Ids on several rows. One version means plain repeats; more mean that the rows conflict.
+
+    Ids are counted on their own first, so that whole rows are compared for the repeated ones only.
+    """
+    counted = drop_nulls(raw, extract.key).groupBy(extract.key).count()
+    repeated = materialize(counted.where(F.col("count") > 1).select(extract.key), "repeated-ids")
     return (
-        distinct_rows(drop_nulls(raw, extract.key))
+        distinct_rows(lookup_join(raw, repeated, [extract.key], "left_semi"))
         .groupBy(F.lit(extract.name).alias("table_name"), F.col(extract.key).alias("record_id"))
         .agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
-        .where(F.col("n_rows") > 1)
     )
 
 

@@ -51,26 +51,22 @@ def ride_time_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend in each month of the year, over all years."""
-    data = Dataset(spark, data_dir)
-    return spend.by_month(data.payments, data.dates, data.riders)
+    return _spend_reports(spark, data_dir).by_month()
 
 
 def spend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend in each quarter of the year, over all years."""
-    data = Dataset(spark, data_dir)
-    return spend.by_quarter(data.payments, data.dates, data.riders)
+    return _spend_reports(spark, data_dir).by_quarter()
 
 
 def spend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend in each calendar year."""
-    data = Dataset(spark, data_dir)
-    return spend.by_year(data.payments, data.dates, data.riders)
+    return _spend_reports(spark, data_dir).by_year()
 
 
 def spend_by_signup_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend by how old riders were when they signed up."""
-    data = Dataset(spark, data_dir)
-    return spend.by_signup_age(data.payments, data.dates, data.riders)
+    return _spend_reports(spark, data_dir).by_signup_age()
 
 
 def rider_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +125,8 @@ def run_all_reports(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
 
 def _weighted_trips(data: Dataset, *rider_attributes: Column) -> DataFrame:
     return facts.weighted_trips(data.trips, data.riders, *rider_attributes)
+
+
+def _spend_reports(spark: SparkSession, data_dir: str) -> spend.SpendReports:
+    data = Dataset(spark, data_dir)
+    return spend.SpendReports(data.payments, data.dates, data.riders)

@@ -15,12 +15,14 @@ from mobility_mart.operators.frames import drop_nulls
 
 def by_weekday(trips: DataFrame, dates: DataFrame) -> DataFrame:
     """Total minutes, trips and mean minutes per day of the week, from Sunday."""
+    return weekday_totals(trips, dates).orderBy("DayOfWeek")
+
+
+def weekday_totals(trips: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows of :func:`by_weekday` in no order, which also suits a stream of trips."""
     dated = join_calendar(trips, "started_at", dates, "DayOfWeek", "CalendarDay")
-    return (
-        _trips_and_minutes(dated, "DayOfWeek", "CalendarDay")
-        .select("DayOfWeek", *_totals_and_mean("trips_avg_time_min"), "CalendarDay")
-        .orderBy("DayOfWeek")
-    )
+    totals = _trips_and_minutes(dated, "DayOfWeek", "CalendarDay")
+    return totals.select("DayOfWeek", *_totals_and_mean("trips_avg_time_min"), "CalendarDay")
 
 
 def by_hour(trips: DataFrame, dates: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The reports cover payments of known riders on calendar days, refunds included. M
 exact decimals and only then shown as a double, so no total depends on partitioning.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility_mart.functions.dates import year_and_month
@@ -13,35 +13,65 @@ from mobility_mart.functions.numbers import total
 from mobility_mart.model.facts import join_calendar, weigh_by_riders
 from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.schemas import PAYMENTS
-
-
-def by_month(payments: DataFrame, dates: DataFrame, riders: DataFrame) -> DataFrame:
-    """Spend per month of the year, all years pooled."""
-    return _by_period(payments, dates, riders, "MonthOfYear", "CalendarMonth")
-
-
-def by_quarter(payments: DataFrame, dates: DataFrame, riders: DataFrame) -> DataFrame:
-    """Spend per quarter of the year, all years pooled."""
-    return _by_period(payments, dates, riders, "QuarterOfYear")
-
-
-def by_year(payments: DataFrame, dates: DataFrame, riders: DataFrame) -> DataFrame:
-    """Spend per calendar year."""
-    return _by_period(payments, dates, riders, "CalendarYear")
-
-
-def by_signup_age(payments: DataFrame, dates: DataFrame, riders: DataFrame) -> DataFrame:
-    """Spend in whole units by the rider's age when the account was opened, the most first."""
-    age = "age_at_account_start"
-    dated = join_calendar(payments, "payment_date", dates)
-    aged = weigh_by_riders(dated, riders, age_at_account_start().alias(age))
-    return (
-        drop_nulls(aged, age)
-        .groupBy(age)
-        .agg(_exact_spend().alias("spend"))
-        .orderBy(F.desc("spend"), age)
-        .select(age, F.bround("spend").cast("double").alias("payment_amount"))
-    )
+from mobility_mart.sources.scratch import materialize
+
+_AGE = "age_at_account_start"
+
+
+class SpendReports:
+    """The four spend reports over typed payments, the calendar and typed riders.
+
+    With ``share_pass``, payments are joined to riders once, and the reports read a stored total per
+    day and age. Without it, each report is a lazy plan of its own.
+    """
+
+    def __init__(
+        self, payments: DataFrame, dates: DataFrame, riders: DataFrame, share_pass: bool = False
+    ):
+        self._payments, self._dates, self._riders = payments, dates, riders
+        self._daily = None
+        if share_pass:
+            days = self._spend(by_age=True).groupBy("payment_date", _AGE)
+            self._daily = materialize(days.agg(F.sum("spend").alias("spend")), "daily-spend")
+
+    def by_month(self) -> DataFrame:
+        """Spend per month of the year, all years pooled."""
+        return self._by_period("MonthOfYear", "CalendarMonth")
+
+    def by_quarter(self) -> DataFrame:
+        """Spend per quarter of the year, all years pooled."""
+        return self._by_period("QuarterOfYear")
+
+    def by_year(self) -> DataFrame:
+        """Spend per calendar year."""
+        return self._by_period("CalendarYear")
+
+    def by_signup_age(self) -> DataFrame:
+        """Spend in whole units by the rider's age when the account was opened, the most first."""
+        dated = join_calendar(self._spend(by_age=True), "payment_date", self._dates)
+        return (
+            drop_nulls(dated, _AGE)
+            .groupBy(_AGE)
+            .agg(total("spend").alias("spend"))
+            .orderBy(F.desc("spend"), _AGE)
+            .select(_AGE, F.bround("spend").cast("double").alias("payment_amount"))
+        )
+
+    def _by_period(self, period: str, *labels: str) -> DataFrame:
+        return (
+            join_calendar(self._spend(by_age=False), "payment_date", self._dates, period, *labels)
+            .groupBy(period, *labels)
+            .agg(total("spend").cast("double").alias("payment_amount"))
+            .select(period, "payment_amount", *labels)
+            .orderBy(period)
+        )
+
+    def _spend(self, by_age: bool) -> DataFrame:
+        if self._daily is not None:
+            return self._daily
+        ages = [age_at_account_start().alias(_AGE)] if by_age else []
+        weighted = weigh_by_riders(self._payments, self._riders, *ages)
+        return weighted.withColumn("spend", F.col("payment_amount") * F.col("copies"))
 
 
 def earliest_payments(payments: DataFrame, n: int = 5) -> DataFrame:
@@ -54,20 +84,3 @@ def earliest_payments(payments: DataFrame, n: int = 5) -> DataFrame:
         .limit(n)
         .select(position.alias("position"), *PAYMENTS.columns, *year_and_month("payment_date"))
     )
-
-
-def _by_period(
-    payments: DataFrame, dates: DataFrame, riders: DataFrame, period: str, *labels: str
-) -> DataFrame:
-    dated = join_calendar(payments, "payment_date", dates, period, *labels)
-    return (
-        weigh_by_riders(dated, riders)
-        .groupBy(period, *labels)
-        .agg(_exact_spend().cast("double").alias("payment_amount"))
-        .select(period, "payment_amount", *labels)
-        .orderBy(period)
-    )
-
-
-def _exact_spend() -> Column:
-    return total(F.col("payment_amount") * F.col("copies"))

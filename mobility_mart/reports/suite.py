@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_mart.operators.frames import stack
-from mobility_mart.reports import ride_time, rider_months, spend
+from mobility_mart.reports import ride_time, rider_months
+from mobility_mart.reports.spend import SpendReports
 from mobility_mart.schemas import RIDER_MONTH
 from mobility_mart.session import run_together, use_utc
 from mobility_mart.sources.tables import catalog_name, overwrite_table
@@ -30,6 +31,7 @@ def standard_reports(spark: SparkSession, database: str | None = None) -> dict[s
         spark.table(catalog_name(f"dim_{table}", database))
         for table in ("trips", "payments", "riders", "dates")
     )
+    spend = SpendReports(payments, dates, riders, share_pass=True)
     return {
         "ride_time_by_weekday": Report(
             ride_time.by_weekday(trips, dates), ["DayOfWeek"], "trips_avg_time_min"
@@ -46,17 +48,11 @@ def standard_reports(spark: SparkSession, database: str | None = None) -> dict[s
         "ride_time_by_membership": Report(
             ride_time.by_membership(trips, dates, riders), ["relation_type"], "share_pct"
         ),
-        "spend_by_month": Report(
-            spend.by_month(payments, dates, riders), ["MonthOfYear"], "payment_amount"
-        ),
-        "spend_by_quarter": Report(
-            spend.by_quarter(payments, dates, riders), ["QuarterOfYear"], "payment_amount"
-        ),
-        "spend_by_year": Report(
-            spend.by_year(payments, dates, riders), ["CalendarYear"], "payment_amount"
-        ),
+        "spend_by_month": Report(spend.by_month(), ["MonthOfYear"], "payment_amount"),
+        "spend_by_quarter": Report(spend.by_quarter(), ["QuarterOfYear"], "payment_amount"),
+        "spend_by_year": Report(spend.by_year(), ["CalendarYear"], "payment_amount"),
         "spend_by_signup_age": Report(
-            spend.by_signup_age(payments, dates, riders), ["age_at_account_start"], "payment_amount"
+            spend.by_signup_age(), ["age_at_account_start"], "payment_amount"
         ),
         "rider_month_unit_cost": Report(
             rider_months.unit_cost(payments, trips), RIDER_MONTH, "money_per_minute"

@@ -1,5 +1,7 @@
 """Trips, riders and minutes by who was riding."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ SUBTOTAL = "all"
 def ride_time_cube(trips: DataFrame, riders: DataFrame) -> DataFrame:
     """Every subtotal over year, day type, membership and bike type, with exact rider counts.
 
-    Trips shrink to one row per rider and finest cell before the cube repeats them sixteen times.
+    Trips shrink to one row per rider and finest cell before they are repeated for subtotals. A
+    rider has one membership, so subtotals over it are plain sums, which halves the repeating.
     """
     day_type = F.when(is_weekend("started_at"), "weekend").otherwise("weekday")
     per_rider = (
@@ -30,16 +33,19 @@ def ride_time_cube(trips: DataFrame, riders: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("n_trips"), total(trip_minutes()).alias("trip_minutes"))
     )
-    dimensions = ["start_year", "day_type", "relation_type", "bike_type"]
+    of_trip = ["start_year", "day_type", "bike_type"]
+    subsets = [["relation_type", *kept] for n in range(4) for kept in combinations(of_trip, n)]
+    n_trips, n_riders, minutes = (
+        F.sum(name).alias(name) for name in ("n_trips", "n_riders", "trip_minutes")
+    )
     return (
         with_relation_type(per_rider, riders)
-        .cube(dimensions)
-        .agg(
-            F.sum("n_trips").alias("n_trips"),
-            _n_riders(),
-            F.sum("trip_minutes").alias("trip_minutes"),
-        )
-        .fillna(SUBTOTAL, dimensions)
+        .groupingSets(subsets, "relation_type", *of_trip)
+        .agg(n_trips, _n_riders(), minutes)
+        .fillna(SUBTOTAL, of_trip)
+        .withColumn("relation_type", F.explode(F.array("relation_type", F.lit(SUBTOTAL))))
+        .groupBy("start_year", "day_type", "relation_type", "bike_type")
+        .agg(n_trips, n_riders, minutes)
     )
 
 

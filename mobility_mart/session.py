@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default INT96 timestamps carry no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterative jobs and stream batches rerun the same plans, so their compiled code is kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -35,7 +35,7 @@ class WeekdayRideTime:
         self, trips: DataFrame, riders: DataFrame, dates: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of typed trips, against fixed riders and a fixed calendar."""
-        report = ride_time.by_weekday(weighted_trips(trips, riders), dates)
+        report = ride_time.weekday_totals(weighted_trips(trips, riders), dates)
         return start_query(report, self._replace, self._root, every, output_mode="complete")
 
     def read(self) -> DataFrame:
@@ -45,7 +45,7 @@ class WeekdayRideTime:
         return self._spark.read.schema(self._SCHEMA).parquet(self._report).orderBy("DayOfWeek")
 
     def _replace(self, report: DataFrame, _batch_id: int) -> None:
-        report.repartition(1).write.parquet(self._report, mode="overwrite")
+        report.write.parquet(self._report, mode="overwrite")
 
 
 class StationDemand:

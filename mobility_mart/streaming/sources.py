@@ -1,10 +1,12 @@
 """Streams of the files that arrive in a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from mobility_mart.model.typed import cast_columns, type_extract
-from mobility_mart.schemas import CHANGE_HEADER, TEXT, Extract, struct_of
+from mobility_mart.schemas import CHANGE_HEADER, TEXT, Extract
 from mobility_mart.sources.csv import PLAIN_CSV, CsvDialect
 
 # A backlog is worked off in micro-batches of about this size.
@@ -34,10 +36,21 @@ def stream_typed(
     return type_extract(stream_bronze(spark, folder, extract, dialect, batch_bytes), extract)
 
 
+def stream_parquet(
+    spark: SparkSession,
+    folder: str,
+    extract: Extract,
+    header: Sequence[StructField] = (),
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+) -> DataFrame:
+    """Parquet files of ``header`` and an extract's named text columns as a stream of typed rows."""
+    schema = StructType([*header, *[StructField(name, TEXT) for name in extract.columns]])
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return cast_columns(reader.parquet(folder), extract)
+
+
 def stream_changes(
     spark: SparkSession, folder: str, extract: Extract, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files of an extract's change feed as a stream of typed changes."""
-    schema = StructType([*CHANGE_HEADER, *struct_of(**dict.fromkeys(extract.columns, TEXT))])
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return cast_columns(reader.parquet(folder), extract)
+    return stream_parquet(spark, folder, extract, CHANGE_HEADER.fields, batch_bytes)

@@ -1,7 +1,9 @@
 """Comparing results with expected rows or with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,6 +21,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in result.select(*columns or "*").collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def trip_frame(spark: SparkSession, folder: str) -> pd.DataFrame:
     """A folder's typed trips in pandas, with their ``seconds``, for working out exact answers."""
     trips = Dataset(spark, folder).trips.toPandas()

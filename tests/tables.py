@@ -100,10 +100,10 @@ class _AwkwardRows:
         )
 
     def rider_id(self):
-        return self.mostly(self.pick("5", str(self.number(45)), str(self.number(45))), None, "05", "5 ")
+        return self.mostly(self.pick("5", str(self.number(45)), str(self.number(45))), None, "05", "5 ", "")
 
     def station_id(self):
-        return self.mostly(f"S{min(self.number(25), self.number(25))}", None, "s1", "É", "𝒮", "ｚ")
+        return self.mostly(f"S{min(self.number(25), self.number(25))}", None, "", "s1", "É", "𝒮", "ｚ")
 
     def instant(self) -> datetime:
         evening = datetime.fromisoformat(self.pick(*self._DAYS)) + timedelta(hours=20)
@@ -120,7 +120,7 @@ class _AwkwardRows:
 
     def rider(self) -> dict:
         values = (
-            self.mostly(str(self.number(40)), None, "5"),
+            self.mostly(str(self.number(40)), None, "", "5"),
             self.pick("Ana", " ANA", "Émile", "émile ", 'Bo "B"', "", None),
             self.mostly(f"Family{self.number(6)}", "FAMILY1 ", " ", None),
             self.mostly(f"{self.number(8)} Oak St, Unit 1", "1 OAK ST, UNIT 1", "", None),
@@ -135,7 +135,7 @@ class _AwkwardRows:
         days = (*self._DAYS, "2013-01-31", "2013-02-01", "2021-10-01", "2022-02-02")
         odd_amounts = (None, "$9", "9,75", "9.755", "-0.005", "1e1", "99999999999999.99")
         return payment(
-            self.mostly(str(self.number(400)), None, "007"),
+            self.mostly(str(self.number(400)), None, "", "007"),
             self.day_text(*days),
             self.mostly(self.pick("9.75", " 9.750", "10.5", "-9.75", "0"), *odd_amounts),
             self.rider_id(),
@@ -155,7 +155,7 @@ class _AwkwardRows:
         start = self.instant()
         seconds = self.mostly(self.pick(150, 900, 900, 1800, 3600), 0, 0.25, -30, -90, 200_000)
         row = trip(
-            self.mostly(f"T{self.number(1500)}", None, "T1"),
+            self.mostly(f"T{self.number(1500)}", None, "", "T1"),
             self.instant_text(start),
             self.instant_text(start + timedelta(seconds=seconds)),
             self.rider_id(),

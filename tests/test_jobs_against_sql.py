@@ -1,10 +1,12 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+import re
+
 import pytest
 
 from mobility_mart import crosscheck
 from mobility_mart.jobs import all_jobs
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 STATEMENTS = crosscheck.statements()
@@ -12,8 +14,9 @@ STATEMENTS = crosscheck.statements()
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_supplied_tables(spark, folders, name):
-    folder = folders["sf0.01"]
-    assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+    result = JOBS[name](spark, folders["sf0.01"])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[name], folders["sf0.01"])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
