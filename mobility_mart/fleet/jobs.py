@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mobility_mart.fleet import occupancy, routes, stations
+from mobility_mart.fleet import occupancy, operations, routes, stations
 from mobility_mart.model.dataset import Dataset
 
 
@@ -22,6 +22,16 @@ def station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.hourly_flow(Dataset(spark, data_dir).trips)
 
 
+def station_stock_needs(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
+    """The bikes and free docks that each station needs at midnight to get through most days."""
+    return operations.stock_needs(Dataset(spark, data_dir).trips, percent)
+
+
+def station_quiet_spells(spark: SparkSession, data_dir: str, least_missed: int = 8) -> DataFrame:
+    """Runs of days on which a station was too quiet for chance: outages, closures or lost data."""
+    return operations.quiet_spells(Dataset(spark, data_dir).trips, least_missed)
+
+
 def top_stations_per_month(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each month's leading start stations by ride time, and where they stood before."""
     return stations.monthly_leaders(Dataset(spark, data_dir).trips, k)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_DAY = 1_440 * MICROS_PER_MINUTE
 
-UNKNOWN_MONTH = "unknown"
+UNKNOWN_PERIOD = "unknown"
+_PERIOD_PATTERNS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 def year_and_month(day: Column | str) -> list[Column]:
@@ -20,9 +20,16 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def period_label(day: Column | str, period: str) -> Column:
+    """A never-null ``month`` or ``day`` such as ``2021-07``, fit to name a table partition."""
+    if period not in _PERIOD_PATTERNS:
+        raise ValueError(f"A period is a month or a day, not {period!r}")
+    return F.coalesce(F.date_format(day, _PERIOD_PATTERNS[period]), F.lit(UNKNOWN_PERIOD))
+
+
 def month_label(day: Column | str) -> Column:
-    """A never-null month such as ``2021-07``, fit to name a table partition."""
-    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(UNKNOWN_MONTH))
+    """The :func:`period_label` of a month."""
+    return period_label(day, "month")
 
 
 def months_apart(later: Column | str, earlier: Column | str) -> Column:

@@ -25,21 +25,28 @@ def rider_states(riders: DataFrame, rider_updates: DataFrame) -> DataFrame:
     return stack([first, later])
 
 
+def state_changes(states: DataFrame, slices: Column) -> DataFrame:
+    """The states that differ from the rider's state ``before``, which is null for the first."""
+    state = F.col("state")
+    reported = scan_in_slices(
+        states, ["rider_id"], ["valid_from"], slices, previous={"before": state}
+    )
+    return reported.where(~state.eqNullSafe(F.col("before")))
+
+
 def rider_history(riders: DataFrame, rider_updates: DataFrame) -> DataFrame:
     """A type 2 dimension: one numbered version per stretch of unchanged membership and address.
 
     Erasing an account ends its version and adds none.
     """
     slices = hot_key_slices(rider_updates, ["rider_id"], "valid_from")
-
-    def scan(states: DataFrame, **columns: dict[str, Column]) -> DataFrame:
-        return scan_in_slices(states, ["rider_id"], ["valid_from"], slices, **columns)
-
-    state, is_kept = F.col("state"), ~F.col("state.is_erased")
-    reported = scan(rider_states(riders, rider_updates), previous={"before": state})
-    changes = reported.where(~state.eqNullSafe(F.col("before"))).drop("before")
-    versions = scan(
+    changes = state_changes(rider_states(riders, rider_updates), slices).drop("before")
+    is_kept = ~F.col("state.is_erased")
+    versions = scan_in_slices(
         materialize(changes, "rider-changes"),
+        ["rider_id"],
+        ["valid_from"],
+        slices,
         running_total={"version": is_kept.cast("int")},
         following={"valid_to": F.col("valid_from")},
     )
@@ -54,27 +61,30 @@ def rider_history(riders: DataFrame, rider_updates: DataFrame) -> DataFrame:
     )
 
 
+def relation_in(state: str) -> Column:
+    """The membership of a state; ``Unknown`` for an erased account or for no state at all."""
+    return F.coalesce(f"{state}.relation_type", F.lit(UNKNOWN))
+
+
 def with_relation_at(
-    facts: DataFrame, instant: str, riders: DataFrame, rider_updates: DataFrame
+    facts: DataFrame, instant: str, states: DataFrame, slices: Column
 ) -> DataFrame:
     """Add the ``relation_type`` that each fact's rider had at ``instant``, or ``Unknown``.
 
-    This as-of join sorts facts and states into one timeline, so it never pairs a rider's facts
-    with all of that rider's states.
+    This as-of join sorts facts and states into one timeline, cut into ``slices``, so it never pairs
+    a rider's facts with all of that rider's states.
     """
-    states = rider_states(riders, rider_updates).select(
+    relations = states.select(
         "rider_id",
         F.col("valid_from").alias(instant),
         F.lit(False).alias("_is_fact"),
-        F.coalesce("state.relation_type", F.lit(UNKNOWN)).alias("_relation"),
+        relation_in("state").alias("_relation"),
     )
-    timeline = stack([facts.withColumn("_is_fact", F.lit(True)), states])
-    rider_ids = facts.select("rider_id").union(rider_updates.select("rider_id"))
     scanned = scan_in_slices(
-        timeline,
+        stack([facts.withColumn("_is_fact", F.lit(True)), relations]),
         ["rider_id"],
         [instant, "_is_fact"],
-        hot_key_slices(rider_ids, ["rider_id"], instant),
+        slices,
         previous={"relation_type": F.col("_relation")},
     )
     related = scanned.where("_is_fact").select(*facts.columns, "relation_type")

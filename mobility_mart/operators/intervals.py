@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_mart.session import shuffle_partitions
+
 _PIECE_LENGTH = 10_000
 
 
@@ -49,7 +51,7 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
         rows.withColumns({"_first": first, "_last": last})
         .where(F.col("_first") <= F.col("_last"))
         .withColumn("_piece", F.explode(F.sequence("_first", "_last", F.lit(_PIECE_LENGTH))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_piece")
+        .repartition(shuffle_partitions(rows.sparkSession), "_piece", *rows.columns)
     )
     piece_end = F.least(F.col("_piece") + (_PIECE_LENGTH - 1), F.col("_last"))
     expanded = pieces.withColumn(name, F.explode(F.sequence("_piece", piece_end)))

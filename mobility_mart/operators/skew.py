@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.session import shuffle_partitions
+
 # Keys are sampled at the rate that reads about this many bytes, but never below the least rate.
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_RATE = 0.001
@@ -42,7 +44,7 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     counts = fingerprints.sample(rate, seed=0).rollup("key").count()
     sampled = dict(counts.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS + 1))
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     per_task = max(_LEAST_EVIDENCE, sampled.pop(None, 0) / (2 * partitions))
     hot = {key: math.ceil(n / per_task) for key, n in sampled.items() if n > per_task}
     if not hot:

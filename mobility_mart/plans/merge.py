@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mobility_mart.functions.dates import month_label
+from mobility_mart.functions.dates import period_label
 from mobility_mart.operators.changes import apply_changes, as_unchanged, latest_changes, live_rows
 from mobility_mart.operators.frames import stack
 from mobility_mart.operators.skew import lookup_join
@@ -52,9 +52,9 @@ class MergedTable:
             table.rewrite(touched, lambda stored: apply_changes(stored, latest, key))
 
 
-def merged_trips(spark: SparkSession, path: str) -> MergedTable:
-    """Trips by start month: corrections follow their trips closely, so a batch touches few."""
-    return MergedTable(spark, path, TRIPS, "start_month", month_label("started_at"))
+def merged_trips(spark: SparkSession, path: str, period: str = "month") -> MergedTable:
+    """Trips by start month or day: corrections come soon after a trip, so a batch touches few."""
+    return MergedTable(spark, path, TRIPS, f"start_{period}", period_label("started_at", period))
 
 
 def merged_riders(

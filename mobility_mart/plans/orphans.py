@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mobility_mart.functions.dates import month_label
 from mobility_mart.model.facts import gold_trips
 from mobility_mart.operators.changes import latest_changes, live_rows
+from mobility_mart.operators.frames import stack
+from mobility_mart.operators.intervals import expand_range
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import RIDERS, TRIPS
 from mobility_mart.sources.partitioned import PartitionedTable
@@ -53,7 +56,14 @@ class WaitingTrips:
             months = self._table.partitions_of(found)
             if not months:
                 return
-            in_gold = trips_of(self._spark.read.parquet(gold_path), found).select(TRIPS.columns)
-            missing = found.select(TRIPS.columns).exceptAll(in_gold)
+            in_gold = trips_of(self._spark.read.parquet(gold_path), found)
+            missing = _lacking(found, in_gold)
             gold_trips(missing, riders, as_of).write.parquet(gold_path, mode="append")
             self._table.rewrite(months, lambda stored: trips_of(stored, found, "left_anti"))
+
+
+def _lacking(wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """Like ``exceptAll``, which would write out all copies of one trip in a single task."""
+    signed = stack([wanted.withColumn("copies", F.lit(1)), present.withColumn("copies", F.lit(-1))])
+    balance = signed.groupBy(TRIPS.columns).agg(F.sum("copies").alias("copies"))
+    return expand_range(balance, F.lit(1), F.col("copies"), "copy").select(TRIPS.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mobility_mart.model.dataset import Dataset
-from mobility_mart.riders import households, journeys, lifetime, retention
+from mobility_mart.riders import commutes, households, journeys, lifetime, retention
 
 
 def rider_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,17 @@ def monthly_account_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.monthly_churn(data.riders, data.dates)
 
 
+def membership_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions to and from membership in each month, from the account change feed."""
+    data = Dataset(spark, data_dir)
+    return retention.membership_transitions(data.riders, data.rider_updates)
+
+
+def regular_commutes(spark: SparkSession, data_dir: str, least_days: int = 2) -> DataFrame:
+    """The pairs of stations between which a rider habitually rides out and back on working days."""
+    return commutes.regular_commutes(Dataset(spark, data_dir).trips, least_days)
+
+
 def payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's unbroken runs of paid months, and the lapses in between."""
     return retention.payment_streaks(Dataset(spark, data_dir).payments)

@@ -1,13 +1,15 @@
-"""How long riders stay: cohorts, churn and runs of paid months."""
+"""How long riders stay: cohorts, churn, conversions and runs of paid months."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility_mart.functions.dates import month_start, months_apart
+from mobility_mart.functions.dates import month_start, months_apart, year_and_month
 from mobility_mart.functions.numbers import ratio, total
 from mobility_mart.model.activity import monthly_activity
 from mobility_mart.model.dimensions import accounts
+from mobility_mart.model.history import relation_in, rider_states, state_changes
 from mobility_mart.operators.frames import drop_nulls, stack
+from mobility_mart.operators.sliced_window import hot_key_slices
 
 
 def cohort_retention(riders: DataFrame, trips: DataFrame, payments: DataFrame) -> DataFrame:
@@ -65,6 +67,18 @@ def monthly_churn(riders: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def membership_transitions(riders: DataFrame, rider_updates: DataFrame) -> DataFrame:
+    """Per month, the changes from one membership to another; ``Unknown`` is new or erased."""
+    slices = hot_key_slices(rider_updates, ["rider_id"], "valid_from")
+    changes = drop_nulls(state_changes(rider_states(riders, rider_updates), slices), "valid_from")
+    was, became = relation_in("before"), relation_in("state")
+    return (
+        changes.where(was != became)
+        .groupBy(*year_and_month("valid_from"), was.alias("was"), became.alias("became"))
+        .agg(F.count("*").alias("n_changes"), F.count_distinct("rider_id").alias("n_riders"))
+    )
+
+
 def payment_streaks(payments: DataFrame) -> DataFrame:
     """Each rider's runs of consecutive months with a charge, and the unpaid months before each.
 

@@ -9,9 +9,10 @@ from mobility_mart.functions.dates import is_weekend, year_and_month
 from mobility_mart.functions.measures import age_on, bike_type, trip_minutes
 from mobility_mart.functions.numbers import total
 from mobility_mart.model.dimensions import accounts, with_relation_type
-from mobility_mart.model.history import with_relation_at
+from mobility_mart.model.history import rider_states, with_relation_at
 from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.skew import lookup_join
+from mobility_mart.operators.sliced_window import hot_key_slices
 
 SUBTOTAL = "all"
 
@@ -64,14 +65,21 @@ def by_age_at_ride(trips: DataFrame, riders: DataFrame) -> DataFrame:
 def by_membership_at_ride(
     trips: DataFrame, riders: DataFrame, rider_updates: DataFrame
 ) -> DataFrame:
-    """Monthly ride time by the membership that was in force when each trip began."""
-    starts = drop_nulls(trips, "started_at").select(
-        "rider_id", "started_at", trip_minutes().alias("minutes")
+    """Monthly ride time by the membership that was in force when each trip began.
+
+    A rider's trips that start at one instant are added up first, as no slice of time parts them.
+    """
+    starts = (
+        drop_nulls(trips, "started_at")
+        .groupBy("rider_id", "started_at")
+        .agg(F.count("*").alias("n_trips"), F.sum(trip_minutes()).alias("minutes"))
     )
+    rider_ids = trips.select("rider_id").union(rider_updates.select("rider_id"))
+    slices = hot_key_slices(rider_ids, ["rider_id"], "started_at")
     return (
-        with_relation_at(starts, "started_at", riders, rider_updates)
+        with_relation_at(starts, "started_at", rider_states(riders, rider_updates), slices)
         .groupBy(*year_and_month("started_at"), "relation_type")
-        .agg(F.count("*").alias("n_trips"), total("minutes").alias("trip_minutes"))
+        .agg(total("n_trips").alias("n_trips"), total("minutes").alias("trip_minutes"))
     )
 
 

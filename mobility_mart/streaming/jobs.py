@@ -72,11 +72,11 @@ def station_demand(
 
 
 def rider_journeys(
-    spark: SparkSession, trips_dir: str, root: str, every: str | None = None
+    spark: SparkSession, trips_dir: str, root: str, period: str = "month", every: str | None = None
 ) -> None:
     """Keep riders' journeys current."""
     trips = stream_typed(spark, trips_dir, TRIPS)
-    RiderJourneys(spark, root).start(trips, every).awaitTermination()
+    RiderJourneys(spark, root, period).start(trips, every).awaitTermination()
 
 
 def rider_month_unit_cost(

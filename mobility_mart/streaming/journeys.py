@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampType
 
-from mobility_mart.functions.dates import month_label, month_start
+from mobility_mart.functions.dates import period_label
 from mobility_mart.operators.frames import stack
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.riders.journeys import LONGEST_STOP_MINUTES, join_up, single_legs
@@ -22,16 +22,24 @@ _SCHEMA = struct_of(
 
 
 class RiderJourneys:
-    """Stored journeys under ``root``, partitioned by the month in which they end.
+    """Stored journeys under ``root``, partitioned by the ``period`` in which they end.
 
     Journeys merge just as trips do, so no trip is kept: a batch is merged with the stored journeys
-    near it, and a leg that comes late joins up the two that it lies between.
+    near it, and a leg that comes late joins up the two that it lies between. A batch rewrites the
+    periods that it touches, so choose days once a month holds far more than a batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stop_minutes: int = LONGEST_STOP_MINUTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        period: str = "month",
+        stop_minutes: int = LONGEST_STOP_MINUTES,
+    ):
         self._root = root
+        self._period = period
         self._stop_minutes = stop_minutes
-        self._table = PartitionedTable(spark, f"{root}/journeys", _SCHEMA, "end_month")
+        self._table = PartitionedTable(spark, f"{root}/journeys", _SCHEMA, f"end_{period}")
 
     def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of typed trips."""
@@ -39,18 +47,17 @@ class RiderJourneys:
 
     def read(self) -> DataFrame:
         """All journeys so far, including those that may still go on."""
-        return self._table.read().drop("end_month")
+        return self._table.read().select(_SCHEMA.fieldNames())
 
     def _merge(self, trips: DataFrame, batch_id: int) -> None:
         table, stop = self._table, timedelta(minutes=self._stop_minutes)
-        earliest, latest = F.min("journey_start") - stop, F.max("journey_end") + stop
-        is_near = (F.col("journey_end") >= F.col("earliest")) & (
-            F.col("journey_start") <= F.col("latest")
-        )
+        start, end = F.col("journey_start"), F.col("journey_end")
+        earliest, latest = F.min(start) - stop, F.max(end) + stop
+        is_near = (end >= F.col("earliest")) & (start <= F.col("latest"))
         table.recover()
         with Workspace(table.spark, "journeys") as workspace:
             new, span = workspace.measure(
-                self._join_up(single_legs(trips)), first_month=F.unix_date(month_start(earliest))
+                self._join_up(single_legs(trips)), first_period=period_label(earliest, self._period)
             )
             reach = new.groupBy("rider_id").agg(earliest.alias("earliest"), latest.alias("latest"))
 
@@ -59,11 +66,12 @@ class RiderJourneys:
                 merged = self._join_up(stack([marked.where(is_near), new]))
                 return stack([marked.where(~is_near.eqNullSafe(True)), merged])
 
-            ends_late_enough = F.unix_date(F.to_date("end_month")) >= span.first_month
-            candidates = table.read().where(ends_late_enough)
-            near = lookup_join(candidates, reach, ["rider_id"]).where(is_near)
+            first_day = F.lit(span.first_period).try_cast("date")
+            recent = table.read().where(F.to_date(table.partition_column) >= first_day)
+            near = lookup_join(recent, reach, ["rider_id"]).where(is_near)
             table.rewrite(table.partitions_of(stack([near, new])), merge, f"batch-{batch_id}")
 
     def _join_up(self, parts: DataFrame) -> DataFrame:
         journeys = join_up(parts, ["n_trips"], self._stop_minutes)
-        return journeys.withColumn("end_month", month_label("journey_end"))
+        label = period_label("journey_end", self._period)
+        return journeys.withColumn(self._table.partition_column, label)
