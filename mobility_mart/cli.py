@@ -12,14 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from mobility_mart import commands
 from mobility_mart.jobs import all_jobs, jobs_in
 from mobility_mart.session import create_session
+from mobility_mart.sources.scratch import remove_scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+    """Run the command that the arguments name, in the active session or in one of its own."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("mobility_mart").setLevel(logging.INFO)
-    options.pop("run")(SparkSession.getActiveSession() or create_session(), **options)
+    run, spark = options.pop("run"), SparkSession.getActiveSession()
+    if spark:
+        run(spark, **options)
+        return
+    with create_session() as spark:
+        try:
+            run(spark, **options)
+        finally:
+            remove_scratch(spark)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.measures import trip_seconds
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.quantiles import exact_percentiles
 
 

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls, no_rows, stack
 from mobility_mart.functions.measures import trip_seconds
-from mobility_mart.operators.frames import drop_nulls, no_rows, stack
 from mobility_mart.schemas import ROUTE
 
 # 2**13 HyperLogLog registers: at most 8 KB per sketch, with a standard error near 1.2 percent.

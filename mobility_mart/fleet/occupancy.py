@@ -7,8 +7,8 @@ seems to last for years costs as little as any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.dates import SECONDS_PER_HOUR
-from mobility_mart.operators.frames import stack
 from mobility_mart.operators.intervals import expand_range, net_openings
 from mobility_mart.operators.sliced_window import scan_in_slices
 from mobility_mart.sources.scratch import materialize

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility_mart.fleet.stations import hourly_flow
-from mobility_mart.operators.frames import drop_nulls
+from mobility_mart.frames import drop_nulls
 from mobility_mart.operators.quantiles import exact_percentiles
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.sources.scratch import materialize

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.measures import trip_minutes, trip_seconds
 from mobility_mart.model.dimensions import with_route_details
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.quantiles import exact_percentiles
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import ROUTE
@@ -33,7 +33,8 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 def duration_outliers(trips: DataFrame, fence: int = 3) -> DataFrame:
     """Trips more than ``fence`` interquartile ranges above their route's third quartile."""
     timed = timed_trips(trips)
-    quartiles = exact_percentiles(timed, ROUTE, "trip_seconds", {"q1_seconds": 25, "q3_seconds": 75})
+    percents = {"q1_seconds": 25, "q3_seconds": 75}
+    quartiles = exact_percentiles(timed, ROUTE, "trip_seconds", percents)
     # With fewer than four trips the third quartile is the longest trip, so none can exceed it.
     usual = materialize(quartiles.where(F.col("n_rows") >= 4), "quartiles")
     q1, q3 = F.col("q1_seconds"), F.col("q3_seconds")

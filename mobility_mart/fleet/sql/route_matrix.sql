@@ -5,8 +5,8 @@ WITH routes AS (
     GROUP BY ALL
 )
 SELECT start_station_id, end_station_id,
-       (SELECT min(station_name) FROM stations s WHERE s.station_id = start_station_id) AS start_name,
-       (SELECT min(station_name) FROM stations s WHERE s.station_id = end_station_id) AS end_name,
+       (SELECT min(station_name) FROM stations WHERE station_id = start_station_id) AS start_name,
+       (SELECT min(station_name) FROM stations WHERE station_id = end_station_id) AS end_name,
        n_trips, avg_minutes, km_from_a_to_b() AS distance_km
 FROM routes
 LEFT JOIN station_places a ON a.station_id = start_station_id

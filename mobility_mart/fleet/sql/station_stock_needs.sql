@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT station_id, greatest(-min(day_balance), 0) AS bikes, greatest(max(day_balance), 0) AS docks
+    SELECT station_id, greatest(-min(day_balance), 0) AS bikes,
+           greatest(max(day_balance), 0) AS docks
     FROM station_hourly_flow
     GROUP BY station_id, hour_start::DATE
 )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import month_start, year_and_month
 from mobility_mart.functions.measures import trip_minutes
 from mobility_mart.functions.numbers import total
 from mobility_mart.model.dimensions import station_directory
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.operators.spatial import PlaceGrid
 from mobility_mart.sources.scratch import materialize

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 MICROS_PER_MINUTE = 60_000_000
+# The days of fifty-two weeks, which lead back to the same weekday a year earlier.
+YEAR_OF_WEEKS = 364
 
 UNKNOWN_PERIOD = "unknown"
 _PERIOD_PATTERNS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}

@@ -9,13 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility_mart.functions.dates import is_weekend
+from mobility_mart.frames import drop_nulls
+from mobility_mart.functions.dates import YEAR_OF_WEEKS, is_weekend
 from mobility_mart.functions.numbers import ratio, total
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.sources.scratch import materialize
 
 _RECENT_WEEKS = 8
-_YEAR_OF_WEEKS = 364
 _SHARE_HALF_LIFE_DAYS = 56
 # A station's own balance of weekends and working days counts for half at this many recent trips.
 _DAY_TYPE_PRIOR_TRIPS = 50
@@ -46,11 +45,12 @@ def forecast_departures(trips: DataFrame, first_day: date, days: int = 28) -> Da
     )
     level = F.element_at(F.lit(network.levels), F.dayofweek("ride_date"))
     horizon = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))
+    actual = daily.where(F.col("ride_date") >= first_day)
     return (
         past.groupBy("start_station_id")
         .agg(*usage)
         .withColumn("ride_date", F.explode(horizon))
-        .join(daily.where(F.col("ride_date") >= first_day), ["start_station_id", "ride_date"], "left")
+        .join(actual, ["start_station_id", "ride_date"], "left")
         .select(
             "start_station_id",
             "ride_date",
@@ -68,10 +68,10 @@ def _weekday_levels(days: int) -> Column:
         mean = total(F.when(age.between(youngest, oldest), trips)) / (oldest - youngest + 1)
         return F.nullifzero(mean) + _SEASON_PRIOR_DAILY_TRIPS
 
-    after = smoothed_mean(max(1, _YEAR_OF_WEEKS - days + 1), _YEAR_OF_WEEKS)
-    before = smoothed_mean(_YEAR_OF_WEEKS + 1, _YEAR_OF_WEEKS + recent_days)
+    after = smoothed_mean(max(1, YEAR_OF_WEEKS - days + 1), YEAR_OF_WEEKS)
+    before = smoothed_mean(YEAR_OF_WEEKS + 1, YEAR_OF_WEEKS + recent_days)
     # A service that opened during last year's comparison weeks would look like a huge upswing.
-    first_week = smoothed_mean(_YEAR_OF_WEEKS + recent_days - 6, _YEAR_OF_WEEKS + recent_days)
+    first_week = smoothed_mean(YEAR_OF_WEEKS + recent_days - 6, YEAR_OF_WEEKS + recent_days)
     season = F.coalesce(F.when(first_week.isNotNull(), after / before), F.lit(1.0))
     recent_weekday = F.when(age <= recent_days, F.dayofweek("ride_date"))
     recent_trips = [total(F.when(recent_weekday == day, trips)) for day in range(1, 8)]

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.frames import drop_nulls, stack
+from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.operators.ranking import top_per_group
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import ROUTE
@@ -42,9 +42,9 @@ def guess_destinations(trips: DataFrame, cutoff: date) -> DataFrame:
             [partial(_favourites, evidence, keys, view) for view, keys in _VIEWS.items()],
         )
 
-    scored = routed.where(~is_past)
+    scored = upcoming = routed.where(~is_past)
     for keys, table in zip(_VIEWS.values(), favourites):
-        scored = lookup_join(scored, table, keys, "left")
+        scored = lookup_join(scored, table, keys, "left", skewed_like=upcoming)
     ranked = F.sort_array(F.flatten(F.array_compact(F.array(*_VIEWS))))
     guesses = [F.get("guesses", place).alias(f"guess_{place + 1}") for place in range(GUESSES)]
     return scored.withColumn("guesses", F.array_distinct(ranked["end_station_id"])).select(

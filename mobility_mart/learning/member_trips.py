@@ -1,4 +1,4 @@
-"""How much a trip looks like a member's, judged by behaviour alone."""
+"""How much a trip looks like a member's, going by behaviour alone."""
 
 from datetime import date
 

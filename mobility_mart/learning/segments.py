@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import is_weekend
 from mobility_mart.operators.clustering import k_means
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.sources.scratch import materialize
 
 
 def cluster_stations(trips: DataFrame, k: int = 4) -> DataFrame:
     """Start stations clustered by their shares of trips in each hour; busy ones weigh more."""
     hour = F.col("hour")
+    peak_hour = F.array_position("by_hour", F.array_max("by_hour")) - 1
     profiles = (
         drop_nulls(trips, "start_station_id", "started_at")
         .withColumn("hour", F.hour("started_at"))
@@ -25,7 +26,7 @@ def cluster_stations(trips: DataFrame, k: int = 4) -> DataFrame:
         .select(
             "start_station_id",
             "n_trips",
-            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
+            peak_hour.cast("int").alias("peak_hour"),
             F.transform("by_hour", lambda count: count / F.col("n_trips")).alias("features"),
         )
     )

@@ -9,7 +9,6 @@ from mobility_mart.functions.dates import is_weekend
 from mobility_mart.functions.measures import BIKE_TYPES, bike_type, trip_seconds
 from mobility_mart.learning.linear import fit_mean, indicator, one_hot
 from mobility_mart.model.dimensions import with_route_details
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import ROUTE
 from mobility_mart.sources.scratch import materialize
@@ -52,7 +51,7 @@ def predict_durations(trips: DataFrame, stations: DataFrame, cutoff: date) -> Da
     low, high = map(F.lit, _LOG_SECONDS_RANGE)
     predicted = F.exp(F.greatest(low, F.least(high, expected + F.zeroifnull("offset"))))
     upcoming = with_route_details(timed.where(~is_past), stations)
-    return lookup_join(upcoming, offsets, ROUTE, "left").select(
+    return lookup_join(upcoming, offsets, ROUTE, "left", skewed_like=trips).select(
         "trip_id", "started_at", "actual_seconds", predicted.alias("predicted_seconds")
     )
 

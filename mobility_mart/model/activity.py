@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.functions.dates import month_start
 from mobility_mart.functions.numbers import total
-from mobility_mart.operators.frames import drop_nulls, stack
 
 
 def monthly_activity(trips: DataFrame, payments: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_mart.functions.dates import fiscal_month, fiscal_year, is_weekend, yes_no
-from mobility_mart.operators.intervals import expand_range
 from mobility_mart.settings import CALENDAR_BEGIN, CALENDAR_END
 
 # The fiscal calendars, each with its first month.
@@ -25,11 +24,14 @@ def build_calendar(
 
 
 def covering_calendar(trips: DataFrame, payments: DataFrame) -> DataFrame:
-    """The calendar from the first to the last day of any fact, so that joining it drops none."""
-    days = trips.select(F.to_date("started_at").alias("day")).union(payments.select("payment_date"))
-    span = days.agg(F.min("day").alias("begin"), F.max("day").alias("end"))
-    numbered = expand_range(span, F.unix_date("begin"), F.unix_date("end"), "day")
-    return describe_days(numbered.select(F.date_from_unix_date("day").alias("CalendarDate")))
+    """Every day of each year that has a trip or payment, so that joining it drops no dated fact.
+
+    Other years are left out, lest one placeholder date add thousands of them.
+    """
+    years = trips.select(F.year("started_at")).union(payments.select(F.year("payment_date")))
+    new_year = F.make_date("year", F.lit(1), F.lit(1))
+    days = F.explode(F.sequence(new_year, F.date_sub(F.add_months(new_year, 12), 1)))
+    return describe_days(years.distinct().toDF("year").select(days.alias("CalendarDate")))
 
 
 def describe_days(days: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ def station_directory(stations: DataFrame) -> DataFrame:
 
 def with_route_details(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``start_name``, ``end_name`` and ``distance_km``, each null where it is not known."""
-    directory = station_directory(stations)
+    directory, joined = station_directory(stations), rows
     for end in ("start", "end"):
         named = directory.toDF(*[f"{end}_{column}" for column in directory.columns])
-        rows = lookup_join(rows, named, [f"{end}_station_id"], "left")
+        joined = lookup_join(joined, named, [f"{end}_station_id"], "left", skewed_like=rows)
     distance = great_circle_km(F.col("start_place"), F.col("end_place"))
-    return rows.withColumn("distance_km", distance).drop("start_place", "end_place")
+    return joined.withColumn("distance_km", distance).drop("start_place", "end_place")

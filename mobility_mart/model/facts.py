@@ -43,11 +43,15 @@ def copies(facts: DataFrame) -> Column:
     return F.col("copies") if "copies" in facts.columns else F.lit(1)
 
 
+def count_rider_rows(riders: DataFrame, *attributes: Column) -> DataFrame:
+    """The number of ``rider_rows`` with each id and each value of the named ``attributes``."""
+    return riders.groupBy("rider_id", *attributes).agg(F.count("*").alias("rider_rows"))
+
+
 def weigh_by_riders(facts: DataFrame, riders: DataFrame, *attributes: Column) -> DataFrame:
     """Join facts to riders, adding named rider ``attributes`` and counting pairs in ``copies``."""
-    counted = riders.groupBy("rider_id", *attributes).agg(F.count("*").alias("_rider_rows"))
-    joined = lookup_join(facts, counted, ["rider_id"])
-    return joined.withColumn("copies", copies(facts) * F.col("_rider_rows")).drop("_rider_rows")
+    joined = lookup_join(facts, count_rider_rows(riders, *attributes), ["rider_id"])
+    return joined.withColumnRenamed("rider_rows", "copies")
 
 
 def weighted_trips(trips: DataFrame, riders: DataFrame, *attributes: Column) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.measures import relation_type
 from mobility_mart.model.dimensions import accounts
 from mobility_mart.operators.changes import latest_changes
-from mobility_mart.operators.frames import stack
 from mobility_mart.operators.sliced_window import hot_key_slices, scan_in_slices
 from mobility_mart.sources.scratch import materialize
 

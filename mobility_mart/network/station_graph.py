@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.fleet.routes import timed_trips
+from mobility_mart.frames import drop_nulls
 from mobility_mart.operators.communities import communities
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.graph import name_groups
 from mobility_mart.operators.page_rank import page_rank
 from mobility_mart.operators.quantiles import exact_percentiles

@@ -7,7 +7,7 @@ delete stays as a tombstone. So changes may be applied in any order and any numb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.frames import drop_nulls
+from mobility_mart.frames import drop_nulls
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import CHANGE_HEADER
 

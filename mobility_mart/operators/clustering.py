@@ -49,7 +49,9 @@ def k_means(points: DataFrame, k: int, weight: Column | None = None) -> DataFram
 
 def _fit_unweighted(points: DataFrame, k: int) -> list[Centre]:
     vectors = points.select(array_to_vector("features").alias("features"))
-    return [centre.tolist() for centre in KMeans(k=k, seed=0).fit(vectors).clusterCenters()]
+    # The block solver fails when there are fewer different points than clusters.
+    model = KMeans(k=k, seed=0, solver="row").fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _describe(

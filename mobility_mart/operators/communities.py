@@ -20,13 +20,16 @@ _MOST_SWEEPS_PER_LEVEL = 40
 def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its weighted ``degree`` and ``group``; edge direction is ignored."""
     with Workspace(edges.sparkSession, "communities") as workspace:
-        graph, size = workspace.measure(_add_up(both_directions(edges)), weight=total("weight"))
-        nodes = workspace.store(_alone(graph))
-        members = nodes
+        whole, size = workspace.measure(_add_up(both_directions(edges)), weight=total("weight"))
+        nodes = workspace.store(_alone(whole))
+        graph, members = whole, nodes
         while (groups := _improve(workspace, graph, members, size.weight)) is not None:
             nodes = workspace.store(relabel(nodes, groups, "group"))
             graph = workspace.store(_add_up(relabel(graph, groups, "src", "dst")))
             members = _alone(graph)
+        # A node that joined a group early on may by now belong with another.
+        if (refined := _improve(workspace, whole, nodes, size.weight)) is not None:
+            nodes = refined.select(nodes.columns)
         return materialize(nodes, "communities")
 
 
@@ -78,8 +81,10 @@ def _may_move(sweep: int, boldness: float) -> Column:
 
 
 def _best_moves(graph: DataFrame, members: DataFrame, graph_weight: int) -> DataFrame:
-    """Each node's best ``target`` group, the ``gain`` of going there alone, and its part in the
-    ``modularity``, leaving out loops, which no move changes."""
+    """Each node's best ``target`` group, and the ``gain`` if it alone moved there.
+
+    ``modularity`` is the node's part in the present total, without loops, which no move changes.
+    """
     volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
     placed = lookup_join(members, volumes, ["group"])
     targets = placed.select("node", "group", "volume").toDF("dst", "target", "target_volume")

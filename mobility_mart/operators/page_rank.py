@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.numbers import total
-from mobility_mart.operators.frames import stack
 from mobility_mart.operators.graph import both_directions
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.sources.scratch import Workspace, materialize

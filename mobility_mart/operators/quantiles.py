@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.frames import drop_nulls
+from mobility_mart.frames import drop_nulls
 
 _BAND_WIDTH = 1 << 16
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.frames import stack
+from mobility_mart.frames import stack
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.sources.scratch import Workspace, materialize
 

@@ -35,7 +35,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression over ``keys``: how many tasks that key's rows need, 1 for an ordinary key.
 
-    A key is hot if it fills over half of an average shuffle partition. This runs one job on a
+    A key is hot if it fills over a quarter of an average shuffle partition. This runs one job on a
     sample of the key columns. The sample steers the balance of work only, never a result.
     """
     fingerprint = F.xxhash64(*keys)
@@ -45,7 +45,7 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     sampled = dict(counts.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS + 1))
 
     partitions = shuffle_partitions(rows.sparkSession)
-    per_task = max(_LEAST_EVIDENCE, sampled.pop(None, 0) / (2 * partitions))
+    per_task = max(_LEAST_EVIDENCE, sampled.pop(None, 0) / (4 * partitions))
     hot = {key: math.ceil(n / per_task) for key, n in sampled.items() if n > per_task}
     if not hot:
         return F.lit(1)
@@ -64,14 +64,18 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
     sized_like: DataFrame | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join skewed facts to a lookup table: inner, left, left_semi or left_anti.
 
     A lookup within the broadcast limit is broadcast. Beyond it, the rows of each hot key are
     salted over as many tasks as they need, and only those keys' lookup rows are copied.
-    ``sized_like`` names a stored table as large as the lookup, for lookups that come out of a
-    join and whose own estimate is therefore far too high.
+
+    Two stand-ins help with inputs that come out of joins: ``sized_like`` is a stored table as large
+    as a lookup whose own estimate is far too high, and ``skewed_like`` has the keys of facts that
+    would be costly to compute just for a sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
@@ -81,7 +85,7 @@ def lookup_join(
         # A stream cannot be sampled; the size of its micro-batches bounds each key instead.
         return facts.join(lookup, list(keys), how)
 
-    tasks = tasks_per_key(facts, keys)
+    tasks = tasks_per_key(facts if skewed_like is None else skewed_like, keys)
     # A recomputed input partition holds the same rows, so this salt survives a lost executor.
     # Unlike a hash of the row, it also spreads identical copies.
     salted = facts.withColumn("_salt", F.spark_partition_id() % tasks)

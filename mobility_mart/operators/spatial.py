@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.geo import EARTH_RADIUS_KM, earth_centred_km, great_circle_km
-from mobility_mart.operators.frames import stack
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.sources.scratch import materialize
 

@@ -51,7 +51,7 @@ def build_trips(
 def build_covering_calendar(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """A date dimension just long enough for every trip and payment to be reported."""
+    """A date dimension of all the years in which anything was ridden or paid."""
     data = Dataset(spark, data_dir)
     dates = covering_calendar(data.trips, data.payments)
     return _warehouse(spark, out_dir).overwrite(GOLD, "dates", dates)

@@ -45,6 +45,7 @@ class WarehouseLoad:
     def run(self) -> None:
         """Load all nine tables and register the five gold ones."""
         self.check()
+        log.info("Load %s reads %s as of %s", self.load_id, self.source_dir, self.as_of)
         self.land_bronze()
         self.build_gold()
         self.warehouse.register()
@@ -86,17 +87,19 @@ class WarehouseLoad:
 
     def _store(self, layer: str, table: str, build: Callable[[str], DataFrame]) -> None:
         spark, receipt = self.warehouse.spark, f"{self.warehouse.root}/receipts/{layer}-{table}"
-        if read_marker(spark, receipt) == self._signature:
+        if read_marker(spark, receipt) == self._signature(layer):
             log.info("Load %s keeps its finished %s %s", self.load_id, layer, table)
             return
         rows = build(table)
         # An earlier load's receipt must not vouch for a table that is about to be half written.
         write_marker(spark, receipt, "unfinished")
         self.warehouse.overwrite(layer, table, rows)
-        write_marker(spark, receipt, self._signature)
+        write_marker(spark, receipt, self._signature(layer))
         log.info("Load %s stored %s %s", self.load_id, layer, table)
 
-    @property
-    def _signature(self) -> str:
-        parameters = {**vars(self), "warehouse": self.warehouse.table_format}
-        return json.dumps(parameters, default=str, sort_keys=True)
+    def _signature(self, layer: str) -> str:
+        """Everything that the tables of a layer depend on."""
+        inputs = [self.load_id, self.source_dir, self.dialect, self.warehouse.table_format]
+        if layer == GOLD:
+            inputs += [self.as_of, self.calendar_begin, self.calendar_end]
+        return json.dumps(inputs, default=str)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.dates import period_label
 from mobility_mart.operators.changes import apply_changes, as_unchanged, latest_changes, live_rows
-from mobility_mart.operators.frames import stack
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import CHANGE_HEADER, RIDERS, TRIPS, Extract
 from mobility_mart.sources.partitioned import PartitionedTable

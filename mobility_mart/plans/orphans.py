@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.dates import month_label
 from mobility_mart.model.facts import gold_trips
 from mobility_mart.operators.changes import latest_changes, live_rows
-from mobility_mart.operators.frames import stack
 from mobility_mart.operators.intervals import expand_range
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import RIDERS, TRIPS

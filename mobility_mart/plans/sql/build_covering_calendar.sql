@@ -1,5 +1,6 @@
-WITH days AS (
-    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS d FROM all_facts
+WITH years AS (SELECT DISTINCT date_trunc('year', day) AS new_year FROM all_facts),
+days AS (
+    SELECT unnest(range(new_year, new_year + INTERVAL 1 YEAR, INTERVAL 1 DAY))::DATE AS d FROM years
 )
 SELECT strftime(d, '%Y%m%d')::INTEGER AS dateInt,
        d AS CalendarDate,

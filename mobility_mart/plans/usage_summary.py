@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
+from mobility_mart.frames import drop_nulls, no_rows, stack
 from mobility_mart.functions.dates import month_label, year_and_month
 from mobility_mart.functions.measures import trip_minutes
 from mobility_mart.functions.numbers import total
 from mobility_mart.operators.changes import apply_changes, as_unchanged, live_rows
-from mobility_mart.operators.frames import drop_nulls, no_rows, stack
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import CHANGE_HEADER, RIDER_MONTH, TEXT, struct_of
 from mobility_mart.sources.partitioned import PartitionedTable

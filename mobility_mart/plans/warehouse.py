@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.frames import stack
+from mobility_mart.frames import stack
 from mobility_mart.schemas import EXTRACTS
 from mobility_mart.session import run_together
 from mobility_mart.sources import tables
@@ -44,7 +44,7 @@ class Warehouse:
         return tables.read_table(self.spark, self.path(layer, table), self.table_format)
 
     def gold_by_name(self) -> dict[str, DataFrame]:
-        """The gold tables under their catalog names without the database, read from their folders."""
+        """The gold tables, read from their folders, under their bare catalog names."""
         return {f"dim_{table}": self.read(GOLD, table) for table in GOLD_TABLES}
 
     def overwrite(self, layer: str, table: str, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.frames import drop_nulls, stack
+from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.operators.intervals import merge_intervals, net_openings, openings
 from mobility_mart.operators.skew import is_hot_key, lookup_join
 from mobility_mart.operators.sliced_window import scan_in_slices, time_slices

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mobility_mart.frames import stack
 from mobility_mart.model.dataset import Dataset
-from mobility_mart.operators.frames import stack
 from mobility_mart.quality import anomalies, keys, profile, reconcile, validation
 from mobility_mart.schemas import EXTRACTS, TRIPS
 from mobility_mart.session import run_together

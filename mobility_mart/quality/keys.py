@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.frames import drop_nulls, stack
+from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import ROUTE, Extract
 from mobility_mart.sources.scratch import materialize

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.measures import trip_minutes
 from mobility_mart.functions.numbers import total
-from mobility_mart.operators.frames import stack
 from mobility_mart.schemas import MONEY_TOTAL
 from mobility_mart.settings import CALENDAR_BEGIN, CALENDAR_END
 

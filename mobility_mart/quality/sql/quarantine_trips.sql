@@ -1,6 +1,6 @@
 WITH known_riders AS (SELECT rider_id FROM riders WHERE rider_id IS NOT NULL),
 known_stations AS (SELECT station_id FROM stations WHERE station_id IS NOT NULL),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN trip_id IS NULL THEN 'missing_id'
         WHEN as_timestamp(started_at) IS NULL THEN 'bad_start'
@@ -13,4 +13,4 @@ judged AS (
     END AS reason
     FROM trips
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

@@ -18,7 +18,7 @@ WITH checked AS (
            END AS unreadable
     FROM line_fields
 ),
-judged AS (
+sorted_out AS (
     SELECT *, CASE WHEN width IS NULL THEN 'unknown_file'
                    WHEN is_blank THEN 'blank'
                    WHEN len(fields) < width THEN 'too_few_fields'
@@ -29,5 +29,5 @@ judged AS (
 )
 SELECT line_id, file_name, line_text, reason,
        CASE WHEN reason = 'unreadable_value' THEN unreadable END AS bad_column
-FROM judged
+FROM sorted_out
 WHERE reason IS NOT NULL

@@ -17,7 +17,7 @@ from mobility_mart.sources.tables import overwrite_table
 _WIDEST_EXTRACT = max(EXTRACTS, key=lambda extract: len(extract.columns))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add a ``reason`` to each faulty line, and the ``bad_column`` of an unreadable value."""
     use_utc(lines.sparkSession)
     fields, surplus = F.col("_fields"), F.col("_surplus")
@@ -44,21 +44,22 @@ def split_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Store sound lines in ``accepted/<extract>`` and the rest in ``quarantine``; return those."""
     spark = lines.sparkSession
     with Workspace(spark, "lines") as workspace:
-        judged = workspace.store(judge_lines(lines))
-        sound = judged.where(F.col("reason").isNull()).select(lines.columns)
+        checked = workspace.store(check_lines(lines))
+        sound = checked.where(F.col("reason").isNull()).select(lines.columns)
         accepted = {
             f"accepted/{extract.name}": sound.where(F.col("file_name") == extract.file_name)
             for extract in EXTRACTS
         }
-        return _store_apart(judged, accepted, out_dir)
+        return _store_apart(checked, accepted, out_dir)
 
 
-def judge_trips(raw_trips: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:
+def check_trips(raw_trips: DataFrame, riders: DataFrame, stations: DataFrame) -> DataFrame:
     """Add a ``reason`` to each named, untyped trip that the load would drop or miscount."""
     use_utc(raw_trips.sparkSession)
-    flagged = _flag_known(raw_trips, "rider_id", riders.select("rider_id"))
-    for end in ROUTE:
-        flagged = _flag_known(flagged, end, stations.select("station_id"))
+    flagged, station_ids = raw_trips, dict.fromkeys(ROUTE, stations.select("station_id"))
+    for column, ids in {"rider_id": riders.select("rider_id"), **station_ids}.items():
+        known = ids.toDF(column).distinct().withColumn(f"_known_{column}", F.lit(True))
+        flagged = lookup_join(flagged, known, [column], "left", skewed_like=raw_trips)
     start, end = (F.col(name).try_cast("timestamp") for name in ("started_at", "ended_at"))
     lost_start, lost_end = (F.isnotnull(name) & F.isnull(f"_known_{name}") for name in ROUTE)
     reason = _first_true(
@@ -78,23 +79,18 @@ def split_trips(
 ) -> DataFrame:
     """Store sound trips, typed, in ``accepted`` and the rest in ``quarantine``; return those."""
     with Workspace(raw_trips.sparkSession, "trips") as workspace:
-        judged = workspace.store(judge_trips(raw_trips, riders, stations))
-        sound = cast_columns(judged.where(F.col("reason").isNull()).drop("reason"), TRIPS)
-        return _store_apart(judged, {"accepted": sound}, out_dir)
+        checked = workspace.store(check_trips(raw_trips, riders, stations))
+        sound = cast_columns(checked.where(F.col("reason").isNull()).drop("reason"), TRIPS)
+        return _store_apart(checked, {"accepted": sound}, out_dir)
 
 
-def _store_apart(judged: DataFrame, accepted: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    tables = {"quarantine": judged.where(F.col("reason").isNotNull()), **accepted}
+def _store_apart(checked: DataFrame, accepted: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    tables = {"quarantine": checked.where(F.col("reason").isNotNull()), **accepted}
     writes = [partial(overwrite_table, rows, f"{out_dir}/{name}") for name, rows in tables.items()]
-    quarantined, *_ = run_together(judged.sparkSession, writes)
+    quarantined, *_ = run_together(checked.sparkSession, writes)
     return quarantined
 
 
-def _flag_known(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    known = ids.toDF(column).distinct().withColumn(f"_known_{column}", F.lit(True))
-    return lookup_join(rows, known, [column], "left")
-
-
 def _first_true(**conditions: Column) -> Column:
     return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])
 

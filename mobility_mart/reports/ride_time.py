@@ -7,10 +7,10 @@ a whole trip counts where and when it began. Repeated trips and negative minutes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.measures import minutes_to_hours, relation_type
 from mobility_mart.functions.numbers import rounded_ratio, share_of_total
-from mobility_mart.model.facts import join_calendar, minutes_ridden, trips_made, weigh_by_riders
-from mobility_mart.operators.frames import drop_nulls
+from mobility_mart.model.facts import count_rider_rows, join_calendar, minutes_ridden, trips_made
 
 
 def by_weekday(trips: DataFrame, dates: DataFrame) -> DataFrame:
@@ -60,9 +60,17 @@ def by_age(trips: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def by_membership(trips: DataFrame, dates: DataFrame, riders: DataFrame) -> DataFrame:
-    """Minutes and whole hours of members and casual riders, with their shares of those hours."""
-    dated = join_calendar(trips, "started_at", dates)
-    related = weigh_by_riders(dated, riders, relation_type().alias("relation_type"))
+    """Minutes and whole hours of members and casual riders, with their shares of those hours.
+
+    Trips shrink to one row per rider first, in a shuffle that the join to riders can reuse.
+    """
+    related = (
+        join_calendar(trips, "started_at", dates)
+        .groupBy("rider_id")
+        .agg(minutes_ridden(trips).alias("trip_duration_min"))
+        .join(count_rider_rows(riders, relation_type().alias("relation_type")), "rider_id")
+        .withColumnRenamed("rider_rows", "copies")
+    )
     return (
         _hours_by(related, "relation_type", places=0)
         .withColumn("share_pct", share_of_total(F.col("trip_duration_hour")))

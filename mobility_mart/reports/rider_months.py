@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import year_and_month
 from mobility_mart.functions.numbers import rounded_ratio, total
 from mobility_mart.model.facts import minutes_ridden, trips_made
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.schemas import RIDER_MONTH
 
 

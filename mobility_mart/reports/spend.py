@@ -7,11 +7,11 @@ exact decimals and only then shown as a double, so no total depends on partition
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import year_and_month
 from mobility_mart.functions.measures import age_at_account_start
 from mobility_mart.functions.numbers import total
 from mobility_mart.model.facts import join_calendar, weigh_by_riders
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.schemas import PAYMENTS
 from mobility_mart.sources.scratch import materialize
 

@@ -1,4 +1,5 @@
-SELECT 'ride_time_by_weekday' AS report, DayOfWeek::VARCHAR AS group_key, trips_avg_time_min AS value
+SELECT 'ride_time_by_weekday' AS report, DayOfWeek::VARCHAR AS group_key,
+       trips_avg_time_min AS value
 FROM ride_time_by_weekday
 UNION ALL
 SELECT 'ride_time_by_hour', start_hour::VARCHAR, Avg_time_spent FROM ride_time_by_hour

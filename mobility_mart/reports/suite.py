@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobility_mart.operators.frames import stack
+from mobility_mart.frames import stack
 from mobility_mart.reports import ride_time, rider_months
 from mobility_mart.reports.spend import SpendReports
 from mobility_mart.schemas import RIDER_MONTH

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import month_start, year_and_month
 from mobility_mart.functions.numbers import ratio, total, whole_quotient
 from mobility_mart.model.activity import monthly_activity
 from mobility_mart.model.dimensions import accounts
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.schemas import MONEY_TOTAL
 
 

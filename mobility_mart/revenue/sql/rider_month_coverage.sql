@@ -1,6 +1,7 @@
 WITH activity AS (
     SELECT rider_id, year(day)::INTEGER AS year, month(day)::INTEGER AS month,
-           count(*) FILTER (fact = 'trips') AS rides, count(*) FILTER (fact = 'payments') AS charges,
+           count(*) FILTER (fact = 'trips') AS rides,
+           count(*) FILTER (fact = 'payments') AS charges,
            sum(measure) FILTER (fact = 'payments') AS spend
     FROM all_facts
     WHERE rider_id IS NOT NULL AND day IS NOT NULL

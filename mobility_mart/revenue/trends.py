@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import month_start
 from mobility_mart.functions.numbers import ratio, total, whole_quotient
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.ranking import rank_all
 from mobility_mart.sources.scratch import materialize
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.operators.components import connected_components
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.graph import name_groups
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.sources.scratch import Workspace

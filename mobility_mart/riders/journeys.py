@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import MICROS_PER_MINUTE
 from mobility_mart.functions.measures import trip_minutes
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.intervals import merge_intervals
 
 LONGEST_STOP_MINUTES = 30

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.functions.dates import month_start, months_apart, year_and_month
 from mobility_mart.functions.numbers import ratio, total
 from mobility_mart.model.activity import monthly_activity
 from mobility_mart.model.dimensions import accounts
 from mobility_mart.model.history import relation_in, rider_states, state_changes
-from mobility_mart.operators.frames import drop_nulls, stack
 from mobility_mart.operators.sliced_window import hot_key_slices
 
 

@@ -7,7 +7,8 @@ WITH RECURSIVE people AS (
     WHERE rider_id IS NOT NULL
 ),
 links AS (
-    SELECT a.rider_id AS one, b.rider_id AS other FROM people a JOIN people b USING (family, address)
+    SELECT a.rider_id AS one, b.rider_id AS other
+    FROM people a JOIN people b USING (family, address)
     UNION
     SELECT a.rider_id, b.rider_id FROM people a JOIN people b USING (given, family, birthday_date)
 ),

@@ -12,7 +12,9 @@ usual AS (
     QUALIFY row_number() OVER (PARTITION BY rider_id ORDER BY count(*) DESC, start_station_id) = 1
 ),
 paying AS (
-    SELECT rider_id, count(*) AS n, sum(payment_amount) AS paid FROM typed_payments GROUP BY rider_id
+    SELECT rider_id, count(*) AS n, sum(payment_amount) AS paid
+    FROM typed_payments
+    GROUP BY rider_id
 )
 SELECT rider_id, relation(is_member) AS relation_type, coalesce(riding.n, 0) AS n_trips,
        coalesce(mins, 0) AS trip_minutes, first_ride_at, last_ride_at,

@@ -5,12 +5,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import is_weekend, year_and_month
 from mobility_mart.functions.measures import age_on, bike_type, trip_minutes
 from mobility_mart.functions.numbers import total
 from mobility_mart.model.dimensions import accounts, with_relation_type
 from mobility_mart.model.history import rider_states, with_relation_at
-from mobility_mart.operators.frames import drop_nulls
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.operators.sliced_window import hot_key_slices
 

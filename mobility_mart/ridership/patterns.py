@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility_mart.functions.dates import year_and_month
+from mobility_mart.functions.dates import YEAR_OF_WEEKS, year_and_month
 from mobility_mart.functions.measures import CASUAL, MEMBER, trip_seconds
 from mobility_mart.model.dimensions import with_relation_type
 from mobility_mart.operators.quantiles import exact_percentiles
 
 WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
-# Fifty-two weeks, so that a day is compared with the same weekday.
-_YEAR_OF_WEEKS = 364
 
 
 def daily_trend(trips: DataFrame, dates: DataFrame) -> DataFrame:
@@ -19,12 +17,13 @@ def daily_trend(trips: DataFrame, dates: DataFrame) -> DataFrame:
     The window runs on the calendar's one row per day.
     """
     counts = trips.groupBy(F.to_date("started_at").alias("ride_date")).count()
-    days = Window.orderBy("ride_date")
+    days = Window.orderBy(F.unix_date("ride_date"))
 
     def moving_average(length: int) -> Column:
-        return F.avg("n_trips").over(days.rowsBetween(1 - length, 0)).alias(f"avg_{length}_days")
+        return F.avg("n_trips").over(days.rangeBetween(1 - length, 0)).alias(f"avg_{length}_days")
 
-    year_before = F.lag("n_trips", _YEAR_OF_WEEKS).over(days).alias("trips_year_before")
+    same_weekday = days.rangeBetween(-YEAR_OF_WEEKS, -YEAR_OF_WEEKS)
+    year_before = F.max("n_trips").over(same_weekday).alias("trips_year_before")
     return (
         dates.select(F.col("CalendarDate").alias("ride_date"))
         .join(counts, "ride_date", "left")

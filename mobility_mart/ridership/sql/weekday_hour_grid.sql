@@ -1,5 +1,6 @@
 WITH grid AS (
-    SELECT unnest(['Casual', 'Member']) AS relation_type, range::INTEGER AS start_hour FROM range(24)
+    SELECT unnest(['Casual', 'Member']) AS relation_type, range::INTEGER AS start_hour
+    FROM range(24)
 ),
 starts AS (
     SELECT relation(is_member) AS relation_type, hour(started_at) AS start_hour,

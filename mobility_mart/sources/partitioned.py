@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from mobility_mart.operators.frames import no_rows
+from mobility_mart.frames import no_rows
 from mobility_mart.schemas import TEXT
 from mobility_mart.sources.files import exists, read_marker, write_marker
 

@@ -15,11 +15,18 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from mobility_mart.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER = f"mobility-mart-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared checkpoint folder."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove every scratch table that this process has made. Its lazy results go with them."""
+    system, own_folder = hadoop_path(spark, _run_folder(spark))
+    system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -59,6 +66,10 @@ def _round_trip(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

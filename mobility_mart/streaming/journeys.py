@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampType
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.dates import period_label
-from mobility_mart.operators.frames import stack
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.riders.journeys import LONGEST_STOP_MINUTES, join_up, single_legs
 from mobility_mart.schemas import TEXT, struct_of

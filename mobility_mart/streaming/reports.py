@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
+from mobility_mart.frames import drop_nulls, no_rows, stack
 from mobility_mart.functions.dates import month_label
 from mobility_mart.model.facts import weighted_trips
-from mobility_mart.operators.frames import drop_nulls, no_rows, stack
 from mobility_mart.reports import ride_time, rider_months
 from mobility_mart.schemas import MONEY_TOTAL, RIDER_MONTH, TEXT, struct_of
 from mobility_mart.sources.files import exists

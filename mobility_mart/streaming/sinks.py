@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from mobility_mart.operators.frames import no_rows, stack
+from mobility_mart.frames import no_rows, stack
 from mobility_mart.session import use_utc
 from mobility_mart.sources.files import exists
 from mobility_mart.sources.partitioned import PartitionedTable

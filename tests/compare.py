@@ -1,9 +1,7 @@
 """Comparing results with expected rows or with DuckDB."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,9 +21,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def trip_frame(spark: SparkSession, folder: str) -> pd.DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from mobility_mart.session import create_session
-from tests.tables import awkward_tables, write_tables
+from tests.tables import AS_IF_HUGE, awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
         },
     )
     if not session.sparkContext.getCheckpointDir():
@@ -59,11 +61,5 @@ def configure(spark):
 
 @pytest.fixture
 def no_broadcast(configure):
-    """Make small tables take the paths of huge ones: nothing is broadcast or put in one task."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": 4,
-        }
-    )
+    """Make small tables take the paths of huge ones for one test."""
+    configure(AS_IF_HUGE)

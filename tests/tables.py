@@ -11,12 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from mobility_mart.model.typed import cast_columns
 from mobility_mart.schemas import EXTRACTS, PAYMENTS, RIDERS, STATIONS, TRIPS, Extract
 
+# Settings under which small tables are treated like huge ones: never broadcast or put in one task.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 def _text_columns(extract: Extract) -> list[tuple[str, pa.DataType]]:
     return [(name, pa.string()) for name in extract.columns]
 
 
-_CHANGE = [("update_id", pa.int64()), ("changed_at", pa.timestamp("us", "UTC")), ("is_deleted", "bool")]
+_CHANGE = [
+    ("update_id", pa.int64()),
+    ("changed_at", pa.timestamp("us", "UTC")),
+    ("is_deleted", pa.bool_()),
+]
 SCHEMAS = {
     **{extract.name: pa.schema(_text_columns(extract)) for extract in EXTRACTS},
     "trip_updates": pa.schema(_CHANGE + _text_columns(TRIPS)),
@@ -28,7 +39,8 @@ SCHEMAS = {
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write every raw table; one that is not given is empty, and a value not given is null."""
     for table, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(rows.get(table, []), schema), folder / f"{table}.parquet")
+        contents = pa.Table.from_pylist(rows.get(table, []), schema)
+        pq.write_table(contents, folder / f"{table}.parquet")
     return str(folder)
 
 
@@ -60,7 +72,7 @@ def csv_line(row: dict, extract: Extract) -> str:
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """Small tables crowded with ties, boundaries, repeats, nulls and one rider who does too much."""
+    """Small tables crowded with ties, boundaries, repeats, nulls and one very busy rider."""
     rows = _AwkwardRows(seed)
     return {
         "riders": rows.many(rows.rider, 50),
@@ -100,10 +112,12 @@ class _AwkwardRows:
         )
 
     def rider_id(self):
-        return self.mostly(self.pick("5", str(self.number(45)), str(self.number(45))), None, "05", "5 ", "")
+        usual = self.pick("5", str(self.number(45)), str(self.number(45)))
+        return self.mostly(usual, None, "05", "5 ", "")
 
     def station_id(self):
-        return self.mostly(f"S{min(self.number(25), self.number(25))}", None, "", "s1", "É", "𝒮", "ｚ")
+        usual = f"S{min(self.number(25), self.number(25))}"
+        return self.mostly(usual, None, "", "s1", "É", "𝒮", "ｚ")
 
     def instant(self) -> datetime:
         evening = datetime.fromisoformat(self.pick(*self._DAYS)) + timedelta(hours=20)

@@ -55,7 +55,8 @@ def test_rolling_riders_come_from_stored_sketches(spark, folder, trips, tmp_path
     result = rows_of(jobs.approx_rolling_active_riders(spark, folder, str(tmp_path)))
     assert {row[0]: row[1] for row in result} == daily.size().to_dict()
     for column, days in enumerate((1, 7, 30), start=2):
-        assert_close_counts([row[column] for row in result], [active(row[0], days) for row in result])
+        truths = [active(row[0], days) for row in result]
+        assert_close_counts([row[column] for row in result], truths)
 
     stored = spark.read.parquet(f"{tmp_path}/daily_riders")
     year = sketches.riders_between(stored, date(2021, 1, 1), date(2021, 12, 31)).first()
@@ -87,7 +88,8 @@ def test_frequent_routes(spark, folder, trips, one_in):
 def test_sampled_ride_time(spark, folder, trips, tmp_path):
     weekdays = dict(iter(trips.groupby((trips.started_at.dt.weekday + 1) % 7 + 1).seconds))
     result = rows_of(jobs.sampled_ride_time(spark, folder, str(tmp_path)))
-    assert sum(row[1] for row in result) == 10 * spark.read.load(f"{tmp_path}/sampled_trips").count()
+    sample = spark.read.parquet(f"{tmp_path}/sampled_trips")
+    assert sum(row[1] for row in result) == 10 * sample.count()
     for weekday, estimate, median in result:
         seconds = weekdays[weekday]
         assert abs(estimate - len(seconds)) <= 20 + 15 * math.sqrt(len(seconds))

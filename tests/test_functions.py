@@ -67,7 +67,8 @@ def test_times_are_utc_whatever_the_session_was_set_to(spark, configure):
 
 
 def test_age_is_taken_today_unless_a_date_is_given(spark):
-    riders = typed(spark, RIDERS, [{"rider_id": "1", "birthday_date": str(date.today() - timedelta(400))}])
+    birthday = str(date.today() - timedelta(400))
+    riders = typed(spark, RIDERS, [{"rider_id": "1", "birthday_date": birthday}])
     trips = typed(spark, TRIPS, [trip("t", "2021-01-01")])
     assert rows_of(gold_trips(trips, riders), "rider_age") == [(1,)]
 

@@ -1,34 +1,52 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mobility_mart import crosscheck
 from mobility_mart.jobs import all_jobs
 from tests.compare import assert_matches_sql, plan_of
+from tests.tables import AS_IF_HUGE
 
 JOBS = all_jobs()
 STATEMENTS = crosscheck.statements()
+SETTINGS = {"sf0.01": {}, "awkward": AS_IF_HUGE, "empty": {}}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_supplied_tables(spark, folders, name):
-    result = JOBS[name](spark, folders["sf0.01"])
+def compare(spark, name: str, folder: str) -> None:
+    result = JOBS[name](spark, folder)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_sql(result, STATEMENTS[name], folders["sf0.01"])
+    assert_matches_sql(result, STATEMENTS[name], folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, run side by side, as each alone leaves most cores idle."""
+    sessions = {tables: spark.newSession() for tables in SETTINGS}
+    for tables, settings in SETTINGS.items():
+        for key, value in settings.items():
+            sessions[tables].conf.set(key, value)
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_job_matches_sql
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, sessions[tables], name, folders[tables])
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables_with_hot_keys_split(spark, folders, no_broadcast, name):
-    folder = folders["awkward"]
-    assert_matches_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, folders, name):
-    result = JOBS[name](spark, folders["empty"])
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], folders["empty"])
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_job_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
+def test_other_jobs_take_empty_tables(spark, folders, name):
+    assert JOBS[name](spark, folders["empty"]).isEmpty()

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mobility_mart.learning import closure, demand, destination, jobs, member_trips
+from mobility_mart.learning.segments import segment_riders
 from mobility_mart.learning.trip_duration import predict_durations
 from mobility_mart.model.dataset import Dataset
-from mobility_mart.schemas import ROUTE, TRIPS
+from mobility_mart.schemas import PAYMENTS, ROUTE, TRIPS
 from mobility_mart.settings import FORECAST_START, TRAINING_CUTOFF
 from tests.compare import assert_same_rows, rows_of, trip_frame
 from tests.tables import trip, typed
@@ -85,10 +86,9 @@ def test_member_scores_separate_the_labels(spark, folder, trips):
 
 def test_member_scores_ignore_who_rode(awkward):
     known = awkward.trips.join(awkward.riders, "rider_id", "left_semi")
+    columns = ("trip_id", "member_score")
     original, altered = (
-        rows_of(
-            member_trips.score_trips(rows, awkward.riders, TRAINING_CUTOFF), "trip_id", "member_score"
-        )
+        rows_of(member_trips.score_trips(rows, awkward.riders, TRAINING_CUTOFF), *columns)
         for rows in (known, altered_from(known, "started_at", TRAINING_CUTOFF, rider_id="5"))
     )
     assert_same_rows(altered, original)
@@ -138,7 +138,8 @@ def test_closure_covers_exactly_the_open_accounts(awkward):
         for rider, (starts, ends) in lives.items()
         if min(starts, default=date.max) < TRAINING_CUTOFF <= max(ends, default=date.max)
     ]
-    scored = closure.score_accounts(awkward.riders, awkward.trips, awkward.payments, TRAINING_CUTOFF)
+    tables = (awkward.riders, awkward.trips, awkward.payments)
+    scored = closure.score_accounts(*tables, TRAINING_CUTOFF)
     assert_same_rows(rows_of(scored, "rider_id", "closed"), expected)
 
 
@@ -173,9 +174,10 @@ def test_destinations_beat_the_station_favourites(spark, folder, trips):
 
 def test_destinations_ignore_later_ends(awkward, no_broadcast):
     routed = awkward.trips.dropna(subset=ROUTE)
+    rerouted = altered_from(routed, "started_at", TRAINING_CUTOFF, end_station_id="X")
     original, altered = (
         rows_of(destination.guess_destinations(rows, TRAINING_CUTOFF).drop("end_station_id"))
-        for rows in (routed, altered_from(routed, "started_at", TRAINING_CUTOFF, end_station_id="X"))
+        for rows in (routed, rerouted)
     )
     assert_same_rows(altered, original)
 
@@ -216,3 +218,8 @@ def test_rider_segments_have_settled(spark, folder, trips):
     features = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     own, nearest = distances_to_means(features, result.segment.to_numpy(), np.ones(len(raw)))
     assert np.mean(own <= nearest) >= 0.98
+
+
+def test_a_single_rider_is_a_single_segment(spark):
+    trips, payments = typed(spark, TRIPS, [trip("t", "2021-07-03")]), typed(spark, PAYMENTS, [])
+    assert rows_of(segment_riders(trips, payments, date(2021, 7, 10))) == [("1", 1, 1.0, 7, 0, 0)]

@@ -40,7 +40,8 @@ def test_salted_join_equals_plain_join(spark, no_broadcast, how):
 
 def test_salted_join_spreads_identical_rows(spark, no_broadcast, configure):
     configure({"spark.sql.shuffle.partitions": 32})
-    joined = lookup_join(skewed_facts(spark).drop("id"), spark.range(500).toDF("key"), ["key"], "left")
+    facts = skewed_facts(spark).drop("id")
+    joined = lookup_join(facts, spark.range(500).toDF("key"), ["key"], "left")
     per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert max(per_task.values()) < 30_000 / 8
 
@@ -93,7 +94,7 @@ def test_ranking_splits_a_large_tie(spark, no_broadcast):
 @given(st.lists(st.integers(-3, 3) | st.integers(-300_000, 300_000), min_size=1, max_size=120))
 def test_percentiles_are_exact(spark, values):
     percents = {f"p{percent}": percent for percent in (1, 25, 50, 99, 100)}
-    rows = spark.createDataFrame([("all", value) for value in [*values, None]], "key string, n long")
+    rows = spark.createDataFrame([("all", n) for n in [*values, None]], "key string, n long")
     ranked = sorted(values)
     expected = [ranked[math.ceil(len(values) * p / 100) - 1] for p in percents.values()]
     result = exact_percentiles(rows, ["key"], "n", percents)
@@ -135,7 +136,8 @@ def test_place_grid_equals_all_pairs(spark, per_cell):
     within = (km <= 0.5) @ np.arange(len(places))
     np.fill_diagonal(km, np.inf)
 
-    rows = spark.createDataFrame(enumerate(places), "n long, place struct<lat: double, long: double>")
+    schema = "n long, place struct<lat: double, long: double>"
+    rows = spark.createDataFrame(enumerate(places), schema)
     grid = PlaceGrid(materialize(rows, "places"), 0.5, per_cell)
     assert dict(rows_of(grid.totals_within("n"))) == dict(zip(places, within))
     assert dict(rows_of(grid.nearest())) == pytest.approx(dict(zip(places, km.min(axis=1))))

@@ -24,7 +24,8 @@ class Inbox:
     """A folder in which files of an extract arrive."""
 
     def __init__(self, spark, parent: Path, extract: Extract):
-        self._folder, self._extract, self._numbers = parent / f"new-{extract.name}", extract, count()
+        self._extract, self._numbers = extract, count()
+        self._folder = parent / f"new-{extract.name}"
         self._folder.mkdir()
         self.source = (spark, str(self._folder), extract)
 
@@ -127,14 +128,17 @@ def test_the_ledger_holds_each_payment_once(spark, tmp_path, payments):
     undated, nameless = payment("2", None, None, None), payment(None, "2021-07-01", "1")
     payments.receive(payment("1", "2013-02-01", "9.75"), undated, undated, nameless)
     catch_up(start)
-    payments.receive(payment("1", "2013-2-1", "9.750"), payment("1", "2013-2-1", "5"), undated, nameless)
+    respelled, different = payment("1", "2013-2-1", "9.750"), payment("1", "2013-2-1", "5")
+    payments.receive(respelled, different, undated, nameless)
     catch_up(start, crash_before_commit)
-    assert_same_rows(rows_of(ledger.read(), "payment_id"), [("1",), ("1",), ("2",), (None,), (None,)])
+    expected = [("1",), ("1",), ("2",), (None,), (None,)]
+    assert_same_rows(rows_of(ledger.read(), "payment_id"), expected)
 
 
+@pytest.mark.parametrize("period", ["month", "day"])
 @pytest.mark.parametrize("crash", [crash_before_commit, crash_while_copying])
-def test_a_late_leg_joins_two_journeys(spark, tmp_path, trips, crash):
-    journeys = RiderJourneys(spark, str(tmp_path))
+def test_a_late_leg_joins_two_journeys(spark, tmp_path, trips, crash, period):
+    journeys = RiderJourneys(spark, str(tmp_path), period)
 
     def start():
         return journeys.start(stream_typed(*trips.source))
@@ -147,7 +151,8 @@ def test_a_late_leg_joins_two_journeys(spark, tmp_path, trips, crash):
     assert rows_of(journeys.read(), "n_trips") == [(1,), (1,)]
     trips.receive(trip("b", "2021-07-01 00:10", "2021-07-01 00:20"))
     catch_up(start, crash)
-    assert rows_of(journeys.read()) == [("1", datetime(2021, 6, 30, 23), datetime(2021, 7, 1, 1), 3)]
+    whole = ("1", datetime(2021, 6, 30, 23), datetime(2021, 7, 1, 1), 3)
+    assert rows_of(journeys.read()) == [whole]
 
 
 def test_unit_cost_waits_for_both_streams(spark, tmp_path, payments, trips, riders):
@@ -176,6 +181,6 @@ def test_an_older_update_neither_overwrites_nor_revives(spark, tmp_path, riders)
         change(2, "2021-07-02", {"rider_id": "2"}),
     )
     catch_up(start)
-    updates.receive(*[change(10 + int(rider), "2021-07-01", {"rider_id": rider}) for rider in "123"])
+    updates.receive(*[change(10 + n, "2021-07-01", {"rider_id": str(n)}) for n in (1, 2, 3)])
     catch_up(start, crash_before_commit)
     assert sorted(rows_of(dimension.read(), "rider_id", "update_id")) == [("2", 2), ("3", 13)]

@@ -1,5 +1,6 @@
 """Keeping stored tables current: late and repeated changes, crashes and untouched files."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -112,7 +113,8 @@ def test_every_line_is_accepted_or_quarantined(spark, folders, tmp_path):
         stored.append(spark.read.parquet(f"{tmp_path}/lines/accepted/{extract.name}"))
         assert set(rows_of(stored[-1], "file_name")) == {(extract.file_name,)}
     lines = spark.read.parquet(f"{folders['awkward']}/extract_lines.parquet")
-    assert_same_rows([row for part in stored for row in rows_of(part, *lines.columns)], rows_of(lines))
+    kept = [row for part in stored for row in rows_of(part, *lines.columns)]
+    assert_same_rows(kept, rows_of(lines))
 
 
 def test_every_trip_is_accepted_or_quarantined(spark, folders, tmp_path):
@@ -137,6 +139,6 @@ def test_a_cluster_needs_a_shared_folder():
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     shared = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_folder(shared, "job").startswith("hdfs:///shared/job-")
+    assert re.fullmatch(r"hdfs:///shared/mobility-mart-\w+/job-\w+", scratch_folder(shared, "job"))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "job")

@@ -111,7 +111,7 @@ def test_a_new_delivery_replaces_the_old_one(spark, tmp_path):
     assert spark.table(first.warehouse.catalog_name("payments")).isEmpty()
 
 
-def test_a_stopped_load_resumes_without_trusting_old_or_partial_tables(spark, tmp_path, monkeypatch):
+def test_a_resumed_load_trusts_no_old_or_partial_table(spark, tmp_path, monkeypatch):
     load = new_load(spark, tmp_path)
     WarehouseLoad(load.warehouse, deliver(tmp_path / "older", trips=""), AS_OF).run()
     overwrite = Warehouse.overwrite
@@ -195,7 +195,12 @@ def test_readers_never_see_a_table_in_between(spark, tmp_path):
     releases = Releases(spark, str(tmp_path), tmp_path.name)
     releases.publish(version(spark, 1))
     opened_early = spark.table(f"{releases.database}.one")
-    publisher = threading.Thread(target=lambda: [releases.publish(version(spark, n)) for n in (2, 3, 4)])
+
+    def publish_more():
+        for number in (2, 3, 4):
+            releases.publish(version(spark, number))
+
+    publisher = threading.Thread(target=publish_more)
     publisher.start()
     while publisher.is_alive():
         ((_, n_rows),) = versions_in(spark.table(f"{releases.database}.one"))
