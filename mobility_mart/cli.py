@@ -60,8 +60,9 @@ def _add_command(group, function: Callable) -> None:
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         else:
-            parse = _parser_of(parameter.annotation)
-            command.add_argument(flag, type=parse, default=parameter.default, help="(%(default)s)")
+            parse, default = _parser_of(parameter.annotation), parameter.default
+            hint = None if default is None else f"default: {default}"
+            command.add_argument(flag, type=parse, default=default, help=hint)
     if signature.return_annotation is DataFrame:
         command.add_argument("--save-to", help="store the whole result as Parquet in this folder")
         command.add_argument("--show", type=int, default=20, help="rows to print otherwise (20)")

@@ -17,7 +17,6 @@ from mobility_mart.functions.measures import (
     relation_type,
     trip_minutes,
 )
-from mobility_mart.functions.numbers import total
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import GOLD_TRIPS, PAYMENTS
 
@@ -38,19 +37,17 @@ def gold_trips(trips: DataFrame, riders: DataFrame, as_of: date | None = None) -
     return with_duration(lookup_join(trips, ages, ["rider_id"])).select(GOLD_TRIPS.fieldNames())
 
 
-def copies(facts: DataFrame) -> Column:
-    """How many rows each row stands for: its ``copies``, or 1 in a table without that column."""
-    return F.col("copies") if "copies" in facts.columns else F.lit(1)
-
-
 def count_rider_rows(riders: DataFrame, *attributes: Column) -> DataFrame:
     """The number of ``rider_rows`` with each id and each value of the named ``attributes``."""
     return riders.groupBy("rider_id", *attributes).agg(F.count("*").alias("rider_rows"))
 
 
-def weigh_by_riders(facts: DataFrame, riders: DataFrame, *attributes: Column) -> DataFrame:
+def weigh_by_riders(
+    facts: DataFrame, riders: DataFrame, *attributes: Column, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join facts to riders, adding named rider ``attributes`` and counting pairs in ``copies``."""
-    joined = lookup_join(facts, count_rider_rows(riders, *attributes), ["rider_id"])
+    counted = count_rider_rows(riders, *attributes)
+    joined = lookup_join(facts, counted, ["rider_id"], skewed_like=skewed_like)
     return joined.withColumnRenamed("rider_rows", "copies")
 
 
@@ -59,14 +56,24 @@ def weighted_trips(trips: DataFrame, riders: DataFrame, *attributes: Column) ->
     return with_duration(weigh_by_riders(trips, riders, *attributes))
 
 
+def counted_minutes(trips: DataFrame) -> Column:
+    """The minutes that a row of gold trips adds to a report, with or without a trip id."""
+    return F.zeroifnull("trip_duration_min") * _copies(trips)
+
+
+def counted_trips(trips: DataFrame) -> Column:
+    """The trips that a row of gold trips adds to a report: none without an id."""
+    return F.when(F.col("trip_id").isNotNull(), _copies(trips)).otherwise(0)
+
+
 def minutes_ridden(trips: DataFrame) -> Column:
-    """Aggregate over gold trips: their minutes, including those of trips without an id."""
-    return total(F.col("trip_duration_min") * copies(trips))
+    """Aggregate: the sum of :func:`counted_minutes`."""
+    return F.sum(counted_minutes(trips))
 
 
 def trips_made(trips: DataFrame) -> Column:
-    """Aggregate over gold trips: how many have an id, including those without minutes."""
-    return total(F.when(F.col("trip_id").isNotNull(), copies(trips)))
+    """Aggregate: the sum of :func:`counted_trips`."""
+    return F.sum(counted_trips(trips))
 
 
 def join_calendar(facts: DataFrame, instant: str, dates: DataFrame, *columns: str) -> DataFrame:
@@ -100,3 +107,8 @@ def payment_star(payments: DataFrame, dates: DataFrame, riders: DataFrame) -> Da
     ages = riders.select("rider_id", age_at_account_start().alias("age_at_account_start"))
     joined = lookup_join(dated, ages, ["rider_id"])
     return joined.select(*PAYMENTS.columns, *periods, "age_at_account_start")
+
+
+def _copies(facts: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies``, or 1 in a table without that column."""
+    return F.col("copies") if "copies" in facts.columns else F.lit(1)

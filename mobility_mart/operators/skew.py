@@ -73,19 +73,20 @@ def lookup_join(
     A lookup within the broadcast limit is broadcast. Beyond it, the rows of each hot key are
     salted over as many tasks as they need, and only those keys' lookup rows are copied.
 
-    Two stand-ins help with inputs that come out of joins: ``sized_like`` is a stored table as large
-    as a lookup whose own estimate is far too high, and ``skewed_like`` has the keys of facts that
-    would be costly to compute just for a sample.
+    Two stand-ins can be given. ``sized_like`` is a stored table as large as a lookup that comes out
+    of a join, whose own estimate is far too high. ``skewed_like`` is sampled in place of facts that
+    are a stream or costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
     if fits_broadcast(lookup if sized_like is None else sized_like):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    if facts.isStreaming:
-        # A stream cannot be sampled; the size of its micro-batches bounds each key instead.
+    sampled = facts if skewed_like is None else skewed_like
+    if sampled.isStreaming:
+        # A stream cannot be sampled; only the size of its micro-batches then bounds each key.
         return facts.join(lookup, list(keys), how)
 
-    tasks = tasks_per_key(facts if skewed_like is None else skewed_like, keys)
+    tasks = tasks_per_key(sampled, keys)
     # A recomputed input partition holds the same rows, so this salt survives a lost executor.
     # Unlike a hash of the row, it also spreads identical copies.
     salted = facts.withColumn("_salt", F.spark_partition_id() % tasks)

@@ -3,31 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobility_mart.frames import drop_nulls
+from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.functions.dates import year_and_month
 from mobility_mart.functions.numbers import rounded_ratio, total
-from mobility_mart.model.facts import minutes_ridden, trips_made
+from mobility_mart.model.facts import counted_minutes, counted_trips, minutes_ridden, trips_made
 from mobility_mart.schemas import RIDER_MONTH
 
 
-def exact_spend(payments: DataFrame) -> DataFrame:
-    """``payment_amount`` per rider and month, as an exact decimal."""
-    return (
-        drop_nulls(payments, "rider_id", "payment_date")
-        .groupBy("rider_id", *year_and_month("payment_date"))
-        .agg(total("payment_amount").alias("payment_amount"))
-    )
-
-
 def spend(payments: DataFrame) -> DataFrame:
     """Money paid per rider and month, with a label such as 90520217 for rider 905 in July 2021.
 
     The label is for display. Different rider-months can share one, so nothing joins on it.
     """
-    return exact_spend(payments).select(
-        *RIDER_MONTH,
-        F.col("payment_amount").cast("double"),
-        F.concat_ws("", *RIDER_MONTH).alias("paymentsbymonth_id"),
+    return (
+        drop_nulls(payments, "rider_id", "payment_date")
+        .groupBy("rider_id", *year_and_month("payment_date"))
+        .agg(total("payment_amount").cast("double").alias("payment_amount"))
+        .withColumn("paymentsbymonth_id", F.concat_ws("", *RIDER_MONTH))
     )
 
 
@@ -41,19 +33,40 @@ def usage(trips: DataFrame) -> DataFrame:
 
 
 def unit_cost(payments: DataFrame, trips: DataFrame) -> DataFrame:
-    """What a rider paid per trip and per minute, in each month with both a payment and a trip.
+    """What a rider paid per trip and per minute, in each month with both a payment and a trip."""
+    return matched(with_costs(totals(payments, trips))).orderBy(*RIDER_MONTH)
+
 
-    Both facts are reduced to one row per rider-month first, so the join has no hot key.
+def totals(payments: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each rider-month's exact spend, gold trips and minutes; null for a fact that it has none of.
+
+    The facts are stacked and added up in one shuffle, so there is no join and no hot key.
     """
-    costs = with_costs(exact_spend(payments).join(usage(trips), RIDER_MONTH))
-    amount = F.col("payment_amount").cast("double")
-    return costs.withColumn("payment_amount", amount).orderBy(*RIDER_MONTH)
+    paid = drop_nulls(payments, "rider_id", "payment_date").select(
+        "rider_id",
+        *year_and_month("payment_date"),
+        F.zeroifnull("payment_amount").alias("payment_amount"),
+    )
+    ridden = drop_nulls(trips, "rider_id", "started_at").select(
+        "rider_id",
+        *year_and_month("started_at"),
+        counted_trips(trips).alias("n_of_trips"),
+        counted_minutes(trips).alias("time_of_trips"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("payment_amount", "n_of_trips", "time_of_trips")]
+    return stack([paid, ridden]).groupBy(RIDER_MONTH).agg(*sums)
+
+
+def matched(rider_months: DataFrame) -> DataFrame:
+    """The rider-months that have both facts, with their spend as a double."""
+    both = drop_nulls(rider_months, "payment_amount", "n_of_trips")
+    return both.withColumn("payment_amount", F.col("payment_amount").cast("double"))
 
 
-def with_costs(totals: DataFrame) -> DataFrame:
+def with_costs(rider_months: DataFrame) -> DataFrame:
     """Add the unit costs to a rider-month's totals; a cost is null where its divisor is 0."""
     amount = F.col("payment_amount")
-    return totals.withColumns(
+    return rider_months.withColumns(
         {
             "money_per_trip": rounded_ratio(amount, F.col("n_of_trips")),
             "money_per_minute": rounded_ratio(amount, F.col("time_of_trips")),

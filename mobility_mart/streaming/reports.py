@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
 from mobility_mart.frames import drop_nulls, no_rows, stack
 from mobility_mart.functions.dates import month_label
-from mobility_mart.model.facts import weighted_trips
+from mobility_mart.model.facts import weigh_by_riders, weighted_trips, with_duration
 from mobility_mart.reports import ride_time, rider_months
 from mobility_mart.schemas import MONEY_TOTAL, RIDER_MONTH, TEXT, struct_of
 from mobility_mart.sources.files import exists
@@ -32,10 +32,19 @@ class WeekdayRideTime:
         self._report = f"{root}/report"
 
     def start(
-        self, trips: DataFrame, riders: DataFrame, dates: DataFrame, every: str | None = None
+        self,
+        trips: DataFrame,
+        riders: DataFrame,
+        dates: DataFrame,
+        past_trips: DataFrame | None = None,
+        every: str | None = None,
     ) -> StreamingQuery:
-        """Follow a stream of typed trips, against fixed riders and a fixed calendar."""
-        report = ride_time.weekday_totals(weighted_trips(trips, riders), dates)
+        """Follow a stream of typed trips, against fixed riders and a fixed calendar.
+
+        ``past_trips`` are not counted. They show which riders are hot, for salting the join.
+        """
+        known = with_duration(weigh_by_riders(trips, riders, skewed_like=past_trips))
+        report = ride_time.weekday_totals(known, dates)
         return start_query(report, self._replace, self._root, every, output_mode="complete")
 
     def read(self) -> DataFrame:
@@ -115,20 +124,17 @@ class RiderMonthUnitCost:
         """Follow streams of typed payments and trips in one query, against fixed riders."""
 
         def add(batch: DataFrame, batch_id: int) -> None:
-            halves = [
-                rider_months.exact_spend(batch.where(~F.col("is_trip"))),
-                rider_months.usage(weighted_trips(batch.where("is_trip"), riders)),
-            ]
+            paid, ridden = batch.where(~F.col("is_trip")), batch.where("is_trip")
+            halves = rider_months.totals(paid, weighted_trips(ridden, riders))
             period = month_label(F.make_date("year", "month", F.lit(1)))
-            increments = stack(halves).withColumn("period", period)
+            increments = halves.withColumn("period", period)
             add_to_totals(self._table, increments, RIDER_MONTH, batch_id, rider_months.with_costs)
 
         both = stack(
-            stream.withColumn("is_trip", F.lit(stream is trips)) for stream in (payments, trips)
+            [payments.withColumn("is_trip", F.lit(False)), trips.withColumn("is_trip", F.lit(True))]
         )
         return start_query(both, add, self._root, every)
 
     def read(self) -> DataFrame:
         """The rider-months that have had both a payment and a trip."""
-        complete = drop_nulls(self._table.read(), "payment_amount", "n_of_trips").drop("period")
-        return complete.withColumn("payment_amount", F.col("payment_amount").cast("double"))
+        return rider_months.matched(self._table.read()).drop("period")

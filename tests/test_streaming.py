@@ -76,11 +76,13 @@ def test_trips_reach_bronze_and_gold_once(spark, tmp_path, trips, riders):
     assert sorted(text for (text,) in rows_of(tables.bronze.read(), "_c2")) == texts
 
 
-def test_weekday_report_is_current_after_each_batch(spark, tmp_path, trips, riders):
+@pytest.mark.parametrize("is_salted", [False, True])
+def test_weekday_report_stays_current(spark, tmp_path, trips, riders, no_broadcast, is_salted):
     report = WeekdayRideTime(spark, str(tmp_path))
+    past_trips = typed(spark, TRIPS, [trip("old", None, rider="2")] * 100) if is_salted else None
 
     def start():
-        return report.start(stream_typed(*trips.source), riders, build_calendar(spark))
+        return report.start(stream_typed(*trips.source), riders, build_calendar(spark), past_trips)
 
     trips.receive(trip("a", "2021-07-04 08:00", "2021-07-04 08:10"))
     catch_up(start)
