@@ -13,7 +13,7 @@ from mobility_mart.model.calendar import covering_calendar
 from mobility_mart.model.dataset import Dataset
 from mobility_mart.model.facts import gold_trips
 from mobility_mart.operators.changes import in_log_order
-from mobility_mart.plans.merge import merged_trips
+from mobility_mart.plans.merge import MergedTrips
 from mobility_mart.plans.orphans import WaitingTrips, late_riders, trips_of
 from mobility_mart.plans.trip_table import MonthlyTrips
 from mobility_mart.plans.usage_summary import UsageSummary
@@ -67,7 +67,7 @@ def rider_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def merge_trip_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored trips after merging in the late, corrected and voided ones."""
     data = Dataset(spark, data_dir)
-    table = merged_trips(spark, _warehouse(spark, out_dir).path(GOLD, "merged_trips"))
+    table = MergedTrips(spark, _warehouse(spark, out_dir).path(GOLD, "merged_trips"))
     table.create(data.trips)
     table.merge(data.trip_updates)
     return table.read()

@@ -1,39 +1,38 @@
 """Stored tables that follow a change feed: inserts, replacements and deletes by id."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mobility_mart.frames import stack
 from mobility_mart.functions.dates import period_label
 from mobility_mart.operators.changes import apply_changes, as_unchanged, latest_changes, live_rows
-from mobility_mart.operators.skew import lookup_join
+from mobility_mart.operators.skew import estimated_bytes, lookup_join
 from mobility_mart.schemas import CHANGE_HEADER, RIDERS, TRIPS, Extract
+from mobility_mart.sources.files import read_marker, write_marker
 from mobility_mart.sources.partitioned import PartitionedTable
 from mobility_mart.sources.scratch import Workspace
 
-DEFAULT_RIDER_BUCKETS = 16
+DEFAULT_BUCKET_BYTES = 128 << 20
+_FEWEST_BUCKETS = 16
+# A frame without statistics is estimated as endless.
+_MOST_BUCKETS = 1 << 15
 
 
-class MergedTable:
+class MergedTable(ABC):
     """An extract's typed rows, of which a merge rewrites only the partitions that it touches."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        extract: Extract,
-        partition_column: str,
-        partition: Column,
-    ):
+    def __init__(self, spark: SparkSession, path: str, extract: Extract, partition_column: str):
+        self._spark = spark
         self._extract = extract
-        self._partitioning = {partition_column: partition}
         schema = StructType([*extract.schema, *CHANGE_HEADER])
         self._table = PartitionedTable(spark, path, schema, partition_column)
 
+    @abstractmethod
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table by a first load."""
-        self._table.create(as_unchanged(rows).withColumns(self._partitioning))
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``update_id`` behind it or null."""
@@ -43,23 +42,70 @@ class MergedTable:
         """Apply typed changes. Repeated, reordered or interrupted merges end in the same rows."""
         table, key = self._table, self._extract.key
         table.recover()
-        with Workspace(table.spark, "merge") as workspace:
-            latest = workspace.store(latest_changes(changes, key).withColumns(self._partitioning))
-            # A change may move a row, so the partition that it leaves is touched as well.
-            stored_keys = table.read().select(key, table.partition_column)
-            replaced = lookup_join(stored_keys, latest.select(key), [key], "left_semi")
-            touched = table.partitions_of(stack([replaced, latest]))
-            table.rewrite(touched, lambda stored: apply_changes(stored, latest, key))
+        with Workspace(self._spark, "merge") as workspace:
+            latest = workspace.store(self._with_partition(latest_changes(changes, key)))
+            table.rewrite(self._touched(latest), lambda stored: apply_changes(stored, latest, key))
+
+    @abstractmethod
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
+
+    @abstractmethod
+    def _touched(self, changes: DataFrame) -> list[str]:
+        """The partitions that gain a changed row or hold a row that one replaces."""
 
 
-def merged_trips(spark: SparkSession, path: str, period: str = "month") -> MergedTable:
+class MergedTrips(MergedTable):
     """Trips by start month or day: corrections come soon after a trip, so a batch touches few."""
-    return MergedTable(spark, path, TRIPS, f"start_{period}", period_label("started_at", period))
+
+    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
+        super().__init__(spark, path, TRIPS, f"start_{period}")
+        self._period = period
+
+    def create(self, rows: DataFrame) -> None:
+        self._table.create(self._with_partition(as_unchanged(rows)))
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        label = period_label("started_at", self._period)
+        return rows.withColumn(self._table.partition_column, label)
+
+    def _touched(self, changes: DataFrame) -> list[str]:
+        # A correction may move a trip, and only a scan of the stored ids shows from where.
+        stored_ids = self._table.read().select("trip_id", self._table.partition_column)
+        replaced = lookup_join(stored_ids, changes.select("trip_id"), ["trip_id"], "left_semi")
+        return self._table.partitions_of(stack([replaced, changes]))
+
+
+class MergedRiders(MergedTable):
+    """Riders in buckets by a hash of their id, so that a change names its partition itself.
+
+    The first load fixes the number of buckets, with about ``bucket_bytes`` in each.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = DEFAULT_BUCKET_BYTES):
+        super().__init__(spark, path, RIDERS, "bucket")
+        self._bucket_bytes = bucket_bytes
+        self._marker = f"{path}/_buckets"
+
+    def create(self, rows: DataFrame) -> None:
+        wanted = estimated_bytes(rows) // self._bucket_bytes
+        buckets = min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        self._table.create(_with_bucket(as_unchanged(rows), buckets))
+        write_marker(self._spark, self._marker, str(buckets))
+
+    def is_created(self) -> bool:
+        """Whether a first load has been stored in full."""
+        return read_marker(self._spark, self._marker) is not None
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        if not self.is_created():
+            raise FileNotFoundError(f"{self._table.path} holds no riders to merge into")
+        return _with_bucket(rows, int(read_marker(self._spark, self._marker)))
+
+    def _touched(self, changes: DataFrame) -> list[str]:
+        return self._table.partitions_of(changes)
 
 
-def merged_riders(
-    spark: SparkSession, path: str, buckets: int = DEFAULT_RIDER_BUCKETS
-) -> MergedTable:
-    """Riders by a hash of their id. The more buckets, the less a small batch has to rewrite."""
-    bucket = F.pmod(F.xxhash64("rider_id"), F.lit(buckets)).cast("string")
-    return MergedTable(spark, path, RIDERS, "bucket", bucket)
+def _with_bucket(riders: DataFrame, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("rider_id"), F.lit(buckets))
+    return riders.withColumn("bucket", bucket.cast("string"))

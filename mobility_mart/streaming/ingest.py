@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from mobility_mart.functions.dates import month_label
 from mobility_mart.model.facts import gold_trips
 from mobility_mart.model.typed import type_extract
-from mobility_mart.plans.merge import DEFAULT_RIDER_BUCKETS, merged_riders
+from mobility_mart.plans.merge import MergedRiders
 from mobility_mart.schemas import GOLD_TRIPS, PAYMENTS, TEXT, TRIPS
 from mobility_mart.sources.scratch import Workspace
 from mobility_mart.streaming.sinks import AppendedTable, start_query
@@ -80,24 +80,17 @@ class PaymentLedger:
             self._ledger.append(entries.hint("rebalance", "payment_month"), batch_id)
 
 
-class RiderDimension:
+class RiderDimension(MergedRiders):
     """A rider dimension under ``root`` that follows account changes in any order of arrival."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_RIDER_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, f"{root}/riders")
         self._root = root
-        self._table = merged_riders(spark, f"{root}/riders", buckets)
-
-    def create(self, riders: DataFrame) -> None:
-        """Store the typed riders that the changes apply to. Call once, before the first start."""
-        self._table.create(riders)
 
-    def start(self, rider_updates: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of typed rider changes."""
-        return start_query(rider_updates, self._merge, self._root, every)
-
-    def read(self) -> DataFrame:
-        """The current riders, each with the ``update_id`` behind the row or null."""
-        return self._table.read()
-
-    def _merge(self, batch: DataFrame, _batch_id: int) -> None:
-        self._table.merge(batch)
+    def start(
+        self, rider_updates: DataFrame, riders: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Follow a stream of typed changes. The first start stores ``riders`` to apply them to."""
+        if not self.is_created():
+            self.create(riders)
+        return start_query(rider_updates, lambda batch, _id: self.merge(batch), self._root, every)

@@ -10,12 +10,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from mobility_mart.model.dataset import Dataset
-from mobility_mart.plans.merge import DEFAULT_RIDER_BUCKETS
 from mobility_mart.schemas import PAYMENTS, RIDERS, TRIPS
 from mobility_mart.streaming.ingest import PaymentLedger, RiderDimension, TripIngest
 from mobility_mart.streaming.journeys import RiderJourneys
 from mobility_mart.streaming.reports import RiderMonthUnitCost, StationDemand, WeekdayRideTime
-from mobility_mart.streaming.sinks import has_started
 from mobility_mart.streaming.sources import stream_bronze, stream_changes, stream_typed
 
 
@@ -41,18 +39,11 @@ def distinct_payments(
 
 
 def rider_upserts(
-    spark: SparkSession,
-    updates_dir: str,
-    data_dir: str,
-    root: str,
-    buckets: int = DEFAULT_RIDER_BUCKETS,
-    every: str | None = None,
+    spark: SparkSession, updates_dir: str, data_dir: str, root: str, every: str | None = None
 ) -> None:
     """Merge arriving account changes into the rider dimension, which the first run stores."""
-    dimension = RiderDimension(spark, root, buckets)
-    if not has_started(spark, root):
-        dimension.create(Dataset(spark, data_dir).riders)
-    dimension.start(stream_changes(spark, updates_dir, RIDERS), every).awaitTermination()
+    updates, riders = stream_changes(spark, updates_dir, RIDERS), Dataset(spark, data_dir).riders
+    RiderDimension(spark, root).start(updates, riders, every).awaitTermination()
 
 
 def ride_time_by_weekday(

@@ -33,11 +33,6 @@ def start_query(
     return writer.foreachBatch(handle_batch).start(checkpointLocation=f"{root}/checkpoint")
 
 
-def has_started(spark: SparkSession, root: str) -> bool:
-    """Whether a query has ever been started under ``root``."""
-    return exists(spark, f"{root}/checkpoint")
-
-
 @dataclass(frozen=True)
 class AppendedTable:
     """A table that gains a ``batch_id`` folder per batch; a replayed batch overwrites its own."""

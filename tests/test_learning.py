@@ -17,9 +17,12 @@ from tests.compare import assert_same_rows, rows_of, trip_frame
 from tests.tables import trip, typed
 
 CUTOFF = pd.Timestamp(TRAINING_CUTOFF)
+SUPPLIED = ["sf0.01", "sf0.1"]
 
+also_on_awkward_tables = pytest.mark.parametrize("folder", [*SUPPLIED, "awkward"], indirect=True)
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+
+@pytest.fixture(scope="module", params=SUPPLIED)
 def folder(request, folders):
     return folders[request.param]
 
@@ -188,6 +191,7 @@ def test_only_ends_seen_in_training_are_guessed(spark):
     assert rows_of(guessed, "guess_1", "guess_2", "guess_3") == [("B", None, None)]
 
 
+@also_on_awkward_tables
 def test_station_clusters_have_settled(spark, folder, trips):
     result = jobs.cluster_stations(spark, folder).toPandas()
     counts = pd.crosstab(trips.start_station_id, trips.started_at.dt.hour)
@@ -204,6 +208,7 @@ def test_station_clusters_have_settled(spark, folder, trips):
     assert result.groupby("cluster").n_trips.sum().min() >= 0.01 * weights.sum()
 
 
+@also_on_awkward_tables
 def test_rider_segments_have_settled(spark, folder, trips):
     result = jobs.segment_riders(spark, folder).toPandas().set_index("rider_id").sort_index()
     starts = trips.groupby("rider_id").started_at

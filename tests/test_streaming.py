@@ -173,10 +173,9 @@ def test_unit_cost_waits_for_both_streams(spark, tmp_path, payments, trips, ride
 
 def test_an_older_update_neither_overwrites_nor_revives(spark, tmp_path, riders):
     dimension, updates = RiderDimension(spark, str(tmp_path)), Inbox(spark, tmp_path, RIDERS)
-    dimension.create(riders)
 
     def start():
-        return dimension.start(stream_changes(*updates.source))
+        return dimension.start(stream_changes(*updates.source), riders)
 
     updates.receive(
         change(1, "2021-07-02", {"rider_id": "1"}, is_deleted=True),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mobility_mart.model.facts import gold_trips
-from mobility_mart.plans.merge import merged_trips
+from mobility_mart.plans.merge import MergedRiders, MergedTrips
 from mobility_mart.plans.orphans import WaitingTrips
 from mobility_mart.plans.trip_table import MonthlyTrips
 from mobility_mart.plans.usage_summary import UsageSummary
@@ -45,7 +45,7 @@ def trips(spark):
 
 
 def test_merges_survive_a_crash_a_replay_and_late_changes(spark, trips, tmp_path):
-    table, newer = merged_trips(spark, str(tmp_path)), typed(spark, TRIPS, NEWER_CHANGES)
+    table, newer = MergedTrips(spark, str(tmp_path)), typed(spark, TRIPS, NEWER_CHANGES)
     table.create(trips)
     untouched = data_files(tmp_path / "start_month=2021-08")
     with crash_while_copying(), pytest.raises(InterruptedError):
@@ -57,6 +57,18 @@ def test_merges_survive_a_crash_a_replay_and_late_changes(spark, trips, tmp_path
     assert data_files(tmp_path / "start_month=2021-08") == untouched
 
 
+def test_one_changed_rider_rewrites_one_bucket(spark, tmp_path):
+    table = MergedRiders(spark, str(tmp_path))
+    renaming = typed(spark, RIDERS, [change(1, "2021-07-01", {"rider_id": "7", "last_name": "N"})])
+    with pytest.raises(FileNotFoundError):
+        table.merge(renaming)
+    table.create(typed(spark, RIDERS, [{"rider_id": str(n)} for n in range(100)]))
+    before = data_files(tmp_path)
+    table.merge(renaming)
+    assert len(before.keys() - data_files(tmp_path).keys()) == 1 < len(before)
+    assert_same_rows(rows_of(table.read(), "last_name"), [("N",)] + [(None,)] * 99)
+
+
 def test_the_summary_survives_a_crash_a_replay_and_late_changes(spark, trips, tmp_path):
     summary, newer = UsageSummary(spark, str(tmp_path)), typed(spark, TRIPS, NEWER_CHANGES)
     summary.create(trips)
