@@ -1,4 +1,4 @@
-"""How long a trip will take, known at the moment it begins."""
+"""How long a trip will take, given its route, bike and start."""
 
 from datetime import date
 
@@ -26,7 +26,7 @@ def predict_durations(trips: DataFrame, stations: DataFrame, cutoff: date) -> Da
 
     A regression explains log seconds by distance, bike and time of the week. Each route then adds
     its own past error, shrunk toward zero, which covers detours and misplaced stations.
-    Both learn from one row per route and set of traits, so the trips are read only once for it.
+    Both learn from one stored row per route and set of traits, not from single trips.
     """
     traits = {
         "bike_type": bike_type(),

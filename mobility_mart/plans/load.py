@@ -51,10 +51,11 @@ class WarehouseLoad:
         self.warehouse.register()
 
     def check(self) -> None:
-        """Refuse an incomplete delivery or a taken catalog name before anything is overwritten."""
+        """Refuse missing files, a reversed calendar or a taken name before any overwrite."""
         paths = [f"{self.source_dir}/{extract.file_name}" for extract in EXTRACTS]
         if missing := [path for path in paths if not exists(self.warehouse.spark, path)]:
             raise FileNotFoundError(f"The delivery lacks {', '.join(missing)}")
+        self._modelled("dates")
         self.warehouse.check_catalog()
 
     def land_bronze(self, tables: Iterable[str] = BRONZE_TABLES) -> None:

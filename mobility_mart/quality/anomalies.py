@@ -11,7 +11,7 @@ from mobility_mart.schemas import MONEY_TOTAL
 from mobility_mart.sources.scratch import materialize
 
 # Day numbers beyond those of any date, for accounts without a start or an end.
-_ALWAYS = 1 << 31
+_ALWAYS = 1 << 32
 
 
 def activity_outside_account(trips: DataFrame, payments: DataFrame, riders: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _open_periods(riders: DataFrame) -> DataFrame:
     """Each rider's ``periods`` of open days. They are disjoint, so repeats cannot lengthen them."""
     spans = drop_nulls(riders, "rider_id").select(
         "rider_id",
-        F.coalesce(F.unix_date("account_start_date"), F.lit(-_ALWAYS - 1)).alias("first"),
+        F.coalesce(F.unix_date("account_start_date"), F.lit(-_ALWAYS)).alias("first"),
         F.coalesce(F.unix_date("account_end_date"), F.lit(_ALWAYS)).alias("last"),
     )
     is_empty = F.col("last") < F.col("first")

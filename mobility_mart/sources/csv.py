@@ -15,8 +15,8 @@ _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
 class CsvDialect:
     """How a delivery is written. Quotes are doubles, and a backslash escapes one inside them.
 
-    ``multiline`` admits line breaks inside quotes. Spark cannot split such files, so a large
-    delivery that needs it should come in many parts.
+    ``multiline`` admits line breaks inside quotes, and rows must then end in a bare line feed.
+    Spark cannot split such files, so a large delivery that needs it should come in many parts.
     """
 
     separator: str = ","

@@ -1,8 +1,9 @@
-"""Streams of the files that arrive in a folder."""
+"""Streams of the files that arrive in a folder. Each file must appear whole, as by a move."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from mobility_mart.model.typed import cast_columns, type_extract
@@ -21,8 +22,7 @@ def stream_bronze(
     batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """An extract's headerless CSV files as a stream of untouched text fields."""
-    reader = spark.readStream.schema(extract.bronze_schema).options(**dialect.options)
-    return reader.option("maxBytesPerTrigger", batch_bytes).csv(folder)
+    return _reader(spark, extract.bronze_schema, batch_bytes).options(**dialect.options).csv(folder)
 
 
 def stream_typed(
@@ -45,8 +45,7 @@ def stream_parquet(
 ) -> DataFrame:
     """Parquet files of ``header`` and an extract's named text columns as a stream of typed rows."""
     schema = StructType([*header, *[StructField(name, TEXT) for name in extract.columns]])
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return cast_columns(reader.parquet(folder), extract)
+    return cast_columns(_reader(spark, schema, batch_bytes).parquet(folder), extract)
 
 
 def stream_changes(
@@ -54,3 +53,9 @@ def stream_changes(
 ) -> DataFrame:
     """The Parquet files of an extract's change feed as a stream of typed changes."""
     return stream_parquet(spark, folder, extract, CHANGE_HEADER.fields, batch_bytes)
+
+
+def _reader(spark: SparkSession, schema: StructType, batch_bytes: int) -> DataStreamReader:
+    # By default, Spark silently skips a file written over a week before the newest one.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)

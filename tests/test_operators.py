@@ -16,7 +16,7 @@ from mobility_mart.operators.intervals import expand_range, merge_intervals
 from mobility_mart.operators.quantiles import exact_percentiles
 from mobility_mart.operators.ranking import rank_all
 from mobility_mart.operators.skew import lookup_join, tasks_per_key
-from mobility_mart.operators.sliced_window import scan_in_slices
+from mobility_mart.operators.sliced_window import hot_key_slices, scan_in_slices
 from mobility_mart.operators.spatial import PlaceGrid
 from mobility_mart.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
@@ -82,6 +82,14 @@ def test_sliced_scan_equals_plain_window(spark):
     assert_same_rows(rows_of(scanned), rows_of(expected))
 
 
+def test_only_hot_keys_are_sliced(spark):
+    facts = skewed_facts(spark).withColumn("at", F.timestamp_seconds("id"))
+    groups = facts.groupBy("key", hot_key_slices(facts, ["key"], "at").alias("slice")).count()
+    assert {key for key, part, _ in rows_of(groups) if part is not None} == {0, None}
+    # A third of a slice's 900 seconds, and one row whose ordinary key happens to be 0.
+    assert max(size for _, _, size in rows_of(groups)) == 301
+
+
 def test_ranking_splits_a_large_tie(spark, no_broadcast):
     rows = spark.range(2_000).withColumn("score", F.least(F.col("id") % 9, F.lit(5)))
     ranked = rank_all(rows, ["score", "id"], {"so_far": F.col("score")})

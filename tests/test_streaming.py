@@ -1,5 +1,6 @@
 """Each stream is current after every batch, takes late rows and survives a replayed batch."""
 
+import os
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -29,12 +30,16 @@ class Inbox:
         self._folder.mkdir()
         self.source = (spark, str(self._folder), extract)
 
-    def receive(self, *rows: dict) -> None:
-        file = self._folder / str(next(self._numbers))
+    def receive(self, *rows: dict, written_at: datetime | None = None) -> None:
+        """Move a finished file in, so that a running query never finds half of it."""
+        file = self._folder.parent / "upload"
         if "update_id" in rows[0]:
             pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS["rider_updates"]), file)
         else:
             file.write_text("\n".join(csv_line(row, self._extract) for row in rows))
+        if written_at:
+            os.utime(file, (written_at.timestamp(), written_at.timestamp()))
+        file.rename(self._folder / str(next(self._numbers)))
 
 
 @pytest.fixture
@@ -121,6 +126,19 @@ def test_a_running_query_takes_files_as_they_come(spark, tmp_path, trips):
         query.stop()
 
 
+def test_a_file_written_long_ago_is_still_read(spark, tmp_path, payments):
+    ledger = PaymentLedger(spark, str(tmp_path))
+    query = ledger.start(stream_typed(*payments.source), every="100 milliseconds")
+    try:
+        payments.receive(payment("new", "2021-07-01", "1"))
+        query.processAllAvailable()
+        payments.receive(payment("old", "2021-07-01", "1"), written_at=datetime(2021, 7, 1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(rows_of(ledger.read(), "payment_id")) == [("new",), ("old",)]
+
+
 def test_the_ledger_holds_each_payment_once(spark, tmp_path, payments):
     ledger = PaymentLedger(spark, str(tmp_path))
 

@@ -16,7 +16,7 @@ from mobility_mart.plans.usage_summary import UsageSummary
 from mobility_mart.quality import jobs as audits
 from mobility_mart.schemas import EXTRACTS, RIDERS, TRIPS
 from mobility_mart.sources.partitioned import PartitionedTable
-from mobility_mart.sources.scratch import Workspace, scratch_folder
+from mobility_mart.sources.scratch import Workspace, materialize, remove_scratch, scratch_folder
 from tests.compare import assert_same_rows, data_files, rows_of
 from tests.failures import crash_while_copying
 from tests.tables import change, trip, typed
@@ -145,6 +145,14 @@ def test_a_workspace_removes_its_own_tables(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_removing_scratch_spares_the_rest_of_the_shared_folder(spark):
+    (file,) = materialize(spark.range(0, 1, numPartitions=1), "test").inputFiles()
+    _, own_folder, shared_folder, *_ = Path(file.removeprefix("file:")).parents
+    others = set(shared_folder.iterdir()) - {own_folder}
+    remove_scratch(spark)
+    assert not own_folder.exists() and all(other.exists() for other in others)
+
+
 def test_a_cluster_needs_a_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -147,10 +147,12 @@ def test_a_name_at_another_location_is_refused_before_any_write(spark, loaded, t
     assert not Path(rival.root).exists()
 
 
-def test_an_incomplete_delivery_changes_nothing(loaded, tmp_path):
+def test_a_load_that_cannot_succeed_changes_nothing(loaded, tmp_path):
     before = data_files(loaded.root)
     with pytest.raises(FileNotFoundError, match="riders.csv"):
         WarehouseLoad(loaded, str(tmp_path)).run()
+    with pytest.raises(ValueError, match="before it begins"):
+        WarehouseLoad(loaded, deliver(tmp_path), calendar_end=date(2000, 1, 1)).run()
     assert data_files(loaded.root) == before
 
 
