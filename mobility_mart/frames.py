@@ -17,7 +17,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(nulls).limit(0)
+    return spark.range(1).select(nulls).where(F.lit(False))
 
 
 def drop_nulls(rows: DataFrame, *columns: str) -> DataFrame:
