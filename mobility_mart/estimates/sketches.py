@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility_mart.frames import drop_nulls, no_rows, stack
+from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.measures import trip_seconds
 from mobility_mart.schemas import ROUTE
 
@@ -86,15 +86,13 @@ def frequent_routes(trips: DataFrame, one_in: int = 1_000) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     route = F.from_json("item", "array<string>")
-    summary = [sketch.alias("sketch"), F.count("*").alias("n_trips")]
-    groups = (
+    return (
         drop_nulls(trips, *ROUTE)
         .withColumn("sketch_group", F.spark_partition_id() % _ROUTE_SKETCH_GROUPS)
         .groupBy("sketch_group")
-    )
-    # Merging fails when there is nothing to merge, so an empty sketch always takes part.
-    return (
-        stack([groups.agg(*summary), no_rows(trips.sparkSession, trips.schema).agg(*summary)])
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_trips"))
+        # Without a grouping key, a task that has no sketch would try to merge anyway, and fail.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("n_trips").alias("total_trips"))
         .select(F.inline(leaders), "total_trips")
         .where(F.col("count") * one_in >= F.col("total_trips"))

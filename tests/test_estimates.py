@@ -74,7 +74,7 @@ def test_duration_quantiles(spark, folder, trips):
 
 
 @pytest.mark.parametrize("one_in", [100, 1_000])
-def test_frequent_routes(spark, folder, trips, one_in):
+def test_frequent_routes(spark, folder, trips, no_broadcast, one_in):
     exact = trips.groupby(ROUTE).size()
     threshold = exact.sum() / one_in
     result = rows_of(sketches.frequent_routes(Dataset(spark, folder).trips, one_in))
