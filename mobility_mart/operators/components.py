@@ -6,7 +6,7 @@ constant factor per pass whatever its shape, so even a long chain takes logarith
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.operators.graph import both_directions, relabel
@@ -26,15 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 break
         # Composing from the last merger back keeps every step as small as its own pass was.
         groups = mergers.pop()
-        for merger in reversed(mergers):
-            groups = workspace.store(relabel(merger, groups, "group"))
+        while mergers:
+            composed = relabel(mergers.pop(), groups, "group")
+            groups = workspace.store(composed) if mergers else composed
         return materialize(groups, "components")
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    )
+    def ranked(end: str) -> Column:
+        # The first pass goes by the nodes' own order, which settles most small components at once.
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
     neighbours = both_directions(edges).groupBy(F.col("src").alias("node"))
-    return neighbours.agg(F.min(F.least(own, other))["node"].alias("group"))
+    return neighbours.agg(F.min(F.least(ranked("src"), ranked("dst")))["node"].alias("group"))
