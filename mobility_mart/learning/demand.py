@@ -6,7 +6,7 @@ come from aggregates, so there is no model to fit per station.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mobility_mart.frames import drop_nulls
@@ -36,13 +36,6 @@ def forecast_departures(trips: DataFrame, first_day: date, days: int = 28) -> Da
     usage = [total(faded).alias("all_days"), total(F.when(weekend, faded)).alias("weekends")]
     network = past.agg(*usage, _weekday_levels(days).alias("levels")).first()
 
-    typical = network.weekends / network.all_days if network.all_days else 0.0
-    leaning = (F.col("weekends") + _DAY_TYPE_PRIOR_TRIPS * typical) / (
-        F.col("all_days") + _DAY_TYPE_PRIOR_TRIPS
-    )
-    share = F.when(weekend, ratio(F.col("all_days") * leaning, F.lit(network.weekends))).otherwise(
-        ratio(F.col("all_days") * (1 - leaning), F.lit(network.all_days - network.weekends))
-    )
     level = F.element_at(F.lit(network.levels), F.dayofweek("ride_date"))
     horizon = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))
     actual = daily.where(F.col("ride_date") >= first_day)
@@ -55,11 +48,21 @@ def forecast_departures(trips: DataFrame, first_day: date, days: int = 28) -> Da
             "start_station_id",
             "ride_date",
             F.zeroifnull("actual_trips").alias("actual_trips"),
-            F.greatest(level * share, F.lit(0.0)).alias("forecast_trips"),
+            F.greatest(level * _station_share(network), F.lit(0.0)).alias("forecast_trips"),
         )
     )
 
 
+def _station_share(network: Row) -> Column:
+    """A station's share of the network's trips on a weekend or working day, as the date is."""
+    typical = network.weekends / network.all_days if network.all_days else 0.0
+    trips, prior = F.col("all_days"), _DAY_TYPE_PRIOR_TRIPS
+    weekend_trips = trips * (F.col("weekends") + prior * typical) / (trips + prior)
+    on_weekends = ratio(weekend_trips, F.lit(network.weekends))
+    on_working_days = ratio(trips - weekend_trips, F.lit(network.all_days - network.weekends))
+    return F.when(is_weekend("ride_date"), on_weekends).otherwise(on_working_days)
+
+
 def _weekday_levels(days: int) -> Column:
     """Aggregate: the network's recent trips per weekday, moved as they moved a year ago."""
     age, trips, recent_days = F.col("age"), F.col("actual_trips"), 7 * _RECENT_WEEKS

@@ -91,7 +91,7 @@ def _nearest(centres: list[Centre]) -> Column:
     def option(centre: Column, cluster: Column) -> Column:
         return F.struct(_squared_distance(centre), cluster.alias("cluster"))
 
-    # One folded constant, where a literal per number would be rebuilt in every iteration.
+    # Spark folds this into one constant; F.lit would make a call to the JVM for every number.
     constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
     return F.array_min(F.transform(constant, option))["cluster"]
 

@@ -20,6 +20,7 @@ from mobility_mart.sources.scratch import Workspace, materialize
 # A cycle takes this many steps in one Spark plan, and keeps each node's value after every step.
 _STEPS = 6
 _VISITS = [f"visits_{step}" for step in range(_STEPS + 1)]
+_LEAST_TOLERANCE = 1e-12
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -29,6 +30,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     if not 0 < damping < 1:
         raise ValueError(f"Damping must lie between 0 and 1, not at {damping}")
+    if tolerance < _LEAST_TOLERANCE:
+        raise ValueError(f"Doubles cannot reach a tolerance of {tolerance}")
     changes = [F.col(later) - F.col(earlier) for earlier, later in pairwise(_VISITS)]
     progress = {
         "total": F.sum(_VISITS[-1]),
