@@ -33,13 +33,18 @@ class PartitionedTable:
         return StructType([*self.row_schema, StructField(self.partition_column, TEXT)])
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions. A table never written is empty."""
+        """All rows, or those of the given partitions. A table never written is empty.
+
+        Partitions that are not yet copied in completely are read from the staged change.
+        """
         if not exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
+        partition = F.col(self.partition_column)
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_column).isin(*partitions))
+        if pending := self._pending():
+            unchanged = rows.where(~partition.isin(*pending["filled"], *pending["emptied"]))
+            rows = unchanged.unionByName(self._read_staged())
+        return rows if partitions is None else rows.where(partition.isin(*partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: one short name per folder."""
@@ -64,20 +69,18 @@ class PartitionedTable:
             return
         new_rows = self._clustered(change(self.read(partitions)))
         new_rows.write.parquet(self._staged_rows, mode="overwrite")
-        filled = set(self.partitions_of(self._read_staged()))
-        if strays := filled.difference(partitions):
+        filled = self.partitions_of(self._read_staged())
+        if strays := set(filled).difference(partitions):
             raise ValueError(f"The change puts rows into partitions it does not name: {strays}")
-        staged = {"id": change_id or uuid.uuid4().hex, "emptied": sorted(set(partitions) - filled)}
+        emptied = sorted(set(partitions).difference(filled))
+        staged = {"id": change_id or uuid.uuid4().hex, "filled": filled, "emptied": emptied}
         write_marker(self.spark, self._staged, json.dumps(staged))
         self.recover()
 
     def recover(self) -> None:
         """Copy in the staged change, if there is one that has not been copied in completely."""
-        marker = read_marker(self.spark, self._staged)
-        if marker is None:
-            return
-        staged = json.loads(marker)
-        if staged["id"] == read_marker(self.spark, self._applied):
+        staged = self._pending()
+        if staged is None:
             return
         self._overwrite(self._read_staged(), "dynamic")
         for name in staged["emptied"]:
@@ -85,6 +88,13 @@ class PartitionedTable:
             no_rows(self.spark, self.row_schema).write.parquet(folder, mode="overwrite")
         write_marker(self.spark, self._applied, staged["id"])
 
+    def _pending(self) -> dict | None:
+        marker = read_marker(self.spark, self._staged)
+        if marker is None:
+            return None
+        staged = json.loads(marker)
+        return None if staged["id"] == read_marker(self.spark, self._applied) else staged
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         # Unlike repartition, rebalance spreads one huge partition over many tasks.

@@ -50,10 +50,12 @@ def test_merges_survive_a_crash_a_replay_and_late_changes(spark, trips, tmp_path
     untouched = data_files(tmp_path / "start_month=2021-08")
     with crash_while_copying(), pytest.raises(InterruptedError):
         table.merge(newer)
+    merged = [("a", "2", 2), ("c", "3", None), (None, "1", None)]
+    # Readers get the whole change even before anything has repaired the table.
+    assert_same_rows(rows_of(table.read(), "trip_id", "rider_id", "update_id"), merged)
     for changes in (newer, typed(spark, TRIPS, OLDER_CHANGES), newer):
         table.merge(changes)
-        merged = rows_of(table.read(), "trip_id", "rider_id", "update_id")
-        assert_same_rows(merged, [("a", "2", 2), ("c", "3", None), (None, "1", None)])
+        assert_same_rows(rows_of(table.read(), "trip_id", "rider_id", "update_id"), merged)
     assert data_files(tmp_path / "start_month=2021-08") == untouched
 
 
