@@ -16,6 +16,7 @@ from mobility_mart.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"mobility-mart-{uuid.uuid4().hex}"
+_NARROW_ROWS_PER_TASK = 250_000
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,6 +35,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _round_trip(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def in_few_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Counted narrow rows in no more tasks than they can keep busy, so small passes stay cheap."""
+    return rows.coalesce(n_rows // _NARROW_ROWS_PER_TASK + 1)
+
+
 class Workspace:
     """A scratch folder of its own for the tables of one computation, removed when it ends."""
 
