@@ -26,33 +26,12 @@ from mobility_mart.llm.blocks import byte_lengths, describe_texts
 _UNSETTLED_STARTS = 3
 
 
-def count_tokens(
-    docs: DataFrame,
-    tokenizer_path: str,
-    limit: int = 1024,
-    *,
-    chunk_chars: int = 16_384,
-    overlap_chars: int = 128,
-) -> DataFrame:
-    """For each row: ``doc_id``, ``n_bytes``, ``n_tokens`` and whether it is ``over_limit``.
-
-    The count is what the byte-level ``tokenizers`` file gives the whole text, with no added
-    tokens, truncation or padding. Special strings in a text count as one token each. The chunk and
-    overlap sizes change no count; ``n_splices`` and ``n_widenings`` tell how it was reached.
+class Count(NamedTuple):
+    """A text's tokens, its seams, and how often an overlap held none and had to be widened."""
 
-    A null text is empty, and bytes that are not UTF-8 read as U+FFFD. Null and repeated ids pass
-    through, and an empty table gives no rows. Nothing is shuffled.
-    """
-    counter = _Counter(Path(tokenizer_path).read_text(encoding="utf-8"), chunk_chars, overlap_chars)
-    schema = "n_bytes long, n_tokens long, n_splices long, n_widenings long"
-    return describe_texts(docs, ["doc_id"], counter.describe, schema).select(
-        "doc_id",
-        "n_bytes",
-        "n_tokens",
-        (F.col("n_tokens") > limit).alias("over_limit"),
-        "n_splices",
-        "n_widenings",
-    )
+    n_tokens: int
+    n_splices: int = 0
+    n_widenings: int = 0
 
 
 class _Chunk(NamedTuple):
@@ -67,26 +46,32 @@ class _Chunk(NamedTuple):
         return int(self.first_tokens[np.searchsorted(self.starts, start)])
 
 
-class _Counter:
-    def __init__(self, definition: str, chunk_chars: int, overlap_chars: int):
+class TokenCounter:
+    """Counts tokens by a ``tokenizers`` file, which only the process that makes it has to read."""
+
+    def __init__(self, tokenizer_path: str, chunk_chars: int = 16_384, overlap_chars: int = 128):
         if not 0 < overlap_chars < chunk_chars:
             raise ValueError("The overlap must be positive and shorter than a chunk")
-        settings = json.loads(definition)
+        settings = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
         _require_stable_seams(settings)
-        self._definition = definition
+        # A post-processor adds no token here, but it may trim the offsets.
+        plain = {"truncation": None, "padding": None, "post_processor": None}
+        self._definition = json.dumps(settings | plain)
         self._chunk_chars = chunk_chars
         self._overlap_chars = overlap_chars
         self._longest_special = max([0, *(len(t["content"]) for t in settings["added_tokens"])])
 
     def describe(self, texts: pa.Array) -> dict:
-        counts = np.array([self._count(t.decode(errors="replace")) for t in texts.to_pylist()])
-        named = dict(zip(("n_tokens", "n_splices", "n_widenings"), counts.T))
-        return {"n_bytes": byte_lengths(texts), **named}
+        """The ``n_bytes`` of each text and the fields of its ``Count``."""
+        counts = np.array([self.count(t.decode(errors="replace")) for t in texts.to_pylist()])
+        return {"n_bytes": byte_lengths(texts), **dict(zip(Count._fields, counts.T))}
 
-    def _count(self, text: str) -> tuple[int, int, int]:
+    def count(self, text: str) -> Count:
+        """Count one text. An overlap without a seam is widened on both sides until it has one."""
         if len(text) <= self._chunk_chars:
             # A single chunk has no seam to find, so it needs no offsets.
-            return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]), 0, 0
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return Count(len(encoding))
         n_tokens = n_splices = n_widenings = seam = 0
         overlap = self._overlap_chars
         left = self._encode(text, 0, self._chunk_chars)
@@ -102,7 +87,7 @@ class _Counter:
                 overlap *= 4
                 left = self._encode(text, seam, left.end + overlap // 2)
                 n_widenings += 1
-        return n_tokens + left.n_tokens - left.tokens_before(seam), n_splices, n_widenings
+        return Count(n_tokens + left.n_tokens - left.tokens_before(seam), n_splices, n_widenings)
 
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -112,10 +97,29 @@ class _Counter:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        settings = json.loads(self._definition)
-        # A post-processor adds no token here, but it may trim the offsets.
-        plain = {"truncation": None, "padding": None, "post_processor": None}
-        return Tokenizer.from_str(json.dumps(settings | plain))
+        return Tokenizer.from_str(self._definition)
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, **sizes) -> DataFrame:
+    """For each row: ``doc_id``, ``n_bytes``, ``n_tokens`` and whether it is ``over_limit``.
+
+    The count is what the byte-level ``tokenizers`` file gives the whole text, with no added
+    tokens, truncation or padding. Special strings in a text count as one token each. The ``sizes`` of
+    chunks and overlaps change no count; ``n_splices`` and ``n_widenings`` tell how it was reached.
+
+    A null text is empty, and bytes that are not UTF-8 read as U+FFFD. Null and repeated ids pass
+    through, and an empty table gives no rows. Nothing is shuffled.
+    """
+    counter = TokenCounter(tokenizer_path, **sizes)
+    schema = "n_bytes long, n_tokens long, n_splices long, n_widenings long"
+    return describe_texts(docs, ["doc_id"], counter.describe, schema).select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+        "n_splices",
+        "n_widenings",
+    )
 
 
 def _require_stable_seams(settings: dict) -> None:
