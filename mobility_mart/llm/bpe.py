@@ -6,7 +6,7 @@ token is a piece scored by its negative rank, and the normaliser is told to chan
 
 import base64
 import struct
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from mobility_mart.llm.blocks import describe_texts, joined_bytes
+from mobility_mart.llm.memo import WordMemo
 
 # How the public byte-level vocabularies cut a text into pre-tokens, which no merge crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,8 +27,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes stand as the letters from U+0100 on, none of which means anything to sentencepiece.
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
-# A task remembers the ids of this many characters' worth of distinct pre-tokens.
-_REMEMBERED_CHARACTERS = 4_000_000
 
 
 class ByteBpe:
@@ -40,8 +39,7 @@ class ByteBpe:
             raise ValueError("Every single byte needs a rank")
         self.model = _serialise([_to_piece(token) for token in sorted(ranks, key=ranks.get)])
         self._splitter = regex.compile(pattern)
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_characters = 0
+        self._memo: WordMemo[bytes] = WordMemo()
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:
@@ -52,8 +50,8 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> dict:
         """The ``n_tokens`` and packed ``token_ids`` of each text."""
         split = [self._splitter.findall(t.decode(errors="replace")) for t in texts.to_pylist()]
-        self._remember(set(chain.from_iterable(split)))
-        packed = [b"".join(map(self._remembered.__getitem__, parts)) for parts in split]
+        ids_of = self._memo.covering(chain.from_iterable(split), self._merge)
+        packed = [b"".join(map(ids_of, pre_tokens)) for pre_tokens in split]
         return {"n_tokens": [len(ids) // 4 for ids in packed], "token_ids": pa.array(packed)}
 
     def decode(self, token_ids: pa.Array) -> dict:
@@ -68,18 +66,13 @@ class ByteBpe:
         encoded = self.encode(texts)
         return encoded | self.decode(encoded["token_ids"])
 
-    def _remember(self, pre_tokens: set[str]) -> None:
-        if self._remembered_characters > _REMEMBERED_CHARACTERS:
-            self._remembered, self._remembered_characters = {}, 0
-        new = list(pre_tokens.difference(self._remembered))
-        pieces = [_to_piece(pre_token.encode()) for pre_token in new]
-        merged = self._processor.encode(pieces, num_threads=1) if pieces else []
-        for pre_token, piece, ids in zip(new, pieces, merged):
+    def _merge(self, pre_tokens: list[str]) -> Iterator[bytes]:
+        pieces = [_to_piece(pre_token.encode()) for pre_token in pre_tokens]
+        for piece, ids in zip(pieces, self._processor.encode(pieces, num_threads=1)):
             # A pre-token that is itself in the vocabulary is one token, even if no merges reach it.
             if len(ids) > 1 and piece in self._ranks:
                 ids = [self._ranks[piece]]
-            self._remembered[pre_token] = struct.pack(f"<{len(ids)}I", *ids)
-        self._remembered_characters += sum(map(len, new))
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
