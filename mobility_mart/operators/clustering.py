@@ -15,7 +15,6 @@ Centre = list[float]
 
 # Clusters have settled when less than this share of the weight is nearer to another's mean.
 _UNSETTLED_SHARE = 0.005
-_MOST_ITERATIONS = 200
 
 
 def k_means(points: DataFrame, k: int, weight: Column | None = None) -> DataFrame:
@@ -32,7 +31,8 @@ def k_means(points: DataFrame, k: int, weight: Column | None = None) -> DataFram
     weight = F.lit(1) if weight is None else weight
 
     clusters = _describe(points, weight, centres, centres)
-    for _ in range(_MOST_ITERATIONS):
+    # Every pass that moves a point lowers the sum of squared distances, so the passes end.
+    while True:
         means = [cluster.mean for cluster in clusters]
         moved = _split_widest(clusters) if len(means) < k else means
         regrouped = _describe(points, weight, moved, centres)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from mobility_mart.session import shuffle_partitions
 
-# Keys are sampled at the rate that reads about this many bytes, but never below the least rate.
+# Keys are sampled at the rate that keeps about this many bytes, but never below the least rate.
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_RATE = 0.001
-# Any key beyond the most frequent thousand holds under a thousandth of the rows.
-_MOST_HOT_KEYS = 1_000
 # Fewer sampled rows than this say nothing about a key.
 _LEAST_EVIDENCE = 16
+_REMEMBERED_SAMPLES = 64
+
+_hot_keys_by_sample: dict[tuple, dict[int, int]] = {}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,18 +36,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression over ``keys``: how many tasks that key's rows need, 1 for an ordinary key.
 
-    A key is hot if it fills over a quarter of an average shuffle partition. This runs one job on a
-    sample of the key columns. The sample steers the balance of work only, never a result.
+    A key is hot if it fills over a quarter of an average shuffle partition. The first call for a
+    table and key runs a job that reads the key columns and counts a sample of them, so ``rows``
+    should be a stored table. The sample steers the balance of work only, never a result.
     """
     fingerprint = F.xxhash64(*keys)
-    fingerprints = rows.select(fingerprint.alias("key"))
-    rate = min(1.0, max(_LEAST_SAMPLE_RATE, _SAMPLE_BYTES / (estimated_bytes(fingerprints) + 1)))
-    counts = fingerprints.sample(rate, seed=0).rollup("key").count()
-    sampled = dict(counts.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS + 1))
-
-    partitions = shuffle_partitions(rows.sparkSession)
-    per_task = max(_LEAST_EVIDENCE, sampled.pop(None, 0) / (4 * partitions))
-    hot = {key: math.ceil(n / per_task) for key, n in sampled.items() if n > per_task}
+    hot = _hot_keys(rows.select(fingerprint.alias("key")))
     if not hot:
         return F.lit(1)
     tasks = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
@@ -75,20 +70,35 @@ def lookup_join(
 
     Two stand-ins can be given. ``sized_like`` is a stored table as large as a lookup that comes out
     of a join, whose own estimate is far too high. ``skewed_like`` is sampled in place of facts that
-    are a stream or costly to compute.
+    are costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
     if fits_broadcast(lookup if sized_like is None else sized_like):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    sampled = facts if skewed_like is None else skewed_like
-    if sampled.isStreaming:
-        # A stream cannot be sampled; only the size of its micro-batches then bounds each key.
-        return facts.join(lookup, list(keys), how)
 
-    tasks = tasks_per_key(sampled, keys)
+    tasks = tasks_per_key(facts if skewed_like is None else skewed_like, keys)
     # A recomputed input partition holds the same rows, so this salt survives a lost executor.
     # Unlike a hash of the row, it also spreads identical copies.
     salted = facts.withColumn("_salt", F.spark_partition_id() % tasks)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(fingerprints: DataFrame) -> dict[int, int]:
+    """The tasks that each hot ``key`` needs. Fewer keys than ``shares`` can each exceed a share."""
+    shares = 4 * shuffle_partitions(fingerprints.sparkSession)
+    n_bytes = estimated_bytes(fingerprints)
+    sample = (fingerprints._jdf.queryExecution().optimizedPlan().semanticHash(), n_bytes, shares)
+    if (hot := _hot_keys_by_sample.get(sample)) is not None:
+        return hot
+
+    rate = min(1.0, max(_LEAST_SAMPLE_RATE, _SAMPLE_BYTES / (n_bytes + 1)))
+    counts = fingerprints.sample(rate, seed=0).rollup("key").count()
+    sampled = dict(counts.orderBy(F.desc("count"), "key").take(shares + 1))
+    per_task = max(_LEAST_EVIDENCE, sampled.pop(None, 0) / shares)
+    hot = {key: math.ceil(n / per_task) for key, n in sampled.items() if n > per_task}
+    if len(_hot_keys_by_sample) >= _REMEMBERED_SAMPLES:
+        _hot_keys_by_sample.clear()
+    _hot_keys_by_sample[sample] = hot
+    return hot
