@@ -1,120 +1,159 @@
-"""Communities of high modularity by the Louvain method (Blondel et al., 2008), run in parallel.
+"""Communities of high modularity, from mergers of groups and moves of single nodes in turn.
 
-In a sweep, all nodes work out their best move at once and some of them make it. When moves stop
-paying, each group becomes one node of a smaller graph and the sweeps begin again.
+In a merging pass, every two groups that are each other's best partner unite. In a moving pass, all
+nodes work out their best group at once and a random share of them go there, which undoes the
+mistakes of early mergers. Every pass that is kept raises modularity, and they go on until neither
+kind pays.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mobility_mart.functions.numbers import total
-from mobility_mart.operators.graph import both_directions, relabel
+from mobility_mart.operators.graph import both_directions
 from mobility_mart.operators.skew import lookup_join
-from mobility_mart.sources.scratch import Workspace, materialize
+from mobility_mart.sources.scratch import Workspace, in_few_tasks, materialize
 
-# A level ends when all possible moves together promise less modularity than this.
-_LEAST_GAIN = 0.002
-_MOST_SWEEPS_PER_LEVEL = 40
+# A gain in modularity below this is rounding error.
+_SLACK = 1e-12
+# The share of willing nodes that move at once while their moves do not clash.
+_FULL_BOLDNESS = 0.8
 
 
 def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its weighted ``degree`` and ``group``; edge direction is ignored."""
     with Workspace(edges.sparkSession, "communities") as workspace:
-        whole, size = workspace.measure(_add_up(both_directions(edges)), weight=total("weight"))
-        nodes = workspace.store(_alone(whole))
-        graph, members = whole, nodes
-        while (groups := _improve(workspace, graph, members, size.weight)) is not None:
-            nodes = workspace.store(relabel(nodes, groups, "group"))
-            graph = workspace.store(_add_up(relabel(graph, groups, "src", "dst")))
-            members = _alone(graph)
-        # A node that joined a group early on may by now belong with another.
-        if (refined := _improve(workspace, whole, nodes, size.weight)) is not None:
-            nodes = refined.select(nodes.columns)
-        return materialize(nodes, "communities")
-
-
-def _add_up(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-
-
-def _alone(graph: DataFrame) -> DataFrame:
-    degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("group", F.col("node"))
-
-
-def _improve(
-    workspace: Workspace, graph: DataFrame, members: DataFrame, graph_weight: int
-) -> DataFrame | None:
-    """A better grouping of one level's nodes, or None if there is none worth having."""
-
-    def assess(grouping: DataFrame) -> tuple[DataFrame, Row]:
-        return workspace.measure(
-            _best_moves(graph, grouping, graph_weight),
-            modularity=total("modularity"),
-            gain=total("gain"),
-            keenest=F.max(F.struct("gain", "node"))["node"],
+        search = _Search(edges, workspace)
+        grouping, is_settled = search.first_grouping(), False
+        while grouping.n_pairs or not is_settled:
+            members = search.merge_pairs(grouping)
+            moved = search.move_nodes(members)
+            grouping, is_settled = moved or search.assess(members), moved is None
+        return materialize(grouping.members.drop("volume"), "communities")
+
+
+class _Grouping(NamedTuple):
+    members: DataFrame
+    """Each ``node`` with its ``degree``, its ``group`` and that group's ``volume``."""
+    pairs: DataFrame
+    """Each ``group`` that should join a ``kept`` one."""
+    n_pairs: int
+    modularity: float
+    """Without loops, which no merger or move changes."""
+
+
+class _Search:
+    """The passes over one graph."""
+
+    def __init__(self, edges: DataFrame, workspace: Workspace):
+        self._workspace = workspace
+        summed = both_directions(edges).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        graph, self._size = workspace.measure(summed, weight=total("weight"), edges=F.count("*"))
+        self._graph = self._compact(graph)
+        self._boldness = _FULL_BOLDNESS
+        self._draws = count()
+
+    def first_grouping(self) -> _Grouping:
+        """Every node alone."""
+        degrees = self._graph.groupBy("src").agg(F.sum("weight")).toDF("node", "degree")
+        alone = degrees.withColumns({"group": F.col("node"), "volume": F.col("degree")})
+        return self.assess(self._compact(self._workspace.store(alone)))
+
+    def assess(self, members: DataFrame) -> _Grouping:
+        """Measure a grouping, and find the groups that gain most from each other."""
+        ties = (
+            self._pulls(members)
+            .groupBy("group", "volume", "target", "target_volume")
+            .agg(F.sum("pull").alias("pull"))
+            .withColumn("surplus", self._surplus("pull", F.col("volume"), F.col("target_volume")))
         )
-
-    best, score = assess(members)
-    first_modularity, boldness = score.modularity, 1.0
-    for sweep in range(_MOST_SWEEPS_PER_LEVEL):
-        if score.gain < _LEAST_GAIN:
-            break
-        moves = _may_move(sweep, boldness) | (F.col("node") == score.keenest)
-        group = F.when(moves & (F.col("gain") > 0), F.col("target")).otherwise(F.col("group"))
-        tried, tried_score = assess(best.select("node", "degree", group.alias("group")))
-        # Moves that each pay can clash. Then they are undone, and fewer nodes move at a time.
-        if tried_score.modularity > score.modularity + 1e-12:
-            best, score = tried, tried_score
-        else:
-            boldness /= 2
-    return best if score.modularity > first_modularity else None
-
-
-def _may_move(sweep: int, boldness: float) -> Column:
-    """Favour moves into heavier groups, which cannot lead two nodes to swap places."""
-    draw = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 30)) / (1 << 30)
-    is_upward = (F.col("target_volume") > F.col("volume")) | (
-        (F.col("target_volume") == F.col("volume")) & (F.col("target") < F.col("group"))
-    )
-    return draw < F.when(is_upward, boldness).otherwise(boldness / 2 if sweep else 0.0)
-
-
-def _best_moves(graph: DataFrame, members: DataFrame, graph_weight: int) -> DataFrame:
-    """Each node's best ``target`` group, and the ``gain`` if it alone moved there.
-
-    ``modularity`` is the node's part in the present total, without loops, which no move changes.
-    """
-    volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
-    placed = lookup_join(members, volumes, ["group"])
-    targets = placed.select("node", "group", "volume").toDF("dst", "target", "target_volume")
-    pulls = (
-        lookup_join(graph, targets, ["dst"], sized_like=members)
-        .groupBy(F.col("src").alias("node"), "target", "target_volume")
-        .agg(total(F.when(F.col("src") != F.col("dst"), F.col("weight"))).alias("pull"))
-    )
-
-    def surplus(pull: str, volume: Column) -> Column:
-        """The share of all weight that ties a node to a group beyond what chance would."""
-        return (F.col(pull) - F.col("degree") / graph_weight * volume) / graph_weight
-
-    is_own = F.col("target") == F.col("group")
-    offer = F.struct(
-        surplus("pull", F.col("target_volume")).alias("surplus"), "target_volume", "target"
-    )
-    staying = surplus("own_pull", F.col("volume") - F.col("degree"))
-    return (
-        lookup_join(pulls, placed, ["node"], sized_like=members)
-        .groupBy(placed.columns)
-        .agg(
-            total(F.when(is_own, F.col("pull"))).alias("own_pull"),
-            F.max(F.when(~is_own, offer)).alias("offer"),
+        is_own, surplus = F.col("group") == F.col("target"), F.col("surplus")
+        pair = F.struct(
+            F.least("group", "target").alias("kept"), F.greatest("group", "target").alias("group")
+        )
+        # Both groups rank a pair alike, so the best pair of all is always mutual.
+        merit = F.when(~is_own & (surplus > _SLACK), F.struct(surplus, F.xxhash64(pair)))
+        choices = ties.groupBy("group").agg(
+            F.max_by(pair, merit).alias("pair"), total(F.when(is_own, surplus)).alias("inner")
+        )
+        is_mutual = (F.count("pair") == 2).alias("is_mutual")
+        pairs, totals = self._workspace.measure(
+            choices.groupBy("pair").agg(is_mutual, F.sum("inner").alias("inner")),
+            n_pairs=F.count_if("is_mutual"),
+            modularity=total("inner"),
         )
-        .select(
-            *placed.columns,
-            "offer.target",
-            "offer.target_volume",
-            F.greatest(2 * (F.col("offer.surplus") - staying), F.lit(0.0)).alias("gain"),
-            surplus("own_pull", F.col("volume")).alias("modularity"),
+        return _Grouping(members, pairs.where("is_mutual").select("pair.*"), **totals.asDict())
+
+    def merge_pairs(self, grouping: _Grouping) -> DataFrame:
+        """The members once all of the grouping's pairs have united."""
+        if not grouping.n_pairs:
+            return grouping.members
+        merged = lookup_join(grouping.members, grouping.pairs, ["group"], "left")
+        return self._regrouped(merged, F.col("kept"), grouping.members)
+
+    def move_nodes(self, members: DataFrame) -> _Grouping | None:
+        """A better grouping in which some nodes have moved, or None if no move pays."""
+        offers, before = self._offers(members)
+        while before.gain > _SLACK:
+            draw = F.pmod(F.xxhash64("node", F.lit(str(next(self._draws)))), F.lit(1 << 30))
+            goes = (draw < self._boldness * (1 << 30)) | (F.col("node") == before.keenest)
+            new_group = F.when(goes & (F.col("gain") > _SLACK), F.col("target"))
+            moved = self.assess(self._regrouped(offers, new_group, members))
+            if moved.modularity > before.modularity + _SLACK / 2:
+                self._boldness = min(_FULL_BOLDNESS, 2 * self._boldness)
+                return moved
+            # Moves that each pay have clashed. In the end the keenest node goes alone, which pays.
+            self._boldness /= 4
+        return None
+
+    def _offers(self, members: DataFrame) -> tuple[DataFrame, Row]:
+        """Each node's best ``target`` and the ``gain`` if it alone moved there, with totals."""
+        degree, volume = F.col("degree"), F.col("volume")
+        is_own = F.col("target") == F.col("group")
+        joining = self._surplus("pull", degree, F.col("target_volume")).alias("surplus")
+        staying = self._surplus("own_pull", degree, volume - degree)
+        offers = (
+            self._pulls(members)
+            .groupBy(members.columns)
+            .agg(
+                total(F.when(is_own, F.col("pull"))).alias("own_pull"),
+                F.max(F.when(~is_own, F.struct(joining, "target"))).alias("offer"),
+            )
+            .select("*", "offer.target", (2 * (F.col("offer.surplus") - staying)).alias("gain"))
         )
-    )
+        offers, totals = self._workspace.measure(
+            offers,
+            modularity=total(self._surplus("own_pull", degree, volume)),
+            gain=F.zeroifnull(F.max("gain")),
+            keenest=F.max(F.struct("gain", "node"))["node"],
+        )
+        return self._compact(offers), totals
+
+    def _regrouped(self, rows: DataFrame, new_group: Column, earlier: DataFrame) -> DataFrame:
+        """Store the members, each in its ``new_group`` unless that is null."""
+        members = rows.select("node", "degree", F.coalesce(new_group, "group").alias("group"))
+        volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
+        placed = lookup_join(members, volumes, ["group"], sized_like=earlier, skewed_like=earlier)
+        return self._compact(self._workspace.store(placed.select(earlier.columns)))
+
+    def _pulls(self, members: DataFrame) -> DataFrame:
+        """The weight that ties each node to each ``target`` group, with both groups' volumes."""
+        targets = members.drop("degree").toDF("dst", "target", "target_volume")
+        pulls = (
+            lookup_join(self._graph, targets, ["dst"])
+            .groupBy(F.col("src").alias("node"), "target", "target_volume")
+            .agg(total(F.when(F.col("src") != F.col("dst"), F.col("weight"))).alias("pull"))
+        )
+        hubs = self._graph.select(F.col("dst").alias("node"))
+        return lookup_join(pulls, members, ["node"], skewed_like=hubs)
+
+    def _surplus(self, pull: str, one_volume: Column, other_volume: Column) -> Column:
+        """The share of all weight that ties two sets of nodes beyond what chance would."""
+        weight = self._size.weight
+        return (F.col(pull) - one_volume.cast("double") * other_volume / weight) / weight
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        return in_few_tasks(rows, self._size.edges)

@@ -113,6 +113,27 @@ def test_station_communities_rival_greedy_merging(spark, folders, tables):
     assert_same_rows(result, expected)
 
 
+def random_graph(seed: int) -> list[tuple]:
+    chance = random.Random(seed)
+    nodes = range(chance.randint(6, 30))
+    return [(*chance.sample(nodes, 2), chance.randint(1, 3)) for _ in range(2 * len(nodes))]
+
+
+# Here, nodes that all move at once end up in groups that no single move can improve.
+TRAP = [(0, 2, 2), (0, 6, 3), (0, 7, 2), (1, 2, 1), (2, 7, 3), (3, 5, 2)]
+TRAP += [(3, 6, 3), (4, 6, 1), (4, 8, 2), (5, 6, 1), (6, 8, 3), (7, 8, 3)]
+
+
+@pytest.mark.parametrize("edges", [TRAP, *map(random_graph, range(4))])
+def test_communities_of_small_graphs_are_finished_and_rival_greedy_merging(spark, edges):
+    groups = dict(rows_of(communities(edge_table(spark, edges)), "node", "group"))
+    reached = modularity(edges, groups)
+    assert reached >= greedy_modularity(edges) - 0.03
+    for one, other, _ in edges:
+        for node, neighbour in ((one, other), (other, one)):
+            assert modularity(edges, groups | {node: groups[neighbour]}) <= reached + 1e-9
+
+
 def test_communities_find_loosely_joined_cliques(spark, no_broadcast):
     cliques = [range(first, first + 5) for first in (0, 5, 10, 15)]
     edges = [(*pair, 3) for clique in cliques for pair in itertools.combinations(clique, 2)]
