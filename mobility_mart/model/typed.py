@@ -1,7 +1,8 @@
 """From all-text bronze rows to named, typed ones. Nothing is cleaned or deduplicated here."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, TimestampType
 
 from mobility_mart.schemas import Extract
 from mobility_mart.session import use_utc
@@ -16,6 +17,22 @@ def name_columns(bronze: DataFrame, extract: Extract) -> DataFrame:
     return bronze.toDF(*extract.columns)
 
 
+def read_as(column: str, data_type: DataType) -> Column:
+    """The typed value of a text column, or null if it is unreadable.
+
+    So is a day outside the years 1 to 9999. Spark would take a stray id such as 1234567 for a
+    year, with which no later step can calculate.
+    """
+    if not isinstance(data_type, (DateType, TimestampType)):
+        return F.col(column).try_cast(data_type)
+    name = data_type.simpleString()
+    # Nearly every text begins with a harmless year, and is then parsed only once.
+    is_usual = f"substring({column}, 5, 1) = '-' AND {column} >= '1' AND {column} < '9'"
+    typed = f"try_cast({column} AS {name})"
+    in_range = f"{typed} >= {name} '0001-01-01' AND {typed} < {name} '+10000-01-01'"
+    return F.expr(f"try_cast(if({is_usual} OR {in_range}, {column}, NULL) AS {name})")
+
+
 def cast_columns(named: DataFrame, extract: Extract) -> DataFrame:
     """Type the extract's columns and keep any others. Unreadable text becomes null.
 
@@ -23,7 +40,7 @@ def cast_columns(named: DataFrame, extract: Extract) -> DataFrame:
     """
     use_utc(named.sparkSession)
     return named.withColumns(
-        {field.name: F.col(field.name).try_cast(field.dataType) for field in extract.typed_fields}
+        {field.name: read_as(field.name, field.dataType) for field in extract.typed_fields}
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.functions.numbers import total
+from mobility_mart.model.typed import read_as
 from mobility_mart.schemas import Extract
 
 
@@ -20,7 +21,7 @@ def profile_columns(raw: DataFrame, extract: Extract) -> DataFrame:
     text, count = F.col("text"), F.col("count")
     is_unreadable = F.coalesce(
         *[
-            F.when(F.col("column_name") == field.name, text.try_cast(field.dataType).isNull())
+            F.when(F.col("column_name") == field.name, read_as("text", field.dataType).isNull())
             for field in extract.typed_fields
         ]
     )

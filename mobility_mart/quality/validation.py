@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobility_mart.model.typed import cast_columns
+from mobility_mart.model.typed import cast_columns, read_as
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.schemas import EXTRACTS, ROUTE, TRIPS, Extract
 from mobility_mart.session import run_together, use_utc
@@ -22,7 +22,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     use_utc(lines.sparkSession)
     fields, surplus = F.col("_fields"), F.col("_surplus")
     width = _by_file({extract: F.lit(len(extract.columns)) for extract in EXTRACTS})
-    unreadable = _by_file({extract: _first_unreadable(fields, extract) for extract in EXTRACTS})
+    unreadable = _by_file({extract: _first_unreadable("_fields", extract) for extract in EXTRACTS})
     reason = _first_true(
         unknown_file=width.isNull(),
         blank=is_blank("line_text"),
@@ -60,7 +60,7 @@ def check_trips(raw_trips: DataFrame, riders: DataFrame, stations: DataFrame) ->
     for column, ids in {"rider_id": riders.select("rider_id"), **station_ids}.items():
         known = ids.toDF(column).distinct().withColumn(f"_known_{column}", F.lit(True))
         flagged = lookup_join(flagged, known, [column], "left", skewed_like=raw_trips)
-    start, end = (F.col(name).try_cast("timestamp") for name in ("started_at", "ended_at"))
+    start, end = (read_as(field.name, field.dataType) for field in TRIPS.typed_fields)
     lost_start, lost_end = (F.isnotnull(name) & F.isnull(f"_known_{name}") for name in ROUTE)
     reason = _first_true(
         missing_id=F.isnull("trip_id"),
@@ -100,9 +100,9 @@ def _by_file(values: Mapping[Extract, Column]) -> Column:
     return F.coalesce(*[F.when(file_name == e.file_name, value) for e, value in values.items()])
 
 
-def _first_unreadable(fields: Column, extract: Extract) -> Column:
+def _first_unreadable(fields: str, extract: Extract) -> Column:
     faults = {}
     for field in extract.typed_fields:
-        text = fields[f"_c{extract.columns.index(field.name)}"]
-        faults[field.name] = text.isNotNull() & text.try_cast(field.dataType).isNull()
+        text = f"{fields}._c{extract.columns.index(field.name)}"
+        faults[field.name] = F.isnotnull(text) & read_as(text, field.dataType).isNull()
     return _first_true(**faults)
