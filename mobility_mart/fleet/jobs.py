@@ -27,9 +27,11 @@ def station_stock_needs(spark: SparkSession, data_dir: str, percent: int = 95) -
     return operations.stock_needs(Dataset(spark, data_dir).trips, percent)
 
 
-def station_quiet_spells(spark: SparkSession, data_dir: str, least_missed: int = 8) -> DataFrame:
+def station_quiet_spells(
+    spark: SparkSession, data_dir: str, false_alarms: float = 0.05
+) -> DataFrame:
     """Runs of days on which a station was too quiet for chance: outages, closures or lost data."""
-    return operations.quiet_spells(Dataset(spark, data_dir).trips, least_missed)
+    return operations.quiet_spells(Dataset(spark, data_dir).trips, false_alarms)
 
 
 def top_stations_per_month(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -1,9 +1,11 @@
 """What the crews need to know: how to stock each station, and which ones have gone quiet."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility_mart.fleet.stations import hourly_flow
+from mobility_mart.fleet.stations import dock_events
 from mobility_mart.frames import drop_nulls
 from mobility_mart.operators.quantiles import exact_percentiles
 from mobility_mart.operators.skew import lookup_join
@@ -11,15 +13,30 @@ from mobility_mart.sources.scratch import materialize
 
 
 def stock_needs(trips: DataFrame, percent: int = 95) -> DataFrame:
-    """The midnight stock with which a station lasts, hour by hour, ``percent`` of its active days.
+    """The midnight stock with which a station lasts, trip by trip, ``percent`` of its active days.
 
     A day needs as many bikes as its deepest deficit, and as many free docks as its highest surplus.
+    What happens at one instant counts as its net. Each hour is scanned on its own, and the balance
+    of the hours before is then carried in, so a busy station never fills one task.
     """
-    balance = F.col("day_balance")
-    extremes = {"bikes_needed": -F.min(balance), "free_docks_needed": F.max(balance)}
+    hour_so_far = Window.partitionBy("station_id", "hour").orderBy("instant")
+    day_so_far = Window.partitionBy("station_id", "day").orderBy("hour")
+    carried = F.col("carried")
+    extremes = {
+        "bikes_needed": -F.min(carried + F.col("low")),
+        "free_docks_needed": F.max(carried + F.col("high")),
+    }
     days = (
-        hourly_flow(trips)
-        .groupBy("station_id", F.to_date("hour_start"))
+        dock_events(trips)
+        .groupBy("station_id", "instant")
+        .agg(F.sum(F.when(F.col("is_arrival"), 1).otherwise(-1)).alias("net"))
+        .withColumn("hour", F.date_trunc("hour", "instant"))
+        .withColumn("rise", F.sum("net").over(hour_so_far))
+        .groupBy("station_id", "hour")
+        .agg(F.sum("net").alias("net"), F.min("rise").alias("low"), F.max("rise").alias("high"))
+        .withColumn("day", F.to_date("hour"))
+        .withColumn("carried", F.sum("net").over(day_so_far) - F.col("net"))
+        .groupBy("station_id", "day")
         .agg(*[F.greatest(extreme, F.lit(0)).alias(need) for need, extreme in extremes.items()])
         .unpivot("station_id", list(extremes), "need", "amount")
     )
@@ -34,12 +51,16 @@ def stock_needs(trips: DataFrame, percent: int = 95) -> DataFrame:
     )
 
 
-def quiet_spells(trips: DataFrame, least_missed: int = 8) -> DataFrame:
-    """Runs of days without a departure in which a station should have had ``least_missed``.
+def quiet_spells(trips: DataFrame, false_alarms: float = 0.05) -> DataFrame:
+    """Runs of days without a departure that are too long for chance.
 
     The expectation is the station's share of all departures since its first, applied to what the
     network did meanwhile. So winter and bad weather raise no alarm. ``resumed_on`` is null for a
     station that is quiet still. The windows run on one row per day.
+
+    By chance, none of x expected trips is made with probability exp(-x). The gap after every day
+    with a departure is tested, so the bar rises with their number: all of them together raise
+    ``false_alarms`` on average.
     """
     daily = materialize(
         drop_nulls(trips, "start_station_id", "started_at")
@@ -47,6 +68,7 @@ def quiet_spells(trips: DataFrame, least_missed: int = 8) -> DataFrame:
         .agg(F.count("*").alias("departures")),
         "daily-departures",
     )
+    least_missed = math.log(max(1, daily.count()) / false_alarms)
     days = Window.orderBy(F.desc("day"))
     network = (
         daily.groupBy("day")

@@ -20,4 +20,5 @@ expectations AS (
            ) AS expected_trips
     FROM gaps
 )
-SELECT * FROM expectations WHERE expected_trips >= 8
+SELECT * FROM expectations
+WHERE expected_trips >= (SELECT ln(greatest(count(*), 1) / 0.05) FROM daily)

@@ -1,8 +1,19 @@
-WITH days AS (
-    SELECT station_id, greatest(-min(day_balance), 0) AS bikes,
-           greatest(max(day_balance), 0) AS docks
-    FROM station_hourly_flow
-    GROUP BY station_id, hour_start::DATE
+WITH events AS (
+    SELECT start_station_id AS station_id, started_at AS instant, -1 AS step FROM typed_trips
+    UNION ALL
+    SELECT end_station_id, ended_at, 1 FROM typed_trips
+),
+balances AS (
+    SELECT station_id, instant::DATE AS day,
+           sum(step) OVER (PARTITION BY station_id, instant::DATE ORDER BY instant) AS balance
+    FROM events
+    WHERE station_id IS NOT NULL AND instant IS NOT NULL
+),
+days AS (
+    SELECT station_id, greatest(-min(balance), 0)::BIGINT AS bikes,
+           greatest(max(balance), 0)::BIGINT AS docks
+    FROM balances
+    GROUP BY station_id, day
 )
 SELECT station_id, count(*) AS active_days,
        list(bikes ORDER BY bikes)[(count(*) * 95 + 99) // 100] AS bikes_needed,

@@ -13,12 +13,12 @@ from mobility_mart.operators.spatial import PlaceGrid
 from mobility_mart.sources.scratch import materialize
 
 
-def hourly_flow(trips: DataFrame) -> DataFrame:
-    """Departures and arrivals per station and clock hour, and the bikes gained since midnight."""
+def dock_events(trips: DataFrame) -> DataFrame:
+    """Each end of a trip with a ``station_id`` and an ``instant``, and if it ``is_arrival``."""
     ends = [
         F.struct(
             F.col(station).alias("station_id"),
-            F.date_trunc("hour", instant).alias("hour_start"),
+            F.col(instant).alias("instant"),
             F.lit(is_arrival).alias("is_arrival"),
         )
         for station, instant, is_arrival in (
@@ -26,11 +26,16 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
             ("end_station_id", "ended_at", True),
         )
     ]
+    return drop_nulls(trips.select(F.inline(F.array(ends))), "station_id", "instant")
+
+
+def hourly_flow(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per station and clock hour, and the bikes gained since midnight."""
     is_arrival = F.col("is_arrival")
     day_so_far = Window.partitionBy("station_id", F.to_date("hour_start")).orderBy("hour_start")
     return (
-        drop_nulls(trips.select(F.inline(F.array(ends))), "station_id", "hour_start")
-        .groupBy("station_id", "hour_start")
+        dock_events(trips)
+        .groupBy("station_id", F.date_trunc("hour", "instant").alias("hour_start"))
         .agg(F.count_if(~is_arrival).alias("departures"), F.count_if(is_arrival).alias("arrivals"))
         .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
         .withColumn("day_balance", F.sum("net_flow").over(day_so_far))
