@@ -1,6 +1,6 @@
 """How long riders stay: cohorts, churn, conversions and runs of paid months."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility_mart.frames import drop_nulls, stack
@@ -68,12 +68,20 @@ def monthly_churn(riders: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def membership_transitions(riders: DataFrame, rider_updates: DataFrame) -> DataFrame:
-    """Per month, the changes from one membership to another; ``Unknown`` is new or erased."""
+    """Per month, the changes between ``Member``, ``Casual`` and ``Erased``, and from ``New``.
+
+    So a sign-up differs from the return of an erased account. Erasing an unknown id is no change.
+    """
+
+    def standing(state: str) -> Column:
+        erased = F.when(F.col(f"{state}.is_erased"), "Erased")
+        return F.coalesce(f"{state}.relation_type", erased, F.lit("New"))
+
     slices = hot_key_slices(rider_updates, ["rider_id"], "valid_from")
     changes = drop_nulls(state_changes(rider_states(riders, rider_updates), slices), "valid_from")
-    was, became = relation_in("before"), relation_in("state")
+    was, became = standing("before"), standing("state")
     return (
-        changes.where(was != became)
+        changes.where(relation_in("before") != relation_in("state"))
         .groupBy(*year_and_month("valid_from"), was.alias("was"), became.alias("became"))
         .agg(F.count("*").alias("n_changes"), F.count_distinct("rider_id").alias("n_riders"))
     )
