@@ -111,7 +111,7 @@ def recover_orphan_trips(
         ],
     )
     arrivals = materialize(late_riders(riders, data.rider_updates), "late-riders")
-    waiting.release(arrivals, warehouse.path(GOLD, "trips"), as_of)
+    waiting.release(arrivals, warehouse, as_of)
     return trips_of(warehouse.read(GOLD, "trips"), arrivals)
 
 

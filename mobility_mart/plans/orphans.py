@@ -11,6 +11,7 @@ from mobility_mart.model.facts import gold_trips
 from mobility_mart.operators.changes import latest_changes, live_rows
 from mobility_mart.operators.intervals import expand_range
 from mobility_mart.operators.skew import lookup_join
+from mobility_mart.plans.warehouse import GOLD, Warehouse
 from mobility_mart.schemas import RIDERS, TRIPS
 from mobility_mart.sources.partitioned import PartitionedTable
 from mobility_mart.sources.scratch import Workspace
@@ -45,7 +46,7 @@ class WaitingTrips:
         """The trips that still lack a rider."""
         return self._table.read().select(TRIPS.columns)
 
-    def release(self, riders: DataFrame, gold_path: str, as_of: date | None = None) -> None:
+    def release(self, riders: DataFrame, warehouse: Warehouse, as_of: date | None = None) -> None:
         """Append the waiting trips of ``riders``, given once each, to gold and stop their wait.
 
         Only rows that gold lacks are appended, so a rerun after a stop at any point doubles none.
@@ -56,9 +57,9 @@ class WaitingTrips:
             months = self._table.partitions_of(found)
             if not months:
                 return
-            in_gold = trips_of(self._spark.read.parquet(gold_path), found)
+            in_gold = trips_of(warehouse.read(GOLD, "trips"), found)
             missing = _lacking(found, in_gold)
-            gold_trips(missing, riders, as_of).write.parquet(gold_path, mode="append")
+            warehouse.append_gold("trips", gold_trips(missing, riders, as_of))
             self._table.rewrite(months, lambda stored: trips_of(stored, found, "left_anti"))
 
 

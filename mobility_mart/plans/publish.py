@@ -19,7 +19,8 @@ from mobility_mart.sources.tables import CatalogConflict, catalog_name, create_d
 class Releases:
     """The releases of a set of tables under ``root``, with one publisher at a time.
 
-    Old and failed releases are left in place, as a report may still be reading the former.
+    Nothing is deleted here, as only the operator knows how long a report may go on reading an old
+    release. ``expired`` names the folders that can go.
     """
 
     spark: SparkSession
@@ -46,6 +47,7 @@ class Releases:
     def activate(self, release: int) -> None:
         """Point the views at a complete release: to roll back, or to finish a stopped switch."""
         tables = self._tables(release)
+        write_marker(self.spark, f"{self.root}/_active", str(release))
         if self.database:
             create_database(self.spark, self.database, self.root)
         for table in tables:
@@ -62,6 +64,23 @@ class Releases:
         """The numbers of the releases that were written in full, oldest first."""
         return [release for release in self._numbers() if self._contents(release) is not None]
 
+    def expired(self, keep: int = 2) -> list[str]:
+        """The folders of the releases, failed ones too, older than the last ``keep`` complete ones.
+
+        A release that a rollback has made active is not among them, nor is the last with a table.
+        """
+        if keep < 1:
+            raise ValueError("At least one release has to be kept")
+        complete = self.complete()
+        last_with = {table: release for release in complete for table in self._tables(release)}
+        active = int(read_marker(self.spark, f"{self.root}/_active") or 0)
+        oldest_kept = min(complete[-keep:], default=0)
+        return [
+            self._folder(release)
+            for release in self._numbers()
+            if release < oldest_kept and release not in (active, *last_with.values())
+        ]
+
     def open(self, release: int) -> dict[str, DataFrame]:
         """All tables of one release, for a reader that needs them to agree with each other."""
         return {
@@ -87,4 +106,7 @@ class Releases:
         return sorted(int(name) for name in list_names(self.spark, self.root) if name.isdigit())
 
     def _path(self, release: int, name: str) -> str:
-        return f"{self.root}/{release:06d}/{name}"
+        return f"{self._folder(release)}/{name}"
+
+    def _folder(self, release: int) -> str:
+        return f"{self.root}/{release:06d}"

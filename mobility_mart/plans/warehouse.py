@@ -51,6 +51,13 @@ class Warehouse:
         """Replace a table and return its rows read back."""
         return tables.overwrite_table(rows, self.path(layer, table), self.table_format)
 
+    def append_gold(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a gold table, and make its catalog entry show them if it has one."""
+        name, path = self.catalog_name(table), self.path(GOLD, table)
+        rows.write.save(path, format=self.table_format, mode="append")
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+
     def check_catalog(self, gold_tables: Iterable[str] = GOLD_TABLES) -> None:
         """Raise if a catalog name belongs to another location; call before changing any data."""
         for table in gold_tables:

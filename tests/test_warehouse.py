@@ -224,8 +224,10 @@ def test_a_failed_publication_changes_nothing_and_rollback_works(spark, tmp_path
     last = releases.publish(version(spark, 3))
     assert releases.complete() == [first, last]
     assert versions_in(releases.open(last)["other"]) == [(3, 1_000)]
+    assert releases.expired(keep=1) == [f"{tmp_path}/000001", f"{tmp_path}/000002"]
     releases.activate(first)
     assert versions_in(spark.table(f"{releases.database}.one")) == [(1, 1_000)]
+    assert releases.expired(keep=1) == [f"{tmp_path}/000002"] and not releases.expired(keep=2)
 
 
 def test_publishing_leaves_a_loaded_table_alone(spark, loaded, tmp_path):
