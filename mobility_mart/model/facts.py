@@ -6,6 +6,7 @@ such a fact several times. Reports carry the number in a ``copies`` column inste
 repeated on both sides is never expanded into all its pairs.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,12 @@ from mobility_mart.functions.measures import (
     relation_type,
     trip_minutes,
 )
-from mobility_mart.operators.skew import lookup_join
+from mobility_mart.operators.skew import estimated_bytes, lookup_join
 from mobility_mart.schemas import GOLD_TRIPS, PAYMENTS
+from mobility_mart.sources.scratch import materialize
+
+# A calendar does not grow with the facts, so one of up to about a century is always broadcast.
+_SMALL_CALENDAR_BYTES = 2 << 20
 
 
 def rider_age(as_of: date | None) -> Column:
@@ -42,15 +47,24 @@ def count_rider_rows(riders: DataFrame, *attributes: Column) -> DataFrame:
     return riders.groupBy("rider_id", *attributes).agg(F.count("*").alias("rider_rows"))
 
 
-def weigh_by_riders(
-    facts: DataFrame, riders: DataFrame, *attributes: Column, skewed_like: DataFrame | None = None
-) -> DataFrame:
+def weigh_by_riders(facts: DataFrame, riders: DataFrame, *attributes: Column) -> DataFrame:
     """Join facts to riders, adding named rider ``attributes`` and counting pairs in ``copies``."""
-    counted = count_rider_rows(riders, *attributes)
-    joined = lookup_join(facts, counted, ["rider_id"], skewed_like=skewed_like)
+    joined = lookup_join(facts, count_rider_rows(riders, *attributes), ["rider_id"])
     return joined.withColumnRenamed("rider_rows", "copies")
 
 
+def per_riders_row(
+    totals: DataFrame, riders: DataFrame, sums: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Multiply the ``sums`` of each rider's typed trips by that id's rows, as gold repeats them.
+
+    ``totals`` has few rows for any rider, so this join has no hot key and moves no trip.
+    """
+    joined = totals.join(count_rider_rows(riders), "rider_id", how)
+    scaled = joined.withColumns({name: F.col(name) * F.col("rider_rows") for name in sums})
+    return scaled.select(totals.columns)
+
+
 def weighted_trips(trips: DataFrame, riders: DataFrame, *attributes: Column) -> DataFrame:
     """A stand-in for gold trips, for reports that are run straight from typed trips."""
     return with_duration(weigh_by_riders(trips, riders, *attributes))
@@ -79,13 +93,24 @@ def trips_made(trips: DataFrame) -> Column:
 def join_calendar(facts: DataFrame, instant: str, dates: DataFrame, *columns: str) -> DataFrame:
     """Keep the facts whose day is in the calendar, and add ``CalendarDate`` and ``columns``."""
     dated = facts.withColumn("CalendarDate", F.to_date(instant))
-    return lookup_join(dated, dates.select("CalendarDate", *columns), ["CalendarDate"])
+    days = dates.select("CalendarDate", *columns)
+    if estimated_bytes(days) <= _SMALL_CALENDAR_BYTES:
+        return dated.join(F.broadcast(days), "CalendarDate")
+    return lookup_join(dated, days, ["CalendarDate"])
 
 
-def trip_star(trips: DataFrame, dates: DataFrame, riders: DataFrame) -> DataFrame:
-    """Gold trips with their calendar day, start hour and membership."""
-    dated = join_calendar(trips, "started_at", dates, "DayOfWeek", "CalendarDay")
-    return lookup_join(dated, riders.select("rider_id", "is_member"), ["rider_id"]).select(
+def trip_star(
+    trips: DataFrame, dates: DataFrame, riders: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """The gold rows of typed trips with their calendar day, start hour and membership.
+
+    Gold has a row for each age of a rider id, and the star one for each membership of that. The two
+    are paired on the rider side, so that trips are joined once.
+    """
+    ages, memberships = (riders.select("rider_id", own) for own in (rider_age(as_of), "is_member"))
+    pairs = materialize(lookup_join(ages, memberships, ["rider_id"]), "rider-pairs")
+    ridden = with_duration(lookup_join(trips, pairs, ["rider_id"]))
+    return join_calendar(ridden, "started_at", dates, "DayOfWeek", "CalendarDay").select(
         "trip_id",
         "rider_id",
         "started_at",

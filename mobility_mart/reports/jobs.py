@@ -15,38 +15,35 @@ from mobility_mart.sources.scratch import scratch_folder
 
 def ride_time_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean minutes ridden on each day of the week."""
-    data = Dataset(spark, data_dir)
-    return ride_time.by_weekday(_weighted_trips(data), data.dates)
+    return _ride_time_reports(spark, data_dir).by_weekday()
 
 
 def ride_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean minutes of the trips begun in each hour of the day."""
-    data = Dataset(spark, data_dir)
-    return ride_time.by_hour(_weighted_trips(data), data.dates)
+    return _ride_time_reports(spark, data_dir).by_hour()
 
 
 def weekly_ride_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and minutes of each ISO week's working days and of its weekend."""
     data = Dataset(spark, data_dir)
-    return ride_time.by_week(_weighted_trips(data), data.dates)
+    return ride_time.by_week(facts.weighted_trips(data.trips, data.riders), data.dates)
 
 
 def top_start_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The start stations whose trips add up to the most minutes."""
-    data = Dataset(spark, data_dir)
-    return ride_time.top_start_stations(_weighted_trips(data), data.dates, k)
+    return _ride_time_reports(spark, data_dir).top_start_stations(k)
 
 
 def ride_time_by_age(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Minutes and hours ridden by riders of each age."""
-    data = Dataset(spark, data_dir)
-    return ride_time.by_age(_weighted_trips(data, facts.rider_age(as_of)), data.dates)
+    return _ride_time_reports(spark, data_dir, facts.rider_age(as_of)).by_age()
 
 
 def ride_time_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ride time divides between members and casual riders."""
     data = Dataset(spark, data_dir)
-    return ride_time.by_membership(_weighted_trips(data), data.dates, data.riders)
+    reports = ride_time.RideTimeReports(facts.with_duration(data.trips), data.dates)
+    return reports.by_membership(data.riders, is_gold=False)
 
 
 def spend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,20 +73,20 @@ def rider_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rider_month_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's trips and minutes in each month."""
-    return rider_months.usage(_weighted_trips(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return rider_months.usage(facts.with_duration(data.trips), data.riders)
 
 
 def rider_month_unit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's cost per trip and per minute in each month."""
     data = Dataset(spark, data_dir)
-    return rider_months.unit_cost(data.payments, _weighted_trips(data))
+    return rider_months.unit_cost(data.payments, facts.with_duration(data.trips), data.riders)
 
 
 def trip_star(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Trips joined to the calendar and riders, for slicing in other tools."""
     data = Dataset(spark, data_dir)
-    trips = facts.gold_trips(data.trips, data.riders, as_of)
-    return facts.trip_star(trips, data.dates, data.riders)
+    return facts.trip_star(data.trips, data.dates, data.riders, as_of)
 
 
 def payment_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +117,15 @@ def run_all_reports(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
         trips=facts.gold_trips(data.trips, data.riders, as_of),
         dates=data.dates,
     )
-    return suite.headlines(suite.standard_reports(spark, warehouse.database))
+    return suite.headlines(suite.standard_reports(spark, warehouse.database, ordered=False))
 
 
-def _weighted_trips(data: Dataset, *rider_attributes: Column) -> DataFrame:
-    return facts.weighted_trips(data.trips, data.riders, *rider_attributes)
+def _ride_time_reports(
+    spark: SparkSession, data_dir: str, *rider_attributes: Column
+) -> ride_time.RideTimeReports:
+    data = Dataset(spark, data_dir)
+    trips = facts.weighted_trips(data.trips, data.riders, *rider_attributes)
+    return ride_time.RideTimeReports(trips, data.dates)
 
 
 def _spend_reports(spark: SparkSession, data_dir: str) -> spend.SpendReports:

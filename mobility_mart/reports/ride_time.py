@@ -1,87 +1,140 @@
 """Where ride time goes: by weekday, hour, week, station, age and membership.
 
-Each report takes gold trips and the calendar. It covers the trips that start on a calendar day, and
-a whole trip counts where and when it began. Repeated trips and negative minutes are not corrected.
+The reports cover the trips that start on a calendar day, and a whole trip counts where and when it
+began. Repeated trips and negative minutes are not corrected.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.measures import minutes_to_hours, relation_type
 from mobility_mart.functions.numbers import rounded_ratio, share_of_total
-from mobility_mart.model.facts import count_rider_rows, join_calendar, minutes_ridden, trips_made
+from mobility_mart.model.facts import (
+    count_rider_rows,
+    join_calendar,
+    minutes_ridden,
+    per_riders_row,
+    trips_made,
+)
+from mobility_mart.sources.scratch import materialize
 
+WEEKDAY = ("DayOfWeek", "CalendarDay")
 
-def by_weekday(trips: DataFrame, dates: DataFrame) -> DataFrame:
-    """Total minutes, trips and mean minutes per day of the week, from Sunday."""
-    return weekday_totals(trips, dates).orderBy("DayOfWeek")
+_SUMS = ("number_of_trips", "trip_duration_min")
+_GRAINS = (WEEKDAY, ("start_hour",), ("start_station_id",), ("rider_age",), ("rider_id",))
 
 
-def weekday_totals(trips: DataFrame, dates: DataFrame) -> DataFrame:
-    """The rows of :func:`by_weekday` in no order, which also suits a stream of trips."""
-    dated = join_calendar(trips, "started_at", dates, "DayOfWeek", "CalendarDay")
-    totals = _trips_and_minutes(dated, "DayOfWeek", "CalendarDay")
-    return totals.select("DayOfWeek", *_totals_and_mean("trips_avg_time_min"), "CalendarDay")
+class RideTimeReports:
+    """The five standard ride-time reports over gold trips and the calendar.
 
+    With ``share_pass``, trips are read once and the reports read their stored totals. Without it,
+    each report is a lazy plan of its own. Rows come in no order unless ``ordered``.
+    """
 
-def by_hour(trips: DataFrame, dates: DataFrame) -> DataFrame:
-    """Total minutes, trips and mean minutes per starting hour of the day."""
-    dated = join_calendar(trips, "started_at", dates)
-    return (
-        _trips_and_minutes(dated, F.hour("started_at").alias("start_hour"))
-        .select("start_hour", *_totals_and_mean("Avg_time_spent"))
-        .orderBy("start_hour")
-    )
+    def __init__(
+        self, trips: DataFrame, dates: DataFrame, share_pass: bool = False, ordered: bool = True
+    ):
+        self._trips = _with_start(trips, dates)
+        self._ordered = ordered
+        self._shared = None
+        if share_pass:
+            grains = self._trips.groupingSets(_GRAINS, *chain(*_GRAINS))
+            self._shared = materialize(grains.agg(*_sums(trips)), "ride-time")
+
+    def by_weekday(self) -> DataFrame:
+        """Total minutes, trips and mean minutes per day of the week, from Sunday."""
+        return self._sorted(weekday_report(self._totals(*WEEKDAY)), "DayOfWeek")
+
+    def by_hour(self) -> DataFrame:
+        """Total minutes, trips and mean minutes per starting hour of the day."""
+        hours = self._totals("start_hour").select("start_hour", *_totals_and_mean("Avg_time_spent"))
+        return self._sorted(hours, "start_hour")
+
+    def top_start_stations(self, k: int = 10) -> DataFrame:
+        """The ``k`` start stations with the most minutes; ties go to the id that sorts first."""
+        hours = _with_hours(self._totals("start_station_id"), places=2)
+        return hours.orderBy(F.desc("trip_duration_min"), "start_station_id").limit(k)
+
+    def by_age(self) -> DataFrame:
+        """Minutes and hours for every known rider age, the most first."""
+        hours = _with_hours(self._totals("rider_age"), places=2)
+        return self._sorted(hours, F.desc("trip_duration_min"), "rider_age")
+
+    def by_membership(self, riders: DataFrame, is_gold: bool = True) -> DataFrame:
+        """Minutes and whole hours of members and casual riders, with their shares of those hours.
+
+        Trips shrink to one row per rider before they meet riders. If they are typed trips and not
+        gold ones, the same join also counts them once per riders row, as the load would have.
+        """
+        copies = F.col("rider_rows")
+        if not is_gold:
+            copies *= F.sum("rider_rows").over(Window.partitionBy("rider_id"))
+        relations = count_rider_rows(riders, relation_type().alias("relation_type"))
+        minutes = (
+            self._totals("rider_id")
+            .join(relations.withColumn("copies", copies), "rider_id")
+            .groupBy("relation_type")
+            .agg(F.sum(F.col("trip_duration_min") * F.col("copies")).alias("trip_duration_min"))
+        )
+        hours = _with_hours(minutes, places=0)
+        shares = hours.withColumn("share_pct", share_of_total(F.col("trip_duration_hour")))
+        return self._sorted(shares, F.desc("trip_duration_min"), "relation_type")
+
+    def _totals(self, *keys: str) -> DataFrame:
+        """Trips and minutes for each value of ``keys`` but null."""
+        if self._shared is None:
+            return drop_nulls(self._trips, *keys).groupBy(*keys).agg(*_sums(self._trips))
+        # In the rows of the other grains, these keys are null.
+        return drop_nulls(self._shared, *keys).select(*keys, *_SUMS)
+
+    def _sorted(self, rows: DataFrame, *order: Column | str) -> DataFrame:
+        return rows.orderBy(*order) if self._ordered else rows
 
 
 def by_week(trips: DataFrame, dates: DataFrame) -> DataFrame:
-    """Trips and minutes per ISO week, for working days and weekends apart.
+    """Gold trips and their minutes per ISO week, for working days and weekends apart.
 
     Weeks are keyed by their Monday, so that a week across New Year stays whole.
     """
     labels = ["IsWeekDay", "WeekOfYearIso"]
     dated = join_calendar(trips, "started_at", dates, "DayOfWeekStartMonday", *labels)
     monday = F.date_sub("CalendarDate", F.col("DayOfWeekStartMonday") - 1)
-    weeks = _trips_and_minutes(dated, monday.alias("week_start"), *labels)
+    weeks = dated.groupBy(monday.alias("week_start"), *labels).agg(*_sums(trips))
     return weeks.orderBy("week_start", "IsWeekDay")
 
 
-def top_start_stations(trips: DataFrame, dates: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` start stations with the most minutes; ties go to the id that sorts first."""
-    hours = _hours_by(join_calendar(trips, "started_at", dates), "start_station_id", places=2)
-    return hours.orderBy(F.desc("trip_duration_min"), "start_station_id").limit(k)
+def rider_totals(
+    trips: DataFrame, dates: DataFrame, riders: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """What typed trips would add to gold's totals, for each rider and value of ``keys``."""
+    totals = _with_start(trips, dates).groupBy("rider_id", *keys).agg(*_sums(trips))
+    return per_riders_row(totals, riders, _SUMS)
+
 
+def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Coarser totals of trips and minutes from finer ones."""
+    return totals.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _SUMS])
 
-def by_age(trips: DataFrame, dates: DataFrame) -> DataFrame:
-    """Minutes and hours for every known rider age, the most first."""
-    hours = _hours_by(join_calendar(trips, "started_at", dates), "rider_age", places=2)
-    return hours.orderBy(F.desc("trip_duration_min"), "rider_age")
 
+def weekday_report(totals: DataFrame) -> DataFrame:
+    """The weekday report's columns from the totals per weekday."""
+    return totals.select("DayOfWeek", *_totals_and_mean("trips_avg_time_min"), "CalendarDay")
 
-def by_membership(trips: DataFrame, dates: DataFrame, riders: DataFrame) -> DataFrame:
-    """Minutes and whole hours of members and casual riders, with their shares of those hours.
 
-    Trips shrink to one row per rider first, in a shuffle that the join to riders can reuse.
-    """
-    related = (
-        join_calendar(trips, "started_at", dates)
-        .groupBy("rider_id")
-        .agg(minutes_ridden(trips).alias("trip_duration_min"))
-        .join(count_rider_rows(riders, relation_type().alias("relation_type")), "rider_id")
-        .withColumnRenamed("rider_rows", "copies")
-    )
-    return (
-        _hours_by(related, "relation_type", places=0)
-        .withColumn("share_pct", share_of_total(F.col("trip_duration_hour")))
-        .orderBy(F.desc("trip_duration_min"), "relation_type")
-    )
-
-
-def _trips_and_minutes(trips: DataFrame, *keys: Column | str) -> DataFrame:
-    return trips.groupBy(*keys).agg(
-        trips_made(trips).alias("number_of_trips"), minutes_ridden(trips).alias("trip_duration_min")
-    )
+def _with_start(trips: DataFrame, dates: DataFrame) -> DataFrame:
+    dated = join_calendar(trips, "started_at", dates, *WEEKDAY)
+    return dated.withColumn("start_hour", F.hour("started_at"))
+
+
+def _sums(trips: DataFrame) -> list[Column]:
+    return [
+        trips_made(trips).alias("number_of_trips"),
+        minutes_ridden(trips).alias("trip_duration_min"),
+    ]
 
 
 def _totals_and_mean(mean_name: str) -> list[Column]:
@@ -90,10 +143,6 @@ def _totals_and_mean(mean_name: str) -> list[Column]:
     return [minutes, trips, rounded_ratio(minutes, trips).alias(mean_name)]
 
 
-def _hours_by(trips: DataFrame, key: str, places: int) -> DataFrame:
-    return (
-        drop_nulls(trips, key)
-        .groupBy(key)
-        .agg(minutes_ridden(trips).alias("trip_duration_min"))
-        .withColumn("trip_duration_hour", minutes_to_hours(F.col("trip_duration_min"), places))
-    )
+def _with_hours(totals: DataFrame, places: int) -> DataFrame:
+    hours = minutes_to_hours(F.col("trip_duration_min"), places)
+    return totals.drop("number_of_trips").withColumn("trip_duration_hour", hours)

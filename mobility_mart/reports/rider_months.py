@@ -1,4 +1,8 @@
-"""Spend, usage and unit cost per rider and month. No calendar limit applies here."""
+"""Spend, usage and unit cost per rider and month. No calendar limit applies here.
+
+Trips are gold trips or, where ``riders`` are given, typed trips with their duration. Those are
+added up first, and only the sums are then counted once per riders row.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +10,17 @@ from pyspark.sql import functions as F
 from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.functions.dates import year_and_month
 from mobility_mart.functions.numbers import rounded_ratio, total
-from mobility_mart.model.facts import counted_minutes, counted_trips, minutes_ridden, trips_made
+from mobility_mart.model.facts import (
+    counted_minutes,
+    counted_trips,
+    minutes_ridden,
+    per_riders_row,
+    trips_made,
+)
 from mobility_mart.schemas import RIDER_MONTH
 
+_USAGE = ("n_of_trips", "time_of_trips")
+
 
 def spend(payments: DataFrame) -> DataFrame:
     """Money paid per rider and month, with a label such as 90520217 for rider 905 in July 2021.
@@ -23,24 +35,28 @@ def spend(payments: DataFrame) -> DataFrame:
     )
 
 
-def usage(trips: DataFrame) -> DataFrame:
-    """Trips and minutes of gold trips per rider and month of their start."""
-    return (
+def usage(trips: DataFrame, riders: DataFrame | None = None) -> DataFrame:
+    """Trips and their minutes per rider and month of their start."""
+    sums = (
         drop_nulls(trips, "rider_id", "started_at")
         .groupBy("rider_id", *year_and_month("started_at"))
         .agg(trips_made(trips).alias("n_of_trips"), minutes_ridden(trips).alias("time_of_trips"))
     )
+    return sums if riders is None else per_riders_row(sums, riders, _USAGE)
 
 
-def unit_cost(payments: DataFrame, trips: DataFrame) -> DataFrame:
+def unit_cost(
+    payments: DataFrame, trips: DataFrame, riders: DataFrame | None = None, ordered: bool = True
+) -> DataFrame:
     """What a rider paid per trip and per minute, in each month with both a payment and a trip."""
-    return matched(with_costs(totals(payments, trips))).orderBy(*RIDER_MONTH)
+    costs = matched(with_costs(totals(payments, trips, riders)))
+    return costs.orderBy(*RIDER_MONTH) if ordered else costs
 
 
-def totals(payments: DataFrame, trips: DataFrame) -> DataFrame:
+def totals(payments: DataFrame, trips: DataFrame, riders: DataFrame | None = None) -> DataFrame:
     """Each rider-month's exact spend, gold trips and minutes; null for a fact that it has none of.
 
-    The facts are stacked and added up in one shuffle, so there is no join and no hot key.
+    The facts are stacked and added up in one shuffle, so they need no join and have no hot key.
     """
     paid = drop_nulls(payments, "rider_id", "payment_date").select(
         "rider_id",
@@ -53,8 +69,9 @@ def totals(payments: DataFrame, trips: DataFrame) -> DataFrame:
         counted_trips(trips).alias("n_of_trips"),
         counted_minutes(trips).alias("time_of_trips"),
     )
-    sums = [F.sum(name).alias(name) for name in ("payment_amount", "n_of_trips", "time_of_trips")]
-    return stack([paid, ridden]).groupBy(RIDER_MONTH).agg(*sums)
+    sums = [F.sum(name).alias(name) for name in ("payment_amount", *_USAGE)]
+    both = stack([paid, ridden]).groupBy(RIDER_MONTH).agg(*sums)
+    return both if riders is None else per_riders_row(both, riders, _USAGE, "left")
 
 
 def matched(rider_months: DataFrame) -> DataFrame:

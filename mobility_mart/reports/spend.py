@@ -4,7 +4,7 @@ The reports cover payments of known riders on calendar days, refunds included. M
 exact decimals and only then shown as a double, so no total depends on partitioning.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility_mart.frames import drop_nulls
@@ -22,13 +22,20 @@ class SpendReports:
     """The four spend reports over typed payments, the calendar and typed riders.
 
     With ``share_pass``, payments are joined to riders once, and the reports read a stored total per
-    day and age. Without it, each report is a lazy plan of its own.
+    day and age. Without it, each report is a lazy plan of its own. Rows come in no order unless
+    ``ordered``.
     """
 
     def __init__(
-        self, payments: DataFrame, dates: DataFrame, riders: DataFrame, share_pass: bool = False
+        self,
+        payments: DataFrame,
+        dates: DataFrame,
+        riders: DataFrame,
+        share_pass: bool = False,
+        ordered: bool = True,
     ):
         self._payments, self._dates, self._riders = payments, dates, riders
+        self._ordered = ordered
         self._daily = None
         if share_pass:
             days = self._spend(by_age=True).groupBy("payment_date", _AGE)
@@ -49,22 +56,20 @@ class SpendReports:
     def by_signup_age(self) -> DataFrame:
         """Spend in whole units by the rider's age when the account was opened, the most first."""
         dated = join_calendar(self._spend(by_age=True), "payment_date", self._dates)
-        return (
-            drop_nulls(dated, _AGE)
-            .groupBy(_AGE)
-            .agg(total("spend").alias("spend"))
-            .orderBy(F.desc("spend"), _AGE)
-            .select(_AGE, F.bround("spend").cast("double").alias("payment_amount"))
-        )
+        ages = drop_nulls(dated, _AGE).groupBy(_AGE).agg(total("spend").alias("spend"))
+        whole_units = F.bround("spend").cast("double").alias("payment_amount")
+        return self._sorted(ages, F.desc("spend"), _AGE).select(_AGE, whole_units)
 
     def _by_period(self, period: str, *labels: str) -> DataFrame:
-        return (
+        periods = (
             join_calendar(self._spend(by_age=False), "payment_date", self._dates, period, *labels)
             .groupBy(period, *labels)
             .agg(total("spend").cast("double").alias("payment_amount"))
-            .select(period, "payment_amount", *labels)
-            .orderBy(period)
         )
+        return self._sorted(periods.select(period, "payment_amount", *labels), period)
+
+    def _sorted(self, rows: DataFrame, *order: Column | str) -> DataFrame:
+        return rows.orderBy(*order) if self._ordered else rows
 
     def _spend(self, by_age: bool) -> DataFrame:
         if self._daily is not None:

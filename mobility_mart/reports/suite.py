@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_mart.frames import stack
-from mobility_mart.reports import ride_time, rider_months
+from mobility_mart.reports.ride_time import RideTimeReports
+from mobility_mart.reports.rider_months import unit_cost
 from mobility_mart.reports.spend import SpendReports
 from mobility_mart.schemas import RIDER_MONTH
 from mobility_mart.session import run_together, use_utc
@@ -17,36 +18,42 @@ from mobility_mart.sources.tables import catalog_name, overwrite_table
 
 @dataclass(frozen=True)
 class Report:
-    """A report's lazy, ordered rows, the columns that identify a row, and its headline measure."""
+    """A report's lazy rows, the columns that identify a row, and its headline measure."""
 
     rows: DataFrame
     key: list[str]
     headline: str
 
 
-def standard_reports(spark: SparkSession, database: str | None = None) -> dict[str, Report]:
-    """The ten reports by name, over the catalog tables of a loaded warehouse."""
+def standard_reports(
+    spark: SparkSession, database: str | None = None, ordered: bool = True
+) -> dict[str, Report]:
+    """The ten reports by name, over the catalog tables of a loaded warehouse.
+
+    Each fact table is read once for its small reports together, and once for the unit costs.
+    """
     use_utc(spark)
     trips, payments, riders, dates = (
         spark.table(catalog_name(f"dim_{table}", database))
         for table in ("trips", "payments", "riders", "dates")
     )
-    spend = SpendReports(payments, dates, riders, share_pass=True)
+    options = {"share_pass": True, "ordered": ordered}
+    rides, spend = run_together(
+        spark,
+        [
+            partial(RideTimeReports, trips, dates, **options),
+            partial(SpendReports, payments, dates, riders, **options),
+        ],
+    )
     return {
-        "ride_time_by_weekday": Report(
-            ride_time.by_weekday(trips, dates), ["DayOfWeek"], "trips_avg_time_min"
-        ),
-        "ride_time_by_hour": Report(
-            ride_time.by_hour(trips, dates), ["start_hour"], "Avg_time_spent"
-        ),
+        "ride_time_by_weekday": Report(rides.by_weekday(), ["DayOfWeek"], "trips_avg_time_min"),
+        "ride_time_by_hour": Report(rides.by_hour(), ["start_hour"], "Avg_time_spent"),
         "top_start_stations": Report(
-            ride_time.top_start_stations(trips, dates), ["start_station_id"], "trip_duration_hour"
-        ),
-        "ride_time_by_age": Report(
-            ride_time.by_age(trips, dates), ["rider_age"], "trip_duration_hour"
+            rides.top_start_stations(), ["start_station_id"], "trip_duration_hour"
         ),
+        "ride_time_by_age": Report(rides.by_age(), ["rider_age"], "trip_duration_hour"),
         "ride_time_by_membership": Report(
-            ride_time.by_membership(trips, dates, riders), ["relation_type"], "share_pct"
+            rides.by_membership(riders), ["relation_type"], "share_pct"
         ),
         "spend_by_month": Report(spend.by_month(), ["MonthOfYear"], "payment_amount"),
         "spend_by_quarter": Report(spend.by_quarter(), ["QuarterOfYear"], "payment_amount"),
@@ -55,7 +62,7 @@ def standard_reports(spark: SparkSession, database: str | None = None) -> dict[s
             spend.by_signup_age(), ["age_at_account_start"], "payment_amount"
         ),
         "rider_month_unit_cost": Report(
-            rider_months.unit_cost(payments, trips), RIDER_MONTH, "money_per_minute"
+            unit_cost(payments, trips, ordered=ordered), RIDER_MONTH, "money_per_minute"
         ),
     }
 
@@ -72,7 +79,10 @@ def write_reports(spark: SparkSession, reports: Mapping[str, Report], out_dir: s
 
 
 def headlines(reports: Mapping[str, Report]) -> DataFrame:
-    """All reports in one long table of ``report``, ``group_key`` and ``value``, for dashboards."""
+    """All reports in one long table of ``report``, ``group_key`` and ``value``, for dashboards.
+
+    It has no order, so the reports need none.
+    """
     return stack(
         report.rows.select(
             F.lit(name).alias("report"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from mobility_mart.frames import drop_nulls
 from mobility_mart.functions.dates import is_weekend, year_and_month
-from mobility_mart.functions.measures import age_on, bike_type, trip_minutes
+from mobility_mart.functions.measures import age_on, bike_type, relation_type, trip_minutes
 from mobility_mart.functions.numbers import total
-from mobility_mart.model.dimensions import accounts, with_relation_type
+from mobility_mart.model.dimensions import accounts
 from mobility_mart.model.history import rider_states, with_relation_at
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.operators.sliced_window import hot_key_slices
@@ -39,8 +39,10 @@ def ride_time_cube(trips: DataFrame, riders: DataFrame) -> DataFrame:
     n_trips, n_riders, minutes = (
         F.sum(name).alias(name) for name in ("n_trips", "n_riders", "trip_minutes")
     )
+    # A rider has a few rows a year here, so a plain join has no hot key.
+    related = per_rider.join(accounts(riders).select("rider_id", "is_member"), "rider_id", "left")
     return (
-        with_relation_type(per_rider, riders)
+        related.withColumn("relation_type", relation_type())
         .groupingSets(subsets, "relation_type", *of_trip)
         .agg(n_trips, _n_riders(), minutes)
         .fillna(SUBTOTAL, of_trip)

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from mobility_mart.jobs import all_jobs
 from mobility_mart.model.calendar import build_calendar
+from mobility_mart.model.dataset import Dataset
 from mobility_mart.model.facts import weighted_trips
+from mobility_mart.operators.skew import tasks_per_key
 from mobility_mart.reports import ride_time
 from mobility_mart.schemas import RIDERS, TRIPS
 from tests.compare import plan_of, rows_of
+from tests.costs import measured_work
 from tests.tables import trip, typed
 
 JOBS = all_jobs()
@@ -35,10 +38,45 @@ def test_small_dimensions_are_broadcast_and_trips_are_not_shuffled(run):
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["ride_time_by_membership", "trip_star", "route_matrix"])
-def test_nothing_is_broadcast_beyond_the_size_limit(run, no_broadcast, name):
+@pytest.mark.parametrize("name", ["ride_time_by_weekday", "trip_star", "route_matrix"])
+def test_only_the_calendar_is_broadcast_beyond_the_size_limit(run, no_broadcast, name):
     plan = plan_of(run(name))
-    assert "Broadcast" not in plan and "_salt" in plan
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"CalendarDate"}
+    assert "_salt" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["ride_time_by_membership", "rider_month_usage", "rider_month_unit_cost", "ride_time_cube"],
+)
+def test_trips_are_added_up_before_they_meet_riders(spark, run, no_broadcast, name):
+    with measured_work(spark) as planning:
+        lines = plan_of(run(name)).splitlines()
+    assert planning.read == 0
+    scan = next(n for n, line in enumerate(lines) if "FileScan" in line and "started_at" in line)
+    first_shuffle = max(n for n in range(scan) if "Exchange" in lines[n])
+    assert "partial_sum" in lines[first_shuffle + 1]
+
+
+def test_the_trip_star_shuffles_trips_once(spark, folders, no_broadcast):
+    n_trips = Dataset(spark, folders["sf0.01"]).trips.count()
+    with measured_work(spark) as work:
+        JOBS["trip_star"](spark, folders["sf0.01"]).write.save(format="noop", mode="overwrite")
+    assert 0.9 * n_trips < work.shuffled < 1.2 * n_trips
+
+
+def test_a_table_is_searched_for_hot_keys_once(spark, folders):
+    tasks_per_key(Dataset(spark, folders["sf0.001"]).trips, ["rider_id"])
+    trips = Dataset(spark, folders["sf0.001"]).trips.withColumn("more", F.lit(1))
+    with measured_work(spark) as again:
+        tasks_per_key(trips, ["rider_id"])
+    assert again.read == 0
+
+
+def test_all_reports_share_a_pass_and_sort_nothing(run, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    plan = plan_of(run("run_all_reports"))
+    assert plan.count("gold/trips.parquet") == 1 and "rangepartitioning" not in plan
 
 
 @pytest.mark.parametrize("name", ["top_start_stations", "preview_earliest_payments"])
@@ -61,5 +99,5 @@ def test_an_id_repeated_on_both_sides_is_counted_not_expanded(spark):
 
     trips = repeat(typed(spark, TRIPS, [trip("t", "2021-07-01 08:00", "2021-07-01 08:01")]), 60_000)
     riders = repeat(typed(spark, RIDERS, [{"rider_id": "1"}]), 100_000)
-    report = ride_time.by_membership(weighted_trips(trips, riders), build_calendar(spark), riders)
-    assert rows_of(report) == [("Casual", 6e14, 1e13, 100.0)]
+    reports = ride_time.RideTimeReports(weighted_trips(trips, riders), build_calendar(spark))
+    assert rows_of(reports.by_membership(riders)) == [("Casual", 6e14, 1e13, 100.0)]

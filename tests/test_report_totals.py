@@ -38,8 +38,8 @@ def test_membership_keeps_the_total_once_rider_ids_are_unique(spark, folders):
     data = Dataset(spark, folders["awkward"])
     riders = data.riders.dropDuplicates(["rider_id"])
     trips = gold_trips(data.trips, riders)
-    by_membership = ride_time.by_membership(trips, data.dates, riders)
-    by_hour = ride_time.by_hour(trips, data.dates)
+    reports = ride_time.RideTimeReports(trips, data.dates)
+    by_membership, by_hour = reports.by_membership(riders), reports.by_hour()
     assert total_of(by_membership, "trip_duration_min") == total_of(by_hour, "trip_duration_min")
 
 
