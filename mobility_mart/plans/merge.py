@@ -11,9 +11,9 @@ from mobility_mart.functions.dates import period_label
 from mobility_mart.operators.changes import apply_changes, as_unchanged, latest_changes, live_rows
 from mobility_mart.operators.skew import estimated_bytes, lookup_join
 from mobility_mart.schemas import CHANGE_HEADER, RIDERS, TRIPS, Extract
+from mobility_mart.sources.batches import DEFAULT_FOLD_SHARE, FoldedTable
 from mobility_mart.sources.files import read_marker, write_marker
 from mobility_mart.sources.partitioned import PartitionedTable
-from mobility_mart.sources.scratch import Workspace
 
 DEFAULT_BUCKET_BYTES = 128 << 20
 _FEWEST_BUCKETS = 16
@@ -22,13 +22,16 @@ _MOST_BUCKETS = 1 << 15
 
 
 class MergedTable(ABC):
-    """An extract's typed rows, of which a merge rewrites only the partitions that it touches."""
+    """An extract's typed rows. Changes are stored beside them, and applied when they are read."""
 
-    def __init__(self, spark: SparkSession, path: str, extract: Extract, partition_column: str):
+    def __init__(
+        self, spark: SparkSession, path: str, extract: Extract, partition: str, fold_share: float
+    ):
         self._spark = spark
         self._extract = extract
         schema = StructType([*extract.schema, *CHANGE_HEADER])
-        self._table = PartitionedTable(spark, path, schema, partition_column)
+        self._base = PartitionedTable(spark, path, schema, partition)
+        self.table = FoldedTable.around(self._base, fold_share)
 
     @abstractmethod
     def create(self, rows: DataFrame) -> None:
@@ -36,15 +39,20 @@ class MergedTable(ABC):
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``update_id`` behind it or null."""
-        return live_rows(self._table.read()).select(*self._extract.columns, "update_id")
+        rows = apply_changes(self._base.read(), self.table.waiting(), self._extract.key)
+        return live_rows(rows).select(*self._extract.columns, "update_id")
 
     def merge(self, changes: DataFrame) -> None:
         """Apply typed changes. Repeated, reordered or interrupted merges end in the same rows."""
-        table, key = self._table, self._extract.key
-        table.recover()
-        with Workspace(self._spark, "merge") as workspace:
-            latest = workspace.store(self._with_partition(latest_changes(changes, key)))
-            table.rewrite(self._touched(latest), lambda stored: apply_changes(stored, latest, key))
+        latest = self._with_partition(latest_changes(changes, self._extract.key))
+        self.table.batches.append(latest)
+        if self.table.is_fold_due():
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the waiting changes into the partitions that they touch, to speed up reading."""
+        changes, key = self.table.waiting(), self._extract.key
+        self.table.fold(self._touched(changes), lambda stored: apply_changes(stored, changes, key))
 
     @abstractmethod
     def _with_partition(self, rows: DataFrame) -> DataFrame:
@@ -56,24 +64,30 @@ class MergedTable(ABC):
 
 
 class MergedTrips(MergedTable):
-    """Trips by start month or day: corrections come soon after a trip, so a batch touches few."""
-
-    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
-        super().__init__(spark, path, TRIPS, f"start_{period}")
+    """Trips by start month or day: corrections come soon after a trip, so a fold touches few."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        period: str = "month",
+        fold_share: float = DEFAULT_FOLD_SHARE,
+    ):
+        super().__init__(spark, path, TRIPS, f"start_{period}", fold_share)
         self._period = period
 
     def create(self, rows: DataFrame) -> None:
-        self._table.create(self._with_partition(as_unchanged(rows)))
+        self._base.create(self._with_partition(as_unchanged(rows)))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         label = period_label("started_at", self._period)
-        return rows.withColumn(self._table.partition_column, label)
+        return rows.withColumn(self._base.partition_column, label)
 
     def _touched(self, changes: DataFrame) -> list[str]:
         # A correction may move a trip, and only a scan of the stored ids shows from where.
-        stored_ids = self._table.read().select("trip_id", self._table.partition_column)
+        stored_ids = self._base.read().select("trip_id", self._base.partition_column)
         replaced = lookup_join(stored_ids, changes.select("trip_id"), ["trip_id"], "left_semi")
-        return self._table.partitions_of(stack([replaced, changes]))
+        return self._base.partitions_of(stack([replaced, changes]))
 
 
 class MergedRiders(MergedTable):
@@ -82,15 +96,21 @@ class MergedRiders(MergedTable):
     The first load fixes the number of buckets, with about ``bucket_bytes`` in each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = DEFAULT_BUCKET_BYTES):
-        super().__init__(spark, path, RIDERS, "bucket")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        bucket_bytes: int = DEFAULT_BUCKET_BYTES,
+        fold_share: float = DEFAULT_FOLD_SHARE,
+    ):
+        super().__init__(spark, path, RIDERS, "bucket", fold_share)
         self._bucket_bytes = bucket_bytes
         self._marker = f"{path}/_buckets"
 
     def create(self, rows: DataFrame) -> None:
         wanted = estimated_bytes(rows) // self._bucket_bytes
         buckets = min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
-        self._table.create(_with_bucket(as_unchanged(rows), buckets))
+        self._base.create(_with_bucket(as_unchanged(rows), buckets))
         write_marker(self._spark, self._marker, str(buckets))
 
     def is_created(self) -> bool:
@@ -99,11 +119,11 @@ class MergedRiders(MergedTable):
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if not self.is_created():
-            raise FileNotFoundError(f"{self._table.path} holds no riders to merge into")
+            raise FileNotFoundError(f"{self._base.path} holds no riders to merge into")
         return _with_bucket(rows, int(read_marker(self._spark, self._marker)))
 
     def _touched(self, changes: DataFrame) -> list[str]:
-        return self._table.partitions_of(changes)
+        return self._base.partitions_of(changes)
 
 
 def _with_bucket(riders: DataFrame, buckets: int) -> DataFrame:

@@ -2,82 +2,119 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
-from mobility_mart.frames import drop_nulls, no_rows, stack
+from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.functions.dates import month_label, year_and_month
 from mobility_mart.functions.measures import trip_minutes
 from mobility_mart.functions.numbers import total
-from mobility_mart.operators.changes import apply_changes, as_unchanged, live_rows
-from mobility_mart.operators.skew import lookup_join
+from mobility_mart.operators.changes import apply_changes, as_unchanged, latest_changes
+from mobility_mart.operators.lookups import rows_with_keys
 from mobility_mart.schemas import CHANGE_HEADER, RIDER_MONTH, TEXT, struct_of
+from mobility_mart.sources.batches import DEFAULT_FOLD_SHARE, AppendedTable, FoldedTable
 from mobility_mart.sources.partitioned import PartitionedTable
-from mobility_mart.sources.scratch import Workspace
 
-_PARTITION = "start_month"
-_KEY_TYPES = {"rider_id": TEXT, "year": IntegerType(), "month": IntegerType()}
-_TRIP_SCHEMA = struct_of(trip_id=TEXT, **_KEY_TYPES, minutes=DoubleType())
-_SUMMARY_SCHEMA = struct_of(**_KEY_TYPES, n_trips=LongType(), trip_minutes=DoubleType())
+_MONTH, _PREFIX = "start_month", "id_prefix"
+_SUMMARY_SCHEMA = struct_of(
+    rider_id=TEXT,
+    year=IntegerType(),
+    month=IntegerType(),
+    n_trips=LongType(),
+    trip_minutes=DoubleType(),
+)
+_TRIP_SCHEMA = StructType([*struct_of(trip_id=TEXT), *_SUMMARY_SCHEMA, *CHANGE_HEADER])
 
 
 class UsageSummary:
-    """The summary under ``root``, beside the first load's trips and a log of their corrections.
+    """The summary under ``root``, beside what each trip contributes to it, sorted by trip id.
 
-    A batch never rewrites the trips. It recomputes the rider-months that its trips belong to or
-    ever belonged to, so a batch that is replayed, late or cut off halfway does no harm.
+    A batch looks up only the trips that it changes. In one append, it stores their new
+    contributions and takes back the old ones with a negative count. Readers add these differences
+    to the summary. A change that is not newer than the stored trip, as in a replay, adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fold_share: float = DEFAULT_FOLD_SHARE):
         self._spark = spark
-        self._trips = PartitionedTable(spark, f"{root}/trips", _TRIP_SCHEMA, _PARTITION)
-        self._summary = PartitionedTable(spark, f"{root}/summary", _SUMMARY_SCHEMA, _PARTITION)
-        self._log = f"{root}/corrections"
+        trips = PartitionedTable(spark, f"{root}/trips", _TRIP_SCHEMA, _PREFIX, sorted_by="trip_id")
+        summary = PartitionedTable(spark, f"{root}/summary", _SUMMARY_SCHEMA, _MONTH)
+        self.differences = AppendedTable(spark, f"{trips.path}/_batches", trips.schema)
+        self._trips = FoldedTable(trips, self.differences, fold_share)
+        self.table = FoldedTable(summary, self.differences)
 
     def create(self, trips: DataFrame) -> None:
         """Start afresh from typed trips."""
-        self._trips.create(_contributions(trips))
-        stored = self._trips.read()
-        no_rows(self._spark, as_unchanged(stored).schema).write.parquet(self._log, mode="overwrite")
-        self._summary.create(_summarize(stored))
+        self._trips.base.create(_contributions(as_unchanged(trips)))
+        self.table.base.create(_add_up(self._trips.base.read()))
 
     def read(self) -> DataFrame:
         """One row per rider and month with a trip."""
-        return self._summary.read().drop(_PARTITION)
+        return _add_up(self.table.base.read(), self.table.waiting()).drop(_MONTH)
 
     def apply(self, changes: DataFrame) -> None:
         """Bring the rider-months that a batch of typed trip changes affects up to date."""
-        batch = _contributions(changes, *CHANGE_HEADER.fieldNames())
-        batch.write.parquet(self._log, mode="append")
-        corrections = self._spark.read.schema(batch.schema).parquet(self._log)
-
-        all_versions = stack([self._trips.read(), corrections])
-        changed_ids = changes.select("trip_id").distinct()
-        versions = lookup_join(all_versions, changed_ids, ["trip_id"], "left_semi")
-        with Workspace(self._spark, "usage") as workspace:
-            affected = workspace.store(_summarize(versions).select(*RIDER_MONTH, _PARTITION))
-            months = self._summary.partitions_of(affected)
-            trips = apply_changes(as_unchanged(self._trips.read(months)), corrections, "trip_id")
-            keys = affected.columns
-            fresh = _summarize(lookup_join(live_rows(trips), affected, keys, "left_semi"))
-            self._summary.rewrite(
-                months, lambda stored: stored.join(affected, keys, "left_anti").unionByName(fresh)
-            )
-
-
-def _contributions(trips: DataFrame, *kept: str) -> DataFrame:
+        stored = stack([self._trips.base.read(), self._waiting_versions()])
+        versions = rows_with_keys(stored, changes, "trip_id")
+        offered = _contributions(drop_nulls(changes, "trip_id"))
+        self.differences.append(_differences(versions, offered))
+        if self._trips.is_fold_due():
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the waiting differences into the trips and the summary, to speed up reading."""
+        versions, differences = self._waiting_versions(), self.table.waiting()
+        self._trips.fold(
+            self._trips.base.partitions_of(versions),
+            lambda stored: apply_changes(stored, versions, "trip_id"),
+        )
+        months = self.table.base.partitions_of(_add_up(differences))
+        in_months = _add_up(differences).where(F.col(_MONTH).isin(months))
+        self.table.fold(months, lambda stored: _add_up(stored, in_months))
+
+    def _waiting_versions(self) -> DataFrame:
+        return self._trips.waiting().where(F.col("n_trips") >= 0)
+
+
+def _contributions(trips: DataFrame) -> DataFrame:
+    """What each row adds to its rider-month. A deleted trip adds nothing, but keeps its row."""
+    counts = (~F.col("is_deleted").eqNullSafe(True)).cast("long")
+    first_byte = F.hex(F.substring(F.col("trip_id").cast("binary"), 1, 1))
     return trips.select(
         "trip_id",
         "rider_id",
         *year_and_month("started_at"),
-        trip_minutes().alias("minutes"),
-        month_label("started_at").alias(_PARTITION),
-        *kept,
+        counts.alias("n_trips"),
+        (counts * F.zeroifnull(trip_minutes())).alias("trip_minutes"),
+        *CHANGE_HEADER.fieldNames(),
+        F.concat_ws("", F.lit("x"), first_byte).alias(_PREFIX),
+    )
+
+
+def _differences(versions: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each trip's latest offered version if it is the newest, and the opposite of what it replaces.
+
+    Equal rows are added up first, so the join sees one row for each different version of a trip.
+    """
+    sums = ["n_trips", "trip_minutes"]
+    is_offered, version = F.col("is_offered"), F.struct("changed_at", "update_id")
+    latest = latest_changes(offered, "trip_id").withColumn("is_offered", F.lit(True))
+    both = stack([versions.withColumn("is_offered", F.lit(False)), latest])
+    both = both.groupBy(both.drop(*sums).columns).agg(*[F.sum(name).alias(name) for name in sums])
+    newest = both.groupBy("trip_id").agg(
+        F.max(F.when(is_offered, version)).alias("offered"),
+        F.max(F.when(~is_offered, version)).alias("stored"),
     )
+    winners = newest.where(F.col("stored").isNull() | (F.col("offered") > F.col("stored")))
+    changed = both.join(winners, "trip_id").where(is_offered | (version == F.col("stored")))
+    sign = F.when(is_offered, 1).otherwise(-1)
+    return changed.withColumns({name: sign * F.col(name) for name in sums})
 
 
-def _summarize(contributions: DataFrame) -> DataFrame:
-    return (
-        drop_nulls(contributions, *RIDER_MONTH)
-        .groupBy(*RIDER_MONTH, _PARTITION)
-        .agg(F.count("*").alias("n_trips"), total("minutes").alias("trip_minutes"))
+def _add_up(*parts: DataFrame) -> DataFrame:
+    """Sums per rider-month, without those in which everything cancels out."""
+    sums = (
+        drop_nulls(stack(part.select(_SUMMARY_SCHEMA.fieldNames()) for part in parts), *RIDER_MONTH)
+        .groupBy(RIDER_MONTH)
+        .agg(total("n_trips").alias("n_trips"), total("trip_minutes").alias("trip_minutes"))
     )
+    remaining = sums.where((F.col("n_trips") != 0) | (F.col("trip_minutes") != 0))
+    return remaining.withColumn(_MONTH, month_label(F.make_date("year", "month", F.lit(1))))

@@ -13,6 +13,8 @@ from mobility_mart.frames import no_rows
 from mobility_mart.schemas import TEXT
 from mobility_mart.sources.files import exists, read_marker, write_marker
 
+_ROWS_PER_SORTED_PAGE = 500
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -21,12 +23,16 @@ class PartitionedTable:
     New partition contents are first staged in full, and only then copied in with a dynamic
     partition overwrite. A crash before the copy leaves the table as it was; a crash during it is
     repaired by copying again. Partitions that a change does not name are neither read nor written.
+
+    With ``sorted_by``, rows are stored in that column's order and in small pages, so that a filter
+    on a few of its values reads little else.
     """
 
     spark: SparkSession
     path: str
     row_schema: StructType
     partition_column: str
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -42,9 +48,9 @@ class PartitionedTable:
         partition = F.col(self.partition_column)
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         if pending := self._pending():
-            unchanged = rows.where(~partition.isin(*pending["filled"], *pending["emptied"]))
+            unchanged = rows.where(~partition.isin(pending["filled"] + pending["emptied"]))
             rows = unchanged.unionByName(self._read_staged())
-        return rows if partitions is None else rows.where(partition.isin(*partitions))
+        return rows if partitions is None else rows.where(partition.isin(list(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: one short name per folder."""
@@ -62,10 +68,11 @@ class PartitionedTable:
     ) -> None:
         """Replace the rows of ``partitions`` by ``change`` of them, which must stay inside them.
 
-        A change with the id of the one before it is skipped, as a replayed stream batch needs.
+        A ``change_id`` is recorded in the same step, and a change that repeats it is skipped.
         """
         self.recover()
-        if not partitions or (change_id and change_id == read_marker(self.spark, self._applied)):
+        is_needless = change_id == self.last_change_id() if change_id else not partitions
+        if is_needless:
             return
         new_rows = self._clustered(change(self.read(partitions)))
         new_rows.write.parquet(self._staged_rows, mode="overwrite")
@@ -77,12 +84,20 @@ class PartitionedTable:
         write_marker(self.spark, self._staged, json.dumps(staged))
         self.recover()
 
+    def last_change_id(self) -> str | None:
+        """The id of the latest change that ``read`` shows, copied in or not."""
+        pending = self._pending()
+        return pending["id"] if pending else read_marker(self.spark, self._applied)
+
     def recover(self) -> None:
         """Copy in the staged change, if there is one that has not been copied in completely."""
         staged = self._pending()
         if staged is None:
             return
-        self._overwrite(self._read_staged(), "dynamic")
+        rows = self._read_staged()
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.partition_column, self.sorted_by)
+        self._overwrite(rows, "dynamic")
         for name in staged["emptied"]:
             folder = f"{self.path}/{self.partition_column}={name}"
             no_rows(self.spark, self.row_schema).write.parquet(folder, mode="overwrite")
@@ -97,11 +112,16 @@ class PartitionedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        if self.sorted_by:
+            order = [self.partition_column, self.sorted_by]
+            return rows.select(columns).repartitionByRange(*order).sortWithinPartitions(*order)
         # Unlike repartition, rebalance spreads one huge partition over many tasks.
         return rows.select(columns).hint("rebalance", self.partition_column)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", mode)
+        if self.sorted_by:
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
 
     def _read_staged(self) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql.types import StructField, StructType
 from mobility_mart.functions.dates import month_label
 from mobility_mart.model.facts import gold_trips
 from mobility_mart.model.typed import type_extract
+from mobility_mart.operators.lookups import rows_with_keys
 from mobility_mart.plans.merge import MergedRiders
 from mobility_mart.schemas import GOLD_TRIPS, PAYMENTS, TEXT, TRIPS
+from mobility_mart.sources.batches import DEFAULT_FOLD_SHARE, AppendedTable
 from mobility_mart.sources.scratch import Workspace
-from mobility_mart.streaming.sinks import AppendedTable, start_query
+from mobility_mart.streaming.sinks import start_query
 
 
 class TripIngest:
@@ -35,7 +37,7 @@ class TripIngest:
 
         def load(batch: DataFrame, batch_id: int) -> None:
             self.bronze.append(batch, batch_id)
-            trips = type_extract(self.bronze.read_batch(batch_id), TRIPS)
+            trips = type_extract(self.bronze.read([batch_id]), TRIPS)
             self.gold.append(gold_trips(trips, riders, as_of), batch_id)
 
         return start_query(bronze_trips, load, self._root, every)
@@ -60,13 +62,14 @@ class PaymentLedger:
 
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of typed payments."""
-        return start_query(payments, self._append_new, self._root, every)
+        return start_query(payments, self.add_batch, self._root, every)
 
     def read(self) -> DataFrame:
         """The payments so far."""
         return self._ledger.read().select(PAYMENTS.columns)
 
-    def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the new ones of a batch of typed payments. A replayed batch changes nothing."""
         has_id = F.col("payment_id").isNotNull()
         with Workspace(self._spark, "payments") as workspace:
             arrived, span = workspace.measure(
@@ -74,8 +77,9 @@ class PaymentLedger:
                 months=F.collect_set("payment_month"),
             )
             # A repeat has the date of its original, so only the batch's own months are searched.
-            known = self._ledger.read(batch_id).where(F.col("payment_month").isin(span.months))
-            new = arrived.where(has_id).distinct().subtract(known.where(has_id))
+            recent = self._ledger.read().where(F.col("payment_month").isin(span.months))
+            known = rows_with_keys(recent, arrived, "payment_id")
+            new = arrived.where(has_id).distinct().subtract(known)
             entries = new.unionByName(arrived.where(~has_id))
             self._ledger.append(entries.hint("rebalance", "payment_month"), batch_id)
 
@@ -83,8 +87,8 @@ class PaymentLedger:
 class RiderDimension(MergedRiders):
     """A rider dimension under ``root`` that follows account changes in any order of arrival."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, f"{root}/riders")
+    def __init__(self, spark: SparkSession, root: str, fold_share: float = DEFAULT_FOLD_SHARE):
+        super().__init__(spark, f"{root}/riders", fold_share=fold_share)
         self._root = root
 
     def start(

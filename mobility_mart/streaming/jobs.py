@@ -2,7 +2,7 @@
 
 Each keeps its tables and its progress under ``root`` and resumes from there. With ``every``, such
 as ``"5 minutes"``, it runs until stopped; without, it works off what has arrived and returns.
-``data_dir`` is a folder of raw tables that supplies the riders and past trips.
+``data_dir`` is a folder of raw tables that supplies the riders.
 """
 
 from datetime import date
@@ -52,7 +52,7 @@ def ride_time_by_weekday(
     """Keep the weekday ride-time report current."""
     data, trips = Dataset(spark, data_dir), stream_typed(spark, trips_dir, TRIPS)
     report = WeekdayRideTime(spark, root)
-    report.start(trips, data.riders, data.dates, data.trips, every).awaitTermination()
+    report.start(trips, data.riders, data.dates, every).awaitTermination()
 
 
 def station_demand(

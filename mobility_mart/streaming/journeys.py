@@ -12,8 +12,8 @@ from mobility_mart.functions.dates import period_label
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.riders.journeys import LONGEST_STOP_MINUTES, join_up, single_legs
 from mobility_mart.schemas import TEXT, struct_of
+from mobility_mart.sources.batches import DEFAULT_FOLD_SHARE, FoldedTable
 from mobility_mart.sources.partitioned import PartitionedTable
-from mobility_mart.sources.scratch import Workspace
 from mobility_mart.streaming.sinks import start_query
 
 _SCHEMA = struct_of(
@@ -24,9 +24,9 @@ _SCHEMA = struct_of(
 class RiderJourneys:
     """Stored journeys under ``root``, partitioned by the ``period`` in which they end.
 
-    Journeys merge just as trips do, so no trip is kept: a batch is merged with the stored journeys
-    near it, and a leg that comes late joins up the two that it lies between. A batch rewrites the
-    periods that it touches, so choose days once a month holds far more than a batch.
+    Journeys merge just as trips do, so no trip is kept. A batch stores its own journeys and reads
+    none. Readers, and in time a fold, merge those with the stored journeys near them, so a leg
+    that comes late joins up the two that it lies between.
     """
 
     def __init__(
@@ -35,43 +35,52 @@ class RiderJourneys:
         root: str,
         period: str = "month",
         stop_minutes: int = LONGEST_STOP_MINUTES,
+        fold_share: float = DEFAULT_FOLD_SHARE,
     ):
         self._root = root
         self._period = period
         self._stop_minutes = stop_minutes
-        self._table = PartitionedTable(spark, f"{root}/journeys", _SCHEMA, f"end_{period}")
+        self._base = PartitionedTable(spark, f"{root}/journeys", _SCHEMA, f"end_{period}")
+        self.table = FoldedTable.around(self._base, fold_share)
 
     def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of typed trips."""
-        return start_query(trips, self._merge, self._root, every)
+        return start_query(trips, self.add_batch, self._root, every)
 
     def read(self) -> DataFrame:
         """All journeys so far, including those that may still go on."""
-        return self._table.read().select(_SCHEMA.fieldNames())
+        return self._merged(self._base.read(), self.table.waiting()).select(_SCHEMA.fieldNames())
 
-    def _merge(self, trips: DataFrame, batch_id: int) -> None:
-        table, stop = self._table, timedelta(minutes=self._stop_minutes)
-        start, end = F.col("journey_start"), F.col("journey_end")
-        earliest, latest = F.min(start) - stop, F.max(end) + stop
-        is_near = (end >= F.col("earliest")) & (start <= F.col("latest"))
-        table.recover()
-        with Workspace(table.spark, "journeys") as workspace:
-            new, span = workspace.measure(
-                self._join_up(single_legs(trips)), first_period=period_label(earliest, self._period)
-            )
-            reach = new.groupBy("rider_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+    def add_batch(self, trips: DataFrame, batch_id: int) -> None:
+        """Take in one batch of typed trips. A replayed batch changes nothing."""
+        self.table.batches.append(self._join_up(single_legs(trips)), batch_id)
+        if self.table.is_fold_due():
+            self.fold()
+
+    def fold(self) -> None:
+        """Merge the waiting journeys into the periods that they touch, to speed up reading."""
+        new = self.table.waiting()
+        near = self._marked(self._base.read(), new).where("is_near")
+        touched = self._base.partitions_of(stack([near, new]))
+        self.table.fold(touched, lambda stored: self._merged(stored, new))
 
-            def merge(stored: DataFrame) -> DataFrame:
-                marked = lookup_join(stored, reach, ["rider_id"], "left")
-                merged = self._join_up(stack([marked.where(is_near), new]))
-                return stack([marked.where(~is_near.eqNullSafe(True)), merged])
+    def _merged(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        marked = self._marked(stored, new)
+        merged = self._join_up(stack([marked.where("is_near"), new]))
+        return stack([marked.where(~F.col("is_near")), merged])
 
-            first_day = F.lit(span.first_period).try_cast("date")
-            recent = table.read().where(F.to_date(table.partition_column) >= first_day)
-            near = lookup_join(recent, reach, ["rider_id"]).where(is_near)
-            table.rewrite(table.partitions_of(stack([near, new])), merge, f"batch-{batch_id}")
+    def _marked(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """Add whether a stored journey ``is_near`` the span of its rider's new ones."""
+        stop = timedelta(minutes=self._stop_minutes)
+        start, end = F.col("journey_start"), F.col("journey_end")
+        reach = new.groupBy("rider_id").agg(
+            (F.min(start) - stop).alias("earliest"), (F.max(end) + stop).alias("latest")
+        )
+        is_near = ((end >= F.col("earliest")) & (start <= F.col("latest"))).eqNullSafe(True)
+        joined = lookup_join(stored, reach, ["rider_id"], "left")
+        return joined.select(*stored.columns, is_near.alias("is_near"))
 
     def _join_up(self, parts: DataFrame) -> DataFrame:
         journeys = join_up(parts, ["n_trips"], self._stop_minutes)
         label = period_label("journey_end", self._period)
-        return journeys.withColumn(self._table.partition_column, label)
+        return journeys.withColumn(self._base.partition_column, label)

@@ -5,59 +5,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
-from mobility_mart.frames import drop_nulls, no_rows, stack
+from mobility_mart.frames import drop_nulls, stack
 from mobility_mart.functions.dates import month_label
-from mobility_mart.model.facts import weigh_by_riders, weighted_trips, with_duration
+from mobility_mart.model.facts import with_duration
+from mobility_mart.operators.lookups import rows_with_keys
 from mobility_mart.reports import ride_time, rider_months
 from mobility_mart.schemas import MONEY_TOTAL, RIDER_MONTH, TEXT, struct_of
-from mobility_mart.sources.files import exists
+from mobility_mart.sources.batches import DEFAULT_FOLD_SHARE, AppendedTable
 from mobility_mart.sources.partitioned import PartitionedTable
-from mobility_mart.streaming.sinks import add_to_totals, start_query
+from mobility_mart.streaming.sinks import StoredTotals, start_query
 
 
 class WeekdayRideTime:
-    """The weekday ride-time report. Its seven rows of state are left to Spark's own aggregation."""
+    """The weekday ride-time report.
+
+    Each batch stores the seven totals so far in a new folder, so readers never meet a write.
+    """
 
     _SCHEMA = struct_of(
         DayOfWeek=IntegerType(),
-        trip_duration_min=DoubleType(),
-        number_of_trips=LongType(),
-        trips_avg_time_min=DoubleType(),
         CalendarDay=TEXT,
+        number_of_trips=LongType(),
+        trip_duration_min=DoubleType(),
     )
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
         self._root = root
-        self._report = f"{root}/report"
+        self._versions = AppendedTable(spark, f"{root}/report", self._SCHEMA)
 
     def start(
-        self,
-        trips: DataFrame,
-        riders: DataFrame,
-        dates: DataFrame,
-        past_trips: DataFrame | None = None,
-        every: str | None = None,
+        self, trips: DataFrame, riders: DataFrame, dates: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Follow a stream of typed trips, against fixed riders and a fixed calendar.
+        """Follow a stream of typed trips, against fixed riders and a fixed calendar."""
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            active = rows_with_keys(riders, batch, "rider_id")
+            new = ride_time.rider_totals(with_duration(batch), dates, active, ride_time.WEEKDAY)
+            totals = ride_time.add_up(stack([self._latest(), new]), ride_time.WEEKDAY)
+            self._versions.append(totals, batch_id)
 
-        ``past_trips`` are not counted. They show which riders are hot, for salting the join.
-        """
-        known = with_duration(weigh_by_riders(trips, riders, skewed_like=past_trips))
-        report = ride_time.weekday_totals(known, dates)
-        return start_query(report, self._replace, self._root, every, output_mode="complete")
+        return start_query(trips, add, self._root, every)
 
     def read(self) -> DataFrame:
         """The report as of the last batch."""
-        if not exists(self._spark, self._report):
-            return no_rows(self._spark, self._SCHEMA)
-        return self._spark.read.schema(self._SCHEMA).parquet(self._report).orderBy("DayOfWeek")
+        return ride_time.weekday_report(self._latest()).orderBy("DayOfWeek")
 
-    def _replace(self, report: DataFrame, _batch_id: int) -> None:
-        report.write.parquet(self._report, mode="overwrite")
+    def _latest(self) -> DataFrame:
+        return self._versions.read(self._versions.batch_ids()[-1:])
 
 
-class StationDemand:
+class StationDemand(StoredTotals):
     """Departures per station in hour-long windows that begin every quarter of an hour."""
 
     _KEYS = ("start_station_id", "window_start", "window_end")
@@ -68,19 +65,21 @@ class StationDemand:
         departures=LongType(),
     )
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fold_share: float = DEFAULT_FOLD_SHARE):
+        base = PartitionedTable(spark, f"{root}/windows", self._SCHEMA, "window_month")
+        super().__init__(base, self._KEYS, fold_share)
         self._root = root
-        self._table = PartitionedTable(spark, f"{root}/windows", self._SCHEMA, "window_month")
 
     def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of typed trips. A late trip corrects the windows that it falls in."""
-        return start_query(trips, self._add, self._root, every)
+        return start_query(trips, self.add_batch, self._root, every)
 
     def read(self) -> DataFrame:
         """All windows with a departure so far."""
-        return self._table.read().drop("window_month")
+        return self._totals()
 
-    def _add(self, trips: DataFrame, batch_id: int) -> None:
+    def add_batch(self, trips: DataFrame, batch_id: int) -> None:
+        """Count one batch of typed trips. A replayed batch changes nothing."""
         counts = (
             drop_nulls(trips, "start_station_id", "started_at")
             .groupBy("start_station_id", F.window("started_at", "60 minutes", "15 minutes"))
@@ -93,10 +92,10 @@ class StationDemand:
                 month_label("window.start").alias("window_month"),
             )
         )
-        add_to_totals(self._table, counts, self._KEYS, batch_id)
+        self._add(counts, batch_id)
 
 
-class RiderMonthUnitCost:
+class RiderMonthUnitCost(StoredTotals):
     """Each rider-month's cost per trip and minute, from two streams that need not keep pace.
 
     Rather than joining the streams, each adds to its own half of the rider-month's stored row. A
@@ -110,13 +109,12 @@ class RiderMonthUnitCost:
         payment_amount=MONEY_TOTAL,
         n_of_trips=LongType(),
         time_of_trips=DoubleType(),
-        money_per_trip=DoubleType(),
-        money_per_minute=DoubleType(),
     )
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fold_share: float = DEFAULT_FOLD_SHARE):
+        base = PartitionedTable(spark, f"{root}/rider_months", self._SCHEMA, "period")
+        super().__init__(base, RIDER_MONTH, fold_share)
         self._root = root
-        self._table = PartitionedTable(spark, f"{root}/rider_months", self._SCHEMA, "period")
 
     def start(
         self, payments: DataFrame, trips: DataFrame, riders: DataFrame, every: str | None = None
@@ -124,11 +122,7 @@ class RiderMonthUnitCost:
         """Follow streams of typed payments and trips in one query, against fixed riders."""
 
         def add(batch: DataFrame, batch_id: int) -> None:
-            paid, ridden = batch.where(~F.col("is_trip")), batch.where("is_trip")
-            halves = rider_months.totals(paid, weighted_trips(ridden, riders))
-            period = month_label(F.make_date("year", "month", F.lit(1)))
-            increments = halves.withColumn("period", period)
-            add_to_totals(self._table, increments, RIDER_MONTH, batch_id, rider_months.with_costs)
+            self.add_batch(batch.where(~F.col("is_trip")), batch.where("is_trip"), riders, batch_id)
 
         both = stack(
             [payments.withColumn("is_trip", F.lit(False)), trips.withColumn("is_trip", F.lit(True))]
@@ -137,4 +131,13 @@ class RiderMonthUnitCost:
 
     def read(self) -> DataFrame:
         """The rider-months that have had both a payment and a trip."""
-        return rider_months.matched(self._table.read()).drop("period")
+        return rider_months.matched(rider_months.with_costs(self._totals()))
+
+    def add_batch(
+        self, payments: DataFrame, trips: DataFrame, riders: DataFrame, batch_id: int
+    ) -> None:
+        """Add one batch of typed payments and trips. A replayed batch changes nothing."""
+        active = rows_with_keys(riders, trips, "rider_id")
+        halves = rider_months.totals(payments, with_duration(trips), active)
+        period = month_label(F.make_date("year", "month", F.lit(1)))
+        self._add(halves.withColumn("period", period), batch_id)

@@ -1,26 +1,18 @@
-"""Starting a query, and the two replay-safe ways in which batches reach a table."""
+"""Starting a query, and a table of sums to which its batches add."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from mobility_mart.frames import no_rows, stack
 from mobility_mart.session import use_utc
-from mobility_mart.sources.files import exists
+from mobility_mart.sources.batches import FoldedTable
 from mobility_mart.sources.partitioned import PartitionedTable
-from mobility_mart.sources.scratch import Workspace
 
 
 def start_query(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    root: str,
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], root: str, every: str | None
 ) -> StreamingQuery:
     """Start or resume the query whose progress is kept under ``root``, beside its tables.
 
@@ -29,59 +21,36 @@ def start_query(
     """
     use_utc(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.trigger(**trigger)
     return writer.foreachBatch(handle_batch).start(checkpointLocation=f"{root}/checkpoint")
 
 
-@dataclass(frozen=True)
-class AppendedTable:
-    """A table that gains a ``batch_id`` folder per batch; a replayed batch overwrites its own."""
+class StoredTotals:
+    """Sums by ``keys``. Each batch stores its own, exactly once, and readers add them up."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_columns: Sequence[str] = ()
+    def __init__(self, base: PartitionedTable, keys: Sequence[str], fold_share: float):
+        self.table = FoldedTable.around(base, fold_share)
+        self._grain = [*keys, base.partition_column]
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        writer = rows.write.option("partitionOverwriteMode", "static").mode("overwrite")
-        writer.partitionBy(*self.partition_columns).parquet(self._folder(batch_id))
+    def fold(self) -> None:
+        """Add the waiting sums to the partitions that they touch, to speed up reading."""
+        waiting = self.table.waiting()
+        touched = self.table.base.partitions_of(waiting)
+        self.table.fold(touched, lambda stored: self._add_up(stored, waiting))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The stored rows of one batch."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
+    def _add(self, increments: DataFrame, batch_id: int) -> None:
+        self.table.batches.append(increments, batch_id)
+        if self.table.is_fold_due():
+            self.fold()
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        if not exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.select(self.schema.fieldNames())
+    def _totals(self) -> DataFrame:
+        """The current sums. Partitions to which nothing waits to be added are not regrouped."""
+        base, waiting = self.table.base, self.table.waiting()
+        is_touched = F.col(base.partition_column).isin(base.partitions_of(waiting))
+        stored = base.read()
+        regrouped = self._add_up(stored.where(is_touched), waiting)
+        return stored.where(~is_touched).unionByName(regrouped).drop(base.partition_column)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
-
-
-def add_to_totals(
-    table: PartitionedTable,
-    increments: DataFrame,
-    keys: Sequence[str],
-    batch_id: int,
-    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-) -> None:
-    """Add a batch's partial sums to the stored ones, exactly once, in the partitions it touches.
-
-    ``finish`` recomputes any stored columns that are derived from the sums.
-    """
-    grain = [*keys, table.partition_column]
-    sums = [F.sum(name).alias(name) for name in increments.drop(*grain).columns]
-    with Workspace(table.spark, "increments") as workspace:
-        increments = workspace.store(increments)
-
-        def add(stored: DataFrame) -> DataFrame:
-            return finish(stack([stored, increments]).groupBy(grain).agg(*sums))
-
-        table.rewrite(table.partitions_of(increments), add, change_id=f"batch-{batch_id}")
+    def _add_up(self, stored: DataFrame, waiting: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in stored.drop(*self._grain).columns]
+        return stored.unionByName(waiting).groupBy(self._grain).agg(*sums)

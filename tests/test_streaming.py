@@ -1,5 +1,6 @@
 """Each stream is current after every batch, takes late rows and survives a replayed batch."""
 
+import math
 import os
 from datetime import datetime
 from itertools import count
@@ -20,6 +21,13 @@ from tests.compare import assert_same_rows, data_files, rows_of
 from tests.failures import crash_before_commit, crash_while_copying
 from tests.tables import SCHEMAS, change, csv_line, payment, trip, typed
 
+# Batches that are folded in at once, with a crash after or during that, and batches that wait.
+CRASHES_AND_FOLDS = [
+    (crash_before_commit, 0),
+    (crash_while_copying, 0),
+    (crash_before_commit, math.inf),
+]
+
 
 class Inbox:
     """A folder in which files of an extract arrive."""
@@ -81,31 +89,32 @@ def test_trips_reach_bronze_and_gold_once(spark, tmp_path, trips, riders):
     assert sorted(text for (text,) in rows_of(tables.bronze.read(), "_c2")) == texts
 
 
-@pytest.mark.parametrize("is_salted", [False, True])
-def test_weekday_report_stays_current(spark, tmp_path, trips, riders, no_broadcast, is_salted):
+def test_weekday_report_stays_current(spark, tmp_path, trips, riders, no_broadcast):
     report = WeekdayRideTime(spark, str(tmp_path))
-    past_trips = typed(spark, TRIPS, [trip("old", None, rider="2")] * 100) if is_salted else None
 
     def start():
-        return report.start(stream_typed(*trips.source), riders, build_calendar(spark), past_trips)
+        return report.start(stream_typed(*trips.source), riders, build_calendar(spark))
 
     trips.receive(trip("a", "2021-07-04 08:00", "2021-07-04 08:10"))
     catch_up(start)
     assert rows_of(report.read()) == [(1, 10.0, 1, 10.0, "Sunday")]
     trips.receive(trip("b", "2020-07-05 08:00", "2020-07-05 08:05", "2"), trip("c", "2010-01-01"))
+    being_read = data_files(tmp_path / "report")
     catch_up(start, crash_before_commit)
     assert rows_of(report.read()) == [(1, 20.0, 3, 6.67, "Sunday")]
+    assert being_read.items() < data_files(tmp_path / "report").items()
 
 
-@pytest.mark.parametrize("crash", [crash_before_commit, crash_while_copying])
-def test_late_trips_correct_stored_windows(spark, tmp_path, trips, crash):
-    demand = StationDemand(spark, str(tmp_path))
+@pytest.mark.parametrize("crash, fold_share", CRASHES_AND_FOLDS)
+def test_late_trips_correct_stored_windows(spark, tmp_path, trips, crash, fold_share):
+    demand = StationDemand(spark, str(tmp_path), fold_share)
 
     def start():
         return demand.start(stream_typed(*trips.source))
 
     trips.receive(trip("a", "2021-07-01 00:00"), trip("b", "2021-12-24 12:00"))
     catch_up(start)
+    demand.fold()
     december = data_files(tmp_path / "windows" / "window_month=2021-12")
     trips.receive(trip("late", "2021-07-01 00:29:59.9"))
     catch_up(start, crash)
@@ -156,9 +165,9 @@ def test_the_ledger_holds_each_payment_once(spark, tmp_path, payments):
 
 
 @pytest.mark.parametrize("period", ["month", "day"])
-@pytest.mark.parametrize("crash", [crash_before_commit, crash_while_copying])
-def test_a_late_leg_joins_two_journeys(spark, tmp_path, trips, crash, period):
-    journeys = RiderJourneys(spark, str(tmp_path), period)
+@pytest.mark.parametrize("crash, fold_share", CRASHES_AND_FOLDS)
+def test_a_late_leg_joins_two_journeys(spark, tmp_path, trips, crash, fold_share, period):
+    journeys = RiderJourneys(spark, str(tmp_path), period, fold_share=fold_share)
 
     def start():
         return journeys.start(stream_typed(*trips.source))
@@ -169,6 +178,7 @@ def test_a_late_leg_joins_two_journeys(spark, tmp_path, trips, crash, period):
     )
     catch_up(start)
     assert rows_of(journeys.read(), "n_trips") == [(1,), (1,)]
+    journeys.fold()
     trips.receive(trip("b", "2021-07-01 00:10", "2021-07-01 00:20"))
     catch_up(start, crash)
     whole = ("1", datetime(2021, 6, 30, 23), datetime(2021, 7, 1, 1), 3)

@@ -1,5 +1,6 @@
 """Keeping stored tables current: late and repeated changes, crashes and untouched files."""
 
+import math
 import re
 from datetime import date
 from pathlib import Path
@@ -13,8 +14,10 @@ from mobility_mart.plans.merge import MergedRiders, MergedTrips
 from mobility_mart.plans.orphans import WaitingTrips
 from mobility_mart.plans.trip_table import MonthlyTrips
 from mobility_mart.plans.usage_summary import UsageSummary
+from mobility_mart.plans.warehouse import Warehouse
 from mobility_mart.quality import jobs as audits
 from mobility_mart.schemas import EXTRACTS, RIDERS, TRIPS
+from mobility_mart.sources.batches import FoldedTable
 from mobility_mart.sources.partitioned import PartitionedTable
 from mobility_mart.sources.scratch import Workspace, materialize, remove_scratch, scratch_folder
 from tests.compare import assert_same_rows, data_files, rows_of
@@ -44,12 +47,14 @@ def trips(spark):
     return typed(spark, TRIPS, TRIPS_IN_THREE_MONTHS)
 
 
-def test_merges_survive_a_crash_a_replay_and_late_changes(spark, trips, tmp_path):
-    table, newer = MergedTrips(spark, str(tmp_path)), typed(spark, TRIPS, NEWER_CHANGES)
+@pytest.mark.parametrize("fold_share", [0, math.inf])
+def test_merges_survive_a_crash_a_replay_and_late_changes(spark, trips, tmp_path, fold_share):
+    table = MergedTrips(spark, str(tmp_path), fold_share=fold_share)
+    newer = typed(spark, TRIPS, NEWER_CHANGES)
     table.create(trips)
     untouched = data_files(tmp_path / "start_month=2021-08")
     with crash_while_copying(), pytest.raises(InterruptedError):
-        table.merge(newer)
+        MergedTrips(spark, str(tmp_path), fold_share=0).merge(newer)
     merged = [("a", "2", 2), ("c", "3", None), (None, "1", None)]
     # Readers get the whole change even before anything has repaired the table.
     assert_same_rows(rows_of(table.read(), "trip_id", "rider_id", "update_id"), merged)
@@ -59,7 +64,7 @@ def test_merges_survive_a_crash_a_replay_and_late_changes(spark, trips, tmp_path
     assert data_files(tmp_path / "start_month=2021-08") == untouched
 
 
-def test_one_changed_rider_rewrites_one_bucket(spark, tmp_path):
+def test_folding_one_changed_rider_rewrites_one_bucket(spark, tmp_path):
     table = MergedRiders(spark, str(tmp_path))
     renaming = typed(spark, RIDERS, [change(1, "2021-07-01", {"rider_id": "7", "last_name": "N"})])
     with pytest.raises(FileNotFoundError):
@@ -67,21 +72,42 @@ def test_one_changed_rider_rewrites_one_bucket(spark, tmp_path):
     table.create(typed(spark, RIDERS, [{"rider_id": str(n)} for n in range(100)]))
     before = data_files(tmp_path)
     table.merge(renaming)
+    assert before.items() < data_files(tmp_path).items()
+    table.fold()
     assert len(before.keys() - data_files(tmp_path).keys()) == 1 < len(before)
     assert_same_rows(rows_of(table.read(), "last_name"), [("N",)] + [(None,)] * 99)
 
 
-def test_the_summary_survives_a_crash_a_replay_and_late_changes(spark, trips, tmp_path):
-    summary, newer = UsageSummary(spark, str(tmp_path)), typed(spark, TRIPS, NEWER_CHANGES)
+@pytest.mark.parametrize("fold_share", [0, math.inf])
+def test_the_summary_survives_a_crash_a_replay_and_late_changes(spark, trips, tmp_path, fold_share):
+    summary = UsageSummary(spark, str(tmp_path), fold_share)
+    newer = typed(spark, TRIPS, NEWER_CHANGES)
     summary.create(trips)
     assert ("1", 2021, 6, 2, 30.0) in rows_of(summary.read())
     untouched = data_files(tmp_path / "summary" / "start_month=2021-08")
     with crash_while_copying(), pytest.raises(InterruptedError):
-        summary.apply(newer)
+        UsageSummary(spark, str(tmp_path), fold_share=0).apply(newer)
+    n_differences = summary.differences.read().count()
     for changes in (newer, typed(spark, TRIPS, OLDER_CHANGES), newer):
         summary.apply(changes)
         assert_same_rows(rows_of(summary.read()), [("2", 2021, 9, 1, 7.0), ("3", 2021, 8, 1, 1.0)])
     assert data_files(tmp_path / "summary" / "start_month=2021-08") == untouched
+    assert summary.differences.read().count() == n_differences
+
+
+def test_a_batch_counts_once_it_is_whole_and_is_spent_once_folded(spark, tmp_path):
+    base = PartitionedTable(spark, str(tmp_path), spark.range(0).schema, "part")
+    table, rows = FoldedTable.around(base, 1), spark.range(1).withColumn("part", F.lit("a"))
+    for batch_id in (0, 0, 1):
+        table.batches.append(rows, batch_id)
+    # What a writer leaves behind if it is cut off.
+    rows.write.parquet(table.batches.folder(2))
+    assert table.waiting().count() == 2 and table.is_fold_due() and not table.spent_folders()
+
+    table.fold(["a"], lambda stored: stored.union(table.waiting()))
+    assert table.waiting().isEmpty() and table.spent_folders() == [table.batches.folder(0)]
+    table.batches.append(rows)
+    assert (base.read().count(), table.waiting().count()) == (2, 1)
 
 
 def test_reloading_a_month_touches_no_other(spark, trips, tmp_path):
@@ -107,16 +133,19 @@ def test_a_change_cannot_spill_into_other_partitions(spark, tmp_path):
     assert_same_rows(rows_of(table.read()), [(0, "0"), (1, "1")])
 
 
-def test_orphans_reach_gold_once(spark, trips, tmp_path):
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_orphans_reach_gold_and_its_catalog_entry_once(spark, trips, tmp_path, table_format):
     known, late = (typed(spark, RIDERS, [{"rider_id": rider}]) for rider in "21")
-    gold, waiting = str(tmp_path / "gold"), WaitingTrips(spark, str(tmp_path / "waiting"))
-    gold_trips(trips, known).write.parquet(gold)
+    gold = Warehouse(spark, str(tmp_path), f"orphans_{table_format}", table_format)
+    gold.store_gold(trips=gold_trips(trips, known))
+    waiting = WaitingTrips(spark, str(tmp_path / "waiting"))
     waiting.create(trips, known)
+    assert spark.table(gold.catalog_name("trips")).count() == 1
     with crash_while_copying(before_staging=True), pytest.raises(InterruptedError):
         waiting.release(late, gold, date(2022, 3, 1))
     for _ in range(2):
         waiting.release(late, gold, date(2022, 3, 2))
-        in_gold = rows_of(spark.read.parquet(gold), "trip_id")
+        in_gold = rows_of(spark.table(gold.catalog_name("trips")), "trip_id")
         assert_same_rows(in_gold, [("a",), ("a",), ("b",), (None,)])
         assert rows_of(waiting.read(), "trip_id") == [("c",)]
 
