@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -17,7 +17,19 @@ from mobility_mart.sources.scratch import remove_scratch
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, in the active session or in one of its own."""
-    options = vars(_parser().parse_args(arguments))
+    _run(vars(_parser().parse_args(arguments)))
+
+
+def offer(program: str, jobs: Iterable[Callable], arguments: Sequence[str] | None = None) -> None:
+    """Like ``main``, for a program whose commands are the given jobs."""
+    parser = argparse.ArgumentParser(prog=program)
+    group = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        _add_command(group, job)
+    _run(vars(parser.parse_args(arguments)))
+
+
+def _run(options: dict) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("mobility_mart").setLevel(logging.INFO)
     run, spark = options.pop("run"), SparkSession.getActiveSession()
