@@ -29,7 +29,8 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.1, least_pages: int = 3)
     if not 0 < ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1")
     lines = F.regexp_extract_all("text", F.lit(_TRIMMED_LINE), 0).alias("lines")
-    split = materialize(pages.select("page_id", "url", host_of("url").alias("host"), lines), "lines")
+    host = host_of("url").alias("host")
+    split = materialize(pages.select("page_id", "url", host, lines), "lines")
     lists = materialize(_boilerplate_lists(split, ratio, least_pages), "boilerplate")
 
     boilerplate = F.coalesce("boilerplate", F.array().cast("array<long>"))

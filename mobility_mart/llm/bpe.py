@@ -12,7 +12,6 @@ from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -103,7 +102,7 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """The columns of ``encode`` and then of ``decode``, in one pass, to show that nothing is lost."""
+    """The columns of ``encode`` and of ``decode`` from one pass, to show that nothing is lost."""
     schema = "n_tokens long, token_ids binary, decoded binary"
     return describe_texts(docs, ["doc_id"], vocabulary.round_trip, schema)
 

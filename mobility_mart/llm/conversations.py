@@ -44,7 +44,7 @@ def build_conversations(
         schema = "passages array<struct<level int, passage long, characters long>>"
         parsed = describe_texts(messages, [stamp], _each_text("passages", passages), schema)
         parsed = workspace.store(parsed)
-        places = materialize(rank_all(parsed.select("stamp").distinct(), ["stamp"]), "places")
+        places = workspace.store(rank_all(parsed.select("stamp").distinct(), ["stamp"]))
         sentences = parsed.join(places, "stamp").select("place", F.inline("passages"))
         is_hot = is_hot_key(parsed.select(F.inline("passages")), ["passage"])
         n_messages = places.count()
@@ -64,7 +64,9 @@ def _each_text(column: str, parse: Callable[[str], object]) -> Describe:
     return describe
 
 
-def _replies(sentences: DataFrame, is_hot: Column, n_messages: int, least_match: float) -> DataFrame:
+def _replies(
+    sentences: DataFrame, is_hot: Column, n_messages: int, least_match: float
+) -> DataFrame:
     """The ``place`` of every reply in sending order, and that of its ``parent``.
 
     Quotations meet originals in an as-of join, so a sentence that many messages share makes no
@@ -130,8 +132,8 @@ def _follow_chains(chains: DataFrame, n_messages: int, workspace: Workspace) ->
 
 def _transcripts(turns: DataFrame, most_turns: int) -> DataFrame:
     part = F.floor(F.col("turn") / most_turns).alias("part")
-    message = F.struct("turn", "stamp.message_id", "role", "text")
-    parts = turns.groupBy("conversation", part).agg(F.array_sort(F.collect_set(message)).alias("all"))
+    messages = F.collect_set(F.struct("turn", "stamp.message_id", "role", "text"))
+    parts = turns.groupBy("conversation", part).agg(F.array_sort(messages).alias("all"))
     return parts.select(
         F.col("conversation.message_id").alias("conversation_id"),
         "part",

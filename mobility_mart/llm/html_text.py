@@ -48,7 +48,8 @@ def _after_ampersand(piece: Column) -> Column:
         is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
         rest = F.substr(piece, F.instr(piece, ";") + 1)
-        return F.when(is_character, F.concat(character, rest)).otherwise(F.concat(F.lit("&"), piece))
+        unchanged = F.concat(F.lit("&"), piece)
+        return F.when(is_character, F.concat(character, rest)).otherwise(unchanged)
 
     # Going through an array of one works out the code once, not at each of its uses.
     return F.transform(F.array(code.cast("int")), resolved)[0]

@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder with the Parquet tables ``documents``, ``labels`` and ``pages``."""
+"""Corpus jobs over a folder of Parquet tables: documents, labels, pages and messages."""
 
 import os
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from mobility_mart.llm import bpe
 from mobility_mart.llm.boilerplate import drop_boilerplate
+from mobility_mart.llm.conversations import build_conversations
 from mobility_mart.llm.exact_duplicates import find_exact_duplicates
 from mobility_mart.llm.html_text import visible_text
 from mobility_mart.llm.language import fit_languages, identify_languages
 from mobility_mart.llm.mixing import Mixture, allocate_copies
 from mobility_mart.llm.near_duplicates import find_near_duplicates
-from mobility_mart.llm.quality import judge_quality
+from mobility_mart.llm.quality import assess_quality
 from mobility_mart.llm.sharding import assign_shards
 from mobility_mart.llm.token_counts import count_tokens
 
@@ -51,7 +52,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are junk, by cutoffs that the labels prove safe for each language."""
     labels = read_corpus_table(spark, folder, "labels")
-    return judge_quality(read_corpus_table(spark, folder), labels).select(
+    return assess_quality(read_corpus_table(spark, folder), labels).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -110,6 +111,25 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return drop_boilerplate(pages.select("page_id", "url", visible_text("html").alias("text")))
 
 
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations in a table of ``messages`` that quote each other."""
+    return build_conversations(read_corpus_table(spark, folder, "messages"))
+
+
 def _held_out() -> Column:
     """A fifth of the ids, and rows without one."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
+JOBS = (
+    quality_verdicts,
+    document_languages,
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    pages_without_boilerplate,
+    chat_transcripts,
+    source_mix,
+    token_counts,
+    token_digests,
+    shard_manifest,
+)

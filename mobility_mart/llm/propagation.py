@@ -33,17 +33,17 @@ def propagate(
     """Improve the ``shard`` of each ``node`` until no move both pays and fits.
 
     ``arcs`` holds each link as ``node`` and ``neighbour`` in both directions. No shard's ``bytes``
-    grow beyond ``capacity``. Every round cuts fewer links than the last, so the rounds end.
+    grow beyond ``capacity``. Every pass leaves fewer links cut, so the passes end.
     """
     n_arcs = arcs.count()
     arcs = in_few_tasks(arcs, n_arcs)
     loads = shard_loads(labels, n_shards)
-    for round_number in count():
+    for pass_number in count():
         labels = in_few_tasks(labels, n_arcs)
         wishes = workspace.store(_wishes(labels, arcs, [capacity - load for load in loads]))
         if wishes.isEmpty():
             return labels
-        moves = workspace.store(_ranked(_undisputed(wishes, arcs), n_shards, round_number))
+        moves = workspace.store(_ranked(_undisputed(wishes, arcs), n_shards, pass_number))
         lots = moves.groupBy("rank", "shard", "target").agg(F.sum("bytes")).collect()
         admitted, loads = admit([Lot(*row) for row in lots], loads, capacity)
         if not any(admitted):

@@ -47,7 +47,7 @@ class Guarantee:
             raise ValueError("Risk and confidence must lie between 0 and 1")
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
     """For each row: ``doc_id``, its counts, ``base_failed``, ``kept`` and the reasons.
@@ -70,7 +70,7 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
+    """The rows that ``assess_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, labels, guarantee).where(~F.col("kept")).select("key")
     return without(docs, row_key(docs, guarantee.stratum), materialize(rejected, "rejected"))
 
@@ -107,7 +107,7 @@ def _labelled(measured: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """For each rule that helps, the middle one of the cutoffs that do the most good on their own."""
+    """For each rule that helps, the middle one of the cutoffs that do the most good alone."""
     steps = F.array(*[F.ceil(share_of(rule) * _GRID_STEPS) for rule in RULES])
     gain = F.sum(F.when(F.col("good"), -_COST_OF_GOOD).otherwise(1))
     histogram = labelled.select("good", F.posexplode(steps)).groupBy("pos", "col").agg(gain)

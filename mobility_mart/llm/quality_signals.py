@@ -12,7 +12,7 @@ from mobility_mart.llm.blocks import as_strings, byte_lengths, describe_texts, j
 from mobility_mart.llm.words import Words, pair_codes, split_words
 
 _WINDOW_WORDS = 8
-# The bytes that each count looks for in words. All but UTF-8's continuation bytes begin a character.
+# The bytes that each count looks for. All but UTF-8's continuation bytes begin a character.
 _COUNTED_BYTES = {
     "word_chars": bytes([*range(0x80), *range(0xC0, 0x100)]),
     "n_symbols": b"#*$%&|<>",

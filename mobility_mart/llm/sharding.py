@@ -20,7 +20,7 @@ from mobility_mart.operators.sliced_window import scan_in_slices
 from mobility_mart.session import shuffle_partitions
 from mobility_mart.sources.scratch import Workspace, materialize
 
-# Quotas are set for every pair of shards, which bounds what is collected in a round.
+# Quotas are set for every pair of shards, which bounds what is collected in a pass.
 MOST_SHARDS = 1024
 
 _DOCUMENT = ["doc_id", "digest"]
@@ -113,7 +113,7 @@ def _with_slots(units: DataFrame) -> DataFrame:
 def _in_random_order(
     rows: DataFrame, keys: Sequence[str], identity: Sequence[str], amount: str
 ) -> DataFrame:
-    """Add the total of ``amount`` ``through`` each row, along a shuffle of its group of ``keys``."""
+    """Add the total of ``amount`` ``through`` each row, along a shuffle of its ``keys``' rows."""
     drawn = rows.withColumn("draw", F.xxhash64(*keys, *identity))
     slice_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     slices = F.shiftright("draw", 64 - slice_bits)

@@ -55,7 +55,9 @@ def brute_force(rows: list[tuple], ratio: float, least_pages: int) -> list[tuple
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, text string"))
+    """Pages and addresses that are made up for the test."""
+    schema = "page_id long, url string, text string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def test_frequency_is_relative_to_the_site(spark, no_broadcast):

@@ -2,7 +2,9 @@
 
 import pytest
 
+from mobility_mart.cli import offer
 from mobility_mart.llm.conversations import build_conversations
+from mobility_mart.llm.jobs import JOBS
 from mobility_mart.llm.quotations import own_text, passages
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -44,7 +46,8 @@ def test_replies_follow_what_they_quote(spark):
 
 
 def test_long_threads_and_a_hot_passage(spark, no_broadcast):
-    rows = [(-n, 10 * n, "user", f"{quote(prose(n - 1, 30))}\n{prose(n, 30)}") for n in range(1, 12)]
+    thread = {n: f"{quote(prose(n - 1, 30))}\n{prose(n, 30)}" for n in range(1, 12)}
+    rows = [(-n, 10 * n, "user", text) for n, text in thread.items()]
     for n in range(100, 300, 2):
         rows += [(n, n, "user", "Hello."), (n + 1, n + 1, "assistant", f"> Hello.\nHello. Hi {n}.")]
     result = build_conversations(mailbox(spark, rows), most_turns=8)
@@ -70,8 +73,10 @@ def test_odd_messages_all_appear(spark):
     assert sum(row.transcript.count(long_text) for row in result) == 1
 
 
-def test_an_empty_mailbox_has_no_conversations(spark):
-    assert build_conversations(mailbox(spark, [])).isEmpty()
+def test_an_empty_mailbox_from_the_command_line(spark, tmp_path):
+    mailbox(spark, []).write.parquet(f"{tmp_path}/messages.parquet")
+    offer("test", JOBS, ["chat_transcripts", str(tmp_path), "--save-to", f"{tmp_path}/chats"])
+    assert spark.read.parquet(f"{tmp_path}/chats").select("transcript").isEmpty()
 
 
 @pytest.mark.parametrize(

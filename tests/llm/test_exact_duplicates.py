@@ -30,8 +30,9 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     long_text, one, other = prose(1, 220_000), prose(2, 900), prose(3, 900)
-    texts = [long_text.upper(), long_text + ".", one + other, other + one, one * 2, one, one.title()]
-    return [*odd_rows(), *enumerate([*texts, "É", "é", "two words", "two  words"], 100)]
+    texts = [long_text.upper(), long_text + ".", one + other, other + one, one * 2, one]
+    texts += [one.title(), "É", "é", "two words", "two  words"]
+    return [*odd_rows(), *enumerate(texts, 100)]
 
 
 @pytest.mark.parametrize("fingerprint_bits", [64, 4])

@@ -41,7 +41,7 @@ def brute_force(rows: list[tuple], width: int, threshold: float) -> list[tuple]:
     sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
     named = [entry for entry in sets if entry[0] is not None]
     roots = smallest_reachable(
-        (i, j) for (i, one), (j, other) in combinations(named, 2) if is_linked(one, other, threshold)
+        (i, j) for (i, a), (j, b) in combinations(named, 2) if is_linked(a, b, threshold)
     )
     return [(i, len(own), roots.get(i, i), roots.get(i, i) == i) for i, own in sets]
 

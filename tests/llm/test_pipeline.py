@@ -45,4 +45,5 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
 def test_an_empty_corpus_stays_empty(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     tokens = corpus_pipeline.run(spark, folder)
-    assert tokens.columns == ["doc_id", "n_tokens", "token_ids"] and tokens.isEmpty()
+    assert tokens.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"]
+    assert tokens.isEmpty()

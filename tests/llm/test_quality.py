@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mobility_mart.llm import jobs
 from mobility_mart.llm.binomial import chance_of_at_most, upper_bound
-from mobility_mart.llm.quality import Guarantee, drop_low_quality, judge_quality
+from mobility_mart.llm.quality import Guarantee, drop_low_quality, assess_quality
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -50,7 +50,7 @@ def test_without_labels_only_the_base_rules_apply(spark):
     texts += [prose(1, 19), prose(1, 20)]
     texts += [f"{prose(1, 15)} {prose(2, n)} {prose(1, 15)}" for n in (70, 69)]
     rows = [*odd_rows(), *enumerate(texts, 100)]
-    verdicts = judge_quality(documents(spark, rows), labels(spark, []))
+    verdicts = assess_quality(documents(spark, rows), labels(spark, []))
     expected = [(i, *(counts := base_counts(text)), not counts[-1]) for i, text in rows]
     assert [row[-1] for row in expected[-4:]] == [False, True, True, False]
     assert_same_rows(rows_of(verdicts, "doc_id", *BASE, "kept"), expected)
@@ -70,7 +70,7 @@ def test_each_stratum_gets_the_cutoff_that_its_labels_prove_safe(spark, no_broad
     docs = documents(spark, [(i, with_symbols(i, share), lang) for i, (lang, share, _) in cases])
     marks = labels(spark, [*[(i, case[2]) for i, case in cases], (0, 0), (1, None), (None, 1)])
 
-    verdicts = judge_quality(docs, marks).collect()
+    verdicts = assess_quality(docs, marks).collect()
     outcomes = {(*cases[row.doc_id][1][:2], row.kept, *row.failed_rules) for row in verdicts}
     assert outcomes == {
         (None, 0.0, True),
@@ -92,14 +92,14 @@ def test_unseen_labels_bear_out_the_guarantee(spark, folders):
     docs = jobs.read_corpus_table(spark, folders["sf0.1"])
     marks = jobs.read_corpus_table(spark, folders["sf0.1"], "labels")
     is_unseen = F.col("doc_id") % 3 == 0
-    verdicts = judge_quality(docs, marks.where(~is_unseen)).where(~F.col("base_failed"))
+    verdicts = assess_quality(docs, marks.where(~is_unseen)).where(~F.col("base_failed"))
     unseen = verdicts.join(marks.where(is_unseen), "doc_id")
     kept = dict(rows_of(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 
 def test_an_empty_table_has_no_verdicts(spark):
-    assert judge_quality(documents(spark, []), labels(spark, [(1, 1)])).isEmpty()
+    assert assess_quality(documents(spark, []), labels(spark, [(1, 1)])).isEmpty()
 
 
 @pytest.mark.parametrize("chance", [0.0, 0.01, 0.5, 0.85, 1.0])
