@@ -6,6 +6,7 @@ nulls and repeated rows is told by the operator that a stage calls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mobility_mart.llm import bpe
 from mobility_mart.llm.exact_duplicates import drop_exact_duplicates
@@ -42,8 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``doc_id``, ``n_tokens`` and packed ``token_ids`` of every row, repeats included."""
-    return bpe.encode(docs, bpe.ByteBpe.from_file(tokenizer_file(TRAINING_VOCABULARY)))
+    """Every row's packed ``token_ids``, with a digest of the text that they decode to."""
+    encoded = bpe.round_trip(docs, bpe.ByteBpe.from_file(tokenizer_file(TRAINING_VOCABULARY)))
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
