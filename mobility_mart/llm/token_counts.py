@@ -10,6 +10,8 @@ one, and from here the right chunk is scanned just as the whole text would be.
 """
 
 import json
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
@@ -18,12 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from mobility_mart.llm.blocks import byte_lengths, describe_texts
+from mobility_mart.llm.memo import WordMemo
 
 # A cut can move the last two starts before it, as in "'r|e" or a run of spaces. One more is spare.
 _UNSETTLED_STARTS = 3
+# No pre-token runs on from a visible character into white space, whatever stands around them.
+_WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 
 class Count(NamedTuple):
@@ -35,15 +40,19 @@ class Count(NamedTuple):
 
 
 class _Chunk(NamedTuple):
+    """The encoding of a stretch of text. Places count characters in the whole text."""
+
+    start: int
     end: int
-    n_tokens: int
-    starts: np.ndarray
-    """Where each pre-token begins in the whole text."""
-    first_tokens: np.ndarray
-    """For each pre-token, the number of the chunk's tokens before it."""
+    encoding: Encoding
+
+    def pre_token_start(self, place: int, back: int = 0) -> int:
+        """Where the pre-token at ``place`` begins, or the one so many ``back`` from it."""
+        number = self.encoding.char_to_word(max(0, place - self.start))
+        return self.start + self.encoding.word_to_chars(max(0, number - back))[0]
 
-    def tokens_before(self, start: int) -> int:
-        return int(self.first_tokens[np.searchsorted(self.starts, start)])
+    def tokens_before(self, place: int) -> int:
+        return self.encoding.char_to_token(place - self.start)
 
 
 class TokenCounter:
@@ -57,6 +66,7 @@ class TokenCounter:
         # A post-processor adds no token here, but it may trim the offsets.
         plain = {"truncation": None, "padding": None, "post_processor": None}
         self._definition = json.dumps(settings | plain)
+        self._memo: WordMemo[int] = WordMemo()
         self._chunk_chars = chunk_chars
         self._overlap_chars = overlap_chars
         self._longest_special = max([0, *(len(t["content"]) for t in settings["added_tokens"])])
@@ -69,31 +79,36 @@ class TokenCounter:
     def count(self, text: str) -> Count:
         """Count one text. An overlap without a seam is widened on both sides until it has one."""
         if len(text) <= self._chunk_chars:
-            # A single chunk has no seam to find, so it needs no offsets.
-            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            return Count(len(encoding))
+            return Count(self._count_lone_chunk(text))
         n_tokens = n_splices = n_widenings = seam = 0
         overlap = self._overlap_chars
         left = self._encode(text, 0, self._chunk_chars)
         while left.end < len(text):
             right = self._encode(text, max(seam, left.end - overlap), left.end + self._chunk_chars)
-            settled = left.starts[left.starts <= left.end - self._longest_special]
-            common = np.intersect1d(settled[:-_UNSETTLED_STARTS], right.starts, assume_unique=True)
-            if len(common) and common[-1] > seam:
-                n_tokens += left.tokens_before(common[-1]) - left.tokens_before(seam)
-                left, seam, overlap = right, int(common[-1]), self._overlap_chars
+            # The cut may have spoiled a special string, and then the starts before that.
+            stable = left.pre_token_start(left.end - self._longest_special - 1, _UNSETTLED_STARTS)
+            if stable > right.start and right.pre_token_start(stable) == stable:
+                n_tokens += left.tokens_before(stable) - left.tokens_before(seam)
+                left, seam, overlap = right, stable, self._overlap_chars
                 n_splices += 1
             else:
                 overlap *= 4
                 left = self._encode(text, seam, left.end + overlap // 2)
                 n_widenings += 1
-        return Count(n_tokens + left.n_tokens - left.tokens_before(seam), n_splices, n_widenings)
+        n_tokens += len(left.encoding) - left.tokens_before(seam)
+        return Count(n_tokens, n_splices, n_widenings)
+
+    def _count_lone_chunk(self, text: str) -> int:
+        """With no seam to find, no offsets are needed, so each different word is encoded once."""
+        words = _WORD_END.split(text)
+        return sum(map(self._memo.covering(words, self._count_words), words))
+
+    def _count_words(self, words: list[str]) -> Iterator[int]:
+        return (len(self._tokenizer.encode(word, add_special_tokens=False)) for word in words)
 
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
-        first_tokens = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1))
-        offsets = np.array([offset for offset, _ in encoding.offsets])
-        return _Chunk(end, len(encoding), start + offsets[first_tokens], first_tokens)
+        return _Chunk(start, end, encoding)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -104,8 +119,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, **size
     """For each row: ``doc_id``, ``n_bytes``, ``n_tokens`` and whether it is ``over_limit``.
 
     The count is what the byte-level ``tokenizers`` file gives the whole text, with no added
-    tokens, truncation or padding. Special strings in a text count as one token each. The ``sizes`` of
-    chunks and overlaps change no count; ``n_splices`` and ``n_widenings`` tell how it was reached.
+    tokens, truncation or padding. Special strings in a text count as one token each. The
+    ``sizes`` of chunks and overlaps change only ``n_splices`` and ``n_widenings``, never a count.
 
     A null text is empty, and bytes that are not UTF-8 read as U+FFFD. Null and repeated ids pass
     through, and an empty table gives no rows. Nothing is shuffled.
@@ -128,7 +143,9 @@ def _require_stable_seams(settings: dict) -> None:
     if (
         splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
         or settings["normalizer"]
+        or any(_WORD_END.search(token["content"]) for token in settings["added_tokens"])
         or any(token[option] for token in settings["added_tokens"] for option in looks_around)
     ):
         raise ValueError("Seams are proven only for byte-level tokenizers that keep text as it is")
