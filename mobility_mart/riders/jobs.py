@@ -25,7 +25,7 @@ def monthly_account_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def membership_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversions to and from membership in each month, from the account change feed."""
+    """Sign-ups, conversions, erasures and returns in each month, from the account change feed."""
     data = Dataset(spark, data_dir)
     return retention.membership_transitions(data.riders, data.rider_updates)
 
