@@ -19,7 +19,7 @@ def route_matrix(trips: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy(ROUTE)
         .agg(F.count("*").alias("n_trips"), F.avg(trip_minutes()).alias("avg_minutes"))
     )
-    return with_route_details(routes, stations).select(
+    return with_route_details(routes, stations, skewed_like=trips).select(
         *ROUTE, "start_name", "end_name", "n_trips", "avg_minutes", "distance_km"
     )
 

@@ -51,11 +51,17 @@ def station_directory(stations: DataFrame) -> DataFrame:
     )
 
 
-def with_route_details(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add ``start_name``, ``end_name`` and ``distance_km``, each null where it is not known."""
+def with_route_details(
+    rows: DataFrame, stations: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``start_name``, ``end_name`` and ``distance_km``, each null where it is not known.
+
+    If ``rows`` are costly to compute, busy stations are looked for in ``skewed_like`` instead.
+    """
     directory, joined = station_directory(stations), rows
+    sampled = rows if skewed_like is None else skewed_like
     for end in ("start", "end"):
         named = directory.toDF(*[f"{end}_{column}" for column in directory.columns])
-        joined = lookup_join(joined, named, [f"{end}_station_id"], "left", skewed_like=rows)
+        joined = lookup_join(joined, named, [f"{end}_station_id"], "left", skewed_like=sampled)
     distance = great_circle_km(F.col("start_place"), F.col("end_place"))
     return joined.withColumn("distance_km", distance).drop("start_place", "end_place")

@@ -130,7 +130,7 @@ def payment_star(payments: DataFrame, dates: DataFrame, riders: DataFrame) -> Da
     periods = ["CalendarYear", "CalendarMonth", "MonthOfYear", "QuarterOfYear"]
     dated = join_calendar(payments, "payment_date", dates, *periods)
     ages = riders.select("rider_id", age_at_account_start().alias("age_at_account_start"))
-    joined = lookup_join(dated, ages, ["rider_id"])
+    joined = lookup_join(dated, ages, ["rider_id"], skewed_like=payments)
     return joined.select(*PAYMENTS.columns, *periods, "age_at_account_start")
 
 

@@ -17,11 +17,11 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def relabel(rows: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their ``group``; a node without one stays as it is."""
-    names = rows.columns
+    stored = rows
     for column in columns:
         mapping = groups.select(F.col("node").alias(column), F.col("group").alias("_group"))
-        mapped = lookup_join(rows, mapping, [column], "left")
-        rows = mapped.withColumn(column, F.coalesce("_group", column)).select(names)
+        mapped = lookup_join(rows, mapping, [column], "left", skewed_like=stored)
+        rows = mapped.withColumn(column, F.coalesce("_group", column)).select(stored.columns)
     return rows
 
 
