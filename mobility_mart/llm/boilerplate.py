@@ -24,7 +24,7 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.1, least_pages: int = 3)
 
     Every row is a page, a repeated one too, and is read whole. A null text counts as a page
     without lines and stays null. Pages without a readable host lose no line. Null ids pass
-    through, and an empty table gives no rows.
+    through, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1")

@@ -91,7 +91,7 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     Texts of any length are encoded whole, without special tokens and without a shuffle. A null
     text is empty, and bytes that are not UTF-8 read as U+FFFD. Null and repeated ids pass through,
-    and an empty table gives no rows.
+    other columns are ignored, and an empty table gives no rows.
     """
     return describe_texts(docs, ["doc_id"], vocabulary.encode, "n_tokens long, token_ids binary")
 

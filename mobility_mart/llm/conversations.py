@@ -37,7 +37,8 @@ def build_conversations(
 
     Ties in ``sent`` go by id, and nulls come first. A null text is empty, a null role is
     ``unknown``, and long texts are kept whole. Rows equal in ``sent`` and id are one message, with
-    their distinct texts one after the other. An empty table gives no rows.
+    their distinct texts one after the other. Other columns are ignored, and an empty table gives no
+    rows.
     """
     stamp = F.struct("sent", "message_id").alias("stamp")
     with Workspace(messages.sparkSession, "conversations") as workspace:

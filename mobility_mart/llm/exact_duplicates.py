@@ -47,7 +47,7 @@ def find_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     Texts of any length are equal if they are identical once A to Z are in lower case, and the
     digest is of that form. A null text is empty. Exactly one row of each group is kept, even among
     wholly repeated rows: one with the largest id, where null is the smallest. Different texts
-    under one id are told apart. An empty table gives no rows.
+    under one id are told apart. Other columns are ignored, and an empty table gives no rows.
     """
     rows = _verdicts(docs, options).withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
     return rows.select(

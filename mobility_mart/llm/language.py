@@ -82,8 +82,8 @@ def identify_languages(
     position in ``model.languages``, for cutting up mixed texts. Nothing is shuffled.
 
     A tie goes to the first language. A text that is null or has no letter is ``und`` with a score
-    of 0, and so is every text if the model knows no language. Null and repeated ids pass through,
-    and an empty table gives no rows.
+    of 0, and so is every text if the model knows no language. Long texts are read whole. Null and
+    repeated ids pass through, other columns are ignored, and an empty table gives no rows.
     """
     extras = ["byte_labels"] if byte_labels else []
     language, score = F.lit(UNDETERMINED), F.lit(0.0)

@@ -56,7 +56,8 @@ def allocate_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A null source is a source. A text that is null or has no word has size 0 and is never taken;
     long texts are counted whole. Rows equal in id and text draw the same random number, so they
-    tie and are taken together. Null ids pass through, and an empty table gives no rows.
+    tie and are taken together. Null ids pass through, other columns are ignored, and an empty table
+    gives no rows.
     """
     measured = materialize(docs.select(_measures(mixture)), "document-sizes")
     return _with_copies(measured, measured, mixture).select(

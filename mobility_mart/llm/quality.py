@@ -59,7 +59,8 @@ def assess_quality(
 
     A null stratum is a stratum. One with too few labels for a proof gets the base rules only.
     Labels with a null are ignored, and an id that is ever labelled good counts as good. Repeated
-    rows count once as evidence and each get a verdict. An empty table gives no rows.
+    rows count once as evidence and each get a verdict. Long texts are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     verdicts = _verdicts(docs, labels, guarantee)
     return verdicts.select(

@@ -37,7 +37,8 @@ def assign_shards(
     and partitioning do not matter.
 
     A null text is empty. Links to a null or unknown id are ignored. Rows equal in id and text get
-    consecutive slots, and rows that share a linked id share a shard. An empty table gives no rows.
+    consecutive slots, and rows that share a linked id share a shard. Between shards with equally
+    many neighbours, the emptier wins. Other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= n_shards <= MOST_SHARDS:
         raise ValueError(f"The number of shards must be from 1 to {MOST_SHARDS}")

@@ -123,7 +123,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, **size
     ``sizes`` of chunks and overlaps change only ``n_splices`` and ``n_widenings``, never a count.
 
     A null text is empty, and bytes that are not UTF-8 read as U+FFFD. Null and repeated ids pass
-    through, and an empty table gives no rows. Nothing is shuffled.
+    through, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     counter = TokenCounter(tokenizer_path, **sizes)
     schema = "n_bytes long, n_tokens long, n_splices long, n_widenings long"
