@@ -14,7 +14,7 @@ Every proposed pair is confirmed on its full shingle sets before it counts as a
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobility_mart.llm.blocks import describe_texts, in_blocks, utf8
@@ -25,6 +25,9 @@ from mobility_mart.llm.tiles import likely_pairs
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.sources.scratch import Workspace, materialize
 
+# Two random links for each member hold a group of any size together.
+_PARTNERS_FROM_SLICES = 2
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -108,19 +111,21 @@ class _Search:
 
     def components(self, known_links: DataFrame) -> DataFrame:
         """The ``node`` and ``root`` of every document that is linked to a smaller id."""
-        proposals = self._judge(self._slices(), forest=True)
+        sliced = F.col("bucket_size") > self.slice_size
+        forests = likely_pairs(self._slices(), self.minhash, forest=True)
+        proposals = self._confirmed(_thinned(forests, sliced))
         links = proposals.where("linked").select("left", "right")
         roots = star_components(links.union(known_links), self.workspace)
 
         refuted = proposals.where(~F.col("linked")).select(F.explode("buckets").alias("bucket"))
-        sliced = F.col("bucket_size") > self.slice_size
         reopened = self.members.where(~sliced).join(refuted, "bucket", "left_semi")
         reopened = reopened.unionByName(self.members.where(sliced))
         reopened = self.workspace.store(_with_component(reopened, roots, "component"))
         if reopened.isEmpty():
             return roots
 
-        bridges = self._judge(self._open_tiles(reopened), forest=False).where("linked")
+        remaining = likely_pairs(self._open_tiles(reopened), self.minhash, forest=False)
+        bridges = self._confirmed(remaining).where("linked")
         for side in ("left", "right"):
             bridges = _with_component(bridges, roots, f"{side}_root", of=side)
         mergers = star_components(bridges.select("left_root", "right_root"), self.workspace)
@@ -158,10 +163,9 @@ class _Search:
     def _with_sketch(self, members: DataFrame) -> DataFrame:
         return members.join(self.suspects.drop("text"), "doc_id")
 
-    def _judge(self, tiles: DataFrame, forest: bool) -> DataFrame:
-        """Each likely pair once, with the ``buckets`` that proposed it and if it is ``linked``."""
+    def _confirmed(self, pairs: DataFrame) -> DataFrame:
+        """Each pair once, with the ``buckets`` that proposed it and whether it is ``linked``."""
         minhash = self.minhash
-        pairs = likely_pairs(tiles, minhash, forest=forest)
         pairs = pairs.groupBy("left", "right").agg(F.collect_set("bucket").alias("buckets"))
         for side in ("left", "right"):
             texts = self.suspects.select(F.col("doc_id").alias(side), utf8().alias(f"{side}_text"))
@@ -176,6 +180,18 @@ class _Search:
         return self.workspace.store(pairs.mapInArrow(confirm, schema))
 
 
+def _thinned(pairs: DataFrame, sliced: Column) -> DataFrame:
+    """Of the proposals from ``sliced`` buckets, only each document's smallest few partners.
+
+    Otherwise the texts of a large group would travel once for each band. Those buckets are all
+    reopened, so a link that is passed over here and turns out to matter is still found.
+    """
+    ends = F.when(sliced, F.array("left", "right")).otherwise(F.array("right"))
+    place = F.dense_rank().over(Window.partitionBy("end", sliced).orderBy("left", "right"))
+    ranked = pairs.withColumn("end", F.explode(ends)).withColumn("place", place)
+    return ranked.where(~sliced | (F.col("place") <= _PARTNERS_FROM_SLICES))
+
+
 def _random_slice(n_slices: Column) -> Column:
     """Dealt anew in every bucket, so that the forests of a large group's slices overlap."""
     return F.pmod(F.xxhash64("bucket", "doc_id"), n_slices)

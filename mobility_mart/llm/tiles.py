@@ -29,14 +29,14 @@ def likely_pairs(members: DataFrame, minhash: MinHash, *, forest: bool) -> DataF
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             for left, right in _compare(batch, minhash, forest):
-                ids, buckets = batch["doc_id"], batch["bucket"]
-                yield pa.record_batch(
-                    {"left": ids.take(left), "right": ids.take(right), "bucket": buckets.take(left)}
-                )
+                ids, buckets = batch["doc_id"], batch.select(["bucket", "bucket_size"]).take(left)
+                with_left = buckets.append_column("left", ids.take(left))
+                yield with_left.append_column("right", ids.take(right))
 
-    columns = [*_TILE, "slice", "doc_id", "component", "n_shingles", "signature", "bitmap"]
-    tiled = members.select(columns).repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
-    return tiled.mapInArrow(run, "left long, right long, bucket long")
+    sketch = ["n_shingles", "signature", "bitmap"]
+    members = members.select(*_TILE, "bucket_size", "slice", "doc_id", "component", *sketch)
+    tiled = members.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
+    return tiled.mapInArrow(run, "bucket long, bucket_size long, left long, right long")
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,47 +57,60 @@ def _tile_numbers(rows: pa.RecordBatch) -> np.ndarray:
     return np.cumsum((np.diff(keys, prepend=keys[:, :1]) != 0).any(axis=0))
 
 
-def _compare(rows: pa.RecordBatch, minhash: MinHash, forest: bool) -> Iterator[tuple]:
-    """The row numbers of likely pairs: in all tiles at once, first those one row apart, then two."""
-    tiles = _tile_numbers(rows)
+def _compare(rows: pa.RecordBatch, minhash: MinHash, forest: bool) -> Iterator[np.ndarray]:
+    """The likely pairs, as arrays of left and right row numbers."""
     low, high, slices, components, sizes = (
         rows[name].to_numpy() for name in ("low", "high", "slice", "component", "n_shingles")
     )
     signatures = joined_bytes(rows["signature"])[0].reshape(len(rows), -1)
     bitmaps = rows["bitmap"].to_numpy(zero_copy_only=False)
     trees = np.arange(len(rows))
-    starts = np.arange(len(rows))
+
+    def is_open(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        in_this_tile = slices[left] + slices[right] == low[left] + high[left]
+        is_apart = (components[left] != components[right]) & (trees[left] != trees[right])
+        return in_this_tile & is_apart
+
+    def signatures_agree(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (signatures[left] == signatures[right]).sum(axis=1) >= minhash.least_agreement
+
+    def bitmaps_allow(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        differences = np.fromiter(map(least_differences, bitmaps[left], bitmaps[right]), np.int64)
+        return differences <= minhash.most_differences(sizes[left] + sizes[right])
+
+    for pairs in _pairings(_tile_numbers(rows)):
+        for test in (is_open, signatures_agree, bitmaps_allow):
+            pairs = pairs[:, test(*pairs)]
+        if pairs.size:
+            yield pairs[:, _join_trees(trees, pairs)] if forest else pairs
+
+
+def _pairings(tiles: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs within all tiles, at most one for each row at a time.
+
+    A tile's first row meets the others first, so that copies form flat stars. Then come the rows
+    that are one apart, two apart, and so on.
+    """
+    first_rows = np.searchsorted(tiles, tiles)
+    right = np.flatnonzero(first_rows < np.arange(len(tiles)))
+    yield np.stack([first_rows[right], right])
     for gap in count(1):
-        starts = starts[starts + gap < len(rows)]
-        starts = starts[tiles[starts] == tiles[starts + gap]]
-        if not len(starts):
+        right = right[right - gap > first_rows[right]]
+        if not len(right):
             return
-        left = starts[
-            (slices[starts] + slices[starts + gap] == low[starts] + high[starts])
-            & (components[starts] != components[starts + gap])
-            & (trees[starts] != trees[starts + gap])
-        ]
-        agreement = (signatures[left] == signatures[left + gap]).sum(axis=1)
-        left = left[agreement >= minhash.least_agreement]
-        differences = list(map(least_differences, bitmaps[left], bitmaps[left + gap]))
-        left = left[differences <= minhash.most_differences(sizes[left] + sizes[left + gap])]
-        if forest and len(left):
-            left = _join_trees(trees, left, gap)
-        if len(left):
-            yield left, left + gap
-
-
-def _join_trees(trees: np.ndarray, left: np.ndarray, gap: int) -> np.ndarray:
-    """The pairs that close no cycle. Afterwards ``trees`` again names the root of every row."""
-    joining = []
-    for row in left.tolist():
-        one, other = _root(trees, row), _root(trees, row + gap)
-        if one != other:
-            trees[max(one, other)] = min(one, other)
-            joining.append(row)
+        yield np.stack([right - gap, right])
+
+
+def _join_trees(trees: np.ndarray, pairs: np.ndarray) -> list[bool]:
+    """Whether each pair joins two trees. Afterwards ``trees`` again names every row's root."""
+    joins = []
+    for left, right in pairs.T.tolist():
+        one, other = _root(trees, left), _root(trees, right)
+        trees[max(one, other)] = min(one, other)
+        joins.append(one != other)
     while (trees[trees] != trees).any():
         trees[:] = trees[trees]
-    return np.array(joining)
+    return joins
 
 
 def _root(trees: np.ndarray, row: int) -> int:
