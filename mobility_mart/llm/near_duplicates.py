@@ -14,14 +14,16 @@ Every proposed pair is confirmed on its full shingle sets before it counts as a
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from mobility_mart.llm.blocks import describe_texts, in_blocks, utf8
 from mobility_mart.llm.documents import among, without
 from mobility_mart.llm.minhash import MinHash
 from mobility_mart.llm.stars import star_components
 from mobility_mart.llm.tiles import likely_pairs
+from mobility_mart.operators.ranking import top_per_group
 from mobility_mart.operators.skew import lookup_join
 from mobility_mart.sources.scratch import Workspace, materialize
 
@@ -49,7 +51,7 @@ def find_near_duplicates(
 
     A text that is null or has no word is linked with nothing. So is a row with a null id, which
     is kept and has a null component. Rows that share an id are one document with the links of all
-    its texts. An empty table gives no rows.
+    its texts. Other columns are ignored, and an empty table gives no rows.
     """
     minhash = MinHash(shingle_words, threshold, miss_rate, seed)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -125,7 +127,7 @@ class _Search:
             return roots
 
         remaining = likely_pairs(self._open_tiles(reopened), self.minhash, forest=False)
-        bridges = self._confirmed(remaining).where("linked")
+        bridges = self._confirmed(remaining.select("left", "right").distinct()).where("linked")
         for side in ("left", "right"):
             bridges = _with_component(bridges, roots, f"{side}_root", of=side)
         mergers = star_components(bridges.select("left_root", "right_root"), self.workspace)
@@ -164,9 +166,9 @@ class _Search:
         return members.join(self.suspects.drop("text"), "doc_id")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """Each pair once, with the ``buckets`` that proposed it and whether it is ``linked``."""
-        minhash = self.minhash
-        pairs = pairs.groupBy("left", "right").agg(F.collect_set("bucket").alias("buckets"))
+        """Add whether the texts of the ``left`` and ``right`` id are really ``linked``."""
+        minhash, columns = self.minhash, pairs.columns
+        schema = StructType([*pairs.schema, StructField("linked", BooleanType())])
         for side in ("left", "right"):
             texts = self.suspects.select(F.col("doc_id").alias(side), utf8().alias(f"{side}_text"))
             pairs = pairs.join(texts, side)
@@ -174,22 +176,26 @@ class _Search:
         def confirm(batches):
             for block in in_blocks(batches, "left_text"):
                 linked = pa.array(minhash.confirm(block["left_text"], block["right_text"]))
-                yield block.select(["left", "right", "buckets"]).append_column("linked", linked)
+                yield block.select(columns).append_column("linked", linked)
 
-        schema = "left long, right long, buckets array<long>, linked boolean"
         return self.workspace.store(pairs.mapInArrow(confirm, schema))
 
 
-def _thinned(pairs: DataFrame, sliced: Column) -> DataFrame:
-    """Of the proposals from ``sliced`` buckets, only each document's smallest few partners.
+def _thinned(forests: DataFrame, sliced: Column) -> DataFrame:
+    """Each proposed pair, with the ``buckets`` that rely on it: those that are not ``sliced``.
 
-    Otherwise the texts of a large group would travel once for each band. Those buckets are all
-    reopened, so a link that is passed over here and turns out to matter is still found.
+    Of the pairs on which none relies, a document keeps only its smallest few partners. Otherwise
+    the texts of a large group would travel once for each band. Sliced buckets are all reopened, so
+    a link that is passed over here and turns out to matter is still found.
     """
-    ends = F.when(sliced, F.array("left", "right")).otherwise(F.array("right"))
-    place = F.dense_rank().over(Window.partitionBy("end", sliced).orderBy("left", "right"))
-    ranked = pairs.withColumn("end", F.explode(ends)).withColumn("place", place)
-    return ranked.where(~sliced | (F.col("place") <= _PARTNERS_FROM_SLICES))
+    buckets = F.collect_set(F.when(~sliced, F.col("bucket"))).alias("buckets")
+    is_needed = F.size("buckets") > 0
+    ends = F.when(is_needed, F.array("right")).otherwise(F.array("left", "right"))
+    pairs = forests.groupBy("left", "right").agg(buckets).withColumn("end", F.explode(ends))
+    # A needed pair is a group of its own, so it always stays.
+    rivals = ["end", F.when(is_needed, F.col("left"))]
+    kept = top_per_group(pairs, rivals, ["left", "right"], _PARTNERS_FROM_SLICES)
+    return kept.select("left", "right", "buckets")
 
 
 def _random_slice(n_slices: Column) -> Column:
