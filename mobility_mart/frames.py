@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,3 +23,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def drop_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all of ``columns``. Unlike ``dropna``, this filter reaches the scan."""
     return rows.where(reduce(operator.and_, [F.col(name).isNotNull() for name in columns]))
+
+
+def sort_few(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Order a report with a row for each period or age, without the sampling job of a full sort."""
+    return rows.repartition(1).sortWithinPartitions(*order)

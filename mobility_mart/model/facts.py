@@ -24,6 +24,7 @@ from mobility_mart.sources.scratch import materialize
 
 # A calendar does not grow with the facts, so one of up to about a century is always broadcast.
 _SMALL_CALENDAR_BYTES = 2 << 20
+_BEFORE_ANY_CALENDAR = "DATE '0000-01-01'"
 
 
 def rider_age(as_of: date | None) -> Column:
@@ -92,7 +93,9 @@ def trips_made(trips: DataFrame) -> Column:
 
 def join_calendar(facts: DataFrame, instant: str, dates: DataFrame, *columns: str) -> DataFrame:
     """Keep the facts whose day is in the calendar, and add ``CalendarDate`` and ``columns``."""
-    dated = facts.withColumn("CalendarDate", F.to_date(instant))
+    # For a key that can be null, Spark adds a filter that would parse every instant a second time.
+    day = F.coalesce(F.to_date(instant), F.expr(_BEFORE_ANY_CALENDAR))
+    dated = facts.withColumn("CalendarDate", day)
     days = dates.select("CalendarDate", *columns)
     if estimated_bytes(days) <= _SMALL_CALENDAR_BYTES:
         return dated.join(F.broadcast(days), "CalendarDate")

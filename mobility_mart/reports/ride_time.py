@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility_mart.frames import drop_nulls
+from mobility_mart.frames import drop_nulls, sort_few
 from mobility_mart.functions.measures import minutes_to_hours, relation_type
 from mobility_mart.functions.numbers import rounded_ratio, share_of_total
 from mobility_mart.model.facts import (
@@ -56,12 +56,13 @@ class RideTimeReports:
 
     def top_start_stations(self, k: int = 10) -> DataFrame:
         """The ``k`` start stations with the most minutes; ties go to the id that sorts first."""
-        hours = _with_hours(self._totals("start_station_id"), places=2)
+        stations = drop_nulls(self._totals("start_station_id"), "start_station_id")
+        hours = _with_hours(stations, places=2)
         return hours.orderBy(F.desc("trip_duration_min"), "start_station_id").limit(k)
 
     def by_age(self) -> DataFrame:
         """Minutes and hours for every known rider age, the most first."""
-        hours = _with_hours(self._totals("rider_age"), places=2)
+        hours = _with_hours(drop_nulls(self._totals("rider_age"), "rider_age"), places=2)
         return self._sorted(hours, F.desc("trip_duration_min"), "rider_age")
 
     def by_membership(self, riders: DataFrame, is_gold: bool = True) -> DataFrame:
@@ -85,14 +86,14 @@ class RideTimeReports:
         return self._sorted(shares, F.desc("trip_duration_min"), "relation_type")
 
     def _totals(self, *keys: str) -> DataFrame:
-        """Trips and minutes for each value of ``keys`` but null."""
+        """Trips and minutes for each value of ``keys``; a null one may be left out."""
         if self._shared is None:
-            return drop_nulls(self._trips, *keys).groupBy(*keys).agg(*_sums(self._trips))
+            return self._trips.groupBy(*keys).agg(*_sums(self._trips))
         # In the rows of the other grains, these keys are null.
         return drop_nulls(self._shared, *keys).select(*keys, *_SUMS)
 
     def _sorted(self, rows: DataFrame, *order: Column | str) -> DataFrame:
-        return rows.orderBy(*order) if self._ordered else rows
+        return sort_few(rows, *order) if self._ordered else rows
 
 
 def by_week(trips: DataFrame, dates: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ exact decimals and only then shown as a double, so no total depends on partition
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility_mart.frames import drop_nulls
+from mobility_mart.frames import drop_nulls, sort_few
 from mobility_mart.functions.dates import year_and_month
 from mobility_mart.functions.measures import age_at_account_start
 from mobility_mart.functions.numbers import total
@@ -69,7 +69,7 @@ class SpendReports:
         return self._sorted(periods.select(period, "payment_amount", *labels), period)
 
     def _sorted(self, rows: DataFrame, *order: Column | str) -> DataFrame:
-        return rows.orderBy(*order) if self._ordered else rows
+        return sort_few(rows, *order) if self._ordered else rows
 
     def _spend(self, by_age: bool) -> DataFrame:
         if self._daily is not None:

@@ -76,7 +76,7 @@ def test_a_table_is_searched_for_hot_keys_once(spark, folders):
 def test_all_reports_share_a_pass_and_sort_nothing(run, configure):
     configure({"spark.sql.maxMetadataStringLength": 1_000})
     plan = plan_of(run("run_all_reports"))
-    assert plan.count("gold/trips.parquet") == 1 and "rangepartitioning" not in plan
+    assert plan.count("gold/trips.parquet") == 1 and "Sort [" not in plan
 
 
 @pytest.mark.parametrize("name", ["top_start_stations", "preview_earliest_payments"])
