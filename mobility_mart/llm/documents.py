@@ -1,8 +1,22 @@
-"""Naming the rows of a documents table, so that verdicts travel without the texts."""
+"""Naming the rows of a documents table, and selecting by name while moving few texts.
+
+Keys too many to broadcast are first condensed into a Bloom filter of bounded size. Only the rows
+that it cannot rule out then take part in the exact join.
+"""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.operators.skew import fits_broadcast
+
+# A key sets four bits of one 64-bit cell. With six keys to a cell, 2 percent of other keys pass.
+_BITS_PER_KEY = 4
+_KEYS_PER_CELL = 6
+# About 100 MB once broadcast. With keys for more cells than this, all rows are joined.
+_MOST_CELLS = 1 << 22
+
 
 def row_key(docs: DataFrame, *more: str) -> Column:
     """A small ``key`` shared only by rows equal in ``doc_id``, ``text`` and ``more`` columns.
@@ -14,10 +28,31 @@ def row_key(docs: DataFrame, *more: str) -> Column:
 
 
 def without(docs: DataFrame, key: Column, leaving: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in the one column of ``leaving``."""
-    return docs.join(leaving, key == leaving[0], "left_anti")
+    """The rows of ``docs`` whose ``key`` is not in the one column of the stored ``leaving``."""
+    possible, others = _sift(docs, key, leaving)
+    return others.union(possible.join(leaving, key == leaving[0], "left_anti"))
 
 
 def among(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is in the one column of ``chosen``."""
-    return docs.join(chosen, key == chosen[0], "left_semi")
+    """The rows of ``docs`` whose ``key`` is in the one column of the stored ``chosen``."""
+    possible, _ = _sift(docs, key, chosen)
+    return possible.join(chosen, key == chosen[0], "left_semi")
+
+
+def _sift(docs: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``keys``, and those whose key is surely not."""
+    if fits_broadcast(keys) or (n_cells := keys.count() // _KEYS_PER_CELL + 1) > _MOST_CELLS:
+        return docs, docs.where(F.lit(False))
+    cell, bits = _cell_and_bits(keys[0], n_cells)
+    cells = F.broadcast(keys.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")))
+    cell, bits = _cell_and_bits(key.cast(keys.schema[0].dataType), n_cells)
+    matches = (cells["cell"] == cell) & (cells["bits"].bitwiseAND(bits) == bits)
+    return docs.join(cells, matches, "left_semi"), docs.join(cells, matches, "left_anti")
+
+
+def _cell_and_bits(key: Column, n_cells: int) -> tuple[Column, Column]:
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    cell = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(n_cells))
+    return cell, reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)

@@ -70,7 +70,8 @@ def find_near_duplicates(
         copies = lookup_join(linkable.select("doc_id", "digest"), copied, ["digest"])
 
         members = _shared_buckets(sets, workspace)
-        suspects = among(docs, docs["doc_id"], members.select("doc_id")).distinct()
+        suspect_ids = workspace.store(members.select("doc_id").distinct())
+        suspects = among(docs, docs["doc_id"], suspect_ids).distinct()
         schema = "n_shingles long, signature binary, bitmap binary"
         suspects = describe_texts(suspects, ["doc_id", "text"], minhash.sketch, schema)
         search = _Search(members, workspace.store(suspects), minhash, slice_size, workspace)
@@ -84,7 +85,7 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns."""
     leaving = find_near_duplicates(docs, **options).where(~F.col("kept"))
-    return without(docs, docs["doc_id"], leaving.select("doc_id"))
+    return without(docs, docs["doc_id"], materialize(leaving.select("doc_id"), "near-copies"))
 
 
 def _shared_buckets(sets: DataFrame, workspace: Workspace) -> DataFrame:
