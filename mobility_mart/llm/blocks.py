@@ -1,6 +1,9 @@
 """Running array code over a column of texts, about a megabyte at a time."""
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BLOCK_BYTES = 1 << 20
+# Spark's default batches are far larger, and both ends keep buffers of twice their size.
+_TRANSFER_BYTES = 4 << 20
 
 Describe = Callable[[pa.BinaryArray], Mapping[str, Sequence]]
 
@@ -31,8 +36,10 @@ def describe_texts(
 ) -> DataFrame:
     """One row for each of ``rows``: the ``keep`` columns, then the columns of ``schema``.
 
-    ``describe`` turns a block of whole texts, as bytes and never null, into those columns.
+    ``describe`` turns a block of whole texts, as bytes and never null, into those columns. This
+    sets the session's size limit for Arrow batches.
     """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _TRANSFER_BYTES)
     source = rows.select(*keep, utf8(text).alias("_text"))
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
@@ -50,6 +57,7 @@ def describe_texts(
 
 def in_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds a megabyte, and at most one text more."""
+    _release_memory()
     for batch in batches:
         sizes = byte_lengths(batch[column])
         block_numbers = (np.cumsum(sizes) - sizes) // _BLOCK_BYTES
@@ -85,3 +93,12 @@ def lower_ascii(texts: pa.Array) -> pa.StringArray:
 def as_strings(texts: pa.Array) -> pa.StringArray:
     """Bytes as strings, unchecked, for Arrow's functions that look at ASCII only."""
     return texts.cast(pa.binary()).view(pa.string())
+
+
+def _release_memory() -> None:
+    """Hand back what earlier tasks have left behind, since Spark reuses its Python workers."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
