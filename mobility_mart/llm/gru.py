@@ -4,7 +4,7 @@ Windows of bytes are arrays of shape (time, window), filled up with ``PADDING``.
 run at once along a leading axis, the second on reversed time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,8 @@ import numpy as np
 PADDING = 256
 _N_SYMBOLS = 257
 _N_GATES = 3
+# Where each gate's and direction's symbols begin in the flattened input weights.
+_FIRST_ROWS = np.arange(_N_GATES * 2).reshape(_N_GATES, 2, 1) * _N_SYMBOLS
 
 
 class Network(NamedTuple):
@@ -55,7 +57,7 @@ def loss_and_gradients(
     network: Network, windows: np.ndarray, labels: np.ndarray
 ) -> tuple[float, Network]:
     """The mean cross-entropy over all bytes, and its gradient by backpropagation through time."""
-    steps = list(_run(network, windows))
+    steps = [_Step(*map(np.copy, step)) for step in _run(network, windows)]
     probabilities = _probabilities(network, steps)
     is_byte = windows != PADDING
     weights = (is_byte / is_byte.sum()).astype(probabilities.dtype)
@@ -78,7 +80,7 @@ def loss_and_gradients(
         d_recurrent += step.before.mT @ d_products
         d_state = d_state * step.update + (d_products @ network.recurrent.mT).sum(axis=0)
 
-    rows = _input_rows(windows)[::-1].ravel()
+    rows = (_both_ways(windows)[::-1, None] + _FIRST_ROWS).ravel()
     by_unit = np.stack(d_gates).reshape(len(rows), -1).T
     d_inputs = np.stack([np.bincount(rows, unit, network.inputs[..., 0].size) for unit in by_unit])
     d_inputs = d_inputs.T.reshape(network.inputs.shape).astype(network.inputs.dtype)
@@ -116,35 +118,34 @@ def train(
 
 
 def _run(network: Network, windows: np.ndarray) -> Iterator[_Step]:
+    """Each step overwrites the arrays of the one before, which keeps them in the cache."""
     n_units = network.inputs.shape[-1]
     table = network.inputs.reshape(-1, n_units)
-    state = np.zeros((2, windows.shape[1], n_units), table.dtype)
-    for rows in _input_rows(windows):
-        gates, products = table.take(rows, axis=0), state @ network.recurrent
-        update, reset, candidate = gates
+    before, state = np.zeros((2, 2, windows.shape[1], n_units), table.dtype)
+    gates, products = np.empty((2, _N_GATES, *state.shape), table.dtype)
+    update, reset, candidate = gates
+    for symbols in _both_ways(np.ascontiguousarray(windows, np.intp)):
+        before, state = state, before
+        # Any mode but the default spares a copy, and no row is out of range.
+        table.take(symbols + _FIRST_ROWS, axis=0, out=gates, mode="clip")
+        np.matmul(before, network.recurrent, out=products)
         gates[:2] += products[:2]
         _logistic_in_place(gates[:2])
-        candidate += reset * products[2]
+        candidate += np.multiply(reset, products[2], out=state)
         np.tanh(candidate, out=candidate)
-        before, state = state, state - candidate
+        np.subtract(before, candidate, out=state)
         state *= update
         state += candidate
         yield _Step(before, update, reset, products[2], candidate, state)
 
 
-def _probabilities(network: Network, steps) -> np.ndarray:
+def _probabilities(network: Network, steps: Iterable[_Step]) -> np.ndarray:
     forward, backward = np.stack([network.outputs @ step.state.mT for step in steps], axis=2)
     scores = forward + backward[:, ::-1] + network.bias
     odds = np.exp(scores - scores.max(axis=0))
     return odds / odds.sum(axis=0)
 
 
-def _input_rows(windows: np.ndarray) -> np.ndarray:
-    """The rows of the flattened input weights to read, as (time, gate, direction, window)."""
-    first_rows = np.arange(_N_GATES * 2).reshape(_N_GATES, 2, 1) * _N_SYMBOLS
-    return _both_ways(windows)[:, None] + first_rows
-
-
 def _both_ways(by_time: np.ndarray) -> np.ndarray:
     return np.stack([by_time, by_time[::-1]], axis=1)
 

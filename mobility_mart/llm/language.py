@@ -5,6 +5,7 @@ windows advance together. The probabilities of all its bytes are then averaged.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,22 +32,23 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: Network | None
 
-    def read(self, texts: pa.Array) -> dict:
-        """Each text's mean ``probabilities`` and its ``byte_labels``, both by language number."""
+    def read(self, texts: pa.Array, byte_labels: bool = False) -> dict:
+        """Each text's mean ``probabilities`` by language, and if asked its ``byte_labels``."""
         windows, owners, lengths = _windows(texts)
         totals = np.zeros((len(texts), len(self.languages)))
         labels = np.empty(windows.shape[::-1], np.uint8)
         for start in range(0, len(owners), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
             probabilities = label_probabilities(self.network, windows[:, part])
-            labels[part] = probabilities.argmax(axis=0).T
+            if byte_labels:
+                labels[part] = probabilities.argmax(axis=0).T
             probabilities *= windows[:, part] != PADDING
             np.add.at(totals, owners[part], probabilities.sum(axis=1).T)
-        byte_labels = np.split(labels[windows.T != PADDING], np.cumsum(lengths)[:-1])
-        return {
-            "probabilities": list(totals / np.maximum(totals.sum(axis=1, keepdims=True), 1)),
-            "byte_labels": [text_labels.tobytes() for text_labels in byte_labels],
-        }
+        columns = {"probabilities": list(totals / np.maximum(totals.sum(axis=1, keepdims=True), 1))}
+        if byte_labels:
+            by_text = np.split(labels[windows.T != PADDING], np.cumsum(lengths)[:-1])
+            columns["byte_labels"] = [own.tobytes() for own in by_text]
+        return columns
 
 
 def fit_languages(
@@ -89,7 +91,8 @@ def identify_languages(
     language, score = F.lit(UNDETERMINED), F.lit(0.0)
     if model.languages:
         schema = ", ".join(["probabilities array<double>", *[f"{name} binary" for name in extras]])
-        read = describe_texts(docs, ["doc_id", _has_letter().alias("readable")], model.read, schema)
+        keep = ["doc_id", _has_letter().alias("readable")]
+        read = describe_texts(docs, keep, partial(model.read, byte_labels=byte_labels), schema)
         best = F.array_max("probabilities")
         winner = F.lit(list(model.languages))[F.array_position("probabilities", best) - 1]
         language = F.when(F.col("readable"), winner).otherwise(language)
