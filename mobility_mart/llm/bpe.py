@@ -38,7 +38,7 @@ class ByteBpe:
             raise ValueError("Every single byte needs a rank")
         self.model = _serialise([_to_piece(token) for token in sorted(ranks, key=ranks.get)])
         self._splitter = regex.compile(pattern)
-        self._memo: WordMemo[bytes] = WordMemo()
+        self._memo: WordMemo[str, bytes] = WordMemo()
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:

@@ -1,23 +1,23 @@
 """Remembering what words have come to, in bounded memory, since most words come again."""
 
 from collections.abc import Callable, Iterable
-from typing import Generic, TypeVar
+from typing import AnyStr, Generic, TypeVar
 
 T = TypeVar("T")
 
 _MOST_CHARACTERS = 4_000_000
 
 
-class WordMemo(Generic[T]):
+class WordMemo(Generic[AnyStr, T]):
     """Results by word. When the words exceed a few megabytes, it starts afresh."""
 
     def __init__(self):
-        self._results: dict[str, T] = {}
+        self._results: dict[AnyStr, T] = {}
         self._characters = 0
 
     def covering(
-        self, words: Iterable[str], work_out: Callable[[list[str]], Iterable[T]]
-    ) -> Callable[[str], T]:
+        self, words: Iterable[AnyStr], work_out: Callable[[list[AnyStr]], Iterable[T]]
+    ) -> Callable[[AnyStr], T]:
         """A lookup that knows all ``words``. Those not seen before are worked out in one call."""
         if self._characters > _MOST_CHARACTERS:
             self._results, self._characters = {}, 0

@@ -7,6 +7,9 @@ begin a pre-token, and which the cut at the end of the left chunk cannot have mo
 Such a splice is exact. The pre-tokenizer scans from left to right and remembers nothing, and no
 token crosses a pre-token. So the left chunk, being right from its own seam on, is right up to this
 one, and from here the right chunk is scanned just as the whole text would be.
+
+A text of one chunk has no seam to find and needs no offsets. Such texts are cut at the ends of
+their words, which no pre-token crosses either, and each different word is encoded once.
 """
 
 import json
@@ -22,13 +25,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from mobility_mart.llm.blocks import byte_lengths, describe_texts
+from mobility_mart.llm.blocks import bounds_of, byte_lengths, describe_texts, joined_bytes
 from mobility_mart.llm.memo import WordMemo
 
 # A cut can move the last two starts before it, as in "'r|e" or a run of spaces. One more is spare.
 _UNSETTLED_STARTS = 3
-# No pre-token runs on from a visible character into white space, whatever stands around them.
-_WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+# No pre-token runs on from a visible character into white space, or from a letter into a stop.
+_WORD_END = re.compile(r"(?<=\S)(?=[ \n])|(?<=[a-z])(?=[.,])")
+# A space and a run of Latin or Cyrillic letters make one pre-token in every version of Unicode.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]*")
+# A byte-level model spells the bytes that Latin-1 cannot show as the letters from U+0100 on.
+_LETTER_OF_BYTE = {byte: n for n, byte in enumerate([*range(33), *range(127, 161), 173], 0x100)}
+# The last two UTF-8 bytes of each white-space character beyond ASCII.
+_WIDE_SPACE_ENDS = [
+    int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()
+]
 
 
 class Count(NamedTuple):
@@ -66,20 +77,27 @@ class TokenCounter:
         # A post-processor adds no token here, but it may trim the offsets.
         plain = {"truncation": None, "padding": None, "post_processor": None}
         self._definition = json.dumps(settings | plain)
-        self._memo: WordMemo[int] = WordMemo()
+        self._memo: WordMemo[bytes, int] = WordMemo()
         self._chunk_chars = chunk_chars
         self._overlap_chars = overlap_chars
-        self._longest_special = max([0, *(len(t["content"]) for t in settings["added_tokens"])])
+        specials = [token["content"] for token in settings["added_tokens"]]
+        self._longest_special = max(map(len, specials), default=0)
+        self._has_special_words = any(map(_PLAIN_WORD.fullmatch, specials))
 
     def describe(self, texts: pa.Array) -> dict:
         """The ``n_bytes`` of each text and the fields of its ``Count``."""
-        counts = np.array([self.count(t.decode(errors="replace")) for t in texts.to_pylist()])
-        return {"n_bytes": byte_lengths(texts), **dict(zip(Count._fields, counts.T))}
+        n_bytes = byte_lengths(texts)
+        is_short = n_bytes <= self._chunk_chars
+        counts = np.zeros((len(texts), len(Count._fields)), np.int64)
+        counts[is_short, 0] = self._count_lone_chunks(texts.filter(is_short))
+        for row in np.flatnonzero(~is_short):
+            counts[row] = self.count(texts[row].as_py().decode(errors="replace"))
+        return {"n_bytes": n_bytes, **dict(zip(Count._fields, counts.T))}
 
     def count(self, text: str) -> Count:
         """Count one text. An overlap without a seam is widened on both sides until it has one."""
-        if len(text) <= self._chunk_chars:
-            return Count(self._count_lone_chunk(text))
+        if not text:
+            return Count(0)
         n_tokens = n_splices = n_widenings = seam = 0
         overlap = self._overlap_chars
         left = self._encode(text, 0, self._chunk_chars)
@@ -98,13 +116,23 @@ class TokenCounter:
         n_tokens += len(left.encoding) - left.tokens_before(seam)
         return Count(n_tokens, n_splices, n_widenings)
 
-    def _count_lone_chunk(self, text: str) -> int:
-        """With no seam to find, no offsets are needed, so each different word is encoded once."""
-        words = _WORD_END.split(text)
-        return sum(map(self._memo.covering(words, self._count_words), words))
-
-    def _count_words(self, words: list[str]) -> Iterator[int]:
-        return (len(self._tokenizer.encode(word, add_special_tokens=False)) for word in words)
+    def _count_lone_chunks(self, texts: pa.Array) -> np.ndarray:
+        words, first_words = _split_at_word_ends(texts)
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        tokens_of = self._memo.covering(distinct, self._count_words)
+        n_tokens = np.fromiter(map(tokens_of, distinct), np.int64)[numbered.indices.to_numpy()]
+        return np.diff(bounds_of(n_tokens)[first_words])
+
+    def _count_words(self, words: list[bytes]) -> Iterator[int]:
+        """A word that is one pre-token goes straight to the model, at a third of the cost."""
+        merge = self._tokenizer.model.tokenize
+        for word in words:
+            text = word.decode(errors="replace")
+            if _PLAIN_WORD.fullmatch(text) and not self._has_special_words:
+                yield len(merge(word.decode("latin-1").translate(_LETTER_OF_BYTE)))
+            else:
+                yield len(self._tokenizer.encode(text, add_special_tokens=False))
 
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -137,6 +165,23 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, **size
     )
 
 
+def _split_at_word_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, each with the white space before it, and the bounds of each text among them."""
+    data, bounds = joined_bytes(texts)
+    is_gap = (data == ord(" ")) | (data == ord("\n"))
+    ends = np.flatnonzero(is_gap[1:] & (data[:-1] > ord(" "))) + 1
+    last_two_bytes = data[ends - 2].astype(np.int32) << 8 | data[ends - 1]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[ends] = ~np.isin(last_two_bytes, _WIDE_SPACE_ENDS)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, bounds)
+
+
 def _require_stable_seams(settings: dict) -> None:
     splitter = settings["pre_tokenizer"] or {}
     looks_around = ("lstrip", "rstrip", "single_word")

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import struct
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +20,8 @@ from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import documents, odd_rows
 
 FRAGMENTS = ["'", "r", "e", "'ll", " ", "  ", "\n", "\xa0", "7", "é", "漢", "🙂", "<|", "|>", "the"]
-TRICKY_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=150).map("".join)
+FRAGMENTS += [".", ",", "à", "í", "×", "Ж", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=150).map("".join)
 
 
 def packed(ids: list[int]) -> bytes:
@@ -56,6 +58,11 @@ def expected_count(tokenizer_path):
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
+@pytest.fixture(scope="module")
+def counter(tokenizer_path) -> TokenCounter:
+    return TokenCounter(tokenizer_path)
+
+
 @pytest.fixture(scope="module")
 def tiny_chunks(tokenizer_path) -> list[TokenCounter]:
     return [TokenCounter(tokenizer_path, *sizes) for sizes in [(2, 1), (23, 5), (40, 30)]]
@@ -117,6 +124,34 @@ def test_no_cut_changes_a_count(tiny_chunks, expected_count, text):
         assert counter.count(text).n_tokens == expected_count(text)
 
 
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(TRICKY_TEXTS.map(str.encode) | st.binary(max_size=20), min_size=1))
+def test_a_block_of_short_texts_counts_as_each_does_alone(counter, expected_count, texts):
+    counts = counter.describe(pa.array([b"sliced off ", *texts])[1:])["n_tokens"]
+    assert list(counts) == [expected_count(text.decode(errors="replace")) for text in texts]
+
+
+def test_no_word_ends_inside_a_run_of_white_space(counter, expected_count):
+    spaces = [char for char in map(chr, range(sys.maxunicode + 1)) if char.isspace()]
+    texts = [f"a{space * n}{gap}{space} b" for space in spaces for n in (1, 2) for gap in " \n"]
+    counts = counter.describe(pa.array(texts, pa.binary()))["n_tokens"]
+    assert list(counts) == [expected_count(text) for text in texts]
+
+
+def test_every_early_character_counts_right_inside_a_word(counter, expected_count):
+    texts = [f"{char}the a{char}{char}b." for char in map(chr, range(0x500))]
+    counts = counter.describe(pa.array(texts, pa.binary()))["n_tokens"]
+    assert list(counts) == [expected_count(text) for text in texts]
+
+
+def test_a_special_string_of_letters_is_one_token(tokenizer_path, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.add_special_tokens(["qzxqzx"])
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    counts = TokenCounter(f"{tmp_path}/tokenizer.json").describe(pa.array([b"aqzxqzxb"]))
+    assert list(counts["n_tokens"]) == [3]
+
+
 def test_a_tokenizer_without_proven_seams_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter(jobs.tokenizer_file("word_bpe_49k.json"))
