@@ -29,7 +29,9 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    # A long session forgets its skipped stages first, however recent. They moved no rows.
+    for stage_id in filter(context.statusTracker().getStageInfo, stage_ids):
         stage = core.statusStore().lastStageAttempt(stage_id)
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
