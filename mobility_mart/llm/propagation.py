@@ -4,17 +4,18 @@ After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massiv
 Spark finds the moves. Only their totals by pair of shards are collected, to set the quotas.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.operators.skew import lookup_join
+from mobility_mart.operators.sliced_window import scan_in_slices
 from mobility_mart.sources.scratch import Workspace, in_few_tasks
 
-# Moves of like gain are admitted in about this many lots, or one for each pair of shards.
+# Moves of like gain are first offered in about this many lots, or one for each pair of shards.
 _LOTS = 16_384
 
 
@@ -34,23 +35,36 @@ def propagate(
 
     ``arcs`` holds each link as ``node`` and ``neighbour`` in both directions. No shard's ``bytes``
     grow beyond ``capacity``. Every pass leaves fewer links cut, so the passes end.
+
+    A pass admits whole lots, and then gives the room that is left to refused moves one by one. If
+    any move pays and fits, one such move has the first turn, so the pass moves at least one node.
     """
     n_arcs = arcs.count()
     arcs = in_few_tasks(arcs, n_arcs)
     loads = shard_loads(labels, n_shards)
+    crowded = set()
     for pass_number in count():
         labels = in_few_tasks(labels, n_arcs)
-        wishes = workspace.store(_wishes(labels, arcs, [capacity - load for load in loads]))
+        wishes = workspace.store(_wishes(labels, arcs, _room(loads, capacity), crowded))
         if wishes.isEmpty():
             return labels
         moves = workspace.store(_ranked(_undisputed(wishes, arcs), n_shards, pass_number))
-        lots = moves.groupBy("rank", "shard", "target").agg(F.sum("bytes")).collect()
-        admitted, loads = admit([Lot(*row) for row in lots], loads, capacity)
-        if not any(admitted):
-            return labels
-        lowest = F.array(*[F.lit(own[-1].rank if own else None) for own in admitted])
-        moving = moves.where(F.col("rank") >= lowest[F.col("target")]).select("node", "target")
-        moved = labels.join(moving, "node", "left")
+        lots = _lots(moves)
+        admitted, loads = admit(lots, loads, capacity)
+        crowded = {lot.target for lot in set(lots).difference(*admitted)}
+        lowest = F.array(*[F.lit(own[-1].rank if own else None).cast("long") for own in admitted])
+        is_admitted = F.coalesce(F.col("rank") >= lowest[F.col("target")], F.lit(False))
+        moving = moves.where(is_admitted)
+        if crowded:
+            singles = workspace.store(_fitting(moves.where(~is_admitted), _room(loads, capacity)))
+            partial_lots = _lots(singles)
+            if not partial_lots and not any(admitted):
+                return labels
+            for lot in partial_lots:
+                loads[lot.target] += lot.bytes
+                loads[lot.shard] -= lot.bytes
+            moving = moving.unionByName(singles)
+        moved = labels.join(moving.select("node", "target"), "node", "left")
         labels = workspace.store(
             moved.select("node", "bytes", F.coalesce("target", "shard").alias("shard"))
         )
@@ -86,19 +100,50 @@ def admit(
     return admitted, after
 
 
-def _wishes(labels: DataFrame, arcs: DataFrame, rooms: Sequence[int]) -> DataFrame:
-    """The nodes with more neighbours in another shard, the ``target``, than in their own."""
+def _room(loads: Sequence[int], capacity: int) -> Column:
+    """The bytes that a row's ``target`` can still take in."""
+    return F.lit([capacity - load for load in loads])[F.col("target")]
+
+
+def _lots(moves: DataFrame) -> list[Lot]:
+    totals = moves.groupBy("rank", "shard", "target").agg(F.sum("bytes"))
+    return [Lot(*row) for row in totals.collect()]
+
+
+def _fitting(moves: DataFrame, room: Column) -> DataFrame:
+    """Of the moves that fit alone, each target's best for as long as their total fits too."""
+    queued = scan_in_slices(
+        moves.where(F.col("bytes") <= room).withColumn("queue", -F.col("rank")),
+        ["target"],
+        ["queue", "bytes", "node"],
+        F.col("queue"),
+        running_total={"through": F.col("bytes")},
+    )
+    return queued.where(F.col("through") <= room).select(*moves.columns)
+
+
+def _wishes(
+    labels: DataFrame, arcs: DataFrame, room: Column, crowded: Collection[int]
+) -> DataFrame:
+    """The nodes with more neighbours in another shard, the ``target``, than in their own.
+
+    A shard with room for the node is chosen over a better one without. A move into a ``crowded``
+    shard, one that has just refused a lot, takes a later turn, so that its neighbour can come out.
+    """
     theirs = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
     votes = lookup_join(arcs, theirs, ["neighbour"]).groupBy("node", "target").count()
-    room = F.lit(list(rooms))[F.col("target")]
-    at_home = F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0)
+    fits, choice = F.col("bytes") <= room, F.struct("count", room.alias("room"), "target")
+    at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
+    best_fitting = F.max(F.when(fits, choice))
+    best = F.when(best_fitting["count"] > at_home, best_fitting).otherwise(F.max(choice))
     tallies = votes.join(labels, "node").groupBy("node", "shard", "bytes")
     wishes = tallies.agg(
-        F.max(F.struct("count", room, "target"))["target"].alias("target"),
-        (F.max("count") - F.sum(at_home)).alias("gain"),
+        best["target"].alias("target"),
+        (best["count"] - at_home).alias("gain"),
         F.sum("count").alias("degree"),
     )
-    turn = F.struct((F.col("bytes") > room).alias("does_not_fit"), "degree", "node")
+    is_crowded = F.col("target").isin(*crowded).alias("is_crowded")
+    turn = F.struct((~fits).alias("does_not_fit"), is_crowded, "degree", "node")
     return wishes.where(F.col("gain") > 0).withColumn("turn", turn)
 
 

@@ -5,8 +5,9 @@ import zlib
 from collections import Counter, defaultdict
 
 from mobility_mart.llm import jobs
-from mobility_mart.llm.propagation import Lot, admit
+from mobility_mart.llm.propagation import Lot, admit, propagate
 from mobility_mart.llm.sharding import assign_shards, write_shards
+from mobility_mart.sources.scratch import Workspace
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -26,6 +27,27 @@ def assert_even(assignment: list, n_shards: int, tolerance: float) -> None:
     assert all(abs(load * n_shards / loads.total() - 1) <= tolerance for load in loads.values())
 
 
+def propagated(spark, nodes: list, links: list, n_shards: int, capacity: int) -> dict[int, int]:
+    """Each node's final shard. No shard is overfull, and no move is left that pays and fits."""
+    arcs = [*links, *[link[::-1] for link in links]]
+    labels = spark.createDataFrame(nodes, "node long, bytes long, shard int")
+    with Workspace(spark, "test") as workspace:
+        given = workspace.store(spark.createDataFrame(arcs, "node long, neighbour long"))
+        labels = propagate(workspace.store(labels), given, n_shards, capacity, workspace)
+        shards = dict(rows_of(labels, "node", "shard"))
+    loads, votes = Counter(), Counter((node, shards[neighbour]) for node, neighbour in arcs)
+    for node, size, _ in nodes:
+        loads[shards[node]] += size
+    assert max(loads.values()) <= capacity
+    n_moves_left = sum(
+        votes[node, target] > votes[node, shards[node]] and loads[target] + size <= capacity
+        for node, size, _ in nodes
+        for target in range(n_shards)
+    )
+    assert n_moves_left == 0
+    return shards
+
+
 def test_supplied_copies_share_a_shard(spark, folders):
     texts = dict(rows_of(jobs.read_corpus_table(spark, folders["sf0.01"]), "doc_id", "text"))
     manifest = jobs.shard_manifest(spark, folders["sf0.01"]).collect()
@@ -42,6 +64,27 @@ def test_a_group_larger_than_a_shard_is_split(spark, no_broadcast):
     assert max(Counter(row.shard for row in assignment if row.doc_id < 200).values()) > 45
 
 
+def test_pairs_meet_beside_a_hot_group_with_large_lots(spark):
+    text = "if(id < 30000, 'A common text.', concat('Pair ', id div 2)) AS text"
+    assignment = assign_shards(spark.range(90_000).selectExpr("id AS doc_id", text), 8).collect()
+    loads = loads_with_gapless_slots(assignment)
+    assert max(loads.values()) <= 1.01 * loads.total() / 8 + 1
+    shards = {row.doc_id: row.shard for row in assignment}
+    n_split_pairs = sum(shards[one] != shards[one + 1] for one in range(30_000, 90_000, 2))
+    assert n_split_pairs == 0
+
+
+def test_a_lot_larger_than_the_room_is_admitted_in_part(spark):
+    nodes = [(node, 10, node % 2) for node in range(20_001)]
+    shards = propagated(spark, nodes, [(0, node) for node in range(1, 20_001)], 64, 100_045)
+    assert Counter(shards.values()) == {0: 10_004, 1: 9_997}
+
+
+def test_a_node_whose_best_shard_is_full_takes_the_next_best(spark):
+    nodes = [(0, 10, 0), (1, 90, 0), (2, 50, 1), (3, 50, 1), (4, 60, 2)]
+    assert propagated(spark, nodes, [(0, 2), (0, 3), (2, 3), (0, 4)], 3, capacity=100)[0] == 2
+
+
 def test_following_links_cuts_far_fewer_than_chance(spark):
     chance = random.Random(0)
     links = [(i, i // 6 * 6 + chance.randrange(6)) for i in range(120) for _ in range(4)]
