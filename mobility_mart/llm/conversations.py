@@ -7,15 +7,14 @@ Messages have a ``message_id``, the time or number at which they were ``sent``,
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobility_mart.llm.blocks import Describe, describe_texts
-from mobility_mart.llm.quotations import own_text, passages
+from mobility_mart.llm.quotations import own_text, passages_and_wholes
+from mobility_mart.llm.replies import find_replies
 from mobility_mart.operators.ranking import rank_all
 from mobility_mart.operators.skew import is_hot_key
-from mobility_mart.operators.sliced_window import scan_in_slices
-from mobility_mart.session import shuffle_partitions
 from mobility_mart.sources.scratch import Workspace, in_few_tasks, materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -29,11 +28,12 @@ def build_conversations(
     The columns are ``conversation_id``, ``part``, ``message_ids``, ``roles`` and a ChatML
     ``transcript``. A conversation beyond ``most_turns`` goes on in further parts.
 
-    A quoted sentence points to the latest earlier message that says it in its own words. A reply
-    answers the message that accounts for most of its shallowest quotation, and for ``least_match``
-    of it at least; deeper quotations stand in if that message is missing. The first reply carries
-    a conversation on. Each later one begins another, named after itself and opened by a copy of
-    the message that it answers. So every message appears, alone if nothing links it.
+    A reply answers the earlier message whose own words account for most of its shallowest
+    quotation, and for ``least_match`` of it at least; deeper quotations stand in if that message is
+    missing. Between equal matches, one that says just the quoted sentences wins, and then the
+    latest. The first reply carries a conversation on. Each later one begins another, named after
+    itself and opened by a copy of the message that it answers. So every message appears, alone if
+    nothing links it.
 
     Ties in ``sent`` go by id, and nulls come first. A null text is empty, a null role is
     ``unknown``, and long texts are kept whole. Rows equal in ``sent`` and id are one message, with
@@ -43,14 +43,14 @@ def build_conversations(
     stamp = F.struct("sent", "message_id").alias("stamp")
     with Workspace(messages.sparkSession, "conversations") as workspace:
         schema = "passages array<struct<level int, passage long, characters long>>"
-        parsed = describe_texts(messages, [stamp], _each_text("passages", passages), schema)
-        parsed = workspace.store(parsed)
+        describe = _each_text("passages", passages_and_wholes)
+        parsed = workspace.store(describe_texts(messages, [stamp], describe, schema))
         places = workspace.store(rank_all(parsed.select("stamp").distinct(), ["stamp"]))
         sentences = parsed.join(places, "stamp").select("place", F.inline("passages"))
         is_hot = is_hot_key(parsed.select(F.inline("passages")), ["passage"])
         n_messages = places.count()
-        replies = workspace.store(_replies(sentences, is_hot, n_messages, least_match))
-        turns = _turns(places, replies, n_messages, workspace)
+        replies = find_replies(sentences, is_hot, n_messages, least_match, workspace)
+        turns = _turns(places, workspace.store(replies), n_messages, workspace)
         turns = materialize(turns.join(places, "place").drop("place"), "turns")
 
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
@@ -65,30 +65,6 @@ def _each_text(column: str, parse: Callable[[str], object]) -> Describe:
     return describe
 
 
-def _replies(
-    sentences: DataFrame, is_hot: Column, n_messages: int, least_match: float
-) -> DataFrame:
-    """The ``place`` of every reply in sending order, and that of its ``parent``.
-
-    Quotations meet originals in an as-of join, so a sentence that many messages share makes no
-    more rows than it has, and is scanned in slices of the sending order.
-    """
-    slice_size = n_messages // (4 * shuffle_partitions(sentences.sparkSession)) + 1
-    traced = scan_in_slices(
-        sentences.withColumn("is_own", F.col("level") == 0),
-        ["passage"],
-        ["place", "is_own"],
-        F.when(is_hot, F.floor(F.col("place") / slice_size)),
-        previous={"parent": F.when(F.col("is_own"), F.col("place"))},
-    )
-    quoted = traced.where(~F.col("is_own")).groupBy("place", "level", "parent")
-    votes = quoted.agg(F.sum("characters").alias("matched")).repartition("place")
-    share = F.col("matched") / F.sum("matched").over(Window.partitionBy("place", "level"))
-    credible = votes.withColumn("share", share).where(F.col("share") >= least_match).dropna()
-    merit = F.struct(-F.col("level"), "matched", "parent")
-    return credible.groupBy("place").agg(F.max(merit)["parent"].alias("parent"))
-
-
 def _turns(
     places: DataFrame, replies: DataFrame, n_messages: int, workspace: Workspace
 ) -> DataFrame:

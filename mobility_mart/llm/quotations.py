@@ -33,6 +33,15 @@ def passages(message: str) -> list[tuple[int, int, int]]:
     return [(*passage, n) for passage, n in characters.items()]
 
 
+def passages_and_wholes(message: str) -> list[tuple[int, int, int]]:
+    """The ``passages``, and for each level one hash of all its sentences, with 0 characters."""
+    found, wholes = passages(message), Counter()
+    for level, passage, _ in found:
+        wholes[level] ^= passage
+    # The complement is negative, which the hash of a sentence never is.
+    return found + [(level, ~whole, 0) for level, whole in wholes.items()]
+
+
 def _levelled_lines(message: str) -> list[tuple[int, str]]:
     """Each line's quote level and what follows its marks. Fenced code quotes nothing."""
     lines, last_spoken, in_code = [], None, False

@@ -1,5 +1,7 @@
 """Threads rebuilt from quotations. Every message here is made up for the test."""
 
+import random
+
 import pytest
 
 from mobility_mart.cli import offer
@@ -7,8 +9,11 @@ from mobility_mart.llm.conversations import build_conversations
 from mobility_mart.llm.jobs import JOBS
 from mobility_mart.llm.quotations import own_text, passages
 from tests.compare import assert_same_rows, rows_of
+from tests.costs import measured_work
 from tests.llm.corpus import prose, with_clashing_columns
 
+FOOTER = "This mail is confidential and meant for its addressee only."
+
 
 def mailbox(spark, rows):
     schema = "message_id long, sent long, role string, text string"
@@ -19,6 +24,13 @@ def quote(text: str) -> str:
     return "\n".join(f"> {line}" for line in text.split("\n"))
 
 
+def parents_of(spark, texts: list[str]) -> dict[int, int]:
+    """The number of the text that each reply answers, when they are sent in the given order."""
+    messages = mailbox(spark, [(n, n, "user", text) for n, text in enumerate(texts)])
+    threads = [row.message_ids for row in build_conversations(messages).collect()]
+    return {reply: parent for ids in threads for parent, reply in zip(ids, ids[1:])}
+
+
 def test_replies_follow_what_they_quote(spark):
     question = "Is the pump broken? It hums all night."
     answer = f"On Monday, Kim wrote:\n{quote(question)}\n\nOnly the valve is."
@@ -56,6 +68,39 @@ def test_long_threads_and_a_hot_passage(spark, no_broadcast):
     assert_same_rows(rows_of(result, "conversation_id", "part", "message_ids"), expected)
 
 
+def test_an_original_keeps_the_sentences_that_others_repeat(spark):
+    question = f"Is the pump broken? {FOOTER}"
+    texts = [question, f"Lunch at noon? {FOOTER}", f"{quote(question)}\nOnly the valve is."]
+    texts += ["It hums.", "It hums. It leaks too.", "> It hums.\nOil it."]
+    assert parents_of(spark, texts) == {2: 0, 5: 3}
+
+
+def test_parents_are_those_of_a_search_through_all_pairs(spark, no_broadcast):
+    chance = random.Random(0)
+    stock = [f"Phrase {'x' * (n % 5)}{n}." for n in range(24)]
+    said = [set(chance.sample(stock[:18], chance.randint(1, 5))) for _ in range(150)]
+    texts, expected = [], {}
+    for n, own in enumerate(said):
+        layers = [set(chance.sample(stock, chance.randint(1, 7))) for _ in range(2)]
+        lines = [">" * level + " ".join(sorted(part)) for level, part in enumerate([own, *layers])]
+        texts.append("\n".join(lines))
+        for quoted in layers:
+            merits = [(sum(map(len, quoted & said[m])), quoted == said[m], m) for m in range(n)]
+            if merits and max(merits)[0] / sum(map(len, quoted)) >= 0.3:
+                expected.setdefault(n, max(merits)[2])
+    assert parents_of(spark, texts) == expected
+
+
+def test_quoting_only_common_sentences_does_not_pair_all_messages(spark, no_broadcast):
+    n = 1000
+    texts = [f"The pump hums. Kind regards. {FOOTER}"]
+    texts += [f"Note {i}. {ending}" for i in range(n) for ending in ("Kind regards.", FOOTER)]
+    replies = [f"> Lost {i}. Kind regards. {FOOTER}\nReply {i}." for i in range(n)]
+    with measured_work(spark) as work:
+        assert parents_of(spark, texts + replies) == {len(texts) + i: 0 for i in range(n)}
+    assert work.shuffled < n * n / 4
+
+
 def test_odd_messages_all_appear(spark):
     long_text = prose(1, 100_000)
     rows = [
