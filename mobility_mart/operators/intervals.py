@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_mart.operators.sizing import in_bounded_tasks
 from mobility_mart.session import shuffle_partitions
 
 _PIECE_LENGTH = 10_000
@@ -15,13 +16,19 @@ def merge_intervals(
     keys: Sequence[str],
     max_gap: int,
     sums: Sequence[str] = (),
+    *,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join each key's ranges ``first`` to ``last`` wherever they are at most ``max_gap`` apart.
 
     Ranges whose starts lie within one gap of each other always join, so an aggregate collapses
     those before the shuffle. The window then sees at most one row per gap length of a key's
     history, however many rows that key has. Columns in ``sums`` are added up.
+
+    The ranges are counted first, so that the window gets as many tasks as they need. ``sized_like``
+    is counted in their place if given: a table with no fewer rows that is cheaper to count.
     """
+    n_ranges = (intervals if sized_like is None else sized_like).count()
     merged = [
         F.min("first").alias("first"),
         F.max("last").alias("last"),
@@ -30,9 +37,9 @@ def merge_intervals(
     slot = F.col("first") - F.pmod("first", F.lit(max_gap + 1))
     in_order = Window.partitionBy(*keys).orderBy("first")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    collapsed = intervals.groupBy(*keys, slot.alias("_slot")).agg(*merged).drop("_slot")
     return (
-        intervals.groupBy(*keys, slot.alias("_slot"))
-        .agg(*merged)
+        in_bounded_tasks(collapsed, keys, n_ranges)
         .withColumn("_is_apart", F.col("first") - reach > max_gap)
         .withColumn("_run", F.count_if("_is_apart").over(in_order))
         .groupBy(*keys, "_run")

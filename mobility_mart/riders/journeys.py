@@ -15,7 +15,7 @@ LONGEST_STOP_MINUTES = 30
 
 def journeys(trips: DataFrame, stop_minutes: int = LONGEST_STOP_MINUTES) -> DataFrame:
     """One row per journey, with its first start, last end, trips and minutes ridden."""
-    return join_up(single_legs(trips), ["n_trips", "trip_minutes"], stop_minutes)
+    return join_up(single_legs(trips), ["n_trips", "trip_minutes"], stop_minutes, sized_like=trips)
 
 
 def single_legs(trips: DataFrame) -> DataFrame:
@@ -30,12 +30,18 @@ def single_legs(trips: DataFrame) -> DataFrame:
     )
 
 
-def join_up(parts: DataFrame, sums: Sequence[str], stop_minutes: int) -> DataFrame:
-    """Merge a rider's journeys that overlap or lie at most ``stop_minutes`` apart."""
+def join_up(
+    parts: DataFrame, sums: Sequence[str], stop_minutes: int, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Merge a rider's journeys that overlap or lie at most ``stop_minutes`` apart.
+
+    ``sized_like`` stands in for ``parts`` as in :func:`merge_intervals`.
+    """
     spans = parts.withColumns(
         {"first": F.unix_micros("journey_start"), "last": F.unix_micros("journey_end")}
     )
-    return merge_intervals(spans, ["rider_id"], stop_minutes * MICROS_PER_MINUTE, sums).select(
+    max_gap = stop_minutes * MICROS_PER_MINUTE
+    return merge_intervals(spans, ["rider_id"], max_gap, sums, sized_like=sized_like).select(
         "rider_id",
         F.timestamp_micros("first").alias("journey_start"),
         F.timestamp_micros("last").alias("journey_end"),

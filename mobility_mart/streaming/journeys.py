@@ -53,7 +53,7 @@ class RiderJourneys:
 
     def add_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Take in one batch of typed trips. A replayed batch changes nothing."""
-        self.table.batches.append(self._join_up(single_legs(trips)), batch_id)
+        self.table.batches.append(self._join_up(single_legs(trips), trips), batch_id)
         if self.table.is_fold_due():
             self.fold()
 
@@ -66,7 +66,7 @@ class RiderJourneys:
 
     def _merged(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         marked = self._marked(stored, new)
-        merged = self._join_up(stack([marked.where("is_near"), new]))
+        merged = self._join_up(stack([marked.where("is_near"), new]), stack([stored, new]))
         return stack([marked.where(~F.col("is_near")), merged])
 
     def _marked(self, stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ class RiderJourneys:
         joined = lookup_join(stored, reach, ["rider_id"], "left")
         return joined.select(*stored.columns, is_near.alias("is_near"))
 
-    def _join_up(self, parts: DataFrame) -> DataFrame:
-        journeys = join_up(parts, ["n_trips"], self._stop_minutes)
+    def _join_up(self, parts: DataFrame, sized_like: DataFrame) -> DataFrame:
+        journeys = join_up(parts, ["n_trips"], self._stop_minutes, sized_like)
         label = period_label("journey_end", self._period)
         return journeys.withColumn(self._base.partition_column, label)

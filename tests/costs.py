@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Numbers of rows."""
+    """Numbers of rows, and the most bytes that one task held for sorting and grouping."""
 
     read: int = 0
     shuffled: int = 0
     written: int = 0
+    task_memory: int = 0
 
 
 @contextmanager
@@ -30,9 +31,14 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    largest = context._gateway.new_array(context._jvm.double, 1)
+    largest[0] = 1.0
     # A long session forgets its skipped stages first, however recent. They moved no rows.
     for stage_id in filter(context.statusTracker().getStageInfo, stage_ids):
         stage = core.statusStore().lastStageAttempt(stage_id)
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
         work.written += stage.outputRecords()
+        tasks = core.statusStore().taskSummary(stage_id, stage.attemptId(), largest)
+        if tasks.isDefined():
+            work.task_memory = max(work.task_memory, int(tasks.get().peakExecutionMemory().head()))
