@@ -30,7 +30,8 @@ def quarantine_trips(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, unreadable values, distinct values and the longest text of every raw column."""
     data = Dataset(spark, data_dir)
-    return stack(profile.profile_columns(data.raw(extract), extract) for extract in EXTRACTS)
+    tables = [partial(profile.profile_columns, data.raw(extract), extract) for extract in EXTRACTS]
+    return stack(run_together(spark, tables))
 
 
 def distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.frames import stack
 from mobility_mart.functions.numbers import total
 from mobility_mart.model.typed import read_as
+from mobility_mart.operators.sizing import fits_one_task, in_bounded_tasks
+from mobility_mart.operators.skew import is_hot_key
 from mobility_mart.schemas import Extract
 
+_ESTIMATE_ERROR = 0.1
+
 
 def profile_columns(raw: DataFrame, extract: Extract) -> DataFrame:
     """Per column: rows, nulls, texts that typing would lose, exact distinct texts, longest text.
 
-    One scan counts every (column, text) pair, so each different text is parsed only once.
+    Every (column, text) pair is counted first, so each different text is parsed only once.
     """
-    counted = raw.unpivot([], extract.columns, "column_name", "text").groupBy("column_name", "text")
     # Counts of zero keep the columns of an empty table in the profile.
     names = F.explode(F.lit(extract.columns)).alias("column_name")
     zeros = raw.sparkSession.range(1).select(names, F.lit(0).alias("count"))
@@ -26,7 +30,7 @@ def profile_columns(raw: DataFrame, extract: Extract) -> DataFrame:
         ]
     )
     return (
-        counted.count()
+        _count_texts(raw.select(*extract.columns))
         .unionByName(zeros, allowMissingColumns=True)
         .groupBy(F.lit(extract.name).alias("table_name"), "column_name")
         .agg(
@@ -37,3 +41,31 @@ def profile_columns(raw: DataFrame, extract: Extract) -> DataFrame:
             F.max(F.length(text)).alias("max_length"),
         )
     )
+
+
+def _count_texts(raw: DataFrame) -> DataFrame:
+    """The exact ``count`` of each ``column_name`` and ``text``.
+
+    Columns with few different texts share one scan, which counts them as it goes. A first pass
+    estimates which those are. It steers the balance of work only, never a result.
+    """
+    estimates = [F.approx_count_distinct(name, _ESTIMATE_ERROR).alias(name) for name in raw.columns]
+    n_texts = raw.agg(*estimates).first().asDict()
+    few = [name for name, n in n_texts.items() if fits_one_task(n)]
+    counts = [_count_many_texts(raw, name, n) for name, n in n_texts.items() if name not in few]
+    if few:
+        pairs = raw.unpivot([], few, "column_name", "text")
+        counts.append(pairs.groupBy("column_name", "text").count())
+    return stack(counts)
+
+
+def _count_many_texts(raw: DataFrame, column: str, n_texts: int) -> DataFrame:
+    """Count a column with more different texts than a scanning task can keep in memory.
+
+    Its texts are dealt out before they are counted, but for the few that would overload a task.
+    """
+    texts = raw.select(F.col(column).alias("text"))
+    is_hot = is_hot_key(texts, ["text"])
+    parts = [texts.where(is_hot), in_bounded_tasks(texts.where(~is_hot), ["text"], n_texts)]
+    counted = stack(part.groupBy("text").count() for part in parts)
+    return counted.withColumn("column_name", F.lit(column))
