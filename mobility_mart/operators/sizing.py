@@ -7,7 +7,7 @@ sort buffers and hash tables, so these steps are sized by their rows instead.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mobility_mart.session import shuffle_partitions
 
@@ -21,6 +21,11 @@ def fits_one_task(n_held: int) -> bool:
     return n_held <= ROWS_PER_TASK
 
 
+def shuffle_tasks(spark: SparkSession, n_rows: float) -> int:
+    """The session's number of shuffle partitions, or more if this many rows would overfill them."""
+    return max(shuffle_partitions(spark), min(math.ceil(n_rows / ROWS_PER_TASK), _MOST_TASKS))
+
+
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_held: int) -> DataFrame:
     """Deal rows out by ``keys``, for a next step that keeps about ``n_held`` rows in all.
 

@@ -6,10 +6,12 @@ splits no join that reads straight from an aggregate, and no window.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobility_mart.operators.sizing import shuffle_tasks
 from mobility_mart.session import shuffle_partitions
 
 # Keys are sampled at the rate that keeps about this many bytes, but never below the least rate.
@@ -18,8 +20,17 @@ _LEAST_SAMPLE_RATE = 0.001
 # Fewer sampled rows than this say nothing about a key.
 _LEAST_EVIDENCE = 16
 _REMEMBERED_SAMPLES = 64
+_SHARES_PER_TASK = 4
 
-_hot_keys_by_sample: dict[tuple, dict[int, int]] = {}
+
+class _Spread(NamedTuple):
+    """The tasks that a table's shuffle needs in all, and those of each hot key's fingerprint."""
+
+    tasks: int
+    hot: dict[int, int]
+
+
+_spreads_by_sample: dict[tuple, _Spread] = {}
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -40,13 +51,7 @@ def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     table and key runs a job that reads the key columns and counts a sample of them, so ``rows``
     should be a stored table. The sample steers the balance of work only, never a result.
     """
-    fingerprint = F.xxhash64(*keys)
-    hot = _hot_keys(rows.select(fingerprint.alias("key")))
-    if not hot:
-        return F.lit(1)
-    tasks = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
-    # A map is searched entry by entry, so ordinary keys are turned away by a hash set first.
-    return F.when(fingerprint.isin(*hot), tasks[fingerprint]).otherwise(1)
+    return _tasks_of_key(_spread(rows, keys).hot, keys)
 
 
 def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -66,7 +71,8 @@ def lookup_join(
     """Equi-join skewed facts to a lookup table: inner, left, left_semi or left_anti.
 
     A lookup within the broadcast limit is broadcast. Beyond it, the rows of each hot key are
-    salted over as many tasks as they need, and only those keys' lookup rows are copied.
+    salted over as many tasks as they need, and only those keys' lookup rows are copied. Facts too
+    many for the session's shuffle partitions are joined in more tasks, sized by their rows.
 
     Two stand-ins can be given. ``sized_like`` is a stored table as large as a lookup that comes out
     of a join, whose own estimate is far too high. ``skewed_like`` is sampled in place of facts that
@@ -77,28 +83,46 @@ def lookup_join(
     if fits_broadcast(lookup if sized_like is None else sized_like):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    tasks = tasks_per_key(facts if skewed_like is None else skewed_like, keys)
+    spread = _spread(facts if skewed_like is None else skewed_like, keys)
+    tasks = _tasks_of_key(spread.hot, keys)
     # A recomputed input partition holds the same rows, so this salt survives a lost executor.
     # Unlike a hash of the row, it also spreads identical copies.
     salted = facts.withColumn("_salt", F.spark_partition_id() % tasks)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    if spread.tasks > shuffle_partitions(facts.sparkSession):
+        salted = salted.repartition(spread.tasks, *keys, "_salt")
+        copied = copied.repartition(spread.tasks, *keys, "_salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(fingerprints: DataFrame) -> dict[int, int]:
-    """The tasks that each hot ``key`` needs. Fewer keys than ``shares`` can each exceed a share."""
-    shares = 4 * shuffle_partitions(fingerprints.sparkSession)
+def _tasks_of_key(hot: dict[int, int], keys: Sequence[str]) -> Column:
+    if not hot:
+        return F.lit(1)
+    fingerprint = F.xxhash64(*keys)
+    tasks = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
+    # A map is searched entry by entry, so ordinary keys are turned away by a hash set first.
+    return F.when(fingerprint.isin(*hot), tasks[fingerprint]).otherwise(1)
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> _Spread:
+    """Size a shuffle from a sample of its keys. Fewer keys than shares can each exceed a share."""
+    fingerprints = rows.select(F.xxhash64(*keys).alias("key"))
+    usual = shuffle_partitions(rows.sparkSession)
     n_bytes = estimated_bytes(fingerprints)
-    sample = (fingerprints._jdf.queryExecution().optimizedPlan().semanticHash(), n_bytes, shares)
-    if (hot := _hot_keys_by_sample.get(sample)) is not None:
-        return hot
+    sample = (fingerprints._jdf.queryExecution().optimizedPlan().semanticHash(), n_bytes, usual)
+    if (spread := _spreads_by_sample.get(sample)) is not None:
+        return spread
 
     rate = min(1.0, max(_LEAST_SAMPLE_RATE, _SAMPLE_BYTES / (n_bytes + 1)))
-    counts = fingerprints.sample(rate, seed=0).rollup("key").count()
-    sampled = dict(counts.orderBy(F.desc("count"), "key").take(shares + 1))
+    counts = fingerprints.sample(rate, seed=0).rollup("key").count().orderBy(F.desc("count"), "key")
+    sampled = dict(counts.take(_SHARES_PER_TASK * usual + 1))
+    tasks = shuffle_tasks(rows.sparkSession, sampled.get(None, 0) / rate)
+    shares = _SHARES_PER_TASK * tasks
+    if tasks > usual:
+        sampled = dict(counts.take(shares + 1))
     per_task = max(_LEAST_EVIDENCE, sampled.pop(None, 0) / shares)
     hot = {key: math.ceil(n / per_task) for key, n in sampled.items() if n > per_task}
-    if len(_hot_keys_by_sample) >= _REMEMBERED_SAMPLES:
-        _hot_keys_by_sample.clear()
-    _hot_keys_by_sample[sample] = hot
-    return hot
+    if len(_spreads_by_sample) >= _REMEMBERED_SAMPLES:
+        _spreads_by_sample.clear()
+    spread = _spreads_by_sample[sample] = _Spread(tasks, hot)
+    return spread

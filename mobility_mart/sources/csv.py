@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_mart.schemas import Extract
+from mobility_mart.sources.multiline import has_large_file, read_row_texts
 
 # A whole field in double quotes. Possessive repeats keep long fields off the regex stack.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
@@ -16,7 +17,8 @@ class CsvDialect:
     """How a delivery is written. Quotes are doubles, and a backslash escapes one inside them.
 
     ``multiline`` admits line breaks inside quotes, and rows must then end in a bare line feed.
-    Spark cannot split such files, so a large delivery that needs it should come in many parts.
+    Files beyond the session's split size then take further passes, to find where their rows begin.
+    How broken quoting is read is not defined, and may differ between such files and smaller ones.
     """
 
     separator: str = ","
@@ -40,13 +42,16 @@ def read_extract(
 
     Empty fields are null, short lines are padded, extra fields and blank lines are dropped.
     """
-    reader = spark.read.schema(extract.bronze_schema).options(**dialect.options)
-    return reader.csv(f"{source_dir}/{extract.file_name}")
+    path = f"{source_dir}/{extract.file_name}"
+    if dialect.multiline and has_large_file(spark, path):
+        rows = read_row_texts(spark, path, dialect.separator)
+        return rows.select(split_line("text", extract, dialect).alias("fields")).select("fields.*")
+    return spark.read.schema(extract.bronze_schema).options(**dialect.options).csv(path)
 
 
-def split_line(line: Column | str, extract: Extract) -> Column:
+def split_line(line: Column | str, extract: Extract, dialect: CsvDialect = PLAIN_CSV) -> Column:
     """A line's text fields as a struct, split as :func:`read_extract` would."""
-    return F.from_csv(line, extract.bronze_schema.simpleString(), PLAIN_CSV.options)
+    return F.from_csv(line, extract.bronze_schema.simpleString(), dialect.options)
 
 
 def is_blank(line: Column | str) -> Column:
