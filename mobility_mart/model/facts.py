@@ -40,7 +40,8 @@ def with_duration(trips: DataFrame) -> DataFrame:
 def gold_trips(trips: DataFrame, riders: DataFrame, as_of: date | None = None) -> DataFrame:
     """Typed trips with their minutes and the rider's age, once per riders row with their id."""
     ages = riders.select("rider_id", rider_age(as_of))
-    return with_duration(lookup_join(trips, ages, ["rider_id"])).select(GOLD_TRIPS.fieldNames())
+    joined = lookup_join(trips, ages, ["rider_id"], spread_by="trip_id")
+    return with_duration(joined).select(GOLD_TRIPS.fieldNames())
 
 
 def count_rider_rows(riders: DataFrame, *attributes: Column) -> DataFrame:
@@ -112,7 +113,7 @@ def trip_star(
     """
     ages, memberships = (riders.select("rider_id", own) for own in (rider_age(as_of), "is_member"))
     pairs = materialize(lookup_join(ages, memberships, ["rider_id"]), "rider-pairs")
-    ridden = with_duration(lookup_join(trips, pairs, ["rider_id"]))
+    ridden = with_duration(lookup_join(trips, pairs, ["rider_id"], spread_by="trip_id"))
     return join_calendar(ridden, "started_at", dates, "DayOfWeek", "CalendarDay").select(
         "trip_id",
         "rider_id",
@@ -133,7 +134,7 @@ def payment_star(payments: DataFrame, dates: DataFrame, riders: DataFrame) -> Da
     periods = ["CalendarYear", "CalendarMonth", "MonthOfYear", "QuarterOfYear"]
     dated = join_calendar(payments, "payment_date", dates, *periods)
     ages = riders.select("rider_id", age_at_account_start().alias("age_at_account_start"))
-    joined = lookup_join(dated, ages, ["rider_id"], skewed_like=payments)
+    joined = lookup_join(dated, ages, ["rider_id"], skewed_like=payments, spread_by="payment_id")
     return joined.select(*PAYMENTS.columns, *periods, "age_at_account_start")
 
 

@@ -67,6 +67,7 @@ def lookup_join(
     *,
     sized_like: DataFrame | None = None,
     skewed_like: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Equi-join skewed facts to a lookup table: inner, left, left_semi or left_anti.
 
@@ -74,6 +75,9 @@ def lookup_join(
     salted over as many tasks as they need, and only those keys' lookup rows are copied. Facts too
     many for the session's shuffle partitions are joined in more tasks, sized by their rows.
 
+    A hot key's rows from one input partition stay together, unless ``spread_by`` names a column
+    that mostly tells them apart, such as their id. It may repeat or be null.
+
     Two stand-ins can be given. ``sized_like`` is a stored table as large as a lookup that comes out
     of a join, whose own estimate is far too high. ``skewed_like`` is sampled in place of facts that
     are costly to compute.
@@ -87,7 +91,10 @@ def lookup_join(
     tasks = _tasks_of_key(spread.hot, keys)
     # A recomputed input partition holds the same rows, so this salt survives a lost executor.
     # Unlike a hash of the row, it also spreads identical copies.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % tasks)
+    place = F.spark_partition_id()
+    if spread_by and spread.hot:
+        place += F.pmod(F.hash(spread_by), tasks)
+    salted = facts.withColumn("_salt", place % tasks)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     if spread.tasks > shuffle_partitions(facts.sparkSession):
         salted = salted.repartition(spread.tasks, *keys, "_salt")
