@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_mart.frames import stack
+from mobility_mart.functions.numbers import total
+from mobility_mart.operators.sizing import fits_one_task, in_bounded_tasks
+from mobility_mart.operators.skew import is_hot_key
 from mobility_mart.schemas import EXTRACTS
 from mobility_mart.session import run_together
 from mobility_mart.sources import tables
@@ -87,11 +90,12 @@ class Warehouse:
 
     def count_stored(self) -> DataFrame:
         """Rows and distinct ids of each of the nine stored tables."""
-        return stack(
-            _count_rows(layer, table, self.read(layer, table))
+        counts = [
+            partial(_count_rows, layer, table, self.read(layer, table))
             for layer, layer_tables in ((BRONZE, BRONZE_TABLES), (GOLD, GOLD_TABLES))
             for table in layer_tables
-        )
+        ]
+        return stack(run_together(self.spark, counts))
 
 
 def _describe_columns(table: str, rows: DataFrame) -> DataFrame:
@@ -110,9 +114,21 @@ def _describe_columns(table: str, rows: DataFrame) -> DataFrame:
 
 
 def _count_rows(layer: str, table: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(
+    return _rows_per_id(rows.select(F.col(rows.columns[0]).alias("id"))).agg(
         F.lit(layer).alias("layer"),
         F.lit(table).alias("table_name"),
-        F.count("*").alias("n_rows"),
-        F.count_distinct(rows.columns[0]).alias("n_keys"),
+        total(F.col("count")).alias("n_rows"),
+        F.count("id").alias("n_keys"),
     )
+
+
+def _rows_per_id(ids: DataFrame) -> DataFrame:
+    """The exact ``count`` of each ``id``, in tasks that do not grow with the table.
+
+    Ids are dealt out before they are counted, but for the few that would overload a task.
+    """
+    parts, n_rows = [ids], ids.count()
+    if not fits_one_task(n_rows):
+        is_hot = is_hot_key(ids, ["id"])
+        parts = [ids.where(is_hot), in_bounded_tasks(ids.where(~is_hot), ["id"], n_rows)]
+    return stack(part.groupBy("id").count() for part in parts)

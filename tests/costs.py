@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Numbers of rows, and the most bytes that one task held for sorting and grouping."""
+    """Numbers of rows, and the most bytes that one task held for sorting and grouping.
+
+    ``task_fetched`` is the most rows that one task read from a shuffle.
+    """
 
     read: int = 0
     shuffled: int = 0
     written: int = 0
     task_memory: int = 0
+    task_fetched: int = 0
 
 
 @contextmanager
@@ -42,3 +46,5 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         tasks = core.statusStore().taskSummary(stage_id, stage.attemptId(), largest)
         if tasks.isDefined():
             work.task_memory = max(work.task_memory, int(tasks.get().peakExecutionMemory().head()))
+            fetched = tasks.get().shuffleReadMetrics().readRecords().head()
+            work.task_fetched = max(work.task_fetched, int(fetched))
