@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -74,9 +74,7 @@ class PartitionedTable:
         is_needless = change_id == self.last_change_id() if change_id else not partitions
         if is_needless:
             return
-        new_rows = self._clustered(change(self.read(partitions)))
-        new_rows.write.parquet(self._staged_rows, mode="overwrite")
-        filled = self.partitions_of(self._read_staged())
+        filled = self._stage(change(self.read(partitions)))
         if strays := set(filled).difference(partitions):
             raise ValueError(f"The change puts rows into partitions it does not name: {strays}")
         emptied = sorted(set(partitions).difference(filled))
@@ -103,6 +101,13 @@ class PartitionedTable:
             no_rows(self.spark, self.row_schema).write.parquet(folder, mode="overwrite")
         write_marker(self.spark, self._applied, staged["id"])
 
+    def _stage(self, rows: DataFrame) -> list[str]:
+        """Write a change's rows aside, and note in the same pass which partitions they fill."""
+        seen, names = Observation(), F.collect_set(self.partition_column).alias("names")
+        observed = self._clustered(rows).observe(seen, names)
+        observed.write.parquet(self._staged_rows, mode="overwrite")
+        return sorted(seen.get["names"])
+
     def _pending(self) -> dict | None:
         marker = read_marker(self.spark, self._staged)
         if marker is None:

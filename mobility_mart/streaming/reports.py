@@ -1,5 +1,7 @@
 """Stored reports that follow the trip and payment streams."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +13,14 @@ from mobility_mart.model.facts import with_duration
 from mobility_mart.operators.lookups import rows_with_keys
 from mobility_mart.reports import ride_time, rider_months
 from mobility_mart.schemas import MONEY_TOTAL, RIDER_MONTH, TEXT, struct_of
+from mobility_mart.session import shuffle_partitions
 from mobility_mart.sources.batches import DEFAULT_FOLD_SHARE, AppendedTable
 from mobility_mart.sources.partitioned import PartitionedTable
 from mobility_mart.streaming.sinks import StoredTotals, start_query
 
+_HOUR = timedelta(minutes=60)
+_QUARTER_HOUR = timedelta(minutes=15)
+
 
 class WeekdayRideTime:
     """The weekday ride-time report.
@@ -55,7 +61,11 @@ class WeekdayRideTime:
 
 
 class StationDemand(StoredTotals):
-    """Departures per station in hour-long windows that begin every quarter of an hour."""
+    """Departures per station in hour-long windows that begin every quarter of an hour.
+
+    A batch stores one count per quarter of an hour. Readers, and in time a fold, add each waiting
+    count to every window that contains its span.
+    """
 
     _KEYS = ("start_station_id", "window_start", "window_end")
     _SCHEMA = struct_of(
@@ -82,7 +92,7 @@ class StationDemand(StoredTotals):
         """Count one batch of typed trips. A replayed batch changes nothing."""
         counts = (
             drop_nulls(trips, "start_station_id", "started_at")
-            .groupBy("start_station_id", F.window("started_at", "60 minutes", "15 minutes"))
+            .groupBy("start_station_id", F.window("started_at", "15 minutes"))
             .agg(F.count("*").alias("departures"))
             .select(
                 "start_station_id",
@@ -94,6 +104,28 @@ class StationDemand(StoredTotals):
         )
         self._add(counts, batch_id)
 
+    def _touched(self, waiting: DataFrame) -> list[str]:
+        first_and_last = F.array(F.col("window_end") - _HOUR, "window_start")
+        windows = waiting.select(F.explode(first_and_last).alias("window_start"))
+        return super()._touched(self._with_end_and_month(windows))
+
+    def _add_up(self, stored: DataFrame, waiting: DataFrame) -> DataFrame:
+        # Counts are dealt out before they multiply, so that no task groups a whole file's windows.
+        # A station's day stays together, so neighbouring counts add up before the next shuffle.
+        tasks = shuffle_partitions(waiting.sparkSession)
+        dealt = waiting.repartition(tasks, "start_station_id", F.to_date("window_start"))
+        starts = F.sequence(F.col("window_end") - _HOUR, "window_start", F.lit(_QUARTER_HOUR))
+        windows = dealt.withColumn("window_start", F.explode(starts))
+        needed = ["start_station_id", "window_start", "departures"]
+        totals = super()._add_up(stored.select(needed), windows.select(needed))
+        return self._with_end_and_month(totals)
+
+    @staticmethod
+    def _with_end_and_month(windows: DataFrame) -> DataFrame:
+        start = F.col("window_start")
+        derived = {"window_end": start + _HOUR, "window_month": month_label(start)}
+        return windows.withColumns(derived)
+
 
 class RiderMonthUnitCost(StoredTotals):
     """Each rider-month's cost per trip and minute, from two streams that need not keep pace.

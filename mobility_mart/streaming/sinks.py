@@ -35,8 +35,7 @@ class StoredTotals:
     def fold(self) -> None:
         """Add the waiting sums to the partitions that they touch, to speed up reading."""
         waiting = self.table.waiting()
-        touched = self.table.base.partitions_of(waiting)
-        self.table.fold(touched, lambda stored: self._add_up(stored, waiting))
+        self.table.fold(self._touched(waiting), lambda stored: self._add_up(stored, waiting))
 
     def _add(self, increments: DataFrame, batch_id: int) -> None:
         self.table.batches.append(increments, batch_id)
@@ -46,11 +45,15 @@ class StoredTotals:
     def _totals(self) -> DataFrame:
         """The current sums. Partitions to which nothing waits to be added are not regrouped."""
         base, waiting = self.table.base, self.table.waiting()
-        is_touched = F.col(base.partition_column).isin(base.partitions_of(waiting))
+        is_touched = F.col(base.partition_column).isin(self._touched(waiting))
         stored = base.read()
         regrouped = self._add_up(stored.where(is_touched), waiting)
         return stored.where(~is_touched).unionByName(regrouped).drop(base.partition_column)
 
+    def _touched(self, waiting: DataFrame) -> list[str]:
+        return self.table.base.partitions_of(waiting)
+
     def _add_up(self, stored: DataFrame, waiting: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.drop(*self._grain).columns]
-        return stored.unionByName(waiting).groupBy(self._grain).agg(*sums)
+        keys = [name for name in stored.columns if name in self._grain]
+        sums = [F.sum(name).alias(name) for name in stored.drop(*keys).columns]
+        return stored.unionByName(waiting).groupBy(keys).agg(*sums)
