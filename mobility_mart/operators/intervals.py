stream_rider_journeys: stop repeating scans and merges

Symptom: Keeping the journeys of 3.0 million trips current read 41.7 million rows and shuffled 479 MB.
Evidence: Each batch's files were read and typed twice. A fold shuffled the stored journeys three times to find the near ones, and journeys that were merged already went through the collapsing aggregate again.
Fix: A batch's three needed columns are read once and kept on local disk until it is stored. A fold searches only the periods that it would not rewrite anyway, and near and far journeys share one shuffle. A single waiting batch skips the collapse, or the whole merge if nothing is stored beside it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1398 -> 1095 s, shuffle 5.16 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 5.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 5898 -> 4360 s, shuffle 31.82 -> 18.83 GB, spill 0.00 -> 0.00 GB, read 39.74 -> 31.30 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1225 -> 995 s, shuffle 4.39 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 4.93 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 303 -> 201 MB.

@@ -18,6 +18,7 @@ def merge_intervals(
     sums: Sequence[str] = (),
     *,
     sized_like: DataFrame | None = None,
+    is_sparse: bool = False,
 ) -> DataFrame:
     """Join each key's ranges ``first`` to ``last`` wherever they are at most ``max_gap`` apart.
 
@@ -25,6 +26,9 @@ def merge_intervals(
     those before the shuffle. The window then sees at most one row per gap length of a key's
     history, however many rows that key has. Columns in ``sums`` are added up.
 
+    ``is_sparse`` says that a key has only a few ranges per gap length anyway, as in two merged
+    tables together. The aggregate and its shuffle are then left out. It never changes the result.
+
     The ranges are counted first, so that the window gets as many tasks as they need. ``sized_like``
     is counted in their place if given: a table with no fewer rows that is cheaper to count.
     """
@@ -37,9 +41,10 @@ def merge_intervals(
     slot = F.col("first") - F.pmod("first", F.lit(max_gap + 1))
     in_order = Window.partitionBy(*keys).orderBy("first")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    collapsed = intervals.groupBy(*keys, slot.alias("_slot")).agg(*merged).drop("_slot")
+    if not is_sparse:
+        intervals = intervals.groupBy(*keys, slot.alias("_slot")).agg(*merged).drop("_slot")
     return (
-        in_bounded_tasks(collapsed, keys, n_ranges)
+        in_bounded_tasks(intervals, keys, n_ranges)
         .withColumn("_is_apart", F.col("first") - reach > max_gap)
         .withColumn("_run", F.count_if("_is_apart").over(in_order))
         .groupBy(*keys, "_run")

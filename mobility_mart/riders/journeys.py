@@ -31,17 +31,24 @@ def single_legs(trips: DataFrame) -> DataFrame:
 
 
 def join_up(
-    parts: DataFrame, sums: Sequence[str], stop_minutes: int, sized_like: DataFrame | None = None
+    parts: DataFrame,
+    sums: Sequence[str],
+    stop_minutes: int,
+    sized_like: DataFrame | None = None,
+    is_sparse: bool = False,
 ) -> DataFrame:
     """Merge a rider's journeys that overlap or lie at most ``stop_minutes`` apart.
 
-    ``sized_like`` stands in for ``parts`` as in :func:`merge_intervals`.
+    ``sized_like`` and ``is_sparse`` describe ``parts`` as in :func:`merge_intervals`.
     """
     spans = parts.withColumns(
         {"first": F.unix_micros("journey_start"), "last": F.unix_micros("journey_end")}
     )
     max_gap = stop_minutes * MICROS_PER_MINUTE
-    return merge_intervals(spans, ["rider_id"], max_gap, sums, sized_like=sized_like).select(
+    merged = merge_intervals(
+        spans, ["rider_id"], max_gap, sums, sized_like=sized_like, is_sparse=is_sparse
+    )
+    return merged.select(
         "rider_id",
         F.timestamp_micros("first").alias("journey_start"),
         F.timestamp_micros("last").alias("journey_end"),

@@ -85,6 +85,10 @@ class FoldedTable:
         """The rows of the batches that the base does not hold yet."""
         return self.batches.read(self._waiting_ids())
 
+    def n_waiting(self) -> int:
+        """The number of batches that the base does not hold yet."""
+        return len(self._waiting_ids())
+
     def is_fold_due(self) -> bool:
         """Whether enough is waiting to be worth rewriting part of the base."""
         n_waiting = len(self._waiting_ids())

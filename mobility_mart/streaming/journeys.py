@@ -14,7 +14,7 @@ from mobility_mart.riders.journeys import LONGEST_STOP_MINUTES, join_up, single_
 from mobility_mart.schemas import TEXT, struct_of
 from mobility_mart.sources.batches import DEFAULT_FOLD_SHARE, FoldedTable
 from mobility_mart.sources.partitioned import PartitionedTable
-from mobility_mart.streaming.sinks import start_query
+from mobility_mart.streaming.sinks import reading_once, start_query
 
 _SCHEMA = struct_of(
     rider_id=TEXT, journey_start=TimestampType(), journey_end=TimestampType(), n_trips=LongType()
@@ -45,7 +45,8 @@ class RiderJourneys:
 
     def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of typed trips."""
-        return start_query(trips, self.add_batch, self._root, every)
+        legs = trips.select("rider_id", "started_at", "ended_at")
+        return start_query(legs, reading_once(self.add_batch), self._root, every)
 
     def read(self) -> DataFrame:
         """All journeys so far, including those that may still go on."""
@@ -53,21 +54,31 @@ class RiderJourneys:
 
     def add_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Take in one batch of typed trips. A replayed batch changes nothing."""
-        self.table.batches.append(self._join_up(single_legs(trips), trips), batch_id)
+        journeys = self._join_up(single_legs(trips), trips)
+        self.table.batches.append(self._with_period(journeys), batch_id)
         if self.table.is_fold_due():
             self.fold()
 
     def fold(self) -> None:
         """Merge the waiting journeys into the periods that they touch, to speed up reading."""
         new = self.table.waiting()
-        near = self._marked(self._base.read(), new).where("is_near")
-        touched = self._base.partitions_of(stack([near, new]))
+        touched = self._base.partitions_of(new)
+        # Those periods are rewritten anyway, so only the others are searched for near journeys.
+        others = self._base.read().where(~F.col(self._base.partition_column).isin(touched))
+        if not others.isEmpty():
+            touched += self._base.partitions_of(self._marked(others, new).where("is_near"))
         self.table.fold(touched, lambda stored: self._merged(stored, new))
 
     def _merged(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        marked = self._marked(stored, new)
-        merged = self._join_up(stack([marked.where("is_near"), new]), stack([stored, new]))
-        return stack([marked.where(~F.col("is_near")), merged])
+        # The journeys of one batch are already merged among themselves, and so are the stored.
+        is_one_batch = self.table.n_waiting() == 1
+        if is_one_batch and stored.isEmpty():
+            return new
+        # Without the period, near and far journeys need the same columns and share one shuffle.
+        marked = self._marked(stored.drop(self._base.partition_column), new)
+        parts = stack([marked.where("is_near"), new])
+        merged = self._join_up(parts, stack([stored, new]), is_sparse=is_one_batch)
+        return self._with_period(stack([marked.where(~F.col("is_near")), merged]))
 
     def _marked(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         """Add whether a stored journey ``is_near`` the span of its rider's new ones."""
@@ -80,7 +91,11 @@ class RiderJourneys:
         joined = lookup_join(stored, reach, ["rider_id"], "left")
         return joined.select(*stored.columns, is_near.alias("is_near"))
 
-    def _join_up(self, parts: DataFrame, sized_like: DataFrame) -> DataFrame:
-        journeys = join_up(parts, ["n_trips"], self._stop_minutes, sized_like)
+    def _join_up(
+        self, parts: DataFrame, sized_like: DataFrame, is_sparse: bool = False
+    ) -> DataFrame:
+        return join_up(parts, ["n_trips"], self._stop_minutes, sized_like, is_sparse)
+
+    def _with_period(self, journeys: DataFrame) -> DataFrame:
         label = period_label("journey_end", self._period)
         return journeys.withColumn(self._base.partition_column, label)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,25 @@ def start_query(
     return writer.foreachBatch(handle_batch).start(checkpointLocation=f"{root}/checkpoint")
 
 
+def reading_once(
+    handle_batch: Callable[[DataFrame, int], None],
+) -> Callable[[DataFrame, int], None]:
+    """Let a handler make several passes over a batch whose files are read and typed only once.
+
+    The batch lies on the executors' disks meanwhile. Spark prunes no column on behalf of a handler,
+    so the stream should select those that it needs.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            handle_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 class StoredTotals:
     """Sums by ``keys``. Each batch stores its own, exactly once, and readers add them up."""
 

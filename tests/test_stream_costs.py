@@ -7,12 +7,16 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from mobility_mart.riders.journeys import journeys
 from mobility_mart.schemas import TRIPS
 from mobility_mart.sources.partitioned import PartitionedTable
+from mobility_mart.streaming.journeys import RiderJourneys
 from mobility_mart.streaming.reports import StationDemand
+from mobility_mart.streaming.sources import stream_typed
 from tests.compare import assert_same_rows, rows_of
 from tests.costs import measured_work
 from tests.tables import trip, typed
+from tests.test_streaming import Inbox
 
 N_ROWS = 1_000
 HOUR, QUARTER_HOUR = timedelta(minutes=60), timedelta(minutes=15)
@@ -71,3 +75,50 @@ def test_a_waiting_count_of_a_whole_window_adds_to_no_other(spark, tmp_path):
     demand.add_batch(typed(spark, TRIPS, [departure("2021-07-01 12:20")]), 1)
     counts = rows_of(demand.read().orderBy("window_start"), "departures")
     assert [n for (n,) in counts] == [1, 1, 6, 1]
+
+
+def a_trip_per_rider(day: str) -> list[dict]:
+    return [trip(str(n), f"{day} 08:00", f"{day} 08:10", str(n)) for n in range(N_ROWS)]
+
+
+def test_journeys_read_arriving_trips_once(spark, tmp_path):
+    stored = RiderJourneys(spark, str(tmp_path), fold_share=math.inf)
+    trips = Inbox(spark, tmp_path, TRIPS)
+    trips.receive(*a_trip_per_rider("2021-07-01"))
+    with measured_work(spark) as work:
+        stored.start(stream_typed(*trips.source)).awaitTermination()
+    assert work.written == N_ROWS <= work.read < 1.1 * N_ROWS
+
+
+def test_folds_do_not_regroup_journeys_that_are_merged_already(spark, tmp_path, no_broadcast):
+    stored, shuffled = RiderJourneys(spark, str(tmp_path), fold_share=math.inf), []
+    for batch_id in range(2):
+        instant = F.timestamp_seconds(F.col("id") * 3_600 + batch_id)
+        legs = {"rider_id": F.lit("1"), "started_at": instant, "ended_at": instant}
+        stored.add_batch(spark.range(N_ROWS).withColumns(legs), batch_id)
+        with measured_work(spark) as work:
+            stored.fold()
+        shuffled.append(round(work.shuffled / N_ROWS))
+    assert rows_of(stored.read().groupBy("n_trips").count()) == [(2, N_ROWS)]
+    # Both lay out their result. The second also joins the stored rows and merges old and new.
+    assert shuffled == [1, 4]
+
+
+@pytest.mark.parametrize("fold_share", [0, math.inf])
+def test_odd_trips_make_the_same_journeys_in_batches(spark, tmp_path, no_broadcast, fold_share):
+    june = trip("a", "2021-06-30 23:00", "2021-06-30 23:40")
+    left_out = [june | {"rider_id": None}, june | {"ended_at": "2021-06-01"}, trip("b", "soon")]
+    deliveries = [
+        left_out,
+        [june, june, june | {"rider_id": "2"}, trip(None, "2021-07-09", "2021-07-09")],
+        [trip("a", "2021-07-01 00:10", "2021-07-01 00:20"), *left_out],
+    ]
+    stored = RiderJourneys(spark, str(tmp_path), fold_share=fold_share)
+    trips = Inbox(spark, tmp_path, TRIPS)
+    for rows in deliveries:
+        trips.receive(*rows)
+        stored.start(stream_typed(*trips.source)).awaitTermination()
+    at_once = journeys(typed(spark, TRIPS, [row for rows in deliveries for row in rows]))
+    streamed = rows_of(stored.read())
+    assert_same_rows(streamed, rows_of(at_once.drop("trip_minutes")))
+    assert sorted(n_trips for *_, n_trips in streamed) == [1, 1, 3]
