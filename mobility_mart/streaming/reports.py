@@ -16,7 +16,7 @@ from mobility_mart.schemas import MONEY_TOTAL, RIDER_MONTH, TEXT, struct_of
 from mobility_mart.session import shuffle_partitions
 from mobility_mart.sources.batches import DEFAULT_FOLD_SHARE, AppendedTable
 from mobility_mart.sources.partitioned import PartitionedTable
-from mobility_mart.streaming.sinks import StoredTotals, start_query
+from mobility_mart.streaming.sinks import StoredTotals, reading_once, start_query
 
 _HOUR = timedelta(minutes=60)
 _QUARTER_HOUR = timedelta(minutes=15)
@@ -156,10 +156,12 @@ class RiderMonthUnitCost(StoredTotals):
         def add(batch: DataFrame, batch_id: int) -> None:
             self.add_batch(batch.where(~F.col("is_trip")), batch.where("is_trip"), riders, batch_id)
 
+        paid = payments.select("rider_id", "payment_date", "payment_amount")
+        ridden = trips.select("rider_id", "trip_id", "started_at", "ended_at")
         both = stack(
-            [payments.withColumn("is_trip", F.lit(False)), trips.withColumn("is_trip", F.lit(True))]
+            [paid.withColumn("is_trip", F.lit(False)), ridden.withColumn("is_trip", F.lit(True))]
         )
-        return start_query(both, add, self._root, every)
+        return start_query(both, reading_once(add), self._root, every)
 
     def read(self) -> DataFrame:
         """The rider-months that have had both a payment and a trip."""

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from mobility_mart.riders.journeys import journeys
-from mobility_mart.schemas import TRIPS
+from mobility_mart.schemas import PAYMENTS, RIDERS, TRIPS
 from mobility_mart.sources.partitioned import PartitionedTable
 from mobility_mart.streaming.journeys import RiderJourneys
-from mobility_mart.streaming.reports import StationDemand
+from mobility_mart.streaming.reports import RiderMonthUnitCost, StationDemand
 from mobility_mart.streaming.sources import stream_typed
 from tests.compare import assert_same_rows, rows_of
 from tests.costs import measured_work
-from tests.tables import trip, typed
+from tests.tables import payment, trip, typed
 from tests.test_streaming import Inbox
 
 N_ROWS = 1_000
@@ -122,3 +122,25 @@ def test_odd_trips_make_the_same_journeys_in_batches(spark, tmp_path, no_broadca
     streamed = rows_of(stored.read())
     assert_same_rows(streamed, rows_of(at_once.drop("trip_minutes")))
     assert sorted(n_trips for *_, n_trips in streamed) == [1, 1, 3]
+
+
+def test_unit_costs_read_both_streams_once_and_count_odd_rows(spark, tmp_path):
+    report = RiderMonthUnitCost(spark, str(tmp_path), math.inf)
+    riders = typed(spark, RIDERS, [{"rider_id": rider} for rider in ("1", "2", "2", None)])
+    payments, trips = Inbox(spark, tmp_path, PAYMENTS), Inbox(spark, tmp_path, TRIPS)
+    paid, ridden = payment("p", "2021-07-01", "2"), trip("a", "2021-07-04", "2021-07-04 00:10")
+    for inbox, row, blanks in (
+        (payments, paid, {"payment_amount": None}),
+        (trips, ridden, {"trip_id": None}),
+    ):
+        undated = row | {"payment_date": "soon", "started_at": "soon"}
+        strangers = [row | {"rider_id": rider} for rider in (None, "9")]
+        inbox.receive(*[row] * N_ROWS, row | blanks | {"rider_id": "2"}, undated, *strangers)
+    streams = stream_typed(*payments.source), stream_typed(*trips.source)
+    with measured_work(spark) as work:
+        report.start(*streams, riders).awaitTermination()
+    assert sorted(rows_of(report.read())) == [
+        ("1", 2021, 7, 2.0 * N_ROWS, N_ROWS, 10.0 * N_ROWS, 2.0, 0.2),
+        ("2", 2021, 7, 0.0, 0, 20.0, None, 0.0),
+    ]
+    assert 2 * N_ROWS <= work.read < 2.2 * N_ROWS
